@@ -4,10 +4,10 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.audits import constraints, customers, loads, orders
+from starloom.audits import constraints, customers, integrity, loads, orders
 from starloom.operators.joins import union_all
 from starloom.plans.dimensions import CUSTOMERS
-from starloom.plans.replay import FIRST_RUN, YEARLY_RUNS, Replay, of_run
+from starloom.plans.replay import FIRST_RUN, LAST_RUN, YEARLY_RUNS, Replay, of_run
 from starloom.sources.order_system import Sources
 
 
@@ -31,6 +31,11 @@ def conform_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return constraints.conform_extracts(Sources.from_parquet(spark, source_dir)).misfits
 
 
+def check_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The constraints that the stored rows of a fully loaded warehouse break, and how often."""
+    return integrity.check_star(Replay(spark, source_dir).refresh(LAST_RUN))
+
+
 def customer_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers that a load multiplies into several versions."""
     return customers.fanned_out_customers(Sources.from_parquet(spark, source_dir))

@@ -52,10 +52,9 @@ CHECK_FOREIGN_KEYS = " UNION ALL ".join(
 )
 
 
-def _overlong(table: str, rows: str, key: str) -> str:
-    return f"""
-    SELECT '{table}' AS table_name, natural_key, column_name, 'too_long' AS problem,
-           max(length(text))::INT AS max_length
+def _overlong_values(table: str, rows: str, key: str) -> str:
+    return f"""(
+    SELECT '{table}' AS table_name, natural_key, column_name, 'too_long' AS problem, text
     FROM (UNPIVOT (SELECT {key} AS natural_key, COLUMNS(*)::VARCHAR FROM ({rows}))
           ON COLUMNS(* EXCLUDE natural_key) INTO NAME column_name VALUE text)
     WHERE length(text) > CASE
@@ -63,8 +62,13 @@ def _overlong(table: str, rows: str, key: str) -> str:
         WHEN column_name IN ('cep', 'tipo_cliente') THEN 20 WHEN column_name = 'telefone' THEN 25
         WHEN column_name = 'cor' THEN 30 WHEN column_name = 'numero_produto' THEN 50
         WHEN column_name = 'nome_completo' THEN 200 WHEN column_name = 'descricao' THEN 255
-        ELSE 100 END
-    GROUP BY natural_key, column_name"""
+        ELSE 100 END)"""
+
+
+def _overlong(table: str, rows: str, key: str) -> str:
+    return f"""
+    SELECT * EXCLUDE (text), max(length(text))::INT AS max_length
+    FROM {_overlong_values(table, rows, key)} GROUP BY ALL"""
 
 
 def _overflowing(measure: str, operands_present: str) -> str:
@@ -90,6 +94,18 @@ CONFORM_SCHEMA = f"WITH lines AS MATERIALIZED ({EXTRACT_SALES}) " + " UNION ALL
     ]
 )
 
+CHECK_WAREHOUSE = f"""
+WITH {loads.warehouse(loads.YEARLY[-1:])}
+SELECT 'fato_vendas' AS table_name, 'receita_bruta' AS column_name, 'missing_value' AS problem,
+       count(*) AS row_count
+FROM facts WHERE receita_bruta IS NULL HAVING count(*) > 0
+""" + "".join(
+    f"""
+    UNION ALL SELECT table_name, column_name, problem, count(*)
+    FROM {_overlong_values(name, f"FROM {name}_log", key)} GROUP BY ALL"""
+    for name, (_, key) in loads.DIMENSIONS.items()
+)
+
 CUSTOMER_FANOUT_AUDIT = f"""
 WITH contacts AS (SELECT DISTINCT * FROM person_contacts SEMI JOIN persons USING (business_entity_id))
 SELECT *, greatest(emails, 1) * greatest(phones, 1) * greatest(addresses, 1) AS copies

@@ -25,7 +25,7 @@ def ratio(numerator: str, denominator: str, precision: int = 29, scale: int = 2)
 
 def percent(part: str, whole: str) -> Column:
     """``part`` as a percentage of ``whole``, to two places."""
-    return ratio(f"({part}) * 100", whole)
+    return ratio(f"CAST({part} AS {_WIDE}) * 100", whole)
 
 
 def prorate(charge: str, weight: str, base: str) -> Column:

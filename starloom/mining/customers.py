@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -145,5 +144,6 @@ def repeat_purchase_scores(
         return customers.withColumn("probability", F.lit(0.5 if repeat_rate is None else repeat_rate))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     model = LogisticRegression(regParam=0.001, tol=1e-4).fit(vectors.transform(known))
-    scored = model.transform(vectors.transform(customers.withColumns(features)))
-    return scored.select(*customers.columns, vector_to_array("probability")[1].alias("probability"))
+    weighted = zip(model.coefficients.toArray().tolist(), features.values(), strict=True)
+    log_odds = sum((weight * feature for weight, feature in weighted), F.lit(model.intercept))
+    return customers.withColumn("probability", 1 / (1 + F.exp(-log_odds)))

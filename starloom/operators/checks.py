@@ -27,6 +27,19 @@ class Rule:
     broken_when: str
 
 
+@dataclass(frozen=True)
+class Violation:
+    """How many rows have a ``problem`` in ``column``, and the smallest key among them."""
+
+    column: str
+    problem: str
+    row_count: int
+    first_key: object
+
+    def __str__(self) -> str:
+        return f"{self.problem} in {self.column} ({self.row_count} rows, from key {self.first_key})"
+
+
 def conform(rows: DataFrame, table: Table, also: Sequence[str] = ()) -> DataFrame:
     """The table's columns in their declared types, followed by the columns in ``also``.
 

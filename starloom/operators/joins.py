@@ -37,10 +37,12 @@ class KeyFilter:
     """
 
     def __init__(self, keys: DataFrame, key: str, limit: int = MAX_BROADCAST_KEYS):
-        count, self._low, self._high = keys.selectExpr(
+        count, low, high = keys.selectExpr(
             f"count({key})", f"coalesce(min({key}), 0)", f"coalesce(max({key}), -1)"
         ).first()
-        self._shift = ((self._high - self._low) // limit).bit_length() if count > limit else 0
+        self._shift = ((high - low) // limit).bit_length() if count > limit else 0
+        block_size = 1 << self._shift
+        self._low, self._high = low - low % block_size, high - high % block_size + block_size - 1
         blocks = keys.selectExpr(f"shiftright({key}, {self._shift}) AS _block")
         self._blocks = F.broadcast(blocks.distinct() if count > limit else blocks.dropna())
 

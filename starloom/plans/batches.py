@@ -1,7 +1,7 @@
 """Merging a batch of changes into a stored table.
 
 A batch is first staged: each change gets its ``merge_action``, the result goes to scratch and
-the inserts are numbered. Checks and the write all read that one copy. The write rewrites only
+the inserts are numbered. The same pass counts the rows and checks them. The write rewrites only
 partitions that hold an updated row and appends to the others.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import literal
 from starloom.operators.changes import CHANGE_COUNT, net_changes
+from starloom.operators.checks import Rule, Violation
 from starloom.operators.joins import lookup
 from starloom.operators.merges import IS_CURRENT, VALID_FROM, overwrite_matches, supersede
 from starloom.operators.ordering import FEW_ROWS, number_few_rows, number_rows
@@ -40,7 +41,8 @@ class Batch:
 
     ``inserts`` are the new ones among the ``rows``, with their surrogate keys. ``counts`` holds
     the number of rows per action, ``newest`` the largest stamp that was not rejected and
-    ``updated_partitions`` the partitions that hold a row to update.
+    ``updated_partitions`` the partitions that hold a row to update. ``violations`` are the rules
+    that the inserts and updates break.
     """
 
     table: Table
@@ -49,6 +51,7 @@ class Batch:
     counts: dict[str, int]
     newest: datetime | None
     updated_partitions: frozenset[str]
+    violations: tuple[Violation, ...]
 
     def count(self, *actions: str) -> int:
         """The number of rows with one of the given actions."""
@@ -56,12 +59,17 @@ class Batch:
 
     def marked(self, *actions: str) -> DataFrame:
         """The rows with one of the given actions."""
-        return self.rows.where(F.col(ACTION).isin(*actions))
+        return self.rows.where(f"{ACTION} IN ({', '.join(map(repr, actions))})")
 
     def advance(self, mark: datetime) -> datetime:
         """The mark that holds once this batch is loaded. A mark never moves back."""
         return max(mark, self.newest or mark)
 
+    @property
+    def report(self) -> str | None:
+        """The violations in one line, if there are any."""
+        return "; ".join(map(str, self.violations)) or None
+
     def split(self, size: int) -> list["Batch"]:
         """Parts that each touch up to ``size`` partitions, none of them the same."""
         home = F.expr(f"coalesce({_STORED_IN}, {self.table.partition_label})")
@@ -107,20 +115,22 @@ def classify_versions(changes: DataFrame, stored: DataFrame, identity: Sequence[
 
 
 def stage(
-    store: TableStore, table: Table, classified: DataFrame, order: Sequence[str], scratch: Scratch
+    store: TableStore,
+    table: Table,
+    classified: DataFrame,
+    order: Sequence[str],
+    scratch: Scratch,
+    rules: Sequence[Rule] = (),
 ) -> Batch:
-    """Write and count the changes, and number the inserts in ``order`` after the stored keys."""
-    staged = Observation()
-    observed = classified.withColumn(_ROW_ID, F.monotonically_increasing_id()).observe(
-        staged,
-        *(F.expr(f"count_if({ACTION} = '{action}') AS `{action}`") for action in ACTIONS),
-        F.expr(f"max(if({ACTION} <> '{REJECT}', {STAMP}, NULL)) AS newest"),
-        F.expr(f"collect_set(if({ACTION} = '{UPDATE}', {_STORED_IN}, NULL)) AS partitions"),
-    )
-    rows = scratch.keep(observed)
-    summary = staged.get
-    counts = {action: summary[action] for action in ACTIONS}
-
+    """Write, count and check the changes, and number the inserts in ``order``."""
+    staging = Observation()
+    identified = classified.withColumn(_ROW_ID, F.monotonically_increasing_id())
+    rows = scratch.keep(identified.observe(staging, *map(F.expr, _measurements(table, rules))))
+    measured = staging.get
+
+    counts = dict(zip(ACTIONS, measured["counts"], strict=True))
+    breaches = zip(rules, measured["breaches"], strict=True)
+    violations = [Violation(rule.column, rule.problem, *breach) for rule, breach in breaches]
     is_new, last_key = f"{ACTION} = '{INSERT}'", store.last_key(table)
     if sum(counts.values()) <= FEW_ROWS:
         rows = rows.coalesce(1)
@@ -130,7 +140,30 @@ def stage(
         narrow = rows.where(is_new).select(_ROW_ID, *order)
         numbers = number_rows(narrow, [*order, _ROW_ID], table.surrogate, scratch, last_key)
         inserts = rows.where(is_new).join(numbers.drop(*order), _ROW_ID)
-    return Batch(table, rows, inserts, counts, summary["newest"], frozenset(summary["partitions"]))
+    return Batch(
+        table,
+        rows,
+        inserts,
+        counts,
+        measured["newest"],
+        frozenset(measured["updated_partitions"]),
+        tuple(violation for violation in violations if violation.row_count),
+    )
+
+
+def _measurements(table: Table, rules: Sequence[Rule]) -> list[str]:
+    """The aggregates that are observed while a batch is staged."""
+    counts = ", ".join(f"count_if({ACTION} = '{action}')" for action in ACTIONS)
+    breaking = (f"{ACTION} IN ('{INSERT}', '{UPDATE}') AND ({rule.broken_when})" for rule in rules)
+    breaches = ", ".join(
+        f"struct(count_if({broken}), min(if({broken}, {table.key}, NULL)))" for broken in breaking
+    )
+    return [
+        f"array({counts}) AS counts",
+        f"array({breaches}) AS breaches",
+        f"max(if({ACTION} <> '{REJECT}', {STAMP}, NULL)) AS newest",
+        f"collect_set(if({ACTION} = '{UPDATE}', {_STORED_IN}, NULL)) AS updated_partitions",
+    ]
 
 
 def write_upserts(

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import DateRange, sql_literal
-from starloom.operators.changes import changed_after
 from starloom.operators.merges import VALID_FROM, missing_from
 from starloom.operators.ordering import number_few_rows
 from starloom.plans import batches
@@ -23,9 +22,9 @@ from starloom.sources.scratch import Scratch
 from starloom.sources.store import Draft
 from starloom.sources.tables import Table
 from starloom.warehouse import extracts, schema
-from starloom.warehouse.state import Progress
+from starloom.warehouse.state import BEGINNING, Progress
 
-Extract = Callable[[Sources, datetime], DataFrame]
+Extract = Callable[[Sources, datetime | None], DataFrame]
 Prepared = tuple[Draft, Progress | None]
 
 
@@ -66,11 +65,9 @@ class OverwritingLoader:
         table, warehouse = self.table, run.warehouse
         changes = self.extract(sources, warehouse.mark(table))
         classified = batches.classify_upserts(changes, warehouse.read(table), table)
-        batch = batches.stage(warehouse, table, classified, [STAMP, table.key], scratch)
-        if batch.count(INSERT, UPDATE):
-            run.report_violations(table, batch.rows)
+        batch = run.stage(table, classified, [STAMP, table.key], scratch)
         draft = batches.write_overwrites(warehouse, batch, self.updatable)
-        return draft, Progress(run.clock, batch.count(INSERT), batch.count(UPDATE))
+        return draft, Progress(run.clock, batch.count(INSERT), batch.count(UPDATE), batch.report)
 
 
 @dataclass(frozen=True)
@@ -91,15 +88,12 @@ class VersioningLoader:
         mark = warehouse.mark(table)
         start = F.expr(f"CAST({self.starts_on or sql_literal(run.clock)} AS date)")
         changes = self.extract(sources, mark).withColumn(VALID_FROM, start)
-        # Only after a mark was lost does a stored version lie beyond it.
-        loaded_before = changed_after(warehouse.read(table), STAMP, mark)
+        # A stored version comes up again only after the mark was lost.
+        loaded_before = warehouse.read(table, partitions=None if mark == BEGINNING else ())
         classified = batches.classify_versions(changes, loaded_before, [table.key, STAMP])
-        order = [STAMP, table.key, *self.tie_break]
-        batch = batches.stage(warehouse, table, classified, order, scratch)
-        if batch.count(INSERT):
-            run.report_violations(table, batch.marked(INSERT))
+        batch = run.stage(table, classified, [STAMP, table.key, *self.tie_break], scratch)
         draft, closed = batches.write_versions(warehouse, batch, run.clock.date())
-        return draft, Progress(batch.advance(mark), batch.count(INSERT), closed)
+        return draft, Progress(batch.advance(mark), batch.count(INSERT), closed, batch.report)
 
 
 TERRITORIES = OverwritingLoader(

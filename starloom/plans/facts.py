@@ -1,7 +1,6 @@
 """The sales fact loader."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from starloom.plans import batches
 from starloom.plans.batches import ACTION, INSERT, REJECT, UPDATE, Batch
 from starloom.plans.run import Run
 from starloom.plans.scope import Scope, scope_of_changes
-from starloom.session import run_together
 from starloom.sources.order_system import COMMIT, STAMP, Sources
 from starloom.sources.scratch import Scratch
 from starloom.sources.store import Draft
@@ -79,16 +77,9 @@ def merge_lines(run: Run, lines: DataFrame, scope: Scope, scratch: Scratch) -> B
     warehouse = run.warehouse
     stored = scope.stored_facts(warehouse)
     classified = batches.classify_upserts(as_facts(run, lines), stored, FACT_SALES, IS_ORPHAN)
-    batch = batches.stage(warehouse, FACT_SALES, classified, LOAD_ORDER, scratch)
-
-    reports = []
+    batch = run.stage(FACT_SALES, classified, LOAD_ORDER, scratch, OPTIONAL_LINK_RULES)
     if batch.count(REJECT):
-        reports.append(partial(quarantine, run, batch.marked(REJECT)))
-    if batch.count(INSERT, UPDATE):
-        accepted = batch.marked(INSERT, UPDATE)
-        reports.append(partial(run.report_violations, FACT_SALES, accepted, OPTIONAL_LINK_RULES))
-    run_together(warehouse.spark, reports)
-
+        quarantine(run, batch.marked(REJECT))
     size = run.options.months_per_batch
     for part in batch.split(size) if size else [batch]:
         run.publish(batches.write_overwrites(warehouse, part, REFRESHED_COLUMNS))
@@ -110,7 +101,8 @@ def load_facts(run: Run, sources: Sources) -> None:
     with run.loading(FACT_SALES), Scratch(sources.spark) as scratch:
         batch = merge_lines(run, *_pending_lines(run, sources, scratch), scratch)
         mark = batch.advance(run.warehouse.mark(FACT_SALES))
-        run.publish(Draft(FACT_SALES), Progress(mark, batch.count(INSERT), batch.count(UPDATE)))
+        progress = Progress(mark, batch.count(INSERT), batch.count(UPDATE), batch.report)
+        run.publish(Draft(FACT_SALES), progress)
 
 
 def preview_facts(run: Run, sources: Sources) -> DataFrame:

@@ -10,7 +10,7 @@ from starloom.functions.dates import DateRange
 from starloom.operators.changes import changed_after
 from starloom.operators.joins import union_all
 from starloom.operators.merges import IS_CURRENT
-from starloom.operators.ordering import cut_into_ranges, running_sums
+from starloom.operators.ordering import cut_into_ranges, number_rows, running_sums
 from starloom.plans import dimensions
 from starloom.plans.batches import apply_versions, upsert_changes
 from starloom.plans.facts import preview_facts
@@ -19,18 +19,27 @@ from starloom.plans.replay import (
     DAY_AFTER,
     FIRST_RUN,
     LAST_RUN,
+    MONTH_BEFORE,
     SECOND_RUN,
     YEARLY_RUNS,
     Replay,
     of_run,
 )
 from starloom.plans.run import LoadError, LoadOptions
-from starloom.sources.order_system import COMMIT, CUSTOMER_ACCOUNTS, ORDER_DETAILS, STAMP, Sources
+from starloom.plans.scope import scope_of_changes
+from starloom.sources.order_system import (
+    COMMIT,
+    CUSTOMER_ACCOUNTS,
+    ORDER_DETAILS,
+    ORDER_HEADERS,
+    STAMP,
+    Sources,
+)
 from starloom.sources.scratch import Scratch
 from starloom.sources.store import Draft, TableStore
 from starloom.sources.tables import Field, Table
 from starloom.warehouse import schema
-from starloom.warehouse.extracts import STANDARD_CALENDAR
+from starloom.warehouse.extracts import STANDARD_CALENDAR, extract_sales, trading_years
 from starloom.warehouse.star import facts_by_name, facts_by_natural_key
 from starloom.warehouse.state import OK
 
@@ -49,6 +58,12 @@ MERGED_LINES = Table(
     key=ORDER_DETAILS.key,
     surrogate="sk",
 )
+MERGED_ORDERS = Table(
+    "merged_orders",
+    (Field("sk", "bigint"), *ORDER_HEADERS.fields_except(STAMP, COMMIT)),
+    key=ORDER_HEADERS.key,
+    surrogate="sk",
+)
 
 
 def run_incremental_etl(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,6 +83,19 @@ def load_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts_by_natural_key(Replay(spark, source_dir).refresh(*YEARLY_RUNS))
 
 
+def fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The facts that one small load, for December 2014, inserts or refreshes in a full warehouse."""
+    warehouse = Replay(spark, source_dir).refresh(MONTH_BEFORE, LAST_RUN)
+    return changed_after(facts_by_natural_key(warehouse), "data_atualizacao", MONTH_BEFORE)
+
+
+def incremental_scan_multi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales lines that changed, or whose order did, since the start of December 2014."""
+    sources = Sources.from_parquet(spark, source_dir)
+    scope = scope_of_changes(sources, STAMP, MONTH_BEFORE, Scratch(spark))
+    return extract_sales(scope.sources, MONTH_BEFORE)
+
+
 def reject_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lines that each yearly run quarantined, and why."""
     warehouse = Replay(spark, source_dir).refresh(*YEARLY_RUNS)
@@ -78,6 +106,15 @@ def _loaded_yearly(spark: SparkSession, source_dir: str, loader: dimensions.Load
     return Replay(spark, source_dir).load_dimensions([loader], *YEARLY_RUNS).read(loader.table)
 
 
+def load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The date dimension when each yearly run extends it to the years of the orders it sees."""
+    replay = Replay(spark, source_dir)
+    for clock in YEARLY_RUNS:
+        calendar = trading_years(replay.sources.at(clock))
+        replay.load_dimensions([dimensions.CalendarLoader(calendar)], clock)
+    return replay.warehouse().read(schema.DIM_DATE)
+
+
 def load_dim_territory(spark: SparkSession, source_dir: str) -> DataFrame:
     """The territory dimension after the yearly runs; a change overwrites every attribute."""
     return _loaded_yearly(spark, source_dir, dimensions.TERRITORIES)
@@ -216,3 +253,20 @@ def partial_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
         counts = upsert_changes(store, MERGED_LINES, changes, order, updatable, "updates")
         log.info("%s: %s", MERGED_LINES.name, counts)
     return store.read(MERGED_LINES)
+
+
+def scd1_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All order header states merged in two batches; a change overwrites every attribute."""
+    store = TableStore.temporary(spark)
+    key = MERGED_ORDERS.key
+    attributes = [field.name for field in MERGED_ORDERS.fields_except("sk", key)]
+    for changes in _two_batches(spark, source_dir, ORDER_HEADERS):
+        upsert_changes(store, MERGED_ORDERS, changes, [STAMP, key, COMMIT], attributes)
+    return store.read(MERGED_ORDERS)
+
+
+def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gap-free keys for all order lines, counted by stamp and id without a single-task sort."""
+    order = [STAMP, ORDER_DETAILS.key]
+    lines = Sources.from_parquet(spark, source_dir).current(ORDER_DETAILS).select(*order)
+    return number_rows(lines, order, "sk", Scratch(spark))

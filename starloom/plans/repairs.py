@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import DateRange
 from starloom.operators.joins import KeyFilter
-from starloom.plans.batches import ACTION, INSERT, REJECT
+from starloom.plans.batches import REJECT
 from starloom.plans.dimensions import CalendarLoader, load_dimensions
 from starloom.plans.facts import merge_lines
 from starloom.plans.run import Run
@@ -38,14 +38,12 @@ def retry_quarantined(run: Run, sources: Sources, calendar: DateRange) -> DataFr
     lines = priced_lines(scope.sources, BEGINNING).join(waiting, "nk_detalhe", "left_semi")
     batch = merge_lines(run, lines, scope, scratch)
 
-    outcome = f"CASE {ACTION} WHEN '{INSERT}' THEN 'loaded' WHEN '{REJECT}' THEN 'rejected' ELSE 'gone' END"
-    as_stored = [
-        f"if({ACTION} = '{INSERT}', {column}, NULL) AS {column}"
-        for column in ("sk_venda", "data_venda", "receita_liquida")
-    ]
-    return waiting.join(batch.rows, "nk_detalhe", "left").selectExpr(
-        "nk_detalhe", "times_rejected", f"{outcome} AS outcome", *as_stored
+    loaded = batch.inserts.selectExpr(
+        "nk_detalhe", "'loaded' AS outcome", "sk_venda", "data_venda", "receita_liquida"
     )
+    rejected = batch.marked(REJECT).selectExpr("nk_detalhe", "'rejected' AS outcome")
+    retried = loaded.unionByName(rejected, allowMissingColumns=True)
+    return waiting.join(retried, "nk_detalhe", "left").fillna({"outcome": "gone"})
 
 
 def backfill_year(run: Run, sources: Sources, year: int) -> dict[str, int]:

@@ -18,9 +18,10 @@ from starloom.sources.scratch import Scratch
 from starloom.warehouse.extracts import STANDARD_CALENDAR
 from starloom.warehouse.state import Warehouse
 
-# The schedule that the ready-made queries replay: three yearly runs, then one a day later.
+# The clocks that the ready-made queries replay: three yearly runs, and two around the last.
 YEARLY_RUNS = (datetime(2013, 1, 1), datetime(2014, 1, 1), datetime(2015, 1, 1))
 FIRST_RUN, SECOND_RUN, LAST_RUN = YEARLY_RUNS
+MONTH_BEFORE = datetime(2014, 12, 1)
 DAY_AFTER = datetime(2015, 1, 2)
 TODAY = LAST_RUN.date()
 

@@ -3,24 +3,19 @@
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from starloom.functions.dates import literal
-from starloom.operators.checks import (
-    DUPLICATE_KEY,
-    Rule,
-    broken_rules,
-    duplicate_keys,
-    length_rules,
-    required_rules,
-)
+
+from starloom.operators import checks
+from starloom.operators.checks import DUPLICATE_KEY, Rule, Violation
+from starloom.plans import batches
+from starloom.plans.batches import INSERT, UPDATE, Batch
+from starloom.sources.scratch import Scratch
 from starloom.sources.store import ConcurrentWriteError, Draft
 from starloom.sources.tables import Table
-from starloom.warehouse.schema import VERSIONED_DIMENSIONS, VIOLATIONS
+from starloom.warehouse.schema import VERSIONED_DIMENSIONS
 from starloom.warehouse.state import Progress, Warehouse
 
 log = logging.getLogger(__name__)
@@ -73,6 +68,31 @@ class Run:
             self.warehouse.record_failure(table, self.clock, message)
             raise LoadError(f"loading {table.name} failed: {message}") from error
 
+    def stage(
+        self,
+        table: Table,
+        classified: DataFrame,
+        order: Sequence[str],
+        scratch: Scratch,
+        rules: Sequence[Rule] = (),
+    ) -> Batch:
+        """Stage a batch and report how it breaks the table's constraints or further ``rules``.
+
+        A repeated key is always fatal, except in a type 2 dimension, where it is another version.
+        """
+        rules = [*checks.required_rules(table), *checks.length_rules(table), *rules]
+        batch = batches.stage(self.warehouse, table, classified, order, scratch, rules)
+        batch = replace(batch, violations=(*_repeated_keys(batch), *batch.violations))
+        for violation in batch.violations:
+            log.warning("%s: %s", table.name, violation)
+
+        fatal = self.options.fatal_problems
+        if table not in VERSIONED_DIMENSIONS:
+            fatal |= {DUPLICATE_KEY}
+        if refused := [str(found) for found in batch.violations if found.problem in fatal]:
+            raise ConstraintError("; ".join(refused))
+        return batch
+
     def publish(self, draft: Draft, progress: Progress | None = None) -> None:
         """Publish a draft and, in the same step, its loader's ``progress``."""
         if self.options.before_publish:
@@ -83,28 +103,12 @@ class Run:
         self.warehouse.record_success(draft.table, self.clock, progress, draft)
         log.info("%s: %d inserted, %d updated", draft.table.name, progress.inserted, progress.updated)
 
-    def report_violations(self, table: Table, rows: DataFrame, rules: Sequence[Rule] = ()) -> None:
-        """Log how ``rows`` break the table's constraints, and any further ``rules``.
 
-        A repeated key is always fatal, except in a type 2 dimension, where it means another
-        version.
-        """
-        broken = broken_rules(rows, table.key, [*required_rules(table), *length_rules(table), *rules])
-        repeated = duplicate_keys(rows.select(table.key), [table.key]).selectExpr(
-            f"{table.key} AS natural_key",
-            f"'{table.key}' AS column_name",
-            f"'{DUPLICATE_KEY}' AS problem",
-        )
-        found = broken.unionByName(repeated, allowMissingColumns=True)
-        origin = {"run_ts": literal(self.clock), "table_name": F.lit(table.name)}
-        report = self.warehouse.write(VIOLATIONS, found.withColumns(origin))
-        if not (problems := report.partitions):
-            return
-        self.warehouse.publish(report)
-        log.warning("%s: %s; see %s", table.name, ", ".join(sorted(problems)), VIOLATIONS.name)
-
-        fatal = self.options.fatal_problems
-        if table not in VERSIONED_DIMENSIONS:
-            fatal |= {DUPLICATE_KEY}
-        if problems & fatal:
-            raise ConstraintError(", ".join(sorted(problems & fatal)))
+def _repeated_keys(batch: Batch) -> list[Violation]:
+    """The violation, if any, of a natural key that comes more than once in the batch."""
+    if batch.count(INSERT, UPDATE) < 2:
+        return []
+    key = batch.table.key
+    repeated = checks.duplicate_keys(batch.marked(INSERT, UPDATE).selectExpr(key), [key])
+    row_count, first_key = repeated.selectExpr("sum(row_count)", f"min({key})").first()
+    return [Violation(key, DUPLICATE_KEY, row_count, first_key)] if row_count else []

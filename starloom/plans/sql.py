@@ -7,6 +7,7 @@ stored tables and counters are read off those logs.
 from collections.abc import Callable, Sequence
 
 from starloom.functions.sql import amount
+from starloom.sources.sql import state
 from starloom.warehouse import sql as extracts
 from starloom.warehouse.sql import MEASURES, REFRESHED, lines_at
 
@@ -148,6 +149,21 @@ LOAD_DIM_PROMOTION = _overwritten("dim_promocao", ("descricao", "percentual_desc
 
 LOAD_FACT_SALES = f"WITH {warehouse()} SELECT * FROM facts"
 
+FACT_UPSERT = f"""
+WITH {warehouse(["2014-12-01", YEARLY[2]])}
+SELECT * FROM facts WHERE data_atualizacao = TIMESTAMP '{YEARLY[2]}'
+"""
+
+INCREMENTAL_SCAN_MULTI = f"{extracts.EXTRACT_SALES} AND modified_date > TIMESTAMP '2014-12-01'"
+
+_DAYS_WANTED = " UNION ALL ".join(
+    f"SELECT *, DATE '{clock}' AS run_date FROM {extracts.trading_days_at(clock)}" for clock in YEARLY
+)
+LOAD_DIM_DATE = f"""
+SELECT row_number() OVER (ORDER BY run_date, data_completa) AS sk_tempo, * EXCLUDE (run_date)
+FROM (SELECT DISTINCT ON (data_completa) * FROM ({_DAYS_WANTED}) ORDER BY run_date)
+"""
+
 REJECT_ORPHANS = f"""
 WITH {warehouse()}
 SELECT run_ts, nk_detalhe, nk_pedido, data_venda, nk_produto, nk_cliente, receita_liquida,
@@ -253,3 +269,18 @@ SELECT row_number() OVER (ORDER BY min(step)) AS sk, sales_order_detail_id,
        last(line_total ORDER BY step) AS line_total, count(*) - 1 AS updates
 FROM steps GROUP BY sales_order_detail_id
 """
+
+SCD1_UPSERT = f"""
+WITH steps AS (
+    SELECT * EXCLUDE (modified_date, committed_at),
+           row_number() OVER (ORDER BY {_RUN_DATE}, modified_date, sales_order_id, committed_at) AS step
+    FROM (SELECT DISTINCT * FROM order_headers))
+SELECT row_number() OVER (ORDER BY min(step)) AS sk, last(COLUMNS(* EXCLUDE step) ORDER BY step)
+FROM steps GROUP BY sales_order_id
+"""
+
+SURROGATE_KEYS = f"""
+SELECT modified_date, sales_order_detail_id,
+       row_number() OVER (ORDER BY modified_date, sales_order_detail_id) AS sk
+FROM {state("order_details")}
+"""

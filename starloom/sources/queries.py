@@ -1,10 +1,11 @@
-"""Reading a folder of source tables as it stood at a moment."""
+"""Reading a folder of source tables as it stood at a moment, or what changed since."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.sources.order_system import ORDER_DETAILS, Sources
+from starloom.operators.changes import changed_after
+from starloom.sources.order_system import ORDER_DETAILS, STAMP, Sources
 from starloom.sources.snapshots import snapshot_table, store_snapshot
 from starloom.sources.store import TableStore
 
@@ -16,3 +17,9 @@ def source_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore.temporary(spark)
     store_snapshot(Sources.from_parquet(spark, source_dir), START_OF_2014, store)
     return store.read(snapshot_table(ORDER_DETAILS))
+
+
+def incremental_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order lines whose last state is stamped after the start of 2014."""
+    lines = Sources.from_parquet(spark, source_dir).current(ORDER_DETAILS)
+    return changed_after(lines, STAMP, START_OF_2014)

@@ -25,3 +25,7 @@ SELECT d.*, (SELECT count(DISTINCT h.committed_at) FROM order_details h
                AND h.committed_at <= d.committed_at) AS state_count
 FROM {state("order_details", "2014-01-01")} d
 """
+
+INCREMENTAL_SCAN = f"""
+SELECT * FROM {state("order_details")} WHERE modified_date > TIMESTAMP '2014-01-01'
+"""

@@ -166,8 +166,7 @@ class TableStore:
             return self.spark.sql(f"SELECT {nulls} WHERE false")
         base = self._root.path(table.name)
         reader = self.spark.read.schema(table.ddl).option("basePath", base)
-        rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
-        return rows.selectExpr(*table.columns)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*table.columns)
 
 
 def _laid_out(rows: DataFrame, table: Table) -> DataFrame:

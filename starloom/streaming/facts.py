@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from starloom.operators.changes import net_changes
 from starloom.operators.joins import KeyFilter
 from starloom.plans import batches
-from starloom.plans.batches import INSERT, UPDATE
 from starloom.plans.facts import (
     IS_ORPHAN,
     LOAD_ORDER,
@@ -52,8 +51,7 @@ def _load_batch(run: Run, lines: DataFrame, orders: DataFrame, costs: DataFrame)
         changes = net_changes(accepted, _KEY, [FIRST_COMMIT], REFRESHED_COLUMNS)
         stored = KeyFilter(accepted, _KEY).near(warehouse.read(FACT_SALES), _KEY)
         classified = batches.classify_upserts(changes, stored, FACT_SALES)
-        batch = batches.stage(warehouse, FACT_SALES, classified, LOAD_ORDER, scratch)
-        run.report_violations(FACT_SALES, batch.marked(INSERT, UPDATE), OPTIONAL_LINK_RULES)
+        batch = run.stage(FACT_SALES, classified, LOAD_ORDER, scratch, OPTIONAL_LINK_RULES)
         run.publish(batches.write_upserts(warehouse, batch, _apply_by_commit_order))
 
 

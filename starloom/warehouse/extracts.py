@@ -45,6 +45,13 @@ NO_CATEGORY = "Sem Categoria"
 UNKNOWN_CUSTOMER = "Desconhecido"
 
 
+def trading_years(sources: Sources) -> DateRange:
+    """The whole years from the first order's to the last one's: a calendar that fits every order."""
+    years = sources.current(ORDER_HEADERS).selectExpr("min(year(order_date))", "max(year(order_date))")
+    first, last = years.first()
+    return DateRange.of_years(first, last) if first else DateRange(date.max, date.min)
+
+
 def calendar_days(spark: SparkSession, calendar: DateRange) -> DataFrame:
     """One row per day, ``data_completa``, with its calendar attributes."""
     days = spark.range(1, numPartitions=1).select(F.explode(calendar.days())).toDF("data_completa")

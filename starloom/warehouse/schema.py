@@ -183,7 +183,7 @@ SALES_LINES = Table(
     key="nk_detalhe",
 )
 
-# Two logs that loads keep beside the warehouse tables.
+# The log of rejected lines, which loads keep beside the warehouse tables.
 QUARANTINE = Table(
     "etl_rejeitados",
     (
@@ -196,15 +196,3 @@ QUARANTINE = Table(
     ),
     partition="run_date",
 )
-VIOLATIONS = Table(
-    "etl_violacoes",
-    fields(
-        run_ts="timestamp_ntz",
-        table_name="string",
-        natural_key="bigint",
-        column_name="string",
-        text_length="int",
-        problem="string",
-    ),
-    partition="problem",
-)

@@ -1,6 +1,6 @@
 """DuckDB SQL that states the results of this package's queries, for the tests to compare with."""
 
-from starloom.functions.sql import amount, prorated, quotient, units
+from starloom.functions.sql import MONTH_NAME, amount, prorated, quotient, units
 from starloom.sources.sql import state
 
 IS_STAMPED = "modified_date > TIMESTAMP '1900-01-01'"
@@ -126,6 +126,25 @@ SALES = f"""(
     JOIN {products_at()} ON nk_produto = product_id
     WHERE year(order_date) BETWEEN 2011 AND 2014)"""
 
+
+def trading_days_at(moment: str = "infinity") -> str:
+    return f"""(
+    SELECT day::DATE AS data_completa, year(day)::INT AS ano, quarter(day)::INT AS trimestre,
+           month(day)::INT AS mes, {MONTH_NAME} AS nome_mes, week(day)::INT AS semana_ano,
+           day(day)::INT AS dia,
+           (['Segunda', 'Terça', 'Quarta', 'Quinta', 'Sexta', 'Sábado', 'Domingo'])[isodow(day)]
+               AS dia_semana,
+           isodow(day) > 5 AS eh_fim_semana
+    FROM (SELECT unnest(range(date_trunc('year', min(order_date)),
+                              date_trunc('year', max(order_date)) + INTERVAL 1 YEAR,
+                              INTERVAL 1 DAY)) AS day
+          FROM {state("order_headers", moment)}))"""
+
+
+DATE_DIMENSION = f"SELECT * FROM {trading_days_at()}"
+
+EXTRACT_TERRITORY = f"SELECT * FROM {territories_at()} WHERE {IS_STAMPED}"
+EXTRACT_PROMOTION = f"SELECT * FROM {promotions_at()} WHERE {IS_STAMPED}"
 EXTRACT_PRODUCT = f"SELECT * FROM {products_at()} WHERE {IS_STAMPED}"
 EXTRACT_CUSTOMER = f"SELECT * FROM {customers_at()} WHERE {IS_STAMPED}"
 EXTRACT_SALESPERSON = f"SELECT * FROM {salespeople_at()} WHERE {IS_STAMPED}"

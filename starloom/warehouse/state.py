@@ -38,11 +38,12 @@ _SEED = {table.name: ControlRow(n, table.name) for n, table in enumerate(LOADED_
 
 @dataclass(frozen=True)
 class Progress:
-    """What one load achieved: its new mark and how many rows it added and changed."""
+    """What one load achieved: its new mark, the rows added and changed, and any remarks."""
 
     mark: datetime
     inserted: int
     updated: int
+    message: str | None = None
 
 
 class Warehouse(TableStore):
@@ -72,6 +73,11 @@ class Warehouse(TableStore):
         """The change stamp up to which the table is loaded. A lost mark means none is."""
         return self._control_row(table).ultimo_registro or BEGINNING
 
+    def forget_mark(self, table: Table) -> None:
+        """Make the table's next load extract everything again, which picks up late rows."""
+        row = replace(self._control_row(table), ultimo_registro=None)
+        self.save_control(self.control | {table.name: row})
+
     def record_success(
         self, table: Table, clock: datetime, progress: Progress, *drafts: Draft
     ) -> None:
@@ -84,7 +90,7 @@ class Warehouse(TableStore):
             registros_inseridos=before.registros_inseridos + progress.inserted,
             registros_atualizados=before.registros_atualizados + progress.updated,
             status=OK,
-            mensagem=None,
+            mensagem=progress.message,
         )
         self.save_control(self.control | {table.name: after}, *drafts)
 
