@@ -31,8 +31,8 @@ def percent(part: str, whole: str) -> Column:
 def prorate(charge: str, weight: str, base: str) -> Column:
     """The share ``weight / base`` of ``charge``, as money. Remainders are not redistributed."""
     # Counted in ten-thousandths, the charge times the weight fits 38 digits without rounding.
-    units = f"CAST(({charge}) * 10000 AS decimal(19,0))"
-    return ratio(f"{units} * ({weight})", f"({base}) * 10000", precision=19, scale=4)
+    units = f"CAST(CAST({charge} AS {MONEY}) * 10000 AS decimal(19,0))"
+    return ratio(f"{units} * ({weight})", f"CAST({base} AS {MONEY}) * 10000", precision=19, scale=4)
 
 
 def amount(value: str) -> Column:

@@ -28,14 +28,17 @@ def frequent_product_sets(
     even a giant order's basket holds no more than the mean basket size over ``min_share``.
     """
     sales = loadable_sales(sources, calendar).where("quantidade > 0")
-    bought = Scratch(sources.spark).keep(sales.select("nk_pedido", "nk_produto").distinct())
+    scratch = Scratch(sources.spark)
+    bought = scratch.keep(sales.select("nk_pedido", "nk_produto").distinct())
     order_count = max(bought.select("nk_pedido").distinct().count(), 1)
     needed = max(min_orders, ceil(min_share * order_count))
 
     popular = bought.groupBy("nk_produto").count().where(f"count >= {needed}")
     baskets = lookup(bought, popular, "nk_produto", "left_semi").groupBy("nk_pedido")
     baskets = baskets.agg(F.expr("array(collect_list(nk_produto)) AS sequence"))
-    baskets = baskets.where("size(sequence[0]) > 1")
+    # Mining costs far more per byte than a scan, so every core gets a share of the baskets.
+    cores = sources.spark.sparkContext.defaultParallelism
+    baskets = scratch.keep(baskets.where("size(sequence[0]) > 1").repartition(cores))
     # On sequences of one basket each, PrefixSpan mines item sets, and unlike FPGrowth it can stop
     # at a given size. It takes a share of its input, which it rounds up to a count.
     support = min((needed - 0.5) / max(baskets.count(), 1), 1.0)

@@ -16,10 +16,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     Spark broadcasts ``table`` if it measures it as small, and otherwise splits the hot
     partitions adaptively. It only splits a join that has shuffles of its own, though, and a
     table just deduplicated by ``key`` (or a grouping by ``key`` afterwards) would share its
-    shuffle with the join. Comparing ``greatest(key, key)`` hides that the keys are the same.
+    shuffle with the join. Comparing ``greatest(key, key)`` with ``least(key, key)`` hides that
+    they are the same key. Two lookups in a row on one key do share a shuffle, so join their
+    tables to each other first.
     """
     other = f"_looked_up_{key}"
-    same_key = F.expr(f"greatest({key}, {key}) = greatest({other}, {other})")
+    same_key = F.expr(f"greatest({key}, {key}) = least({other}, {other})")
     return rows.join(table.withColumnRenamed(key, other), same_key, how).drop(other)
 
 

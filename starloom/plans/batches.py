@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import literal
@@ -30,8 +30,9 @@ REJECT = "reject"
 SKIP = "skip"
 ACTIONS = (INSERT, UPDATE, REJECT, SKIP)
 
+STORED_IN = "stored_in"
+
 _ROW_ID = "row_id"
-_STORED_IN = "stored_in"
 _CURRENT_PARTITION = "true"
 
 
@@ -72,7 +73,7 @@ class Batch:
 
     def split(self, size: int) -> list["Batch"]:
         """Parts that each touch up to ``size`` partitions, none of them the same."""
-        home = F.expr(f"coalesce({_STORED_IN}, {self.table.partition_label})")
+        home = F.expr(f"coalesce({STORED_IN}, {self.table.partition_label})")
         accepted = self.marked(INSERT, UPDATE)
         touched = sorted(accepted.agg(F.collect_set(home)).first()[0])
         groups = (touched[start : start + size] for start in range(0, len(touched), size))
@@ -87,20 +88,16 @@ class Batch:
         ]
 
 
-def merge_action(is_stored: str, reject_when: str) -> Column:
-    """The action that an upsert takes, from two SQL conditions."""
-    return F.expr(
-        f"CASE WHEN {reject_when} THEN '{REJECT}' WHEN {is_stored} THEN '{UPDATE}' ELSE '{INSERT}' END"
-    )
+def locate(changes: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """Add ``stored_in``: the partition that holds each change's key, or null if none does."""
+    homes = stored.selectExpr(table.key, f"{table.partition_label} AS {STORED_IN}")
+    return changes.join(homes, table.key, "left")
 
 
-def classify_upserts(
-    changes: DataFrame, stored: DataFrame, table: Table, reject_when: str = "false"
-) -> DataFrame:
-    """Mark each change as rejected, as an update of a ``stored`` key, or as an insert."""
-    homes = stored.selectExpr(table.key, f"{table.partition_label} AS {_STORED_IN}")
-    action = merge_action(f"{_STORED_IN} IS NOT NULL", reject_when)
-    return changes.join(homes, table.key, "left").withColumn(ACTION, action)
+def classify_upserts(located: DataFrame, reject_when: str = "false") -> DataFrame:
+    """Mark each located change as rejected, as an insert or as an update."""
+    accepted = f"if({STORED_IN} IS NULL, '{INSERT}', '{UPDATE}')"
+    return located.withColumn(ACTION, F.expr(f"if({reject_when}, '{REJECT}', {accepted})"))
 
 
 def classify_versions(changes: DataFrame, stored: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -109,9 +106,9 @@ def classify_versions(changes: DataFrame, stored: DataFrame, identity: Sequence[
     This is what makes replaying a type 2 load harmless.
     """
     change = f"struct({', '.join(identity)}) AS _change"
-    applied = stored.selectExpr(change, f"'' AS {_STORED_IN}").distinct()
+    applied = stored.selectExpr(change, f"'' AS {STORED_IN}").distinct()
     matched = lookup(changes.selectExpr("*", change), applied, "_change").drop("_change")
-    return matched.withColumn(ACTION, F.expr(f"if({_STORED_IN} IS NULL, '{INSERT}', '{SKIP}')"))
+    return matched.withColumn(ACTION, F.expr(f"if({STORED_IN} IS NULL, '{INSERT}', '{SKIP}')"))
 
 
 def stage(
@@ -162,7 +159,7 @@ def _measurements(table: Table, rules: Sequence[Rule]) -> list[str]:
         f"array({counts}) AS counts",
         f"array({breaches}) AS breaches",
         f"max(if({ACTION} <> '{REJECT}', {STAMP}, NULL)) AS newest",
-        f"collect_set(if({ACTION} = '{UPDATE}', {_STORED_IN}, NULL)) AS updated_partitions",
+        f"collect_set(if({ACTION} = '{UPDATE}', {STORED_IN}, NULL)) AS updated_partitions",
     ]
 
 
@@ -216,7 +213,7 @@ def upsert_changes(
     adds 1 to ``update_counter``. Returns how many rows were inserted and updated.
     """
     net = net_changes(changes, table.key, order, updatable)
-    classified = classify_upserts(net, store.read(table), table)
+    classified = classify_upserts(locate(net, store.read(table), table))
     counters = [update_counter] if update_counter else []
     later_changes = F.expr(f"{CHANGE_COUNT} - int({ACTION} = '{INSERT}')")
     classified = classified.withColumns(dict.fromkeys(counters, later_changes))

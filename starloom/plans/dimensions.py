@@ -64,7 +64,7 @@ class OverwritingLoader:
     def prepare(self, run: Run, sources: Sources, scratch: Scratch) -> Prepared:
         table, warehouse = self.table, run.warehouse
         changes = self.extract(sources, warehouse.mark(table))
-        classified = batches.classify_upserts(changes, warehouse.read(table), table)
+        classified = batches.classify_upserts(batches.locate(changes, warehouse.read(table), table))
         batch = run.stage(table, classified, [STAMP, table.key], scratch)
         draft = batches.write_overwrites(warehouse, batch, self.updatable)
         return draft, Progress(run.clock, batch.count(INSERT), batch.count(UPDATE), batch.report)

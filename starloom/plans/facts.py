@@ -1,25 +1,29 @@
 """The sales fact loader."""
 
 import logging
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import literal
+from starloom.functions.dates import literal, sql_literal
 from starloom.functions.money import amount
+from starloom.operators.changes import changed_after
 from starloom.operators.checks import UNKNOWN_KEY, Rule, conform
 from starloom.operators.merges import missing_from
 from starloom.plans import batches
 from starloom.plans.batches import ACTION, INSERT, REJECT, UPDATE, Batch
 from starloom.plans.run import Run
 from starloom.plans.scope import Scope, scope_of_changes
+from starloom.session import run_together
 from starloom.sources.order_system import COMMIT, STAMP, Sources
 from starloom.sources.scratch import Scratch
 from starloom.sources.store import Draft
 from starloom.warehouse import schema
-from starloom.warehouse.extracts import priced_lines
+from starloom.warehouse.extracts import current_lines, price_lines
 from starloom.warehouse.schema import FACT_SALES, QUARANTINE, REFRESHED_MEASURES
-from starloom.warehouse.star import link_dimensions
+from starloom.warehouse.star import linked_costs, linked_orders, with_keys
 from starloom.warehouse.state import BEGINNING, Progress
 
 log = logging.getLogger(__name__)
@@ -41,18 +45,35 @@ REFRESHED_COLUMNS = (*REFRESHED_MEASURES, "data_atualizacao", schema.LAST_COMMIT
 LOAD_ORDER = (STAMP, FACT_SALES.key)
 
 
-def as_facts(run: Run, lines: DataFrame) -> DataFrame:
-    """Give priced lines every fact column but ``sk_venda``. Orphans are still among them."""
-    linked = link_dimensions(conform(lines, schema.SALES_LINES, also=[COMMIT]), run.warehouse)
-    clock, commit = literal(run.clock), F.col(COMMIT)
-    return linked.withColumns(
-        {
-            "data_carga": clock,
-            "data_atualizacao": clock,
-            schema.FIRST_COMMIT: commit,
-            schema.LAST_COMMIT: commit,
-        }
-    )
+def as_facts(run: Run, priced: DataFrame, *carried: str) -> DataFrame:
+    """Give every fact column but ``sk_venda`` to lines priced with linked orders and costs.
+
+    The natural keys and the ``carried`` columns stay, and so do the orphans.
+    """
+    clock = sql_literal(run.clock)
+    links = [table.surrogate for table in (schema.DIM_DATE, *schema.SOURCED_DIMENSIONS)]
+    bookkeeping = [
+        f"{clock} AS data_carga",
+        f"{clock} AS data_atualizacao",
+        f"{COMMIT} AS {schema.FIRST_COMMIT}",
+        f"{COMMIT} AS {schema.LAST_COMMIT}",
+        schema.SALE_MONTH,
+    ]
+    linked = with_keys(priced, run.warehouse, schema.DIM_PROMOTION)
+    return conform(linked, schema.SALES_LINES, also=[*links, *bookkeeping, *carried])
+
+
+def classified_facts(run: Run, scope: Scope, mark: datetime) -> DataFrame:
+    """The lines stamped after ``mark``, as facts with their merge action.
+
+    Lines meet the stored keys first, while deduplication still has them partitioned by id. They
+    are matched across all sale months.
+    """
+    sources, warehouse = scope.sources, run.warehouse
+    lines = batches.locate(current_lines(sources), scope.stored_facts(warehouse), FACT_SALES)
+    priced = price_lines(lines, linked_orders(sources, warehouse), linked_costs(sources, warehouse))
+    facts = as_facts(run, changed_after(priced, STAMP, mark), batches.STORED_IN)
+    return batches.classify_upserts(facts, IS_ORPHAN)
 
 
 def quarantine(run: Run, orphans: DataFrame) -> None:
@@ -60,6 +81,7 @@ def quarantine(run: Run, orphans: DataFrame) -> None:
     warehouse, today = run.warehouse, run.clock.date()
     notes = {name: F.expr(reason) for name, reason in REJECTION_REASONS.items()}
     notes |= {"run_ts": literal(run.clock), "run_date": literal(today)}
+    notes[COMMIT] = F.col(schema.LAST_COMMIT)
     logged = warehouse.read(QUARANTINE, [today.isoformat()])
     unlogged = missing_from(logged, orphans.withColumns(notes), ["run_ts", "nk_detalhe", COMMIT])
     draft = warehouse.write(QUARANTINE, unlogged)
@@ -68,28 +90,27 @@ def quarantine(run: Run, orphans: DataFrame) -> None:
         log.warning("%s: lines were rejected; see %s", FACT_SALES.name, QUARANTINE.name)
 
 
-def merge_lines(run: Run, lines: DataFrame, scope: Scope, scratch: Scratch) -> Batch:
-    """Quarantine the orphans among priced ``lines``, insert new lines and refresh stored ones.
+def _store_facts(run: Run, batch: Batch) -> None:
+    size = run.options.months_per_batch
+    for part in batch.split(size) if size else [batch]:
+        run.publish(batches.write_overwrites(run.warehouse, part, REFRESHED_COLUMNS))
+
+
+def merge_facts(run: Run, classified: DataFrame, scratch: Scratch) -> Batch:
+    """Quarantine the orphans, insert the new lines and refresh the stored ones.
 
-    A line is matched across all sale months and stays in the month it was first stored under.
-    No mark is touched.
+    A line stays in the month that it was first stored under. No mark is touched.
     """
-    warehouse = run.warehouse
-    stored = scope.stored_facts(warehouse)
-    classified = batches.classify_upserts(as_facts(run, lines), stored, FACT_SALES, IS_ORPHAN)
     batch = run.stage(FACT_SALES, classified, LOAD_ORDER, scratch, OPTIONAL_LINK_RULES)
-    if batch.count(REJECT):
-        quarantine(run, batch.marked(REJECT))
-    size = run.options.months_per_batch
-    for part in batch.split(size) if size else [batch]:
-        run.publish(batches.write_overwrites(warehouse, part, REFRESHED_COLUMNS))
+    rejecting = [partial(quarantine, run, batch.marked(REJECT))] if batch.count(REJECT) else []
+    run_together(scratch.spark, [*rejecting, partial(_store_facts, run, batch)])
     return batch
 
 
-def _pending_lines(run: Run, sources: Sources, scratch: Scratch) -> tuple[DataFrame, Scope]:
+def _pending_facts(run: Run, sources: Sources, scratch: Scratch) -> tuple[DataFrame, Scope]:
     mark = run.warehouse.mark(FACT_SALES)
     scope = Scope(sources) if mark == BEGINNING else scope_of_changes(sources, STAMP, mark, scratch)
-    return priced_lines(scope.sources, mark), scope
+    return classified_facts(run, scope, mark), scope
 
 
 def load_facts(run: Run, sources: Sources) -> None:
@@ -99,7 +120,8 @@ def load_facts(run: Run, sources: Sources) -> None:
     Rejected lines do not move the mark.
     """
     with run.loading(FACT_SALES), Scratch(sources.spark) as scratch:
-        batch = merge_lines(run, *_pending_lines(run, sources, scratch), scratch)
+        pending, _ = _pending_facts(run, sources, scratch)
+        batch = merge_facts(run, pending, scratch)
         mark = batch.advance(run.warehouse.mark(FACT_SALES))
         progress = Progress(mark, batch.count(INSERT), batch.count(UPDATE), batch.report)
         run.publish(Draft(FACT_SALES), progress)
@@ -107,13 +129,11 @@ def load_facts(run: Run, sources: Sources) -> None:
 
 def preview_facts(run: Run, sources: Sources) -> DataFrame:
     """What :func:`load_facts` would do to each pending line and to revenue. Changes nothing."""
-    lines, scope = _pending_lines(run, sources, Scratch(sources.spark))
+    pending, scope = _pending_facts(run, sources, Scratch(sources.spark))
     measures = f"struct({', '.join(REFRESHED_MEASURES)})"
     stored = scope.stored_facts(run.warehouse).selectExpr("nk_detalhe", f"{measures} AS stored")
-    compared = as_facts(run, lines).join(stored, "nk_detalhe", "left")
-    compared = compared.withColumn(ACTION, batches.merge_action("stored IS NOT NULL", IS_ORPHAN))
     change = f"if({ACTION} = '{REJECT}', 0, receita_liquida - coalesce(stored.receita_liquida, 0))"
-    return compared.select(
+    return pending.join(stored, "nk_detalhe", "left").select(
         "nk_detalhe",
         STAMP,
         ACTION,

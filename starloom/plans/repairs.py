@@ -7,12 +7,11 @@ from starloom.functions.dates import DateRange
 from starloom.operators.joins import KeyFilter
 from starloom.plans.batches import REJECT
 from starloom.plans.dimensions import CalendarLoader, load_dimensions
-from starloom.plans.facts import merge_lines
+from starloom.plans.facts import classified_facts, merge_facts
 from starloom.plans.run import Run
-from starloom.plans.scope import Scope, scope_of_lines
+from starloom.plans.scope import scope_of_lines, scope_of_states
 from starloom.sources.order_system import Sources
 from starloom.sources.scratch import Scratch
-from starloom.warehouse.extracts import priced_lines
 from starloom.warehouse.schema import FACT_SALES, QUARANTINE
 from starloom.warehouse.state import BEGINNING, Warehouse
 
@@ -35,8 +34,8 @@ def retry_quarantined(run: Run, sources: Sources, calendar: DateRange) -> DataFr
     scratch = Scratch(sources.spark)
     waiting = scratch.keep(quarantined_lines(run.warehouse))
     scope = scope_of_lines(sources, waiting, "nk_detalhe", scratch)
-    lines = priced_lines(scope.sources, BEGINNING).join(waiting, "nk_detalhe", "left_semi")
-    batch = merge_lines(run, lines, scope, scratch)
+    facts = classified_facts(run, scope, BEGINNING).join(waiting, "nk_detalhe", "left_semi")
+    batch = merge_facts(run, facts, scratch)
 
     loaded = batch.inserts.selectExpr(
         "nk_detalhe", "'loaded' AS outcome", "sk_venda", "data_venda", "receita_liquida"
@@ -48,7 +47,7 @@ def retry_quarantined(run: Run, sources: Sources, calendar: DateRange) -> DataFr
 
 def backfill_year(run: Run, sources: Sources, year: int) -> dict[str, int]:
     """Load every line sold in ``year`` whatever its stamp; return the line count per action."""
-    in_year = DateRange.of_years(year, year).holds("data_venda")
-    lines = priced_lines(sources, BEGINNING).where(in_year)
     with Scratch(sources.spark) as scratch:
-        return merge_lines(run, lines, Scope(sources), scratch).counts
+        scope = scope_of_states(sources, f"year(order_date) = {year}", "false", scratch)
+        facts = classified_facts(run, scope, BEGINNING).where(f"year(data_venda) = {year}")
+        return merge_facts(run, facts, scratch).counts

@@ -21,8 +21,8 @@ from starloom.warehouse.state import Warehouse
 _LINE_ID = ORDER_DETAILS.key
 _ORDER_ID = ORDER_HEADERS.key
 
-# With more of the orders changed than this, the extra scans cost more than they save.
-MAX_CHANGED_SHARE = 0.1
+# With more of the orders concerned than this, the extra scans cost more than they save.
+MAX_NARROWED_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -46,13 +46,18 @@ def scope_of_lines(sources: Sources, ids: DataFrame, key: str, scratch: Scratch)
     return Scope(sources.with_rows({ORDER_DETAILS: details, ORDER_HEADERS: headers}), lines)
 
 
-def scope_of_changes(sources: Sources, column: str, after: datetime, scratch: Scratch) -> Scope:
-    """The lines that have, or whose order has, a state with ``column`` later than ``after``."""
-    is_new = f"{column} > {sql_literal(after)}"
+def scope_of_states(sources: Sources, in_header: str, in_line: str, scratch: Scratch) -> Scope:
+    """The lines with a state that meets the SQL ``in_line``, or whose order has one ``in_header``."""
     details, headers = sources.history(ORDER_DETAILS), sources.history(ORDER_HEADERS)
-    changed, total = headers.selectExpr(f"count_if({is_new})", "count(*)").first()
-    if changed > total * MAX_CHANGED_SHARE:
+    concerned, total = headers.selectExpr(f"count_if({in_header})", "count(*)").first()
+    if concerned > total * MAX_NARROWED_SHARE:
         return Scope(sources)
-    of_changed_orders = KeyFilter(headers.where(is_new), _ORDER_ID).near(details, _ORDER_ID)
-    ids = details.where(is_new).unionByName(of_changed_orders.where(f"NOT ({is_new})"))
+    by_order = KeyFilter(headers.where(in_header), _ORDER_ID).near(details, _ORDER_ID)
+    ids = details.where(in_line).unionByName(by_order.where(f"NOT ({in_line})"))
     return scope_of_lines(sources, scratch.keep(ids.select(_LINE_ID)), _LINE_ID, scratch)
+
+
+def scope_of_changes(sources: Sources, column: str, after: datetime, scratch: Scratch) -> Scope:
+    """The lines that have, or whose order has, a state with ``column`` later than ``after``."""
+    is_new = f"{column} > {sql_literal(after)}"
+    return scope_of_states(sources, is_new, is_new, scratch)

@@ -1,5 +1,7 @@
 """Folders on whichever file system Spark is configured for (HDFS, object store or local)."""
 
+from collections.abc import Sequence
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -21,8 +23,12 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, relative to this folder and sorted."""
-        matches = self._files.globStatus(self._hadoop_path(self.path(pattern))) or ()
-        return sorted(match.getPath().toString().removeprefix(self.path("")) for match in matches)
+        return [self._relative(match) for match in self._glob(pattern)]
+
+    def find_last(self, pattern: str) -> str | None:
+        """The last path that :meth:`find` would give, without fetching all the others."""
+        matches = self._glob(pattern)
+        return self._relative(matches[-1]) if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self.path(name)))
@@ -42,3 +48,9 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(partial, target):
             raise FileExistsError(self.path(name))
+
+    def _glob(self, pattern: str) -> Sequence[Any]:
+        return self._files.globStatus(self._hadoop_path(self.path(pattern))) or ()
+
+    def _relative(self, status: Any) -> str:
+        return status.getPath().toString().removeprefix(self.path(""))

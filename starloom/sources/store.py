@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from starloom.operators.checks import with_defaults
 from starloom.sources.folders import Folder
 from starloom.sources.scratch import Scratch
-from starloom.sources.tables import Table
+from starloom.sources.tables import Table, fields
 
 _CATALOG = "_catalog"
 
@@ -63,8 +63,8 @@ class TableStore:
         self._root = Folder(spark, location)
         self._publishing = threading.Lock()
         self._version, self._tables = 0, {}
-        if catalogs := self._root.find(f"{_CATALOG}/*.json"):
-            catalog = json.loads(self._root.read_text(catalogs[-1]))
+        if newest := self._root.find_last(f"{_CATALOG}/*.json"):
+            catalog = json.loads(self._root.read_text(newest))
             self._version, self._tables = catalog["version"], catalog["tables"]
 
     @classmethod
@@ -79,6 +79,11 @@ class TableStore:
     def exists(self, table: Table) -> bool:
         return table.name in self._tables
 
+    def table(self, name: str) -> Table:
+        """A stored table's columns and layout, for a reader that has no declaration of it."""
+        entry = self._tables[name]
+        return Table(name, fields(**entry["columns"]), partition=entry["partition"])
+
     def last_key(self, table: Table) -> int:
         """The largest surrogate key written to the table, known without a scan; 0 if none."""
         return self._tables.get(table.name, {}).get("last_key", 0)
@@ -157,7 +162,12 @@ class TableStore:
         table = draft.table
         kept = [name for name in self._folders(table) if _partition_of(name) not in draft.replaces]
         last_key = self.last_key(table) if draft.last_key is None else draft.last_key
-        return {"schema": table.ddl, "last_key": last_key, "folders": [*kept, *draft.folders]}
+        return {
+            "columns": {field.name: field.type for field in table.fields},
+            "partition": table.partition,
+            "last_key": last_key,
+            "folders": [*kept, *draft.folders],
+        }
 
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         if not folders:

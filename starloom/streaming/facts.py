@@ -16,9 +16,10 @@ from starloom.plans.facts import (
 from starloom.plans.run import Run
 from starloom.sources.order_system import Sources
 from starloom.sources.scratch import Scratch
-from starloom.streaming.feeds import drain
-from starloom.warehouse.extracts import as_lines, current_costs, current_orders, price_lines
+from starloom.streaming.feeds import cached, drain
+from starloom.warehouse.extracts import as_lines, price_lines
 from starloom.warehouse.schema import FACT_SALES, FIRST_COMMIT, LAST_COMMIT
+from starloom.warehouse.star import linked_costs, linked_orders
 
 _KEY = FACT_SALES.key
 _PERMANENT_COLUMNS = (_KEY, FACT_SALES.surrogate, "data_carga")
@@ -42,15 +43,15 @@ def _apply_by_commit_order(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 def _load_batch(run: Run, lines: DataFrame, orders: DataFrame, costs: DataFrame) -> None:
     warehouse = run.warehouse
-    with Scratch(warehouse.spark) as scratch:
-        their_orders = KeyFilter(lines, "nk_pedido").near(orders, "nk_pedido")
-        states = scratch.keep(as_facts(run, price_lines(lines, their_orders, costs, how="left")))
+    their_orders = KeyFilter(lines, "nk_pedido").near(orders, "nk_pedido")
+    priced = price_lines(lines, their_orders, costs, how="left")
+    with cached(as_facts(run, priced)) as states, Scratch(warehouse.spark) as scratch:
         quarantine(run, states.where(IS_ORPHAN))
 
         accepted = states.where(f"NOT ({IS_ORPHAN})")
         changes = net_changes(accepted, _KEY, [FIRST_COMMIT], REFRESHED_COLUMNS)
         stored = KeyFilter(accepted, _KEY).near(warehouse.read(FACT_SALES), _KEY)
-        classified = batches.classify_upserts(changes, stored, FACT_SALES)
+        classified = batches.classify_upserts(batches.locate(changes, stored, FACT_SALES))
         batch = run.stage(FACT_SALES, classified, LOAD_ORDER, scratch, OPTIONAL_LINK_RULES)
         run.publish(batches.write_upserts(warehouse, batch, _apply_by_commit_order))
 
@@ -63,5 +64,6 @@ def stream_facts(details: DataFrame, sources: Sources, run: Run, checkpoint: str
     ``sources`` once, at the start.
     """
     with Scratch(sources.spark) as scratch:
-        orders, costs = scratch.keep(current_orders(sources)), scratch.keep(current_costs(sources))
+        orders = scratch.keep(linked_orders(sources, run.warehouse))
+        costs = scratch.keep(linked_costs(sources, run.warehouse))
         drain(details, checkpoint, lambda batch: _load_batch(run, as_lines(batch), orders, costs))

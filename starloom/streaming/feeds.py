@@ -7,7 +7,8 @@ with merges that give the same result for any order and any repetition. That als
 harmless when Spark hands a batch over again after a crash.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,3 +33,12 @@ def drain(changes: DataFrame, checkpoint: str, apply: Callable[[DataFrame], None
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch once for the several jobs that read it. A lost part is computed again."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()

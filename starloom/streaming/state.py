@@ -7,6 +7,7 @@ from starloom.operators.joins import KeyFilter
 from starloom.sources.order_system import COMMIT
 from starloom.sources.store import Draft, TableStore
 from starloom.sources.tables import Table
+from starloom.streaming.feeds import cached
 
 
 def partitions_of(rows: DataFrame, table: Table) -> set[str]:
@@ -31,4 +32,5 @@ def merge_states(
 
 def write_states(store: TableStore, table: Table, changes: DataFrame) -> Draft:
     """Write the result of :func:`merge_states`. The draft holds the touched partitions in full."""
-    return store.write(table, *merge_states(store, table, changes.selectExpr(*table.columns)))
+    with cached(changes.selectExpr(*table.columns)) as states:
+        return store.write(table, *merge_states(store, table, states))

@@ -164,15 +164,18 @@ def extract_customer(sources: Sources, mark: datetime | None = None) -> DataFram
     An address belongs to the customer whose own id equals the address's business entity id;
     :func:`starloom.audits.customers.own_addresses` shows where that picks someone else's.
     """
-    customers = customer_profiles(sources, mark)
     contacts = sources.current(PERSON_CONTACTS)
-    for kind, column in (("email", "email"), ("phone", "telefone")):
-        of_kind = contacts.where(f"kind = '{kind}'").selectExpr(
+    emails, phones = (
+        contacts.where(f"kind = '{kind}'").selectExpr(
             "business_entity_id AS known_person_id", f"contact AS {column}"
         )
-        customers = lookup(customers, of_kind, "known_person_id")
+        for kind, column in (("email", "email"), ("phone", "telefone"))
+    )
     addresses = sources.current(ENTITY_ADDRESSES).withColumnRenamed("business_entity_id", "nk_cliente")
-    return lookup(customers, addresses, "nk_cliente").selectExpr(
+    customers = lookup(customer_profiles(sources, mark), emails, "known_person_id")
+    # Addresses come between the two lookups by person, so that these share no shuffle.
+    customers = lookup(customers, addresses, "nk_cliente")
+    return lookup(customers, phones, "known_person_id").selectExpr(
         "nk_cliente",
         "nome_completo",
         "tipo_cliente",

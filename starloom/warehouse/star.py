@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import DateRange, sql_literal, year_month
+from starloom.functions.dates import DateRange, sql_literal
 from starloom.operators.joins import lookup
 from starloom.operators.merges import IS_CURRENT
 from starloom.sources.order_system import STAMP, Sources
@@ -88,17 +88,29 @@ def with_attributes(facts: DataFrame, star: Star, dimension: Table, *columns: st
     return lookup(facts, rows, dimension.surrogate)
 
 
-def link_dimensions(lines: DataFrame, star: Star) -> DataFrame:
-    """Add the six surrogate keys, of current versions, and the sale month to extracted lines.
+def with_keys(rows: DataFrame, star: Star, *dimensions: Table) -> DataFrame:
+    """Add, for each natural key, the surrogate key of its current row; null if there is none."""
+    for dimension in dimensions:
+        keys = current_rows(star, dimension).selectExpr(dimension.key, dimension.surrogate)
+        rows = lookup(rows, keys, dimension.key)
+    return rows
+
+
+def linked_orders(sources: Sources, star: Star) -> DataFrame:
+    """The orders with the four surrogate keys that their lines share.
 
-    A key is null if the line's id is null or absent from the dimension.
+    Looking these up per order spares the lines, which are more and wider, as many shuffles.
     """
-    days = star.read(DIM_DATE).selectExpr("data_completa AS data_venda", "sk_tempo")
-    linked = lines.join(F.broadcast(days), "data_venda", "left")
-    for dimension in SOURCED_DIMENSIONS:
-        keys = current_rows(star, dimension).selectExpr(dimension.key, dimension.surrogate)
-        linked = lookup(linked, keys, dimension.key)
-    return linked.withColumn(SALE_MONTH, year_month("data_venda"))
+    days = star.read(DIM_DATE).selectExpr(
+        "data_completa AS data_venda", "sk_tempo", f"ano * 100 + mes AS {SALE_MONTH}"
+    )
+    dated = extracts.current_orders(sources).join(F.broadcast(days), "data_venda", "left")
+    return with_keys(dated, star, DIM_CUSTOMER, DIM_SALESPERSON, DIM_TERRITORY)
+
+
+def linked_costs(sources: Sources, star: Star) -> DataFrame:
+    """Each product's present cost and surrogate key, so that lines get both from one join."""
+    return with_keys(extracts.current_costs(sources), star, DIM_PRODUCT)
 
 
 def facts_by_natural_key(star: Star) -> DataFrame:

@@ -17,6 +17,8 @@ from tests.support import write_source
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.sql.ui.explainMode": "simple",
         # A zone with daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }

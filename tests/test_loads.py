@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -154,9 +155,9 @@ def test_load_and_summary_leave_untouched_months_alone(after, sources, store):
     now = warehouse.partitions(FACT_SALES)
     assert now["201202"] == before["201202"] and now["201201"] != before["201201"]
 
-    # Without its files, the untouched month can only come from the stored summary.
-    shutil.rmtree(f"{warehouse.location.removeprefix('file:')}/fato_vendas/{now['201202'][0]}")
-    summary = publishing.refresh_monthly_summary(warehouse, store)
+    with patch.object(warehouse, "read", wraps=warehouse.read) as read:
+        summary = publishing.refresh_monthly_summary(warehouse, store)
+    assert [set(call.args[1]) for call in read.call_args_list] == [{"201201", "201306"}]
     assert same_rows(summary.select("mes", "receita_total"), [(1, 200), (2, 30), (6, 50)])
 
 

@@ -1,8 +1,12 @@
 """Each ready-made query against the DuckDB SQL that states its result."""
 
 import shutil
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from pathlib import Path
+from threading import Lock
+from uuid import uuid4
 
 import pytest
 
@@ -11,53 +15,73 @@ from starloom.plans import replay
 from starloom.plans.sql import LOAD_FACT_SALES
 from tests.support import matches_sql
 
-PACKAGES = ("sources", "warehouse", "plans", "reports", "audits", "streaming", "mining")
+PACKAGES = ("streaming", "plans", "sources", "warehouse", "reports", "audits", "mining")
 
 
-def stated_queries(*packages):
-    """The query functions that have SQL under their own name in capitals."""
-    for package in packages:
+def comparisons():
+    """Every query that has SQL under its own name in capitals, with the folder to run it on.
+
+    All run on the odd rows; the extracts and KPIs run on the sample tables as well.
+    """
+    for package in PACKAGES:
         statements = vars(import_module(f"starloom.{package}.sql"))
         module = import_module(f"starloom.{package}.queries")
         for name, query in vars(module).items():
             if name.upper() in statements and getattr(query, "__module__", "") == module.__name__:
-                yield pytest.param(query, statements[name.upper()], id=name)
+                sql = statements[name.upper()]
+                yield pytest.param((query, sql, "odd_dir"), id=name)
+                if name.startswith(("extract", "kpi")):
+                    yield pytest.param((query, sql, "sample_dir"), id=f"{name}-sample")
 
 
-@pytest.fixture(scope="module", autouse=True)
+@pytest.fixture(scope="module")
 def shared_runs(tmp_path_factory):
-    """Many queries begin with the same runs. Make each run once and copy its outcome afterwards."""
-    refresh, outcomes = replay.refresh_warehouse, {}
+    """Many queries begin with the same runs. Make each once and copy its outcome afterwards."""
+    refresh, copies = replay.refresh_warehouse, tmp_path_factory.mktemp("runs")
+    outcomes, locks = {}, defaultdict(Lock)
 
     def refresh_once(sources, location, calendar, clock, options):
         folder = Path(location.removeprefix("file:"))
         catalogs = tuple(path.read_text() for path in sorted(folder.glob("_catalog/*.json")))
         run = (catalogs, calendar, clock, options)
-        if run in outcomes:
-            shutil.copytree(outcomes[run], folder, dirs_exist_ok=True)
-        else:
-            refresh(sources, location, calendar, clock, options)
-            outcomes[run] = shutil.copytree(folder, tmp_path_factory.mktemp("run") / "warehouse")
+        with locks[run]:
+            if run in outcomes:
+                shutil.copytree(outcomes[run], folder, dirs_exist_ok=True)
+            else:
+                refresh(sources, location, calendar, clock, options)
+                outcomes[run] = shutil.copytree(folder, copies / uuid4().hex)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(replay, "refresh_warehouse", refresh_once)
         yield
 
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries(*PACKAGES)))
-def test_query_on_odd_rows(spark, odd_dir, query, sql):
-    assert matches_sql(query(spark, odd_dir), sql, odd_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, shared_runs):
+    """Start the selected comparisons, a few at a time: alone, each leaves most cores idle."""
+
+    def compare(query, sql, source_dir):
+        return matches_sql(query(spark, source_dir), sql, source_dir)
+
+    selected = [
+        item.callspec.params["comparison"]
+        for item in request.session.items
+        if "comparison" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (query, sql, folder): pool.submit(compare, query, sql, request.getfixturevalue(folder))
+        for query, sql, folder in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    ("query", "sql"),
-    [case for case in stated_queries("reports", "warehouse") if case.id.startswith(("kpi", "extract"))],
-)
-def test_query_on_sample_rows(spark, sample_dir, query, sql):
-    assert matches_sql(query(spark, sample_dir), sql, sample_dir)
+@pytest.mark.parametrize("comparison", list(comparisons()))
+def test_query_equals_its_sql(results, comparison):
+    assert results[comparison].result()
 
 
-def test_interrupted_load_ends_like_an_undisturbed_one_but_for_its_keys(spark, odd_dir):
+def test_interrupted_load_ends_like_an_undisturbed_one(spark, odd_dir, shared_runs):
     facts = load_queries.resume_interrupted_fact_load(spark, odd_dir)
     undisturbed = f"SELECT * EXCLUDE (sk_venda) FROM ({LOAD_FACT_SALES})"
     assert matches_sql(facts.drop("sk_venda"), undisturbed, odd_dir)

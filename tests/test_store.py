@@ -30,7 +30,7 @@ def test_drafts_appear_together_and_only_when_published(spark, store):
     assert before.read(PARTS).isEmpty() and before.read(PARTS).dtypes == parts(spark, (1, 1)).dtypes
     store.publish(*drafts)
     after = TableStore(spark, store.location)
-    assert (after.read(PARTS).count(), after.read(PLAIN).count()) == (1, 2)
+    assert values(after.read(after.table("parts"))) == [(1, 1)] and after.read(PLAIN).count() == 2
 
 
 def test_write_replaces_named_partitions_and_adds_to_others(spark, store):
