@@ -14,7 +14,9 @@ from starloom.warehouse.star import Star, current_rows
 def _bad_values(star: Star, table: Table) -> DataFrame:
     rules = [*checks.required_rules(table), *checks.length_rules(table)]
     broken = checks.broken_rules(star.read(table), table.surrogate, rules)
-    return broken.selectExpr(f"'{table.name}' AS table_name", "column_name", "problem", "1L row_count")
+    return broken.selectExpr(
+        f"'{table.name}' AS table_name", "column_name", "problem", "1L AS row_count"
+    )
 
 
 def _repeated_keys(star: Star) -> DataFrame:
@@ -26,7 +28,10 @@ def _repeated_keys(star: Star) -> DataFrame:
             f"bigint(unix_date({key})) AS value" if key == DIM_DATE.key else f"{key} AS value",
         )
         for table in LOADED_TABLES
-        for key, rows in ((table.surrogate, star.read(table)), (table.key, current_rows(star, table)))
+        for key, rows in (
+            (table.surrogate, star.read(table)),
+            (table.key, current_rows(star, table)),
+        )
     )
     return checks.duplicate_keys(keys, keys.columns).selectExpr(
         "table_name", "column_name", f"'{DUPLICATE_KEY}' AS problem", "row_count"
@@ -39,7 +44,10 @@ def _dangling_links(star: Star) -> DataFrame:
         for dimension in (DIM_DATE, *SOURCED_DIMENSIONS)
     }
     return checks.dangling_keys(star.read(FACT_SALES), targets).selectExpr(
-        f"'{FACT_SALES.name}' AS table_name", "column_name", f"'{UNKNOWN_KEY}' AS problem", "row_count"
+        f"'{FACT_SALES.name}' AS table_name",
+        "column_name",
+        f"'{UNKNOWN_KEY}' AS problem",
+        "row_count",
     )
 
 

@@ -107,7 +107,8 @@ FROM facts WHERE receita_bruta IS NULL HAVING count(*) > 0
 )
 
 CUSTOMER_FANOUT_AUDIT = f"""
-WITH contacts AS (SELECT DISTINCT * FROM person_contacts SEMI JOIN persons USING (business_entity_id))
+WITH contacts AS (SELECT DISTINCT * FROM person_contacts
+       SEMI JOIN persons USING (business_entity_id))
 SELECT *, greatest(emails, 1) * greatest(phones, 1) * greatest(addresses, 1) AS copies
 FROM (SELECT customer_id AS nk_cliente,
              (SELECT count(*) FROM contacts
@@ -167,7 +168,8 @@ FROM profiles ANTI JOIN stored USING (nk_cliente)
 """ + "".join(
     f"""
     UNION ALL SELECT nk_cliente, '{name}', stored.{name}, profiles.{name}
-    FROM profiles JOIN stored USING (nk_cliente) WHERE stored.{name} IS DISTINCT FROM profiles.{name}"""
+    FROM profiles JOIN stored USING (nk_cliente)
+    WHERE stored.{name} IS DISTINCT FROM profiles.{name}"""
     for name in ("nome_completo", "tipo_cliente", "nome_loja", "territorio", "regiao", "pais")
 )
 
@@ -195,8 +197,7 @@ MISSED_LATE_CHANGES = f"WITH {loads.warehouse()} " + " UNION ALL ".join(
     SELECT * FROM (
         SELECT TIMESTAMP '{clock}' AS run_ts, nk_detalhe, nk_pedido, modified_date,
                greatest(line_commit, order_commit) AS committed_at,
-               (SELECT ifnull(max(modified_date), {loads.BEGINNING})
-                FROM fato_vendas_{number} WHERE accepted) AS fact_mark,
+               (SELECT {loads.NEWEST} FROM fato_vendas_{number} WHERE accepted) AS fact_mark,
                receita_liquida,
                nk_detalhe IN (SELECT nk_detalhe FROM fato_vendas_{number} WHERE accepted) AS in_fact
         FROM {extracts.lines_at(clock)})

@@ -23,7 +23,13 @@ from starloom.sources.order_database import database_sources
 from starloom.sources.order_system import Sources
 from starloom.sources.store import TableStore
 from starloom.warehouse.extracts import STANDARD_CALENDAR
-from starloom.warehouse.schema import CONTROL, FACT_SALES, QUARANTINE, WAREHOUSE_TABLES
+from starloom.warehouse.schema import (
+    CONTROL,
+    FACT_SALES,
+    LOADED_TABLES,
+    QUARANTINE,
+    WAREHOUSE_TABLES,
+)
 from starloom.warehouse.state import Warehouse
 
 log = logging.getLogger(__name__)
@@ -114,6 +120,13 @@ def export(spark: SparkSession, args: Namespace) -> None:
         publish_table(warehouse.read(table), args.database, table)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the fact and the dimensions into well-sized files."""
+    warehouse = _warehouse(spark, args)
+    for table in LOADED_TABLES:
+        warehouse.compact(table)
+
+
 def obsolete(spark: SparkSession, args: Namespace) -> None:
     """List the folders that no table uses. They may be removed while no job is running."""
     warehouse = _warehouse(spark, args)
@@ -145,6 +158,7 @@ def _shared_options() -> dict[str, ArgumentParser]:
 
 
 def build_parser() -> ArgumentParser:
+    """One subcommand per function above, with the function's docstring as its help."""
     parser = ArgumentParser(prog="starloom", description=__doc__)
     commands, shared = parser.add_subparsers(required=True), _shared_options()
 
@@ -155,7 +169,7 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(action=action)
         return command
 
-    for action in (create, reset, status, check, obsolete):
+    for action in (create, reset, status, check, compact, obsolete):
         add(action)
     loading = add(load, "source", "clock", "calendar")
     problems = (MISSING_VALUE, TOO_LONG, DUPLICATE_KEY, UNKNOWN_KEY)

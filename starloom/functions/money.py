@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 MONEY = "decimal(19,4)"
 TOTAL = "decimal(29,4)"
 
-# Spark rounds the quotient of two decimals of this type to six places, halves away from zero.
+# The quotient of two decimals of this type is rounded to six places, halves away from zero.
 _WIDE = "decimal(38,4)"
 _QUOTIENT_PLACES = 6
 
@@ -15,7 +15,7 @@ def ratio(numerator: str, denominator: str, precision: int = 29, scale: int = 2)
     """The quotient, rounded exactly once to ``scale`` places with halves away from zero.
 
     Rounding Spark's six-place quotient again would turn 12.3449999 into 12.35. The divisor is
-    therefore scaled up until the place that Spark rounds is the last one wanted. A null
+    therefore scaled up until that sixth place is the last one that is wanted. A null
     operand, a zero divisor or a result too large for the type gives null.
     """
     shift = 10 ** (_QUOTIENT_PLACES - scale)

@@ -8,24 +8,29 @@ def units(value: str) -> str:
 
 def quotient(a: str, b: str, precision: int, scale: int) -> str:
     """Whole ``a`` over whole ``b``, halves away from zero, read as units of the last place."""
-    size = f"abs({a}) // nullif(abs({b}), 0) + CAST(2 * (abs({a}) % nullif(abs({b}), 0)) >= abs({b}) AS INT)"
+    divisor = f"nullif(abs({b}), 0)"
+    size = f"abs({a}) // {divisor} + CAST(2 * (abs({a}) % {divisor}) >= {divisor} AS INT)"
     whole = f"TRY_CAST(sign({a}) * sign({b}) * ({size}) AS DECIMAL({precision},0))"
     return f"CAST({whole} * {10**-scale:.{scale}f} AS DECIMAL({precision},{scale}))"
 
 
 def ratio(numerator: str, denominator: str) -> str:
+    """A quotient of amounts, to two places."""
     return quotient(f"100 * {units(numerator)}", units(denominator), 29, 2)
 
 
 def percent(part: str, whole: str) -> str:
+    """A percentage, to two places."""
     return quotient(f"10000 * {units(part)}", units(whole), 29, 2)
 
 
 def prorated(charge: str) -> str:
+    """A line's share of a charge on its order."""
     return quotient(f"{units(charge)} * {units('line_total')}", units("sub_total"), 19, 4)
 
 
 def amount(value: str) -> str:
+    """A value in the type of a sum of money."""
     return f"CAST({value} AS DECIMAL(29,4))"
 
 
@@ -34,5 +39,6 @@ MONTH_NAME = """(['Janeiro', 'Fevereiro', 'Março', 'Abril', 'Maio', 'Junho', 'J
 
 
 def segment(days: str, orders: str, value: str) -> str:
+    """A customer's segment under the standard rules."""
     return f"""CASE WHEN {days} <= 365 AND {orders} >= 5 AND {value} >= 10000 THEN 'Premium'
         WHEN {days} <= 730 AND {orders} >= 2 THEN 'Recorrente' ELSE 'Ocasional' END"""

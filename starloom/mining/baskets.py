@@ -40,7 +40,7 @@ def frequent_product_sets(
     cores = sources.spark.sparkContext.defaultParallelism
     baskets = scratch.keep(baskets.where("size(sequence[0]) > 1").repartition(cores))
     # On sequences of one basket each, PrefixSpan mines item sets, and unlike FPGrowth it can stop
-    # at a given size. It takes a share of its input, which it rounds up to a count.
+    # at a given size. It takes a share of its input and uses that share's ceiling.
     support = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
     miner = PrefixSpan(minSupport=support, maxPatternLength=max_size)
     sets = miner.findFrequentSequentialPatterns(baskets).selectExpr("sequence[0] AS ids", "freq")

@@ -127,7 +127,7 @@ def repeat_purchase_scores(
 
     A logistic regression learns from the customers as they stood on ``trained_at`` and from what
     they did in the following year, which has to be over by ``scored_at``. The scored customers'
-    own ``bought_again`` is there to judge the model by.
+    own ``bought_again`` is there to measure the model against.
     """
     if (trained_at.year + 1, trained_at.month, trained_at.day) > scored_at.timetuple()[:3]:
         raise ValueError("the training year must end by the day of scoring")
@@ -141,7 +141,9 @@ def repeat_purchase_scores(
 
     repeat_rate = known.agg(F.avg("label")).first()[0]
     if repeat_rate in (None, 0, 1):
-        return customers.withColumn("probability", F.lit(0.5 if repeat_rate is None else repeat_rate))
+        # Without both outcomes there is nothing to fit.
+        guess = 0.5 if repeat_rate is None else repeat_rate
+        return customers.withColumn("probability", F.lit(guess))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     model = LogisticRegression(regParam=0.001, tol=1e-4).fit(vectors.transform(known))
     weighted = zip(model.coefficients.toArray().tolist(), features.values(), strict=True)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import DateRange
+from starloom.functions.money import total_or_zero
 from starloom.sources.order_system import Sources
 from starloom.warehouse.extracts import STANDARD_CALENDAR, categorised_sales, extract_territory
 
@@ -56,7 +57,7 @@ def seasonal_forecast(sources: Sources, first_year: int, last_year: int) -> Data
     sums = sales.groupBy(*series).agg(
         F.expr(f"sum({offset} * receita_liquida) AS weighted"),
         *(
-            F.expr(f"coalesce(sum(receita_liquida) FILTER (WHERE quarter(data_venda) = {q}), 0) AS q{q}")
+            total_or_zero("receita_liquida", f"quarter(data_venda) = {q}").alias(f"q{q}")
             for q in QUARTERS
         ),
     )
@@ -66,7 +67,9 @@ def seasonal_forecast(sources: Sources, first_year: int, last_year: int) -> Data
     divisor = 8 * squared_offsets
     quarters_ahead = 2 * (years + 1)
     by_quarter = ", ".join(f"{q}, q{q}" for q in QUARTERS)
-    quarters = known.selectExpr(*series, "weighted", f"stack(4, {by_quarter}) AS (trimestre, revenue)")
+    quarters = known.selectExpr(
+        *series, "weighted", f"stack(4, {by_quarter}) AS (trimestre, revenue)"
+    )
     scaled_forecast = f"revenue * {divisor} + weighted * {quarters_ahead * years}"
     return quarters.selectExpr(
         *series,

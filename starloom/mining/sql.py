@@ -11,7 +11,8 @@ WITH RECURSIVE customers AS MATERIALIZED {state("customer_accounts")},
 traits AS MATERIALIZED (
     SELECT customer_id, 'person ' || person_id AS trait FROM customers
     UNION
-    SELECT customer_id, kind || ':' || translate(trim(contact, ' '), '{ascii_uppercase}', '{ascii_lowercase}')
+    SELECT customer_id, kind || ':' || translate(trim(contact, ' '), '{ascii_uppercase}',
+           '{ascii_lowercase}')
     FROM customers JOIN person_contacts ON business_entity_id = person_id
     WHERE trim(contact, ' ') NOT IN ('', '+999 0000-0000')),
 links AS MATERIALIZED (
@@ -31,13 +32,15 @@ def _extended(smaller: str) -> str:
     return f"""(
     SELECT sales_order_id, list_append(ids, product_id) AS ids
     FROM {smaller} JOIN items USING (sales_order_id) WHERE product_id > ids[-1]
-    QUALIFY count(*) OVER (PARTITION BY {smaller}.ids, product_id) >= (SELECT needed FROM baskets))"""
+    QUALIFY count(*) OVER (PARTITION BY {smaller}.ids, product_id) >= (SELECT needed
+        FROM baskets))"""
 
 
 FREQUENT_PRODUCT_SETS = f"""
 WITH items AS MATERIALIZED (
     SELECT DISTINCT sales_order_id, product_id FROM {SALES} WHERE order_qty > 0),
-baskets AS (SELECT count(DISTINCT sales_order_id) AS n, greatest(10, (n + 999) // 1000) AS needed FROM items),
+baskets AS (SELECT count(DISTINCT sales_order_id) AS n, greatest(10, (n + 999) // 1000) AS needed
+       FROM items),
 singles AS (SELECT sales_order_id, [product_id] AS ids FROM items),
 pairs AS MATERIALIZED {_extended("singles")},
 triples AS MATERIALIZED {_extended("pairs")},

@@ -2,12 +2,14 @@
 
 A batch is first staged: each change gets its ``merge_action``, the result goes to scratch and
 the inserts are numbered. The same pass counts the rows and checks them. The write rewrites only
-partitions that hold an updated row and appends to the others.
+partitions that hold an updated row, shuffles only the rows that change, and appends to all
+other partitions.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import literal
 from starloom.operators.changes import CHANGE_COUNT, net_changes
 from starloom.operators.checks import Rule, Violation
-from starloom.operators.joins import lookup
+from starloom.operators.joins import KeyFilter, lookup
 from starloom.operators.merges import IS_CURRENT, VALID_FROM, overwrite_matches, supersede
 from starloom.operators.ordering import FEW_ROWS, number_few_rows, number_rows
 from starloom.sources.order_system import STAMP
@@ -66,11 +68,6 @@ class Batch:
         """The mark that holds once this batch is loaded. A mark never moves back."""
         return max(mark, self.newest or mark)
 
-    @property
-    def report(self) -> str | None:
-        """The violations in one line, if there are any."""
-        return "; ".join(map(str, self.violations)) or None
-
     def split(self, size: int) -> list["Batch"]:
         """Parts that each touch up to ``size`` partitions, none of them the same."""
         home = F.expr(f"coalesce({STORED_IN}, {self.table.partition_label})")
@@ -166,25 +163,23 @@ def _measurements(table: Table, rules: Sequence[Rule]) -> list[str]:
 def write_upserts(
     store: TableStore, batch: Batch, update: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> Draft:
-    """Write a batch; ``update`` applies its updates to the stored rows of their partitions."""
+    """Write a batch; ``update`` applies its updates to the stored rows that they may match."""
     table = batch.table
-    if not batch.count(INSERT, UPDATE):
-        return Draft(table)
-    rows = batch.inserts.selectExpr(*table.columns)
-    if batch.updated_partitions:
-        stored = store.read(table, batch.updated_partitions)
-        rows = rows.unionByName(update(stored, batch.marked(UPDATE)))
-    return store.write(table, rows, replaces=batch.updated_partitions)
+    inserts = batch.inserts.selectExpr(*table.columns)
+    if not batch.updated_partitions:
+        return store.write(table, inserts) if batch.count(INSERT) else Draft(table)
+    stored, updates = store.read(table, batch.updated_partitions), batch.marked(UPDATE)
+    keys = KeyFilter(updates, table.key)
+    changed = inserts.unionByName(update(keys.near(stored, table.key), updates))
+    return store.write(table, changed, batch.updated_partitions, keys.far(stored, table.key))
 
 
 def write_overwrites(
     store: TableStore, batch: Batch, columns: Sequence[str], counters: Sequence[str] = ()
 ) -> Draft:
     """Write a batch whose updates overwrite ``columns`` and add to ``counters``."""
-    key = batch.table.key
-    return write_upserts(
-        store, batch, lambda stored, updates: overwrite_matches(stored, updates, key, columns, counters)
-    )
+    update = partial(overwrite_matches, key=batch.table.key, columns=columns, counters=counters)
+    return write_upserts(store, batch, update)
 
 
 def write_versions(store: TableStore, batch: Batch, run_date: date) -> tuple[Draft, int]:

@@ -14,7 +14,7 @@ from starloom.functions.dates import DateRange, sql_literal
 from starloom.operators.merges import VALID_FROM, missing_from
 from starloom.operators.ordering import number_few_rows
 from starloom.plans import batches
-from starloom.plans.batches import INSERT, UPDATE
+from starloom.plans.batches import UPDATE
 from starloom.plans.run import Run
 from starloom.session import started_together
 from starloom.sources.order_system import STAMP, Sources
@@ -22,10 +22,10 @@ from starloom.sources.scratch import Scratch
 from starloom.sources.store import Draft
 from starloom.sources.tables import Table
 from starloom.warehouse import extracts, schema
-from starloom.warehouse.state import BEGINNING, Progress
+from starloom.warehouse.state import BEGINNING, ControlUpdate
 
 Extract = Callable[[Sources, datetime | None], DataFrame]
-Prepared = tuple[Draft, Progress | None]
+Prepared = tuple[Draft, ControlUpdate | None]
 
 
 class Loader(Protocol):
@@ -44,13 +44,14 @@ class CalendarLoader:
     table: Table = schema.DIM_DATE
 
     def prepare(self, run: Run, sources: Sources, scratch: Scratch) -> Prepared:
-        table, stored = self.table, run.warehouse.read(self.table)
-        held = stored.where(self.calendar.holds(table.key))
-        if run.warehouse.partitions(table) and held.count() == self.calendar.day_count:
+        table, warehouse = self.table, run.warehouse
+        stored = warehouse.read(table).where(self.calendar.holds(table.key))
+        if warehouse.partitions(table) and stored.count() == self.calendar.day_count:
             return Draft(table), None
-        days = missing_from(stored, extracts.calendar_days(scratch.spark, self.calendar), [table.key])
-        numbered = number_few_rows(days, [table.key], table.surrogate, run.warehouse.last_key(table))
-        return run.warehouse.write(table, numbered), None
+        wanted = extracts.calendar_days(warehouse.spark, self.calendar)
+        missing = missing_from(stored, wanted, [table.key])
+        numbered = number_few_rows(missing, [table.key], table.surrogate, warehouse.last_key(table))
+        return warehouse.write(table, numbered), None
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ class OverwritingLoader:
         classified = batches.classify_upserts(batches.locate(changes, warehouse.read(table), table))
         batch = run.stage(table, classified, [STAMP, table.key], scratch)
         draft = batches.write_overwrites(warehouse, batch, self.updatable)
-        return draft, Progress(run.clock, batch.count(INSERT), batch.count(UPDATE), batch.report)
+        return draft, run.note(batch, mark=run.clock, updated=batch.count(UPDATE))
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,7 @@ class VersioningLoader:
         classified = batches.classify_versions(changes, loaded_before, [table.key, STAMP])
         batch = run.stage(table, classified, [STAMP, table.key, *self.tie_break], scratch)
         draft, closed = batches.write_versions(warehouse, batch, run.clock.date())
-        return draft, Progress(batch.advance(mark), batch.count(INSERT), closed, batch.report)
+        return draft, run.note(batch, mark=batch.advance(mark), updated=closed)
 
 
 TERRITORIES = OverwritingLoader(

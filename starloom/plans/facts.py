@@ -4,7 +4,7 @@ import logging
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import literal, sql_literal
@@ -13,7 +13,7 @@ from starloom.operators.changes import changed_after
 from starloom.operators.checks import UNKNOWN_KEY, Rule, conform
 from starloom.operators.merges import missing_from
 from starloom.plans import batches
-from starloom.plans.batches import ACTION, INSERT, REJECT, UPDATE, Batch
+from starloom.plans.batches import ACTION, REJECT, UPDATE, Batch
 from starloom.plans.run import Run
 from starloom.plans.scope import Scope, scope_of_changes
 from starloom.session import run_together
@@ -24,7 +24,7 @@ from starloom.warehouse import schema
 from starloom.warehouse.extracts import current_lines, price_lines
 from starloom.warehouse.schema import FACT_SALES, QUARANTINE, REFRESHED_MEASURES
 from starloom.warehouse.star import linked_costs, linked_orders, with_keys
-from starloom.warehouse.state import BEGINNING, Progress
+from starloom.warehouse.state import BEGINNING
 
 log = logging.getLogger(__name__)
 
@@ -84,10 +84,11 @@ def quarantine(run: Run, orphans: DataFrame) -> None:
     notes[COMMIT] = F.col(schema.LAST_COMMIT)
     logged = warehouse.read(QUARANTINE, [today.isoformat()])
     unlogged = missing_from(logged, orphans.withColumns(notes), ["run_ts", "nk_detalhe", COMMIT])
-    draft = warehouse.write(QUARANTINE, unlogged)
-    if draft.folders:
+    written = Observation()
+    draft = warehouse.write(QUARANTINE, unlogged.observe(written, F.expr("count(*) AS lines")))
+    if lines := written.get["lines"]:
         warehouse.publish(draft)
-        log.warning("%s: lines were rejected; see %s", FACT_SALES.name, QUARANTINE.name)
+        log.warning("%s: %d lines rejected, see %s", FACT_SALES.name, lines, QUARANTINE.name)
 
 
 def _store_facts(run: Run, batch: Batch) -> None:
@@ -123,8 +124,7 @@ def load_facts(run: Run, sources: Sources) -> None:
         pending, _ = _pending_facts(run, sources, scratch)
         batch = merge_facts(run, pending, scratch)
         mark = batch.advance(run.warehouse.mark(FACT_SALES))
-        progress = Progress(mark, batch.count(INSERT), batch.count(UPDATE), batch.report)
-        run.publish(Draft(FACT_SALES), progress)
+        run.publish(Draft(FACT_SALES), run.note(batch, mark, updated=batch.count(UPDATE)))
 
 
 def preview_facts(run: Run, sources: Sources) -> DataFrame:

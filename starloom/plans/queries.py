@@ -54,7 +54,11 @@ ACCOUNT_HISTORY = Table(
 )
 MERGED_LINES = Table(
     "merged_lines",
-    (Field("sk", "bigint"), *ORDER_DETAILS.fields_except(STAMP, COMMIT), Field("updates", "bigint")),
+    (
+        Field("sk", "bigint"),
+        *ORDER_DETAILS.fields_except(STAMP, COMMIT),
+        Field("updates", "bigint"),
+    ),
     key=ORDER_DETAILS.key,
     surrogate="sk",
 )
@@ -69,7 +73,8 @@ MERGED_ORDERS = Table(
 def run_incremental_etl(spark: SparkSession, source_dir: str) -> DataFrame:
     """The control table and table sizes after each yearly run and after one more a day later."""
     replay = Replay(spark, source_dir)
-    after_each = [of_run(clock, replay.refresh(clock).status()) for clock in (*YEARLY_RUNS, DAY_AFTER)]
+    clocks = (*YEARLY_RUNS, DAY_AFTER)
+    after_each = [of_run(clock, replay.refresh(clock).status()) for clock in clocks]
     return union_all(after_each).drop("id", "mensagem")
 
 
@@ -84,7 +89,7 @@ def load_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The facts that one small load, for December 2014, inserts or refreshes in a full warehouse."""
+    """The facts that a small load, for December 2014, inserts or refreshes in a full warehouse."""
     warehouse = Replay(spark, source_dir).refresh(MONTH_BEFORE, LAST_RUN)
     return changed_after(facts_by_natural_key(warehouse), "data_atualizacao", MONTH_BEFORE)
 
@@ -155,7 +160,8 @@ def retry_rejected_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fate of the quarantined lines once the calendar has grown by a year at each end."""
     replay = Replay(spark, source_dir)
     replay.refresh(*YEARLY_RUNS)
-    return retry_quarantined(replay.start(DAY_AFTER), replay.sources, DateRange.of_years(2010, 2015))
+    wider = DateRange.of_years(2010, 2015)
+    return retry_quarantined(replay.start(DAY_AFTER), replay.sources, wider)
 
 
 def backfill_fact_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -226,7 +232,9 @@ def resume_interrupted_fact_load(spark: SparkSession, source_dir: str) -> DataFr
     return facts_by_natural_key(replay.refresh(LAST_RUN))
 
 
-def _two_batches(spark: SparkSession, source_dir: str, history: Table) -> tuple[DataFrame, DataFrame]:
+def _two_batches(
+    spark: SparkSession, source_dir: str, history: Table
+) -> tuple[DataFrame, DataFrame]:
     """A history's distinct states: those committed by the second yearly run, and the later ones."""
     sources = Sources.from_parquet(spark, source_dir)
     later = changed_after(sources.history(history), COMMIT, SECOND_RUN)
@@ -234,7 +242,7 @@ def _two_batches(spark: SparkSession, source_dir: str, history: Table) -> tuple[
 
 
 def scd2_apply(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A version per customer account state, applied in two batches of which the last comes twice."""
+    """A version per customer account state, from two batches of which the last comes twice."""
     store = TableStore.temporary(spark)
     key = ACCOUNT_HISTORY.key
     earlier, later = _two_batches(spark, source_dir, CUSTOMER_ACCOUNTS)

@@ -20,7 +20,9 @@ def quarantined_lines(warehouse: Warehouse) -> DataFrame:
     """The rejected lines that the fact table still lacks, and how many runs rejected each."""
     log = warehouse.read(QUARANTINE)
     loaded = KeyFilter(log, "nk_detalhe").near(warehouse.read(FACT_SALES), "nk_detalhe")
-    rejected = log.groupBy("nk_detalhe").agg(F.expr("int(count(DISTINCT run_ts)) AS times_rejected"))
+    rejected = log.groupBy("nk_detalhe").agg(
+        F.expr("int(count(DISTINCT run_ts)) AS times_rejected")
+    )
     return rejected.join(loaded, "nk_detalhe", "left_anti")
 
 

@@ -16,7 +16,7 @@ from starloom.sources.scratch import Scratch
 from starloom.sources.store import ConcurrentWriteError, Draft
 from starloom.sources.tables import Table
 from starloom.warehouse.schema import VERSIONED_DIMENSIONS
-from starloom.warehouse.state import Progress, Warehouse
+from starloom.warehouse.state import ControlUpdate, Progress, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -93,15 +93,21 @@ class Run:
             raise ConstraintError("; ".join(refused))
         return batch
 
-    def publish(self, draft: Draft, progress: Progress | None = None) -> None:
-        """Publish a draft and, in the same step, its loader's ``progress``."""
+    def note(self, batch: Batch, mark: datetime, updated: int) -> ControlUpdate:
+        """Write the control row for a batch that changed ``updated`` stored rows."""
+        table, inserted = batch.table, batch.count(INSERT)
+        log.info("%s: %d inserted, %d updated", table.name, inserted, updated)
+        progress = Progress(mark, inserted, updated, "; ".join(map(str, batch.violations)) or None)
+        return self.warehouse.write_progress(table, self.clock, progress)
+
+    def publish(self, draft: Draft, control: ControlUpdate | None = None) -> None:
+        """Publish a draft and, in the same step, its loader's ``control`` row."""
         if self.options.before_publish:
             self.options.before_publish(draft)
-        if progress is None:
+        if control:
+            self.warehouse.publish_control(control, draft)
+        elif draft.folders or draft.replaces:
             self.warehouse.publish(draft)
-            return
-        self.warehouse.record_success(draft.table, self.clock, progress, draft)
-        log.info("%s: %d inserted, %d updated", draft.table.name, progress.inserted, progress.updated)
 
 
 def _repeated_keys(batch: Batch) -> list[Violation]:

@@ -47,7 +47,7 @@ def scope_of_lines(sources: Sources, ids: DataFrame, key: str, scratch: Scratch)
 
 
 def scope_of_states(sources: Sources, in_header: str, in_line: str, scratch: Scratch) -> Scope:
-    """The lines with a state that meets the SQL ``in_line``, or whose order has one ``in_header``."""
+    """The lines that ever met the SQL ``in_line``, or whose order ever met ``in_header``."""
     details, headers = sources.history(ORDER_DETAILS), sources.history(ORDER_HEADERS)
     concerned, total = headers.selectExpr(f"count_if({in_header})", "count(*)").first()
     if concerned > total * MAX_NARROWED_SHARE:

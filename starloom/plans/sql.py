@@ -14,6 +14,7 @@ from starloom.warehouse.sql import MEASURES, REFRESHED, lines_at
 YEARLY = ("2013-01-01", "2014-01-01", "2015-01-01")
 DAY_AFTER = "2015-01-02"
 BEGINNING = "TIMESTAMP '1900-01-01'"
+NEWEST = f"ifnull(max(modified_date), {BEGINNING})"
 
 # Each dimension's extract and natural key.
 DIMENSIONS = {
@@ -30,7 +31,7 @@ def _log(name: str, clocks: Sequence[str], run: Callable[[str, str], str]) -> st
     """CTEs that end in ``<name>_log``; ``run`` gives a run's rows from its clock and mark."""
     steps = [f"{name}_1 AS MATERIALIZED ({run(clocks[0], BEGINNING)})"]
     for number, clock in enumerate(clocks[1:], start=1):
-        mark = f"(SELECT ifnull(max(modified_date), {BEGINNING}) FROM {name}_{number} WHERE accepted)"
+        mark = f"(SELECT {NEWEST} FROM {name}_{number} WHERE accepted)"
         if name in OVERWRITTEN:
             mark = f"TIMESTAMP '{clocks[number - 1]}'"
         rows = f"FROM {name}_{number} UNION ALL {run(clock, mark)}"
@@ -49,7 +50,8 @@ def dimension_log(name: str, clocks: Sequence[str] = YEARLY) -> str:
 def linked(lines: str, clock: str, mark: str, years: str = "2011 AND 2014") -> str:
     """The ``lines`` after ``mark``, checked against the dimensions as loaded by ``clock``."""
     joins = "\n".join(
-        f"""LEFT JOIN (SELECT {key}, arg_max(modified_date, run_ts) AS {key.removeprefix("nk_")}_stamp
+        f"""LEFT JOIN (SELECT {key}, arg_max(modified_date, run_ts)
+            AS {key.removeprefix("nk_")}_stamp
             FROM {name}_log WHERE run_ts <= TIMESTAMP '{clock}' GROUP BY {key}) USING ({key})"""
         for name, (_, key) in DIMENSIONS.items()
     )
@@ -69,9 +71,9 @@ def facts_of(log: str) -> str:
     refreshed = ", ".join(f"last({name}) OVER loads AS {name}" for name in REFRESHED)
     return f"""
     SELECT row_number() OVER (ORDER BY run_ts, modified_date, nk_detalhe) AS sk_venda, nk_pedido,
-           nk_detalhe, data_venda, nk_produto, produto_stamp, nk_cliente, cliente_stamp, nk_vendedor,
-           vendedor_stamp, nk_territorio, nk_promocao, {MEASURES}, run_ts AS data_carga,
-           data_atualizacao
+           nk_detalhe, data_venda, nk_produto, produto_stamp, nk_cliente, cliente_stamp,
+           nk_vendedor, vendedor_stamp, nk_territorio, nk_promocao, {MEASURES},
+           run_ts AS data_carga, data_atualizacao
     FROM (SELECT * REPLACE ({refreshed}), max(run_ts) OVER loads AS data_atualizacao
           FROM {log} WHERE accepted
           WINDOW loads AS (PARTITION BY nk_detalhe ORDER BY run_ts
@@ -86,7 +88,9 @@ def warehouse(clocks: Sequence[str] = YEARLY, failed: str | None = None) -> str:
         dimension_log(name, complete if name in ("dim_cliente", "dim_vendedor") else clocks)
         for name in DIMENSIONS
     ]
-    logs.append(_log("fato_vendas", complete, lambda clock, mark: linked(lines_at(clock), clock, mark)))
+    logs.append(
+        _log("fato_vendas", complete, lambda clock, mark: linked(lines_at(clock), clock, mark))
+    )
     return ",\n".join([*logs, f"facts AS MATERIALIZED ({facts_of('fato_vendas_log')})"])
 
 
@@ -100,7 +104,7 @@ def control_at(clock: str) -> str:
     keys = {name: key for name, (_, key) in DIMENSIONS.items()} | {"fato_vendas": "nk_detalhe"}
     for name, key in keys.items():
         now = f"TIMESTAMP '{clock}'"
-        mark = now if name in OVERWRITTEN else f"ifnull(max(modified_date), {BEGINNING})"
+        mark = now if name in OVERWRITTEN else NEWEST
         stored = f"count(DISTINCT {key})" if name in (*OVERWRITTEN, "fato_vendas") else "count(*)"
         rows.append(
             f"""SELECT '{name}', {now}, {mark}, {stored}, count(*) - count(DISTINCT {key}), 'OK',
@@ -112,16 +116,21 @@ def control_at(clock: str) -> str:
 def versions(name: str, start: str = "run_ts", tie_break: Sequence[str] = ()) -> str:
     """A type 2 dimension from its log."""
     key = DIMENSIONS[name][1]
-    order = ", ".join(f"{column} NULLS FIRST" for column in ("run_ts", "modified_date", key, *tie_break))
+    order = ", ".join(
+        f"{column} NULLS FIRST" for column in ("run_ts", "modified_date", key, *tie_break)
+    )
     return f"""
     SELECT row_number() OVER (ORDER BY {order}) AS {key.replace("nk_", "sk_")},
-           COLUMNS(lambda c: c NOT IN ('data_inicio', 'data_fim', 'modified_date', 'run_ts', 'accepted')),
+           COLUMNS(lambda c: c NOT IN ('data_inicio', 'data_fim', 'modified_date', 'run_ts',
+               'accepted')),
            {start}::DATE AS data_inicio, (lead(run_ts) OVER history)::DATE AS data_fim,
            lead(run_ts) OVER history IS NULL AS registro_atual, modified_date
     FROM {name}_log WINDOW history AS (PARTITION BY {key} ORDER BY {order})"""
 
 
-CUSTOMER_VERSIONS = versions("dim_cliente", tie_break=("email", "telefone", "estado", "cidade", "cep"))
+CUSTOMER_VERSIONS = versions(
+    "dim_cliente", tie_break=("email", "telefone", "estado", "cidade", "cep")
+)
 
 LOAD_DIM_PRODUCT = f"WITH {dimension_log('dim_produto')} {versions('dim_produto', 'data_inicio')}"
 LOAD_DIM_SALESPERSON = f"WITH {dimension_log('dim_vendedor')} {versions('dim_vendedor')}"
@@ -157,7 +166,8 @@ SELECT * FROM facts WHERE data_atualizacao = TIMESTAMP '{YEARLY[2]}'
 INCREMENTAL_SCAN_MULTI = f"{extracts.EXTRACT_SALES} AND modified_date > TIMESTAMP '2014-12-01'"
 
 _DAYS_WANTED = " UNION ALL ".join(
-    f"SELECT *, DATE '{clock}' AS run_date FROM {extracts.trading_days_at(clock)}" for clock in YEARLY
+    f"SELECT *, DATE '{clock}' AS run_date FROM {extracts.trading_days_at(clock)}"
+    for clock in YEARLY
 )
 LOAD_DIM_DATE = f"""
 SELECT row_number() OVER (ORDER BY run_date, data_completa) AS sk_tempo, * EXCLUDE (run_date)
@@ -240,7 +250,8 @@ waiting AS (SELECT nk_detalhe, count(*)::INT AS times_rejected FROM fato_vendas_
 retried AS ({linked(lines_at(), DAY_AFTER, BEGINNING, "2010 AND 2015")}
             AND nk_detalhe IN (SELECT nk_detalhe FROM waiting))
 SELECT nk_detalhe, times_rejected,
-       CASE WHEN accepted THEN 'loaded' WHEN NOT accepted THEN 'rejected' ELSE 'gone' END AS outcome,
+       CASE WHEN accepted THEN 'loaded' WHEN NOT accepted THEN 'rejected' ELSE 'gone' END
+       AS outcome,
        sk_venda, fact.data_venda, fact.receita_liquida
 FROM waiting LEFT JOIN retried USING (nk_detalhe)
 LEFT JOIN ({facts_of("(FROM fato_vendas_log UNION ALL FROM retried)")}) fact USING (nk_detalhe)
@@ -251,7 +262,8 @@ _RUN_DATE = "if(committed_at <= TIMESTAMP '2014-01-01', DATE '2014-01-01', DATE
 SCD2_APPLY = f"""
 SELECT *, lead(data_inicio) OVER (PARTITION BY customer_id ORDER BY sk) AS data_fim,
        data_fim IS NULL AS registro_atual
-FROM (SELECT row_number() OVER (ORDER BY data_inicio, modified_date, customer_id, committed_at) AS sk, *
+FROM (SELECT row_number() OVER (ORDER BY data_inicio, modified_date, customer_id,
+       committed_at) AS sk, *
       FROM (SELECT DISTINCT *, {_RUN_DATE} AS data_inicio FROM customer_accounts))
 """
 
@@ -273,7 +285,8 @@ FROM steps GROUP BY sales_order_detail_id
 SCD1_UPSERT = f"""
 WITH steps AS (
     SELECT * EXCLUDE (modified_date, committed_at),
-           row_number() OVER (ORDER BY {_RUN_DATE}, modified_date, sales_order_id, committed_at) AS step
+           row_number() OVER (ORDER BY {_RUN_DATE}, modified_date, sales_order_id, committed_at)
+               AS step
     FROM (SELECT DISTINCT * FROM order_headers))
 SELECT row_number() OVER (ORDER BY min(step)) AS sk, last(COLUMNS(* EXCLUDE step) ORDER BY step)
 FROM steps GROUP BY sales_order_id

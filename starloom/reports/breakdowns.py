@@ -62,7 +62,9 @@ def daily_revenue(sources: Sources, calendar: DateRange = STANDARD_CALENDAR) ->
     """Revenue of each territory on every calendar day, with year-to-date and four-week totals."""
     day = ["nk_territorio", "data_completa"]
     orders = order_values(sources, calendar).withColumnRenamed("data_venda", "data_completa")
-    sold = orders.groupBy(*day).agg(F.expr("count(*) AS orders"), F.expr("sum(order_value) AS value"))
+    sold = orders.groupBy(*day).agg(
+        F.expr("count(*) AS orders"), F.expr("sum(order_value) AS value")
+    )
     days = extract_territory(sources).select("nk_territorio", F.explode(calendar.days())).toDF(*day)
     filled = days.join(sold, day, "left").select(
         *day,
@@ -86,7 +88,9 @@ def top_products_by_category(
     """
     group = ["ano", "categoria"]
     order = [F.desc("receita_total"), "nk_produto"]
-    sales = loadable_sales(sources, calendar).groupBy("nk_produto", F.expr("year(data_venda) AS ano"))
+    sales = loadable_sales(sources, calendar).groupBy(
+        "nk_produto", F.expr("year(data_venda) AS ano")
+    )
     names = extract_product(sources).select("nk_produto", "nome_produto", "categoria")
     yearly = sales.agg(total("receita_liquida").alias("receita_total")).join(names, "nk_produto")
     ranged = cut_into_ranges(yearly, [*group, *order], Scratch(sources.spark))

@@ -56,10 +56,11 @@ def _with_month(sales: DataFrame) -> DataFrame:
 def average_ticket(sources: Sources, calendar: DateRange = STANDARD_CALENDAR) -> DataFrame:
     """Estimated orders and revenue per order by month and category. Lines and revenue are exact."""
     sales = _with_month(categorised_sales(sources, calendar))
+    orders = F.hll_sketch_agg("nk_pedido", HLL_PRECISION)
     groups = sales.groupBy("ano", "mes", "categoria").agg(
         F.expr("count(*) AS line_count"),
         total("receita_liquida").alias("receita_total"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("nk_pedido", HLL_PRECISION)).alias("orders_estimate"),
+        F.hll_sketch_estimate(orders).alias("orders_estimate"),
     )
     return groups.withColumn("ticket_estimate", ratio("receita_total", "orders_estimate"))
 
@@ -105,7 +106,7 @@ def order_value_quantiles(
     orders = order_values(sources, calendar).selectExpr(
         "year(data_venda) AS ano", "tipo_cliente", "order_value"
     )
-    orders = Scratch(sources.spark).keep(orders).withColumn("estimate", F.expr("double(order_value)"))
+    orders = Scratch(sources.spark).keep(orders).selectExpr("*", "double(order_value) AS estimate")
     shares = [percentile / 100 for percentile in percentiles]
     sketched = orders.groupBy(*group).agg(
         F.expr("count(*) AS total_pedidos"),

@@ -4,7 +4,7 @@ Its versions all start on the product's first day of sale, and facts carry the c
 they were loaded. These reports go back to the commit history instead.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import DateRange
@@ -63,11 +63,14 @@ def _with_cost_of_the_day(sold: DataFrame, sources: Sources) -> DataFrame:
             F.max_by("standard_cost", COMMIT).alias("closing"),
         ).alias("costs")
     )
-    timeline = "PARTITION BY nk_produto ORDER BY day, costs IS NULL ROWS BETWEEN UNBOUNDED PRECEDING"
-    events = sold.unionByName(costs, allowMissingColumns=True).selectExpr(
-        "*",
-        f"last(costs, true) OVER ({timeline} AND CURRENT ROW) AS in_force",
-        f"first(costs, true) OVER ({timeline} AND UNBOUNDED FOLLOWING) AS earliest",
+    timeline = Window.partitionBy("nk_produto").orderBy("day", F.isnull("costs"))
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ever = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    events = sold.unionByName(costs, allowMissingColumns=True).withColumns(
+        {
+            "in_force": F.last("costs", ignorenulls=True).over(so_far),
+            "earliest": F.first("costs", ignorenulls=True).over(ever),
+        }
     )
     historic = F.expr("if(in_force IS NULL, earliest.opening, in_force.closing)")
     return events.where("costs IS NULL").withColumn("historic_cost", historic)

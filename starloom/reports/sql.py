@@ -59,7 +59,8 @@ FROM (SELECT nome_completo AS vendedor, territorio, ano, {_REVENUE} AS receita_r
 """
 
 KPI_TERRITORY_SHARE = f"""
-SELECT *, {percent("receita_total", "sum(receita_total) OVER (PARTITION BY ano)")} AS pct_receita_ano
+SELECT *, {percent("receita_total", "sum(receita_total) OVER (PARTITION BY ano)")}
+       AS pct_receita_ano
 FROM (SELECT grupo AS regiao_grupo, pais, nome_territorio, ano, {_ORDERS} AS total_pedidos,
              {_UNITS} AS qtd_itens, {_REVENUE} AS receita_total
       FROM {SALES} JOIN {territories_at()} ON nk_territorio = territory_id GROUP BY ALL)
@@ -125,7 +126,9 @@ REFRESH_KPI_REPORTS = f"WITH {loads.warehouse()} " + " UNION ALL ".join(
         _report_total("kpi_average_ticket", "date_trunc('month', data_venda)"),
         _report_total("kpi_quarterly_seasonality", "date_trunc('quarter', data_venda)"),
         _report_total("kpi_yoy_growth", "year(data_venda)"),
-        _report_total("kpi_category_margin", "categoria, subcategoria", on_current_version("produto")),
+        _report_total(
+            "kpi_category_margin", "categoria, subcategoria", on_current_version("produto")
+        ),
         _report_total(
             "kpi_top_products",
             "nome_produto, categoria, subcategoria",
@@ -158,7 +161,8 @@ REFRESH_KPI_REPORTS = f"WITH {loads.warehouse()} " + " UNION ALL ".join(
 
 MAINTAIN_MONTHLY_SUMMARY = f"WITH {loads.warehouse()} " + " UNION ALL ".join(
     f"""
-    SELECT TIMESTAMP '{clock}' AS run_ts, year(data_venda)::INT AS ano, month(data_venda)::INT AS mes,
+    SELECT TIMESTAMP '{clock}' AS run_ts, year(data_venda)::INT AS ano, month(data_venda)::INT
+           AS mes,
            count(*) AS line_count, count(DISTINCT nk_pedido) AS total_pedidos,
            sum(quantidade)::BIGINT AS qtd_itens, {amount("sum(receita_liquida)")} AS receita_total,
            {amount("sum(lucro_bruto)")} AS lucro_total

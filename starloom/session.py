@@ -3,10 +3,13 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # No result depends on these settings; they only make the jobs faster.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -19,14 +22,16 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Return a session tuned for the loads; without ``master``, spark-submit decides."""
     builder = SparkSession.builder.appName("starloom").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 @contextmanager
-def started_together[T](
+def started_together(
     spark: SparkSession, jobs: Iterable[Callable[[], T]]
 ) -> Iterator[Iterator[T]]:
     """Start all ``jobs`` at once and hand out their results in the given order.
@@ -38,7 +43,7 @@ def started_together[T](
         yield (future.result() for future in futures)
 
 
-def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run ``jobs`` at the same time and return all their results, in order."""
     with started_together(spark, jobs) as results:
         return list(results)

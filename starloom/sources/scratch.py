@@ -1,7 +1,6 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
-from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +39,7 @@ class Scratch(Folder):
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def __enter__(self) -> Self:
+    def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *error: object) -> None:

@@ -21,7 +21,9 @@ def snapshot_table(history: Table) -> Table:
 def _last_states(sources: Sources, history: Table) -> DataFrame:
     state = F.struct(*(field.name for field in history.fields_except(history.key)))
     per_id = sources.history(history).groupBy(history.key)
-    last = per_id.agg(F.max_by(state, COMMIT).alias("last"), F.count_distinct(COMMIT).alias("states"))
+    last = per_id.agg(
+        F.max_by(state, COMMIT).alias("last"), F.count_distinct(COMMIT).alias("states")
+    )
     return last.selectExpr(history.key, "last.*", "states AS state_count")
 
 

@@ -16,7 +16,6 @@ import threading
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -68,7 +67,7 @@ class TableStore:
             self._version, self._tables = catalog["version"], catalog["tables"]
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Self:
+    def temporary(cls, spark: SparkSession) -> "TableStore":
         """An empty store in scratch space, which lasts as long as the application."""
         return cls(spark, Scratch(spark).location)
 
@@ -106,12 +105,21 @@ class TableStore:
         """The rows that a draft wrote."""
         return self._scan(draft.table, draft.folders)
 
-    def write(self, table: Table, rows: DataFrame, replaces: Collection[str] = ()) -> Draft:
+    def write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        replaces: Collection[str] = (),
+        unchanged: DataFrame | None = None,
+    ) -> Draft:
         """Write rows that, once published, take the place of the partitions in ``replaces``.
 
-        Rows of any other partition are added to it.
+        Rows of any other partition are added to it. The ``unchanged`` rows were read from the
+        replaced partitions, so they are laid out already and are copied without a shuffle.
         """
         rows = _laid_out(rows.selectExpr(*table.columns), table)
+        if unchanged is not None:
+            rows = rows.unionByName(unchanged)
         keys = Observation()
         if table.surrogate:
             rows = rows.observe(keys, F.expr(f"coalesce(max({table.surrogate}), 0) AS last"))
@@ -147,6 +155,11 @@ class TableStore:
         """Add rows by column name. Omitted columns take their defaults; unknown ones raise."""
         self.publish(self.write(table, with_defaults(rows, table, clock)))
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many small loads have left in many small files."""
+        rows = self.read(table)
+        self.publish(self.rewrite(table, rows if table.gathered else rows.hint("rebalance")))
+
     def obsolete_folders(self, table: Table) -> list[str]:
         """The table's replaced and never published folders, for a retention job to remove."""
         pattern = f"write=*/{table.partition}=*" if table.partition else "write=*"
@@ -176,7 +189,8 @@ class TableStore:
             return self.spark.sql(f"SELECT {nulls} WHERE false")
         base = self._root.path(table.name)
         reader = self.spark.read.schema(table.ddl).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*table.columns)
+        rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
+        return rows.selectExpr(*table.columns)
 
 
 def _laid_out(rows: DataFrame, table: Table) -> DataFrame:

@@ -27,18 +27,15 @@ _PERMANENT_COLUMNS = (_KEY, FACT_SALES.surrogate, "data_carga")
 
 def _apply_by_commit_order(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """A state later than all seen refreshes the measures; an earlier one corrects the rest."""
-    values = ", ".join(name for name in FACT_SALES.columns if name not in _PERMANENT_COLUMNS)
-    matched = stored.join(updates.selectExpr(_KEY, f"struct({values}) AS new"), _KEY, "left")
     is_later = f"new.{LAST_COMMIT} > {LAST_COMMIT}"
     is_earlier = f"new.{FIRST_COMMIT} < {FIRST_COMMIT}"
-    return matched.selectExpr(
-        *_PERMANENT_COLUMNS,
-        *(
-            f"if({is_later if name in REFRESHED_COLUMNS else is_earlier}, new.{name}, {name}) {name}"
-            for name in FACT_SALES.columns
-            if name not in _PERMANENT_COLUMNS
-        ),
-    )
+    replaced_when = {
+        field.name: is_later if field.name in REFRESHED_COLUMNS else is_earlier
+        for field in FACT_SALES.fields_except(*_PERMANENT_COLUMNS)
+    }
+    new = updates.selectExpr(_KEY, f"struct({', '.join(replaced_when)}) AS new")
+    merged = (f"if({when}, new.{name}, {name}) AS {name}" for name, when in replaced_when.items())
+    return stored.join(new, _KEY, "left").selectExpr(*_PERMANENT_COLUMNS, *merged)
 
 
 def _load_batch(run: Run, lines: DataFrame, orders: DataFrame, costs: DataFrame) -> None:

@@ -26,7 +26,7 @@ def change_stream(
 
 
 def drain(changes: DataFrame, checkpoint: str, apply: Callable[[DataFrame], None]) -> None:
-    """Apply each batch that ``checkpoint`` does not record as done, and return when none is left."""
+    """Apply each batch that ``checkpoint`` does not record as done, until none is left."""
     writer = changes.writeStream.foreachBatch(lambda batch, _: apply(batch))
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import prorated_charges
 from starloom.functions.money import MONEY
-from starloom.operators.joins import lookup
+from starloom.operators.joins import KeyFilter, lookup
 from starloom.sources.order_system import COMMIT, STAMP
 from starloom.sources.store import TableStore
 from starloom.sources.tables import Table, fields, key_block
@@ -55,23 +55,35 @@ _BOOKKEEPING = ("line_stamp", COMMIT, "block")
 _LINE_STATE = ("nk_detalhe", "nk_pedido", "receita_liquida", *_BOOKKEEPING)
 
 
+def _with_headers(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    joined = lookup(lines, orders.drop(COMMIT, "block"), "nk_pedido")
+    stamp = F.greatest("line_stamp", "order_stamp")
+    derived = {"has_header": F.isnotnull("order_stamp"), STAMP: stamp}
+    return joined.withColumns(derived | prorated_charges())
+
+
 def _assemble_batch(store: TableStore, changes: DataFrame) -> None:
-    headers = write_states(store, ORDER_STATES, changes.where("nk_detalhe IS NULL"))
+    header_changes = changes.where("nk_detalhe IS NULL")
+    headers = write_states(store, ORDER_STATES, header_changes)
     store.publish(headers)
 
     line_changes = changes.where("nk_detalhe IS NOT NULL").selectExpr(*_LINE_STATE)
-    lines, touched = merge_states(store, ASSEMBLED_LINES, line_changes, also=headers.replaces)
-    orders = store.read(ORDER_STATES, touched).drop(COMMIT, "block")
-    derived = {"has_header": F.isnotnull("order_stamp"), STAMP: F.greatest("line_stamp", "order_stamp")}
-    assembled = lookup(lines, orders, "nk_pedido").withColumns(derived | prorated_charges())
-    store.publish(store.write(ASSEMBLED_LINES, assembled, replaces=touched))
+    lines = merge_states(store, ASSEMBLED_LINES, line_changes, also=headers.replaces)
+    changed_orders = KeyFilter(header_changes, "nk_pedido")
+    affected = changed_orders.near(lines.unchanged, "nk_pedido").selectExpr(*_LINE_STATE)
+    unaffected = changed_orders.far(lines.unchanged, "nk_pedido")
+    orders = store.read(ORDER_STATES, lines.touched)
+    assembled = _with_headers(lines.changed.unionByName(affected), orders)
+    store.publish(store.write(ASSEMBLED_LINES, assembled, lines.touched, unaffected))
 
 
-def stream_assembly(headers: DataFrame, details: DataFrame, store: TableStore, checkpoint: str) -> None:
+def stream_assembly(
+    headers: DataFrame, details: DataFrame, store: TableStore, checkpoint: str
+) -> None:
     """Keep every line's last state joined to its order's last header, whichever arrives first.
 
     A stream-stream join could not take back a match when either side is corrected. So the two
-    streams run as one, and each batch redoes the join for the blocks of orders that it touches.
+    streams run as one, and each batch redoes the join for the lines and orders that it changes.
     """
     orders = as_orders(headers).withColumnRenamed("order_committed_at", COMMIT)
     changes = orders.unionByName(as_lines(details), allowMissingColumns=True)
@@ -80,5 +92,5 @@ def stream_assembly(headers: DataFrame, details: DataFrame, store: TableStore, c
 
 
 def assembled_lines(store: TableStore) -> DataFrame:
-    """The lines that :func:`stream_assembly` has stored. Those still without a header show nulls."""
+    """The lines that :func:`stream_assembly` has stored. Those without a header show nulls."""
     return store.read(ASSEMBLED_LINES).drop(*_BOOKKEEPING)

@@ -45,12 +45,13 @@ def _add_versions(store: TableStore, versions: DataFrame) -> None:
     with Scratch(store.spark) as scratch:
         ranged = cut_into_ranges(timeline, [key, "valid_from"], scratch)
         chained = with_neighbours(ranged, [key], "valid_from", following={"valid_to": "valid_from"})
-        chained = chained.withColumn(IS_CURRENT, F.isnull("valid_to")).selectExpr(*table.columns)
-        rows = chained.unionByName(products.far(stored, key))
-        store.publish(store.write(table, rows, replaces=touched))
+        chained = chained.withColumn(IS_CURRENT, F.isnull("valid_to"))
+        store.publish(store.write(table, chained, touched, unchanged=products.far(stored, key)))
 
 
-def stream_versions(products: DataFrame, sources: Sources, store: TableStore, checkpoint: str) -> None:
+def stream_versions(
+    products: DataFrame, sources: Sources, store: TableStore, checkpoint: str
+) -> None:
     """Keep a version per product state, valid from its commit to the next one.
 
     A state that arrives late is placed between the versions that are already stored.

@@ -35,7 +35,8 @@ def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     replay = Replay(spark, source_dir)
     sources, run = replay.sources, replay.start(LAST_RUN)
     load_known_dimensions(run, sources)
-    replay_histories(sources, [ORDER_DETAILS], partial(facts.stream_facts, sources=sources, run=run))
+    job = partial(facts.stream_facts, sources=sources, run=run)
+    replay_histories(sources, [ORDER_DETAILS], job)
     return facts_by_natural_key(run.warehouse).selectExpr(*PUBLISHED_SALES.columns)
 
 

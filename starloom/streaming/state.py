@@ -1,5 +1,7 @@
 """Stored tables that hold the last committed state of each row of a stream."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from starloom.operators.changes import latest_per_key
@@ -15,19 +17,27 @@ def partitions_of(rows: DataFrame, table: Table) -> set[str]:
     return set(rows.selectExpr(f"collect_set({table.partition_label})").first()[0])
 
 
+class Merged(NamedTuple):
+    """The new contents of the ``touched`` partitions: ``changed`` and ``unchanged`` rows."""
+
+    changed: DataFrame
+    touched: set[str]
+    unchanged: DataFrame
+
+
 def merge_states(
     store: TableStore, table: Table, changes: DataFrame, also: frozenset[str] = frozenset()
-) -> tuple[DataFrame, set[str]]:
-    """The partitions that ``changes`` enter or leave, or that ``also`` names, and their new rows.
+) -> Merged:
+    """Of the states of one key, stored or new, keep the one committed last.
 
-    Of the states of one key, stored or new, the one committed last stays.
+    That touches the partitions which ``changes`` enter or leave, besides those named in ``also``.
     """
     keys = KeyFilter(changes, table.key)
     rivals = keys.near(store.read(table), table.key).selectExpr(*changes.columns)
     contested = changes.unionByName(rivals)
     touched = partitions_of(contested, table) | also
-    undisturbed = keys.far(store.read(table, touched), table.key).selectExpr(*changes.columns)
-    return latest_per_key(contested, table.key, COMMIT).unionByName(undisturbed), touched
+    unchanged = keys.far(store.read(table, touched), table.key)
+    return Merged(latest_per_key(contested, table.key, COMMIT), touched, unchanged)
 
 
 def write_states(store: TableStore, table: Table, changes: DataFrame) -> Draft:

@@ -115,7 +115,8 @@ def monthly_revenue(store: TableStore) -> DataFrame:
 
 
 def _update_customers(store: TableStore, orders: DataFrame) -> None:
-    states = write_states(store, CUSTOMER_ORDERS, orders.withColumn("block", key_block("nk_cliente")))
+    placed = orders.withColumn("block", key_block("nk_cliente"))
+    states = write_states(store, CUSTOMER_ORDERS, placed)
     counted = store.read_draft(states).where("nk_cliente IS NOT NULL")
     customers = counted.groupBy("block", "nk_cliente").agg(
         F.expr("max(data_venda) AS ultima_compra"),

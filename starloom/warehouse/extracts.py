@@ -46,8 +46,10 @@ UNKNOWN_CUSTOMER = "Desconhecido"
 
 
 def trading_years(sources: Sources) -> DateRange:
-    """The whole years from the first order's to the last one's: a calendar that fits every order."""
-    years = sources.current(ORDER_HEADERS).selectExpr("min(year(order_date))", "max(year(order_date))")
+    """The shortest calendar of whole years that holds every order."""
+    years = sources.current(ORDER_HEADERS).selectExpr(
+        "min(year(order_date))", "max(year(order_date))"
+    )
     first, last = years.first()
     return DateRange.of_years(first, last) if first else DateRange(date.max, date.min)
 
@@ -120,7 +122,9 @@ def extract_product(sources: Sources, mark: datetime | None = None) -> DataFrame
 
 def _named_persons(sources: Sources) -> DataFrame:
     named = sources.current(PERSONS).withColumn("person_name", full_name("first_name", "last_name"))
-    return named.selectExpr("business_entity_id AS person_id", "person_name", f"{STAMP} AS person_stamp")
+    return named.selectExpr(
+        "business_entity_id AS person_id", "person_name", f"{STAMP} AS person_stamp"
+    )
 
 
 def _with_territory(rows: DataFrame, sources: Sources) -> DataFrame:
@@ -171,7 +175,8 @@ def extract_customer(sources: Sources, mark: datetime | None = None) -> DataFram
         )
         for kind, column in (("email", "email"), ("phone", "telefone"))
     )
-    addresses = sources.current(ENTITY_ADDRESSES).withColumnRenamed("business_entity_id", "nk_cliente")
+    addresses = sources.current(ENTITY_ADDRESSES)
+    addresses = addresses.withColumnRenamed("business_entity_id", "nk_cliente")
     customers = lookup(customer_profiles(sources, mark), emails, "known_person_id")
     # Addresses come between the two lookups by person, so that these share no shuffle.
     customers = lookup(customers, addresses, "nk_cliente")
@@ -245,14 +250,17 @@ def as_orders(headers: DataFrame) -> DataFrame:
 
 
 def current_lines(sources: Sources) -> DataFrame:
+    """Each order line in its last visible state."""
     return as_lines(sources.current(ORDER_DETAILS))
 
 
 def current_orders(sources: Sources) -> DataFrame:
+    """Each order in its last visible state."""
     return as_orders(sources.current(ORDER_HEADERS))
 
 
 def current_costs(sources: Sources) -> DataFrame:
+    """Each product's last visible cost per unit."""
     products = sources.current(PRODUCTS)
     return products.selectExpr("product_id AS nk_produto", "standard_cost AS custo_padrao")
 
@@ -283,8 +291,8 @@ def extract_sales(sources: Sources, mark: datetime | None = None) -> DataFrame:
 
 def known_customers(sources: Sources) -> DataFrame:
     """The id and type of every customer."""
-    accounts = sources.current(CUSTOMER_ACCOUNTS)
-    return accounts.select("customer_id", customer_type("person_id")).toDF("nk_cliente", "tipo_cliente")
+    accounts = sources.current(CUSTOMER_ACCOUNTS).select("customer_id", customer_type("person_id"))
+    return accounts.toDF("nk_cliente", "tipo_cliente")
 
 
 def loadable_orders(sources: Sources, calendar: DateRange = STANDARD_CALENDAR) -> DataFrame:

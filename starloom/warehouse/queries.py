@@ -52,7 +52,9 @@ def layout_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return exports.daily_contents(store)
 
 
-def jdbc_sink(spark: SparkSession, source_dir: str, database: jdbc.Database | None = None) -> DataFrame:
+def jdbc_sink(
+    spark: SparkSession, source_dir: str, database: jdbc.Database | None = None
+) -> DataFrame:
     """The sales published to a database, by default an embedded one, and read back from it."""
     database = database or jdbc.Database.embedded()
     sales = exports.flat_sales(Sources.from_parquet(spark, source_dir))

@@ -162,6 +162,7 @@ CONTROL = Table(
     ),
     key="nome_processo",
     surrogate="id",
+    partition="nome_processo",
 )
 
 VERSIONED_DIMENSIONS = (DIM_PRODUCT, DIM_CUSTOMER, DIM_SALESPERSON)

@@ -50,9 +50,10 @@ def profiles_at(moment: str = "infinity") -> str:
     SELECT customer_id AS nk_cliente,
            coalesce(first_name || ' ' || last_name, store_name, 'Desconhecido') AS nome_completo,
            if(person_id IS NULL, 'Loja', 'Individual') AS tipo_cliente,
-           ifnull(store_name, '') AS nome_loja, nome_territorio AS territorio, grupo AS regiao, pais,
-           person.business_entity_id AS known_person,
-           greatest(account.modified_date, person.modified_date, shop.modified_date) AS modified_date
+           ifnull(store_name, '') AS nome_loja, nome_territorio AS territorio, grupo AS regiao,
+           pais, person.business_entity_id AS known_person,
+           greatest(account.modified_date, person.modified_date, shop.modified_date)
+               AS modified_date
     FROM {state("customer_accounts", moment)} account
     LEFT JOIN {state("persons", moment)} person ON person.business_entity_id = person_id
     LEFT JOIN {state("stores", moment)} shop ON shop.business_entity_id = store_id
@@ -69,7 +70,8 @@ def customers_at(moment: str = "infinity") -> str:
            ON mail.business_entity_id = known_person
     LEFT JOIN (SELECT DISTINCT * FROM person_contacts WHERE kind = 'phone') phone
            ON phone.business_entity_id = known_person
-    LEFT JOIN (SELECT DISTINCT * FROM entity_addresses) home ON home.business_entity_id = nk_cliente)"""
+    LEFT JOIN (SELECT DISTINCT * FROM entity_addresses) home
+        ON home.business_entity_id = nk_cliente)"""
 
 
 def salespeople_at(moment: str = "infinity") -> str:

@@ -46,6 +46,14 @@ class Progress:
     message: str | None = None
 
 
+@dataclass(frozen=True)
+class ControlUpdate:
+    """A loader's next control row, written but not yet published."""
+
+    row: ControlRow
+    draft: Draft
+
+
 class Warehouse(TableStore):
     """The six dimensions, the sales fact and the control table under one location.
 
@@ -75,16 +83,13 @@ class Warehouse(TableStore):
 
     def forget_mark(self, table: Table) -> None:
         """Make the table's next load extract everything again, which picks up late rows."""
-        row = replace(self._control_row(table), ultimo_registro=None)
-        self.save_control(self.control | {table.name: row})
+        self.publish_control(self._write_row(table, ultimo_registro=None))
 
-    def record_success(
-        self, table: Table, clock: datetime, progress: Progress, *drafts: Draft
-    ) -> None:
-        """Publish ``drafts`` and, in the same step, the loader's new mark and counters."""
+    def write_progress(self, table: Table, clock: datetime, progress: Progress) -> ControlUpdate:
+        """Write the loader's new mark, and its counters with this load added."""
         before = self._control_row(table)
-        after = replace(
-            before,
+        return self._write_row(
+            table,
             ultima_execucao=clock,
             ultimo_registro=progress.mark,
             registros_inseridos=before.registros_inseridos + progress.inserted,
@@ -92,26 +97,28 @@ class Warehouse(TableStore):
             status=OK,
             mensagem=progress.message,
         )
-        self.save_control(self.control | {table.name: after}, *drafts)
 
     def record_failure(self, table: Table, clock: datetime, message: str) -> None:
         """Note why a loader failed. Its mark and counters stay as they were."""
-        row = self._control_row(table)
-        failed = replace(row, ultima_execucao=clock, status=FAILED, mensagem=message)
-        self.save_control(self.control | {table.name: failed})
+        failure = self._write_row(table, ultima_execucao=clock, status=FAILED, mensagem=message)
+        self.publish_control(failure)
+
+    def publish_control(self, update: ControlUpdate, *drafts: Draft) -> None:
+        """Publish a control row and, in the same step, the ``drafts`` that it accounts for."""
+        self.publish(*drafts, update.draft)
+        self.control[update.row.nome_processo] = update.row
 
     def save_control(self, control: dict[str, ControlRow], *drafts: Draft) -> None:
-        """Replace the control table, together with any ``drafts``."""
-        document = json.dumps([asdict(row) for row in control.values()], default=datetime.isoformat)
-        parsed = F.from_json(F.lit(document), f"array<struct<{CONTROL.ddl}>>")
-        rows = self.spark.range(1, numPartitions=1).select(F.inline(parsed))
-        self.publish(*drafts, self.rewrite(CONTROL, rows))
+        """Replace the whole control table, together with any ``drafts``."""
+        self.publish(*drafts, self.rewrite(CONTROL, self._as_table(*control.values())))
         self.control = dict(control)
 
     def table_sizes(self) -> DataFrame:
         """Each table's ``table_rows`` and largest surrogate key, ``max_key`` (0 if empty)."""
         keys = [
-            self.read(table).selectExpr(f"'{table.name}' AS table_name", f"{table.surrogate} AS key")
+            self.read(table).selectExpr(
+                f"'{table.name}' AS table_name", f"{table.surrogate} AS key"
+            )
             for table in WAREHOUSE_TABLES
         ]
         names = F.lit([table.name for table in WAREHOUSE_TABLES])
@@ -128,3 +135,13 @@ class Warehouse(TableStore):
 
     def _control_row(self, table: Table) -> ControlRow:
         return self.control.get(table.name, _SEED[table.name])
+
+    def _write_row(self, table: Table, **changes: object) -> ControlUpdate:
+        row = replace(self._control_row(table), **changes)
+        return ControlUpdate(row, self.write(CONTROL, self._as_table(row), replaces=[table.name]))
+
+    def _as_table(self, *rows: ControlRow) -> DataFrame:
+        """The rows as a literal, which unlike ``createDataFrame`` needs no Python worker."""
+        document = json.dumps([asdict(row) for row in rows], default=datetime.isoformat)
+        parsed = F.from_json(F.lit(document), f"array<struct<{CONTROL.ddl}>>")
+        return self.spark.range(1, numPartitions=1).select(F.inline(parsed))

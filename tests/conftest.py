@@ -12,19 +12,25 @@ from starloom.sources.store import TableStore
 from tests.odd_rows import odd_tables
 from tests.support import write_source
 
+JVM_OPTIONS = (
+    "-Xmx4g",
+    # Another zone with daylight saving than the session's.
+    "-Duser.timezone=America/New_York",
+    # The jobs are short, so the optimising compiler would cost more than it gains.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
         "spark.sql.ui.explainMode": "simple",
         # A zone with daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
-    # The tests are short, so the JVM's optimising compiler would cost more than it gains.
-    os.environ.setdefault("JDK_JAVA_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-    os.environ["JDK_JAVA_OPTIONS"] += " -Duser.timezone=America/New_York"
+    os.environ["_JAVA_OPTIONS"] = " ".join(JVM_OPTIONS)
     session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -109,7 +109,9 @@ def matches_sql(rows, sql, source_dir):
     with duck(source_dir) as connection:
         result = connection.sql(sql)
         types = (str(sql_type).lower() for sql_type in result.types)
-        declared = zip(result.columns, (_DUCKDB_TYPES.get(name, name) for name in types), strict=True)
+        declared = zip(
+            result.columns, (_DUCKDB_TYPES.get(name, name) for name in types), strict=True
+        )
         assert rows.dtypes == list(declared)
         return same_rows(rows, result.fetchall())
 

@@ -11,7 +11,8 @@ from tests.support import same_rows, values
 
 
 def test_load_check_show_and_export(spark, sample_dir, tmp_path, capsys):
-    location, settings, database = str(tmp_path / "dw"), tmp_path / "db.json", jdbc.Database.embedded()
+    location, settings = str(tmp_path / "dw"), tmp_path / "db.json"
+    database = jdbc.Database.embedded()
     settings.write_text(json.dumps(asdict(database)))
 
     assert main(["load", location, "--source", sample_dir, "--clock", "2013-01-01"]) == 0

@@ -69,8 +69,10 @@ def test_clock_with_a_time_zone_is_refused():
 
 
 def test_segment_thresholds_are_inclusive(spark):
-    cases = "VALUES (365, 5, 10000), (366, 5, 10000), (1, 5, 9999.9999), (730, 2, 1), (731, 9, 99999)"
-    segments = values(spark.sql(cases), customer_segment("col1", "col2", "col3"))
+    cases = spark.sql(
+        "VALUES (365, 5, 10000), (366, 5, 10000), (1, 5, 9999.9999), (730, 2, 1), (731, 9, 99999)"
+    )
+    segments = values(cases, customer_segment("col1", "col2", "col3"))
     assert segments == [("Premium",), *[("Recorrente",)] * 3, ("Ocasional",)]
 
 

@@ -89,7 +89,9 @@ def loaded(sources, tmp_path_factory):
 @pytest.fixture
 def after(spark, loaded, tmp_path):
     """A private copy of the warehouse as it was after the run at a clock."""
-    return lambda clock: Warehouse(spark, shutil.copytree(loaded[clock], tmp_path / str(clock.year)))
+    return lambda clock: Warehouse(
+        spark, shutil.copytree(loaded[clock], tmp_path / str(clock.year))
+    )
 
 
 def counters(warehouse, table):
@@ -100,7 +102,9 @@ def counters(warehouse, table):
 def test_type_1_changes_overwrite_all_or_only_listed_columns(after):
     warehouse = after(SECOND)
     assert values(warehouse.read(schema.DIM_TERRITORY)) == [(1, 1, "Sul II", None, None)]
-    assert values(warehouse.read(schema.DIM_PROMOTION), "descricao", "tipo_desconto") == [("new", "old")]
+    assert values(warehouse.read(schema.DIM_PROMOTION), "descricao", "tipo_desconto") == [
+        ("new", "old")
+    ]
     assert warehouse.mark(schema.DIM_TERRITORY) == SECOND
 
 
@@ -188,11 +192,15 @@ def test_interrupted_fact_load_keeps_its_first_batch_and_its_old_mark(spark, aft
     with pytest.raises(LoadError):
         load_facts(Run(warehouse, SECOND, options), sources)
     stopped = Warehouse(spark, warehouse.location)
-    assert same_rows(stopped.read(FACT_SALES).select("sk_venda", "receita_liquida"), [(1, 200), (2, 30)])
+    assert same_rows(
+        stopped.read(FACT_SALES).select("sk_venda", "receita_liquida"), [(1, 200), (2, 30)]
+    )
     assert stopped.mark(FACT_SALES) == at("2012-01-01")
 
     load_facts(Run(stopped, SECOND), sources)
-    assert same_rows(stopped.read(FACT_SALES).select("sk_venda", "nk_detalhe"), [(1, 1), (2, 2), (3, 3)])
+    assert same_rows(
+        stopped.read(FACT_SALES).select("sk_venda", "nk_detalhe"), [(1, 1), (2, 2), (3, 3)]
+    )
     assert stopped.control[FACT_SALES.name].status == OK
 
 
@@ -216,7 +224,9 @@ def test_forgotten_mark_doubles_no_version(after, sources):
 def test_preview_tells_what_a_load_would_do_and_changes_nothing(spark, after, sources):
     warehouse = after(FIRST)
     preview = preview_facts(Run(warehouse, SECOND), sources).drop(STAMP)
-    assert same_rows(preview, [(1, "update", True, 100), (3, "insert", None, 50), (4, "reject", None, 0)])
+    assert same_rows(
+        preview, [(1, "update", True, 100), (3, "insert", None, 50), (4, "reject", None, 0)]
+    )
     reopened = Warehouse(spark, warehouse.location)
     assert (reopened.read(FACT_SALES).count(), reopened.mark(FACT_SALES)) == (2, at("2012-01-01"))
 

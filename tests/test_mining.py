@@ -31,7 +31,10 @@ def test_frequent_sets_equal_brute_force(make_sources):
         order_details=[line(n, 5, *bought) for n, bought in enumerate(items)] + returns,
     )
     counts = Counter(
-        ids for basket in orders for size in (2, 3, 4) for ids in combinations(sorted(set(basket)), size)
+        ids
+        for basket in orders
+        for size in (2, 3, 4)
+        for ids in combinations(sorted(set(basket)), size)
     )
     frequent = [(",".join(map(str, ids)), len(ids), n) for ids, n in counts.items() if n >= 10]
     assert {size for _, size, _ in frequent} == {2, 3, 4}

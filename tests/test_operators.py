@@ -50,15 +50,17 @@ def test_ranks_and_running_sums_equal_plain_windows(skewed, scratch, group):
 
 def test_neighbours_equal_lag_and_lead(skewed, scratch):
     ranged = ordering.cut_into_ranges(skewed, ["team", "id"], scratch)
-    chained = ordering.with_neighbours(ranged, ["team"], "id", {"earlier": "score"}, {"later": "id"})
+    chained = ordering.with_neighbours(
+        ranged, ["team"], "id", {"earlier": "score"}, {"later": "id"}
+    )
     window = "OVER (PARTITION BY team ORDER BY id)"
     plain = skewed.selectExpr("id", f"lag(score) {window}", f"lead(id) {window}")
     assert same_rows(chained.select("id", "earlier", "later"), values(plain))
 
 
 def test_latest_per_key_thins_histories_before_the_shuffle(skewed, capsys):
-    below_shuffle = final_plan(latest_per_key(skewed, "team", "id"), capsys).partition("Exchange")[2]
-    assert "WindowGroupLimit" in below_shuffle
+    plan = final_plan(latest_per_key(skewed, "team", "id"), capsys)
+    assert "WindowGroupLimit" in plan.partition("Exchange")[2]
 
 
 def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, configure, capsys):
@@ -70,7 +72,9 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, configure, cap
             "spark.sql.shuffle.partitions": "40",
         }
     )
-    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 7, id % 1000) AS key", "hash(id) AS value")
+    rows = spark.range(60_000).selectExpr(
+        "if(id % 3 = 0, 7, id % 1000) AS key", "hash(id) AS value"
+    )
     table = latest_per_key(spark.range(3000).selectExpr("id % 1000 AS key", "id"), "key", "id")
 
     def totals(joined):
@@ -92,18 +96,22 @@ def test_key_filter_loses_no_wanted_row(spark, limit, most_passed):
 
 
 def test_key_filter_without_keys_passes_nothing(spark):
-    keys = KeyFilter(spark.range(0), "id")
-    assert (keys.near(spark.range(5), "id").count(), keys.far(spark.range(5), "id").count()) == (0, 5)
+    keys, rows = KeyFilter(spark.range(0), "id"), spark.range(5)
+    assert (keys.near(rows, "id").count(), keys.far(rows, "id").count()) == (0, 5)
 
 
 def test_net_changes_keep_first_and_last_values_even_if_null(spark):
-    changes = spark.sql("VALUES (1, 2, 'b', 20), (1, 1, NULL, 10), (1, 3, 'c', NULL) t(k, at, a, b)")
+    changes = spark.sql(
+        "VALUES (1, 2, 'b', 20), (1, 1, NULL, 10), (1, 3, 'c', NULL) t(k, at, a, b)"
+    )
     assert values(net_changes(changes, "k", ["at"], ["b"])) == [(1, 1, None, None, 3)]
 
 
 def test_overwrite_touches_only_listed_columns_of_matched_rows(spark):
     stored = spark.sql("VALUES (1, 'a', 'x', 5), (2, 'b', 'y', 0) t(k, listed, other, tally)")
-    updates = spark.sql("VALUES (1, string(NULL), 'z', 2), (3, 'c', 'z', 1) t(k, listed, other, tally)")
+    updates = spark.sql(
+        "VALUES (1, string(NULL), 'z', 2), (3, 'c', 'z', 1) t(k, listed, other, tally)"
+    )
     merged = overwrite_matches(stored, updates, "k", ["listed"], ["tally"])
     assert same_rows(merged, [(1, None, "x", 7), (2, "b", "y", 0)])
 
@@ -117,20 +125,32 @@ def test_only_the_last_new_version_stays_open(spark):
     current = spark.sql("VALUES (1, 'changed'), (2, 'untouched') t(sk, k)")
     versions = spark.sql("VALUES (3, 'changed'), (4, 'changed'), (5, 'new') t(sk, k)")
     day = date(2014, 1, 1)
-    history = supersede(current, versions, "k", "sk", day).select("sk", "registro_atual", "data_fim")
+    history = supersede(current, versions, "k", "sk", day)
     closed, still_open = [(1, False, day), (3, False, day)], [(sk, True, None) for sk in (2, 4, 5)]
-    assert same_rows(history, closed + still_open)
+    assert same_rows(history.select("sk", "registro_atual", "data_fim"), closed + still_open)
 
 
 def test_each_kind_of_violation_is_found(spark):
-    table = Table("t", (Field("id", "bigint"), text("size", 3, True), Field("rate", "decimal(5,4)")))
-    rows = spark.sql("VALUES (1, 'ab  ', 1.5), (1, NULL, NULL), (2, 'ção', 9.99995) t(id, size, rate)")
+    table = Table(
+        "t", (Field("id", "bigint"), text("size", 3, True), Field("rate", "decimal(5,4)"))
+    )
+    rows = spark.sql(
+        "VALUES (1, 'ab  ', 1.5), (1, NULL, NULL), (2, 'ção', 9.99995) t(id, size, rate)"
+    )
     rules = checks.required_rules(table) + checks.length_rules(table) + checks.overflow_rules(table)
     assert same_rows(
         checks.broken_rules(rows, "id", rules),
-        [(1, "size", "too_long", 4), (1, "size", "missing_value", None), (2, "rate", "overflow", None)],
+        [
+            (1, "size", "too_long", 4),
+            (1, "size", "missing_value", None),
+            (2, "rate", "overflow", None),
+        ],
     )
-    assert values(checks.conform(rows, table)) == [(1, "ab  ", 1.5), (1, None, None), (2, "ção", None)]
+    assert values(checks.conform(rows, table)) == [
+        (1, "ab  ", 1.5),
+        (1, None, None),
+        (2, "ção", None),
+    ]
     assert values(checks.duplicate_keys(rows, ["id"])) == [(1, 2, 2)]
     assert values(checks.dangling_keys(rows, {"id": spark.range(2, 9)})) == [("id", 1, 2)]
     assert ("size", True, 3, 1, True) in values(checks.null_counts(rows, ["size"]))

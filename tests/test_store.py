@@ -44,6 +44,14 @@ def test_write_replaces_named_partitions_and_adds_to_others(spark, store):
     assert [local(path).name for path in store.obsolete_folders(PARTS)] == ["part=1", "part=3"]
 
 
+def test_compaction_keeps_the_rows_in_fewer_files(spark, store):
+    for sk in (1, 2, 3):
+        store.publish(store.write(PARTS, parts(spark, (sk, 1))))
+    store.compact(PARTS)
+    assert len(store.read(PARTS).inputFiles()) == 1
+    assert same_rows(store.read(PARTS), [(1, 1), (2, 1), (3, 1)])
+
+
 def test_second_writer_is_refused(spark, store):
     rival = TableStore(spark, store.location)
     store.publish(store.write(PLAIN, spark.range(1)))
@@ -53,7 +61,8 @@ def test_second_writer_is_refused(spark, store):
 
 
 def test_append_goes_by_name_and_fills_defaults(spark, store):
-    rate, loaded = Field("rate", "int", default="0"), Field("at", "timestamp_ntz", default=RUN_CLOCK)
+    rate = Field("rate", "int", default="0")
+    loaded = Field("at", "timestamp_ntz", default=RUN_CLOCK)
     table = Table("appended", (Field("id", "bigint"), rate, Field("note", "string"), loaded))
     first, second = at("2015-01-01"), at("2015-01-02")
     store.append(table, spark.sql("SELECT int(NULL) AS rate, 1 AS id"), first)
