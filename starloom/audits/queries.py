@@ -1,13 +1,11 @@
 """The audits, run on a folder of source tables and on a replay of its yearly loads."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.audits import constraints, customers, integrity, loads, orders
 from starloom.operators.joins import union_all
 from starloom.plans.dimensions import CUSTOMERS
-from starloom.plans.replay import FIRST_RUN, LAST_RUN, YEARLY_RUNS, Replay, of_run
+from starloom.plans.replay import FIRST_RUN, LAST_RUN, SECOND_RUN, YEARLY_RUNS, Replay, of_run
 from starloom.sources.order_system import Sources
 
 
@@ -85,8 +83,8 @@ def missed_late_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     replay = Replay(spark, source_dir)
     warehouse = replay.refresh(FIRST_RUN)
     missed = []
-    for previous, clock in pairwise(YEARLY_RUNS):
-        behind = loads.changes_behind_mark(replay.sources.at(clock), warehouse, since=previous)
+    for clock in (SECOND_RUN, LAST_RUN):
+        behind = loads.changes_behind_mark(replay.sources.at(clock), warehouse)
         missed.append(of_run(clock, behind))
         warehouse = replay.refresh(clock)
     return union_all(missed)

@@ -7,11 +7,13 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from starloom.audits import constraints, customers, loads, orders
 from starloom.audits.integrity import check_star
 from starloom.functions.dates import DateRange
 from starloom.operators.checks import DUPLICATE_KEY, MISSING_VALUE, TOO_LONG, UNKNOWN_KEY
+from starloom.plans.facts import preview_facts
 from starloom.plans.refresh import refresh_warehouse
 from starloom.plans.repairs import backfill_year, retry_quarantined
 from starloom.plans.run import LoadError, LoadOptions, Run
@@ -20,8 +22,10 @@ from starloom.reports.publishing import publish_kpis, refresh_monthly_summary, r
 from starloom.session import build_session
 from starloom.sources.jdbc import Database, publish_table
 from starloom.sources.order_database import database_sources
-from starloom.sources.order_system import Sources
+from starloom.sources.order_system import ORDER_DETAILS, Sources
 from starloom.sources.store import TableStore
+from starloom.streaming.facts import stream_facts
+from starloom.streaming.feeds import change_stream
 from starloom.warehouse.extracts import STANDARD_CALENDAR
 from starloom.warehouse.schema import (
     CONTROL,
@@ -34,6 +38,23 @@ from starloom.warehouse.state import Warehouse
 
 log = logging.getLogger(__name__)
 
+AUDITS: dict[str, Callable[[Sources, Run, DateRange], DataFrame]] = {
+    "repeated-keys": lambda source, *_: constraints.repeated_source_keys(source),
+    "missing-values": lambda source, *_: constraints.missing_sales_values(source),
+    "dangling-keys": lambda source, *_: constraints.dangling_source_keys(source),
+    "misfits": lambda source, *_: constraints.conform_extracts(source).misfits,
+    "fan-out": lambda source, *_: customers.fanned_out_customers(source),
+    "addresses": lambda source, *_: customers.own_addresses(source),
+    "charges": lambda source, *_: orders.charge_gaps(source),
+    "offer-terms": lambda source, _, days: orders.broken_offer_terms(source, days),
+    "preview": lambda source, run, _: preview_facts(run, source),
+    "reconcile": lambda source, run, days: loads.reconcile_months(source, run.warehouse, days),
+    "late-changes": lambda source, run, _: loads.changes_behind_mark(source, run.warehouse),
+    "stale-customers": lambda source, run, _: customers.stale_attributes(source, run.warehouse),
+    "drift": lambda source, run, _: loads.frozen_column_drift(source, run.warehouse),
+    "closed-versions": lambda _, run, __: loads.revenue_by_version_state(run.warehouse),
+}
+
 
 class CommandError(RuntimeError):
     """A command cannot do what was asked, or has found a fault."""
@@ -56,6 +77,13 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return warehouse
 
 
+def _deliver(rows: DataFrame, args: Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(args.rows, truncate=False)
+
+
 def create(spark: SparkSession, args: Namespace) -> None:
     """Create the empty tables and seed the control table."""
     Warehouse(spark, args.warehouse).create()
@@ -73,6 +101,13 @@ def load(spark: SparkSession, args: Namespace) -> None:
     refresh_warehouse(sources, args.warehouse, DateRange(*args.calendar), args.clock, options)
 
 
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Merge the order-line changes that have landed in a folder into the fact."""
+    changes = change_stream(spark, args.landing, ORDER_DETAILS)
+    run = Run(_warehouse(spark, args), args.clock)
+    stream_facts(changes, _sources(spark, args), run, args.checkpoint)
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Reload one sale year regardless of the mark."""
     run = Run(_warehouse(spark, args), args.clock)
@@ -101,9 +136,15 @@ def check(spark: SparkSession, args: Namespace) -> None:
 
 
 def kpi(spark: SparkSession, args: Namespace) -> None:
-    """Show the first rows of one KPI."""
+    """Show or save one KPI."""
     report = all_kpis(args.clock.date())[f"kpi_{args.name}"]
-    report(_warehouse(spark, args)).show(args.rows, truncate=False)
+    _deliver(report(_warehouse(spark, args)), args)
+
+
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """Show or save one audit of the source, or of the warehouse against it."""
+    run = Run(_warehouse(spark, args), args.clock)
+    _deliver(AUDITS[args.name](_sources(spark, args), run, DateRange(*args.calendar)), args)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -136,7 +177,8 @@ def obsolete(spark: SparkSession, args: Namespace) -> None:
 
 
 def _shared_options() -> dict[str, ArgumentParser]:
-    options = {name: ArgumentParser(add_help=False) for name in ("source", "clock", "calendar")}
+    names = ("source", "clock", "calendar", "output")
+    options = {name: ArgumentParser(add_help=False) for name in names}
     origin = options["source"].add_mutually_exclusive_group(required=True)
     origin.add_argument("--source", help="folder with a NAME.parquet for each source table")
     origin.add_argument("--source-database", type=_database, help="JSON file of JDBC settings")
@@ -154,6 +196,8 @@ def _shared_options() -> dict[str, ArgumentParser]:
         default=(STANDARD_CALENDAR.first, STANDARD_CALENDAR.last),
         help="the days that the date dimension must hold",
     )
+    options["output"].add_argument("--output", help="a new folder for all rows, as Parquet")
+    options["output"].add_argument("--rows", type=int, default=50, help="rows to show otherwise")
     return options
 
 
@@ -173,13 +217,18 @@ def build_parser() -> ArgumentParser:
         add(action)
     loading = add(load, "source", "clock", "calendar")
     problems = (MISSING_VALUE, TOO_LONG, DUPLICATE_KEY, UNKNOWN_KEY)
-    loading.add_argument("--fail-on", nargs="+", choices=problems, default=())
-    loading.add_argument("--months-per-batch", type=int)
+    loading.add_argument(
+        "--fail-on", nargs="+", choices=problems, default=(), help="violations that stop the load"
+    )
+    loading.add_argument("--months-per-batch", type=int, help="publish the facts in parts")
+    streaming = add(stream, "source", "clock")
+    streaming.add_argument("landing", help="the folder in which Parquet files of changes land")
+    streaming.add_argument("checkpoint", help="the folder that remembers the stream's progress")
     add(backfill, "source", "clock").add_argument("year", type=int)
     add(retry, "source", "clock", "calendar")
-    showing = add(kpi, "clock")
+    showing = add(kpi, "clock", "output")
     showing.add_argument("name", choices=[name.removeprefix("kpi_") for name in all_kpis(date.min)])
-    showing.add_argument("--rows", type=int, default=50)
+    add(audit, "source", "clock", "calendar", "output").add_argument("name", choices=AUDITS)
     add(report, "clock").add_argument("reports", help="the folder for the report tables")
     add(export).add_argument("database", type=_database, help="JSON file of JDBC settings")
     return parser

@@ -20,7 +20,6 @@ from starloom.operators.checks import Rule, Violation
 from starloom.operators.joins import KeyFilter, lookup
 from starloom.operators.merges import IS_CURRENT, VALID_FROM, overwrite_matches, supersede
 from starloom.operators.ordering import FEW_ROWS, number_few_rows, number_rows
-from starloom.sources.order_system import STAMP
 from starloom.sources.scratch import Scratch
 from starloom.sources.store import Draft, TableStore
 from starloom.sources.tables import Table
@@ -116,24 +115,28 @@ def stage(
     scratch: Scratch,
     rules: Sequence[Rule] = (),
 ) -> Batch:
-    """Write, count and check the changes, and number the inserts in ``order``."""
-    staging = Observation()
+    """Write, count and check the changes, and number the inserts in ``order``.
+
+    The first column of ``order`` is the change stamp.
+    """
+    staging, measurements = Observation(), _measurements(table, order[0], rules)
     identified = classified.withColumn(_ROW_ID, F.monotonically_increasing_id())
-    rows = scratch.keep(identified.observe(staging, *map(F.expr, _measurements(table, rules))))
+    rows = scratch.keep(identified.observe(staging, *map(F.expr, measurements)))
     measured = staging.get
 
     counts = dict(zip(ACTIONS, measured["counts"], strict=True))
     breaches = zip(rules, measured["breaches"], strict=True)
     violations = [Violation(rule.column, rule.problem, *breach) for rule, breach in breaches]
-    is_new, last_key = f"{ACTION} = '{INSERT}'", store.last_key(table)
-    if sum(counts.values()) <= FEW_ROWS:
-        rows = rows.coalesce(1)
-        inserts = number_few_rows(rows.where(is_new), order, table.surrogate, last_key)
+    is_small = sum(counts.values()) <= FEW_ROWS
+    rows = rows.coalesce(1) if is_small else rows
+    inserts, last_key = rows.where(f"{ACTION} = '{INSERT}'"), store.last_key(table)
+    if is_small:
+        inserts = number_few_rows(inserts, order, table.surrogate, last_key)
     else:
         # Only the sort columns go through the numbering's extra passes.
-        narrow = rows.where(is_new).select(_ROW_ID, *order)
+        narrow = inserts.select(_ROW_ID, *order)
         numbers = number_rows(narrow, [*order, _ROW_ID], table.surrogate, scratch, last_key)
-        inserts = rows.where(is_new).join(numbers.drop(*order), _ROW_ID)
+        inserts = inserts.join(numbers.drop(*order), _ROW_ID)
     return Batch(
         table,
         rows,
@@ -145,7 +148,7 @@ def stage(
     )
 
 
-def _measurements(table: Table, rules: Sequence[Rule]) -> list[str]:
+def _measurements(table: Table, stamp: str, rules: Sequence[Rule]) -> list[str]:
     """The aggregates that are observed while a batch is staged."""
     counts = ", ".join(f"count_if({ACTION} = '{action}')" for action in ACTIONS)
     breaking = (f"{ACTION} IN ('{INSERT}', '{UPDATE}') AND ({rule.broken_when})" for rule in rules)
@@ -155,7 +158,7 @@ def _measurements(table: Table, rules: Sequence[Rule]) -> list[str]:
     return [
         f"array({counts}) AS counts",
         f"array({breaches}) AS breaches",
-        f"max(if({ACTION} <> '{REJECT}', {STAMP}, NULL)) AS newest",
+        f"max(if({ACTION} <> '{REJECT}', {stamp}, NULL)) AS newest",
         f"collect_set(if({ACTION} = '{UPDATE}', {STORED_IN}, NULL)) AS updated_partitions",
     ]
 
@@ -185,6 +188,8 @@ def write_overwrites(
 def write_versions(store: TableStore, batch: Batch, run_date: date) -> tuple[Draft, int]:
     """Write a batch of new versions; also return how many versions that closes."""
     table = batch.table
+    if table.partition != IS_CURRENT:
+        raise ValueError(f"{table.name} must be partitioned by {IS_CURRENT}")
     if not batch.count(INSERT):
         return Draft(table), 0
     current = store.read(table, [_CURRENT_PARTITION])

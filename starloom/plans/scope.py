@@ -41,8 +41,9 @@ class Scope:
 def scope_of_lines(sources: Sources, ids: DataFrame, key: str, scratch: Scratch) -> Scope:
     """The whole histories of the lines listed in ``ids``, and of every order they belonged to."""
     lines = KeyFilter(ids, key)
-    details = scratch.keep(lines.near(sources.history(ORDER_DETAILS), _LINE_ID))
-    headers = KeyFilter(details, _ORDER_ID).near(sources.history(ORDER_HEADERS), _ORDER_ID)
+    details = lines.near(sources.history(ORDER_DETAILS), _LINE_ID)
+    orders = KeyFilter(scratch.keep(details.select(_ORDER_ID)), _ORDER_ID)
+    headers = orders.near(sources.history(ORDER_HEADERS), _ORDER_ID)
     return Scope(sources.with_rows({ORDER_DETAILS: details, ORDER_HEADERS: headers}), lines)
 
 

@@ -49,10 +49,6 @@ class Draft:
     replaces: frozenset[str] = frozenset()
     last_key: int | None = None
 
-    @property
-    def partitions(self) -> set[str]:
-        return {_partition_of(folder) for folder in self.folders}
-
 
 class TableStore:
     """The tables under one location, as published when the store was opened or by it since."""

@@ -33,11 +33,12 @@ def merge_states(
     That touches the partitions which ``changes`` enter or leave, besides those named in ``also``.
     """
     keys = KeyFilter(changes, table.key)
-    rivals = keys.near(store.read(table), table.key).selectExpr(*changes.columns)
-    contested = changes.unionByName(rivals)
-    touched = partitions_of(contested, table) | also
-    unchanged = keys.far(store.read(table, touched), table.key)
-    return Merged(latest_per_key(contested, table.key, COMMIT), touched, unchanged)
+    homes = keys.near(store.read(table), table.key).select(table.partition)
+    touched = partitions_of(homes.unionByName(changes.select(table.partition)), table) | also
+    stored = store.read(table, touched)
+    rivals = keys.near(stored, table.key).selectExpr(*changes.columns)
+    winners = latest_per_key(changes.unionByName(rivals), table.key, COMMIT)
+    return Merged(winners, touched, keys.far(stored, table.key))
 
 
 def write_states(store: TableStore, table: Table, changes: DataFrame) -> Draft:

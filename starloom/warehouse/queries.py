@@ -15,16 +15,6 @@ def date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     return extracts.calendar_days(spark, extracts.trading_years(sources))
 
 
-def extract_territory(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All territories with their country and region."""
-    return extracts.extract_territory(Sources.from_parquet(spark, source_dir), BEGINNING)
-
-
-def extract_promotion(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All special offers with their terms."""
-    return extracts.extract_promotion(Sources.from_parquet(spark, source_dir), BEGINNING)
-
-
 def extract_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """All products with their subcategory and category."""
     return extracts.extract_product(Sources.from_parquet(spark, source_dir), BEGINNING)

@@ -145,8 +145,6 @@ def trading_days_at(moment: str = "infinity") -> str:
 
 DATE_DIMENSION = f"SELECT * FROM {trading_days_at()}"
 
-EXTRACT_TERRITORY = f"SELECT * FROM {territories_at()} WHERE {IS_STAMPED}"
-EXTRACT_PROMOTION = f"SELECT * FROM {promotions_at()} WHERE {IS_STAMPED}"
 EXTRACT_PRODUCT = f"SELECT * FROM {products_at()} WHERE {IS_STAMPED}"
 EXTRACT_CUSTOMER = f"SELECT * FROM {customers_at()} WHERE {IS_STAMPED}"
 EXTRACT_SALESPERSON = f"SELECT * FROM {salespeople_at()} WHERE {IS_STAMPED}"

@@ -81,6 +81,10 @@ class Warehouse(TableStore):
         """The change stamp up to which the table is loaded. A lost mark means none is."""
         return self._control_row(table).ultimo_registro or BEGINNING
 
+    def last_run(self, table: Table) -> datetime:
+        """The clock of the last run that tried to load the table."""
+        return self._control_row(table).ultima_execucao or BEGINNING
+
     def forget_mark(self, table: Table) -> None:
         """Make the table's next load extract everything again, which picks up late rows."""
         self.publish_control(self._write_row(table, ultimo_registro=None))
@@ -115,18 +119,16 @@ class Warehouse(TableStore):
 
     def table_sizes(self) -> DataFrame:
         """Each table's ``table_rows`` and largest surrogate key, ``max_key`` (0 if empty)."""
-        keys = [
-            self.read(table).selectExpr(
-                f"'{table.name}' AS table_name", f"{table.surrogate} AS key"
-            )
+        rows = union_all(
+            self.read(table).selectExpr(f"'{table.name}' AS table_name", f"{table.surrogate} AS sk")
             for table in WAREHOUSE_TABLES
-        ]
-        names = F.lit([table.name for table in WAREHOUSE_TABLES])
-        keyless = self.spark.range(1).select(F.explode(names), F.lit(None))
-        by_table = union_all([*keys, keyless.toDF("table_name", "key")]).groupBy("table_name")
-        return by_table.agg(
-            F.expr("count(key) AS table_rows"), F.expr("coalesce(max(key), 0) AS max_key")
         )
+        sizes = rows.groupBy("table_name").agg(
+            F.expr("count(*) AS table_rows"), F.expr("max(sk) AS max_key")
+        )
+        names = F.explode(F.lit([table.name for table in WAREHOUSE_TABLES]))
+        tables = self.spark.range(1, numPartitions=1).select(names.alias("table_name"))
+        return tables.join(sizes, "table_name", "left").fillna(0)
 
     def status(self) -> DataFrame:
         """The control table, with the number of rows that each table holds."""

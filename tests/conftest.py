@@ -31,7 +31,8 @@ def spark():
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
     os.environ["_JAVA_OPTIONS"] = " ".join(JVM_OPTIONS)
-    session = build_session("local[8]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[8,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

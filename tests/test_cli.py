@@ -1,27 +1,58 @@
-"""The command line, from an empty folder to an exported warehouse."""
+"""The command line, on a warehouse that it has loaded itself."""
 
 import json
+import shutil
 from dataclasses import asdict
 
+import pytest
+
 from starloom.cli import main
 from starloom.sources import jdbc
+from starloom.sources.order_system import ORDER_DETAILS
 from starloom.warehouse.schema import DIM_CUSTOMER, DIM_TERRITORY, FACT_SALES
+from starloom.warehouse.star import facts_by_natural_key
 from starloom.warehouse.state import FAILED, Warehouse
-from tests.support import same_rows, values
+from tests.support import line, same_rows, values, write_rows
 
 
-def test_load_check_show_and_export(spark, sample_dir, tmp_path, capsys):
-    location, settings = str(tmp_path / "dw"), tmp_path / "db.json"
-    database = jdbc.Database.embedded()
-    settings.write_text(json.dumps(asdict(database)))
+@pytest.fixture(scope="module")
+def location(spark, sample_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("cli") / "warehouse")
+    assert main(["load", folder, "--source", sample_dir, "--clock", "2013-01-01"]) == 0
+    return folder
+
 
-    assert main(["load", location, "--source", sample_dir, "--clock", "2013-01-01"]) == 0
-    assert main(["check", location]) == 0
-    capsys.readouterr()
+def test_kpi_is_shown(location, capsys):
     assert main(["kpi", location, "yoy_growth"]) == 0
     shown = capsys.readouterr().out
     assert "|2012|" in shown and "crescimento_yoy_pct" in shown
 
+
+def test_audit_is_saved_and_finds_a_first_load_complete(spark, location, sample_dir, tmp_path):
+    output = str(tmp_path / "months")
+    source = ["--source", sample_dir, "--clock", "2013-01-01"]
+    assert main(["audit", location, "reconcile", *source, "--output", output]) == 0
+    assert set(values(spark.read.parquet(output), "revenue_gap", "missing_lines")) == {(0, 0)}
+
+
+def test_stream_takes_over_from_a_batch_load(spark, location, sample_dir, tmp_path):
+    copy = shutil.copytree(location, str(tmp_path / "warehouse"))
+    before = facts_by_natural_key(Warehouse(spark, copy)).orderBy("nk_detalhe").first()
+    change = line(before.nk_detalhe, 77, before.nk_pedido, before.nk_produto, on="2013-02-01")
+    (tmp_path / "landing").mkdir()
+    write_rows(tmp_path / "landing" / "a.parquet", ORDER_DETAILS, [change])
+
+    folders = [str(tmp_path / name) for name in ("landing", "checkpoint")]
+    assert main(["stream", copy, *folders, "--source", sample_dir, "--clock", "2013-02-02"]) == 0
+    after = Warehouse(spark, copy).read(FACT_SALES).where(f"nk_detalhe = {before.nk_detalhe}")
+    assert values(after, "sk_venda", "receita_liquida", "frete_rateado") == [
+        (before.sk_venda, 77, before.frete_rateado)
+    ]
+
+
+def test_export_copies_the_tables_exactly(spark, location, tmp_path):
+    settings, database = tmp_path / "database.json", jdbc.Database.embedded()
+    settings.write_text(json.dumps(asdict(database)))
     assert main(["export", location, str(settings)]) == 0
     warehouse = Warehouse(spark, location)
     for table in (DIM_CUSTOMER, FACT_SALES):
@@ -29,7 +60,7 @@ def test_load_check_show_and_export(spark, sample_dir, tmp_path, capsys):
 
 
 def test_failures_give_a_non_zero_status(spark, tmp_path):
-    location = str(tmp_path / "dw")
-    assert main(["status", location]) == 1
-    assert main(["load", location, "--source", str(tmp_path / "nowhere")]) == 1
-    assert Warehouse(spark, location).control[DIM_TERRITORY.name].status == FAILED
+    folder = str(tmp_path / "warehouse")
+    assert main(["status", folder]) == 1
+    assert main(["load", folder, "--source", str(tmp_path / "nowhere")]) == 1
+    assert Warehouse(spark, folder).control[DIM_TERRITORY.name].status == FAILED

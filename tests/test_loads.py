@@ -272,7 +272,7 @@ def test_large_batches_get_the_same_keys_as_small_ones(
     assert same_rows(load("large"), expected)
 
 
-def test_narrowed_extract_equals_the_full_one(make_sources, scratch):
+def test_narrowed_extract_equals_the_full_one(make_sources, scratch, capsys):
     quiet = range(100, 140)
     sources = make_sources(
         products=[product()],
@@ -289,5 +289,8 @@ def test_narrowed_extract_equals_the_full_one(make_sources, scratch):
     )
     narrowed = scope_of_changes(sources, STAMP, FIRST, scratch).sources
     assert narrowed.history(ORDER_DETAILS).count() == 8
+    narrowed.at(SECOND).history(ORDER_DETAILS).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "LessThanOrEqual(committed_at" in plan and "OrEqual(sales_order_detail_id,5)" in plan
     assert same_rows(extract_sales(narrowed, FIRST), values(extract_sales(sources, FIRST)))
     assert same_rows(extract_sales(narrowed, FIRST).select("nk_detalhe"), [(1,), (2,), (4,)])

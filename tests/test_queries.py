@@ -16,6 +16,7 @@ from starloom.plans.sql import LOAD_FACT_SALES
 from tests.support import matches_sql
 
 PACKAGES = ("streaming", "plans", "sources", "warehouse", "reports", "audits", "mining")
+STEPS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 def comparisons():
@@ -61,7 +62,10 @@ def results(request, spark, shared_runs):
     """Start the selected comparisons, a few at a time: alone, each leaves most cores idle."""
 
     def compare(query, sql, source_dir):
-        return matches_sql(query(spark, source_dir), sql, source_dir)
+        result = query(spark, source_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan]
+        return matches_sql(result, sql, source_dir)
 
     selected = [
         item.callspec.params["comparison"]

@@ -1,6 +1,7 @@
 """Stored tables, and the scratch space beside them."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -89,3 +90,11 @@ def test_scratch_lies_in_the_shared_location_and_removes_only_itself(spark):
         assert scratch.keep(spark.range(3)).count() == 3
         assert local(scratch.location).parent == local(shared_location(spark))
     assert not local(scratch.location).exists() and local(neighbour.location).exists()
+
+
+def test_a_cluster_must_name_its_shared_location():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_location(cluster)
