@@ -25,6 +25,21 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return rows.join(table.withColumnRenamed(key, other), same_key, how).drop(other)
 
 
+def lookup_many(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left :func:`lookup` on an integer key that may be hot in ``table`` as well.
+
+    Spark splits a hot right side only in an inner join. So the rows without a match are sent to
+    one blank row added to the table, after which an inner join loses nothing.
+    """
+    owners = table.selectExpr(key, f"{key} AS _owner").distinct()
+    routed = lookup(rows, owners, key).withColumn("_owner", F.expr("struct(_owner AS id)"))
+    matches = table.where(f"{key} IS NOT NULL")
+    matches = matches.selectExpr(f"* EXCEPT ({key})", f"struct({key} AS id) AS _owner")
+    blank = rows.sparkSession.sql("SELECT struct(bigint(NULL) AS id) AS _owner")
+    padded = matches.unionByName(blank, allowMissingColumns=True)
+    return lookup(routed, padded, "_owner", "inner").drop("_owner")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames that have the same column names."""
     return reduce(lambda rows, part: rows.unionByName(part), parts)

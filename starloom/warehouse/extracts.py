@@ -16,7 +16,7 @@ from starloom.functions.measures import line_measures, prorated_charges
 from starloom.functions.money import total
 from starloom.operators.changes import changed_after
 from starloom.operators.checks import conform
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, lookup_many
 from starloom.sources.order_system import (
     COMMIT,
     CUSTOMER_ACCOUNTS,
@@ -168,19 +168,16 @@ def extract_customer(sources: Sources, mark: datetime | None = None) -> DataFram
     An address belongs to the customer whose own id equals the address's business entity id;
     :func:`starloom.audits.customers.own_addresses` shows where that picks someone else's.
     """
+    customers = customer_profiles(sources, mark)
     contacts = sources.current(PERSON_CONTACTS)
-    emails, phones = (
-        contacts.where(f"kind = '{kind}'").selectExpr(
+    for kind, column in (("email", "email"), ("phone", "telefone")):
+        of_kind = contacts.where(f"kind = '{kind}'").selectExpr(
             "business_entity_id AS known_person_id", f"contact AS {column}"
         )
-        for kind, column in (("email", "email"), ("phone", "telefone"))
-    )
+        customers = lookup_many(customers, of_kind, "known_person_id")
     addresses = sources.current(ENTITY_ADDRESSES)
     addresses = addresses.withColumnRenamed("business_entity_id", "nk_cliente")
-    customers = lookup(customer_profiles(sources, mark), emails, "known_person_id")
-    # Addresses come between the two lookups by person, so that these share no shuffle.
-    customers = lookup(customers, addresses, "nk_cliente")
-    return lookup(customers, phones, "known_person_id").selectExpr(
+    return lookup_many(customers, addresses, "nk_cliente").selectExpr(
         "nk_cliente",
         "nome_completo",
         "tipo_cliente",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.operators import checks, ordering
 from starloom.operators.changes import latest_per_key, net_changes
 from starloom.operators.components import smallest_connected
-from starloom.operators.joins import KeyFilter, lookup
+from starloom.operators.joins import KeyFilter, lookup, lookup_many
 from starloom.operators.merges import missing_from, overwrite_matches, supersede
 from starloom.sources.tables import Field, Table, text
 from tests.support import final_plan, same_rows, values
@@ -63,7 +63,9 @@ def test_latest_per_key_thins_histories_before_the_shuffle(skewed, capsys):
     assert "WindowGroupLimit" in plan.partition("Exchange")[2]
 
 
-def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, configure, capsys):
+@pytest.fixture
+def shuffled_joins(configure):
+    """Join small inputs as large ones are joined."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -72,6 +74,9 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, configure, cap
             "spark.sql.shuffle.partitions": "40",
         }
     )
+
+
+def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, shuffled_joins, capsys):
     rows = spark.range(60_000).selectExpr(
         "if(id % 3 = 0, 7, id % 1000) AS key", "hash(id) AS value"
     )
@@ -85,6 +90,17 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, configure, cap
     assert same_rows(totals(lookup(rows, table, "key")), values(totals(rows.join(table, "key"))))
 
 
+def test_lookup_many_splits_a_key_that_is_hot_in_the_table(spark, shuffled_joins, capsys):
+    rows = spark.range(1200).selectExpr("nullif(id, 5) AS key")
+    table = spark.range(60_000).selectExpr(
+        "if(id % 3 = 0, 7, nullif(id % 1000, 9)) AS key", "if(id % 7 = 0, NULL, hash(id)) AS value"
+    )
+    plain = rows.join(table, "key", "left")
+    assert "skew=true" not in final_plan(plain, capsys)
+    assert "skew=true" in final_plan(lookup_many(rows, table, "key"), capsys)
+    assert same_rows(lookup_many(rows, table, "key"), values(plain))
+
+
 @pytest.mark.parametrize(("limit", "most_passed"), [(1000, 300), (50, 2500)])
 def test_key_filter_loses_no_wanted_row(spark, limit, most_passed):
     rows = spark.range(-10_000, 10_000)
