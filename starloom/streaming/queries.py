@@ -1,35 +1,18 @@
 """The streaming jobs, fed with the histories in a folder of source tables."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import dimensions
 from starloom.plans.replay import LAST_RUN, TODAY, Replay
-from starloom.plans.run import Run
 from starloom.sources.order_system import ORDER_DETAILS, ORDER_HEADERS, PRODUCTS, Sources
 from starloom.sources.store import TableStore
 from starloom.streaming import facts, lateness, orders, products, summaries
-from starloom.streaming.replay import replay_histories
+from starloom.streaming.replay import load_known_dimensions, replay_histories
 from starloom.warehouse.exports import PUBLISHED_SALES
-from starloom.warehouse.extracts import STANDARD_CALENDAR
 from starloom.warehouse.star import facts_by_natural_key
 
 
-def load_known_dimensions(run: Run, sources: Sources) -> None:
-    """Fill empty dimensions so that every existing product, customer, territory and offer is there.
-
-    A stream has no mark, so for these four not even a stamp from before 1900 matters.
-    """
-
-    def unmarked(loader: dimensions.Loader) -> dimensions.Loader:
-        return replace(loader, extract=lambda rows, _: loader.extract(rows, None))
-
-    calendar, *known, salespeople = dimensions.all_loaders(STANDARD_CALENDAR)
-    dimensions.load_dimensions(run, sources, [calendar, *map(unmarked, known), salespeople])
-
-
 def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact, streamed into a warehouse whose dimensions are loaded beforehand."""
     replay = Replay(spark, source_dir)

@@ -12,7 +12,7 @@ from starloom.sources.order_system import ORDER_DETAILS, ORDER_HEADERS, PRODUCTS
 from starloom.sources.store import TableStore
 from starloom.streaming import facts, lateness, orders, products, sql, summaries
 from starloom.streaming.feeds import change_stream
-from starloom.streaming.queries import load_known_dimensions
+from starloom.streaming.replay import load_known_dimensions
 from starloom.warehouse.exports import PUBLISHED_SALES
 from starloom.warehouse.schema import FACT_SALES
 from starloom.warehouse.star import facts_by_natural_key
