@@ -16,7 +16,7 @@ from starloom.plans.facts import (
 from starloom.plans.run import Run
 from starloom.sources.order_system import Sources
 from starloom.sources.scratch import Scratch
-from starloom.streaming.feeds import cached, drain
+from starloom.streaming.feeds import cached, drain, spread
 from starloom.warehouse.extracts import as_lines, price_lines
 from starloom.warehouse.schema import FACT_SALES, FIRST_COMMIT, LAST_COMMIT
 from starloom.warehouse.star import linked_costs, linked_orders
@@ -41,7 +41,7 @@ def _apply_by_commit_order(stored: DataFrame, updates: DataFrame) -> DataFrame:
 def _load_batch(run: Run, lines: DataFrame, orders: DataFrame, costs: DataFrame) -> None:
     warehouse = run.warehouse
     their_orders = KeyFilter(lines, "nk_pedido").near(orders, "nk_pedido")
-    priced = price_lines(lines, their_orders, costs, how="left")
+    priced = price_lines(spread(lines), their_orders, costs, how="left")
     with cached(as_facts(run, priced)) as states, Scratch(warehouse.spark) as scratch:
         quarantine(run, states.where(IS_ORPHAN))
 

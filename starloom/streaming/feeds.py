@@ -35,6 +35,12 @@ def drain(changes: DataFrame, checkpoint: str, apply: Callable[[DataFrame], None
         query.stop()
 
 
+def spread(batch: DataFrame) -> DataFrame:
+    """Share a batch of few files out among all cores, before work that is costly per row."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(cores) if batch.rdd.getNumPartitions() < cores else batch
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Compute a batch once for the several jobs that read it. A lost part is computed again."""
