@@ -228,8 +228,8 @@ def resume_interrupted_fact_load(spark: SparkSession, source_dir: str) -> DataFr
     """The sales fact when the last yearly run stops after its first batch and is started again."""
     replay = Replay(spark, source_dir)
     replay.refresh(FIRST_RUN, SECOND_RUN)
-    # Forty of the 48 months: a first batch with both refreshed and new lines, but not all.
-    _refresh_until(replay, LAST_RUN, schema.FACT_SALES, publications=1, months_per_batch=40)
+    # Batches take the oldest months first, so a large one is needed to reach new lines as well.
+    _refresh_until(replay, LAST_RUN, schema.FACT_SALES, publications=1, months_per_batch=30)
     return facts_by_natural_key(replay.refresh(LAST_RUN))
 
 
