@@ -100,18 +100,18 @@ def rfm_clusters(
     today: date,
     calendar: DateRange = STANDARD_CALENDAR,
     tolerance: float = 0.01,
-    max_passes: int = 100,
 ) -> DataFrame:
     """Three customer clusters found by k-means on the standardised features.
 
     The passes start from the rule-based segments, so the clusters are reproducible and never
-    fit worse than those do. They end once at most ``tolerance`` of the customers would move.
+    fit worse than those do. They go on until at most ``tolerance`` of the customers would move,
+    which they reach because every pass lowers the sum of squared distances.
     """
     activity = activity_at(order_values(sources, calendar), today).drop("bought_again")
     points = _standardised(Scratch(sources.spark).keep(activity))
     cluster = (F.array_position(F.lit(list(SEGMENTS)), customer_segment(*RFM)) - 1).cast("int")
     centres, _ = _refit(points, cluster, cluster)
-    for _ in range(max_passes if centres else 0):
+    while centres:
         nearest = _nearest(_with_spare_centres(points, centres))
         centres, moved = _refit(points, nearest, cluster)
         if moved <= tolerance:

@@ -17,15 +17,6 @@ Order = Sequence[Column | str]
 
 RANGE = "_range"
 
-# Up to this many rows, one task is done sooner than the jobs that would spread them out.
-FEW_ROWS = 200_000
-
-
-def number_few_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
-    """:func:`number_rows` in one task, for rows counted or known to be few."""
-    ordered = rows.coalesce(1).sortWithinPartitions(*order)
-    return ordered.withColumn(name, F.expr(f"monotonically_increasing_id() + {after + 1}"))
-
 
 def number_rows(
     rows: DataFrame, order: Order, name: str, scratch: Scratch, after: int = 0

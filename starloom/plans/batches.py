@@ -19,7 +19,7 @@ from starloom.operators.changes import CHANGE_COUNT, net_changes
 from starloom.operators.checks import Rule, Violation
 from starloom.operators.joins import KeyFilter, lookup
 from starloom.operators.merges import IS_CURRENT, VALID_FROM, overwrite_matches, supersede
-from starloom.operators.ordering import FEW_ROWS, number_few_rows, number_rows
+from starloom.operators.ordering import number_rows
 from starloom.sources.scratch import Scratch
 from starloom.sources.store import Draft, TableStore
 from starloom.sources.tables import Table
@@ -127,16 +127,14 @@ def stage(
     counts = dict(zip(ACTIONS, measured["counts"], strict=True))
     breaches = zip(rules, measured["breaches"], strict=True)
     violations = [Violation(rule.column, rule.problem, *breach) for rule, breach in breaches]
-    is_small = sum(counts.values()) <= FEW_ROWS
-    rows = rows.coalesce(1) if is_small else rows
-    inserts, last_key = rows.where(f"{ACTION} = '{INSERT}'"), store.last_key(table)
-    if is_small:
-        inserts = number_few_rows(inserts, order, table.surrogate, last_key)
-    else:
+    inserts = rows.where(f"{ACTION} = '{INSERT}'")
+    if counts[INSERT]:
         # Only the sort columns go through the numbering's extra passes.
-        narrow = inserts.select(_ROW_ID, *order)
+        narrow, last_key = inserts.select(_ROW_ID, *order), store.last_key(table)
         numbers = number_rows(narrow, [*order, _ROW_ID], table.surrogate, scratch, last_key)
         inserts = inserts.join(numbers.drop(*order), _ROW_ID)
+    else:
+        inserts = inserts.where("false").withColumn(table.surrogate, F.col(_ROW_ID))
     return Batch(
         table,
         rows,

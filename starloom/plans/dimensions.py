@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import DateRange, sql_literal
 from starloom.operators.merges import VALID_FROM, missing_from
-from starloom.operators.ordering import number_few_rows
+from starloom.operators.ordering import number_rows
 from starloom.plans import batches
 from starloom.plans.batches import UPDATE
 from starloom.plans.run import Run
@@ -50,7 +50,8 @@ class CalendarLoader:
             return Draft(table), None
         wanted = extracts.calendar_days(warehouse.spark, self.calendar)
         missing = missing_from(stored, wanted, [table.key])
-        numbered = number_few_rows(missing, [table.key], table.surrogate, warehouse.last_key(table))
+        last_key = warehouse.last_key(table)
+        numbered = number_rows(missing, [table.key], table.surrogate, scratch, last_key)
         return warehouse.write(table, numbered), None
 
 

@@ -20,17 +20,13 @@ def changes(spark, start, end):
     return spark.range(start, end).selectExpr("id % 3 AS key", "id AS step", "id * 10 AS value")
 
 
-@pytest.mark.parametrize("few_rows", [0, batches.FEW_ROWS])
-def test_retried_tasks_change_neither_counts_nor_keys(
-    spark, store, scratch, monkeypatch, many_partitions, few_rows
-):
+def test_retried_tasks_change_neither_counts_nor_keys(spark, store, scratch, many_partitions):
     @F.udf("bigint")
     def fail_at_first_attempt(key):
         if key % 250 == 249 and TaskContext.get().attemptNumber() == 0:
             raise OSError("the executor was lost")
         return key
 
-    monkeypatch.setattr(batches, "FEW_ROWS", few_rows)
     rows = spark.range(1000).select("id", -F.col("id"), fail_at_first_attempt("id"))
     located = batches.locate(rows.toDF("key", "step", "value"), store.read(MERGED), MERGED)
     batch = batches.stage(store, MERGED, batches.classify_upserts(located), ["step"], scratch)

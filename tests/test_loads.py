@@ -258,18 +258,16 @@ def test_sales_on_a_closed_version_drop_out_of_product_reports_only(spark, after
     assert values(kpis.category_margin(warehouse), "receita_total") == [(50,)]
 
 
-def test_large_batches_get_the_same_keys_as_small_ones(
-    spark, odd_dir, tmp_path, monkeypatch, many_partitions
-):
+def test_keys_do_not_depend_on_the_number_of_ranges(spark, odd_dir, tmp_path, configure):
     def load(name):
         sources = Sources.from_parquet(spark, odd_dir)
         run = start_run(sources, str(tmp_path / name), SECOND)
         load_dimensions(run, sources, [dimensions.CUSTOMERS])
         return run.warehouse.read(DIM_CUSTOMER)
 
-    expected = values(load("small"))
-    monkeypatch.setattr(batches, "FEW_ROWS", 0)
-    assert same_rows(load("large"), expected)
+    expected = values(load("few"))
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert same_rows(load("many"), expected)
 
 
 def test_narrowed_extract_equals_the_full_one(make_sources, scratch, capsys):

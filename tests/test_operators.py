@@ -30,7 +30,6 @@ def test_numbers_follow_the_order_across_ranges(skewed, scratch):
     plain = skewed.selectExpr("*", f"{2**40} + row_number() OVER (ORDER BY score, id)")
     assert numbered.select(F.input_file_name()).distinct().count() > 1
     assert same_rows(numbered, values(plain))
-    assert same_rows(ordering.number_few_rows(skewed, ["score", "id"], "n", 2**40), values(plain))
 
 
 def test_numbering_no_rows(skewed, scratch):
