@@ -11,10 +11,9 @@ from starloom.functions.measures import RATIO_DEFINED_WHEN
 from starloom.operators import checks
 from starloom.operators.joins import union_all
 from starloom.sources import order_system as source
-from starloom.sources.order_system import COMMIT, STAMP, Sources
+from starloom.sources.order_system import BEGINNING, COMMIT, STAMP, Sources
 from starloom.sources.tables import Table
 from starloom.warehouse import extracts, schema
-from starloom.warehouse.state import BEGINNING
 
 # The histories whose ids become natural keys in the warehouse.
 KEYED_SOURCES = (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
 from starloom.sources.order_system import (
+    BEGINNING,
     CUSTOMER_ACCOUNTS,
     ENTITY_ADDRESSES,
     PERSON_CONTACTS,
@@ -14,7 +15,6 @@ from starloom.sources.order_system import (
 from starloom.warehouse.extracts import customer_profiles
 from starloom.warehouse.schema import DIM_CUSTOMER
 from starloom.warehouse.star import Star, current_rows
-from starloom.warehouse.state import BEGINNING
 
 # The attributes in which all of a customer's rows agree.
 PROFILE_COLUMNS = ("nome_completo", "tipo_cliente", "nome_loja", "territorio", "regiao", "pais")

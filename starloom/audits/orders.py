@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import DateRange
 from starloom.functions.money import amount, total_or_zero
 from starloom.operators.joins import lookup
-from starloom.sources.order_system import Sources
+from starloom.sources.order_system import BEGINNING, Sources
 from starloom.warehouse.extracts import (
     STANDARD_CALENDAR,
     current_orders,
@@ -14,7 +14,6 @@ from starloom.warehouse.extracts import (
     extract_sales,
     loadable_sales,
 )
-from starloom.warehouse.state import BEGINNING
 
 # How a sale breaks each term of its offer. A term that is null is never broken.
 BREACHES = {

@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.audits import constraints, customers, loads, orders
 from starloom.audits.integrity import check_star
@@ -16,24 +17,21 @@ from starloom.operators.checks import DUPLICATE_KEY, MISSING_VALUE, TOO_LONG, UN
 from starloom.plans.facts import preview_facts
 from starloom.plans.refresh import refresh_warehouse
 from starloom.plans.repairs import backfill_year, retry_quarantined
+from starloom.plans.resync import resync_facts
 from starloom.plans.run import LoadError, LoadOptions, Run
 from starloom.reports.kpis import all_kpis
 from starloom.reports.publishing import publish_kpis, refresh_monthly_summary, report_totals
 from starloom.session import build_session
-from starloom.sources.jdbc import Database, publish_table
-from starloom.sources.order_database import database_sources
+from starloom.sources.jdbc import Database
+from starloom.sources.order_database import Marks, database_sources
 from starloom.sources.order_system import ORDER_DETAILS, Sources
 from starloom.sources.store import TableStore
 from starloom.streaming.facts import stream_facts
 from starloom.streaming.feeds import change_stream
+from starloom.warehouse.drill import sales_on, sales_with
 from starloom.warehouse.extracts import STANDARD_CALENDAR
-from starloom.warehouse.schema import (
-    CONTROL,
-    FACT_SALES,
-    LOADED_TABLES,
-    QUARANTINE,
-    WAREHOUSE_TABLES,
-)
+from starloom.warehouse.mirror import publish_changes
+from starloom.warehouse.schema import CONTROL, QUARANTINE, WAREHOUSE_TABLES
 from starloom.warehouse.state import Warehouse
 
 log = logging.getLogger(__name__)
@@ -61,12 +59,12 @@ class CommandError(RuntimeError):
 
 
 def _database(settings_file: str) -> Database:
-    return Database(**json.loads(Path(settings_file).read_text()))
+    return Database.from_settings(json.loads(Path(settings_file).read_text()))
 
 
-def _sources(spark: SparkSession, args: Namespace, orders_after: datetime | None = None) -> Sources:
+def _sources(spark: SparkSession, args: Namespace, marks: Marks | None = None) -> Sources:
     if args.source_database:
-        return database_sources(spark, args.source_database, orders_after)
+        return database_sources(spark, args.source_database, marks)
     return Sources.from_parquet(spark, args.source).at(args.clock)
 
 
@@ -96,7 +94,7 @@ def reset(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load what has changed in the source since the last run."""
-    sources = _sources(spark, args, Warehouse(spark, args.warehouse).mark(FACT_SALES))
+    sources = _sources(spark, args, Warehouse(spark, args.warehouse).source_marks())
     options = LoadOptions(frozenset(args.fail_on), args.months_per_batch)
     refresh_warehouse(sources, args.warehouse, DateRange(*args.calendar), args.clock, options)
 
@@ -121,6 +119,22 @@ def retry(spark: SparkSession, args: Namespace) -> None:
     outcomes.groupBy("outcome").count().show()
 
 
+def resync(spark: SparkSession, args: Namespace) -> None:
+    """Insert, correct and delete facts until they equal the source."""
+    run = Run(_warehouse(spark, args), args.clock)
+    resync_facts(run, _sources(spark, args)).groupBy("merge_action").count().show()
+
+
+def drill(spark: SparkSession, args: Namespace) -> None:
+    """Show or save the stored sales of some days, orders or lines."""
+    warehouse = _warehouse(spark, args)
+    if args.days:
+        _deliver(sales_on(warehouse, DateRange(*args.days)), args)
+    else:
+        key, ids = ("nk_pedido", args.orders) if args.orders else ("nk_detalhe", args.lines)
+        _deliver(sales_with(warehouse, key, spark.range(1).select(F.explode(F.lit(ids)))), args)
+
+
 def status(spark: SparkSession, args: Namespace) -> None:
     """Show each loader's mark, counters and last message."""
     _warehouse(spark, args).status().orderBy("id").show(truncate=False)
@@ -155,17 +169,14 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Copy the eight warehouse tables to a relational database."""
-    warehouse = _warehouse(spark, args)
-    for table in WAREHOUSE_TABLES:
-        publish_table(warehouse.read(table), args.database, table)
+    """Send what has changed in the eight warehouse tables to a relational database."""
+    for table, sent in publish_changes(_warehouse(spark, args), args.database).items():
+        log.info("%s: %d inserted, %d updated, %d deleted", table.name, *sent)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the fact and the dimensions into well-sized files."""
-    warehouse = _warehouse(spark, args)
-    for table in LOADED_TABLES:
-        warehouse.compact(table)
+    """Merge the pieces in which loads have left the tables."""
+    log.info("%d folders are obsolete", len(_warehouse(spark, args).tidy()))
 
 
 def obsolete(spark: SparkSession, args: Namespace) -> None:
@@ -226,6 +237,11 @@ def build_parser() -> ArgumentParser:
     streaming.add_argument("checkpoint", help="the folder that remembers the stream's progress")
     add(backfill, "source", "clock").add_argument("year", type=int)
     add(retry, "source", "clock", "calendar")
+    add(resync, "source", "clock")
+    request = add(drill, "output").add_mutually_exclusive_group(required=True)
+    request.add_argument("--days", type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"))
+    request.add_argument("--orders", type=int, nargs="+", metavar="ID")
+    request.add_argument("--lines", type=int, nargs="+", metavar="ID")
     showing = add(kpi, "clock", "output")
     showing.add_argument("name", choices=[name.removeprefix("kpi_") for name in all_kpis(date.min)])
     add(audit, "source", "clock", "calendar", "output").add_argument("name", choices=AUDITS)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # The most values that a key filter broadcasts: some 64 MB as a hash table of longs.
 MAX_BROADCAST_KEYS = 2_000_000
 
+_BLANK_ROWS = 4096
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """``rows.join(table, key, how)`` for keys of which one may hold a large share of the rows.
@@ -25,19 +27,28 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return rows.join(table.withColumnRenamed(key, other), same_key, how).drop(other)
 
 
-def lookup_many(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """A left :func:`lookup` on an integer key that may be hot in ``table`` as well.
+def with_owner(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the column ``name``: a row's ``key`` if ``table`` has rows for it, and otherwise null.
 
-    Spark splits a hot right side only in an inner join. So the rows without a match are sent to
-    one blank row added to the table, after which an inner join loses nothing.
+    The key is unique in ``rows``, so this is a plain join that can share their partitioning.
     """
-    owners = table.selectExpr(key, f"{key} AS _owner").distinct()
-    routed = lookup(rows, owners, key).withColumn("_owner", F.expr("struct(_owner AS id)"))
+    return rows.join(table.select(key).distinct().withColumn(name, F.col(key)), key, "left")
+
+
+def lookup_many(rows: DataFrame, table: DataFrame, key: str, owner: str) -> DataFrame:
+    """A left join to an integer ``key`` that may be hot on both sides, from :func:`with_owner`.
+
+    Spark splits a hot right side only in an inner join. So the rows without an ``owner`` are
+    spread over blank rows added to the table, after which an inner join loses nothing.
+    """
+    spare = f"if({owner} IS NULL, pmod(xxhash64(*), {_BLANK_ROWS}), 0)"
+    routed = rows.selectExpr("*", f"struct({owner} AS id, {spare} AS spare) AS _route").drop(owner)
     matches = table.where(f"{key} IS NOT NULL")
-    matches = matches.selectExpr(f"* EXCEPT ({key})", f"struct({key} AS id) AS _owner")
-    blank = rows.sparkSession.sql("SELECT struct(bigint(NULL) AS id) AS _owner")
-    padded = matches.unionByName(blank, allowMissingColumns=True)
-    return lookup(routed, padded, "_owner", "inner").drop("_owner")
+    matches = matches.selectExpr(f"* EXCEPT ({key})", f"struct({key} AS id, 0L AS spare) AS _route")
+    blanks = rows.sparkSession.range(_BLANK_ROWS, numPartitions=1)
+    blanks = blanks.selectExpr("struct(bigint(NULL) AS id, id AS spare) AS _route")
+    padded = matches.unionByName(blanks, allowMissingColumns=True)
+    return routed.join(padded, "_route").drop("_route")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -66,11 +77,5 @@ class KeyFilter:
     def near(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows that may have a wanted key. The keys' span is pushed into the scan."""
         in_span = rows.where(f"{key} >= {self._low} AND {key} <= {self._high}")
-        return self._probe(in_span, key, "left_semi")
-
-    def far(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows that :meth:`near` leaves out."""
-        return self._probe(rows, key, "left_anti")
-
-    def _probe(self, rows: DataFrame, key: str, how: str) -> DataFrame:
-        return rows.join(self._blocks, F.expr(f"shiftright({key}, {self._shift}) = _block"), how)
+        in_block = F.expr(f"shiftright({key}, {self._shift}) = _block")
+        return in_span.join(self._blocks, in_block, "left_semi")

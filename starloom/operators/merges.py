@@ -27,14 +27,14 @@ def overwrite_matches(
     columns: Sequence[str],
     counters: Sequence[str] = (),
 ) -> DataFrame:
-    """The stored rows, with ``columns`` overwritten and ``counters`` added to on a match.
+    """The stored rows that have an update, with ``columns`` overwritten and ``counters`` added to.
 
     A null overwrites like any other value. Each side has one row per key.
     """
     values = ", ".join([*columns, *counters])
-    matched = stored.join(updates.selectExpr(key, f"struct({values}) AS _new"), key, "left")
-    merged = {name: f"if(_new IS NULL, {name}, _new.{name})" for name in columns}
-    merged |= {name: f"{name} + coalesce(_new.{name}, 0)" for name in counters}
+    matched = stored.join(updates.selectExpr(key, f"struct({values}) AS _new"), key)
+    merged = {name: f"_new.{name}" for name in columns}
+    merged |= {name: f"{name} + _new.{name}" for name in counters}
     return matched.selectExpr(*(f"{merged.get(name, name)} AS {name}" for name in stored.columns))
 
 
@@ -44,13 +44,13 @@ def supersede(
     """The type 2 rule: of a key's current row and new versions, only the last stays open.
 
     All others are closed on ``run_date``. The new ``versions`` are numbered in the order in
-    which they apply. The result holds the rows of both inputs.
+    which they apply. The result holds them and the current rows that they close.
     """
     newest = versions.groupBy(key).agg(F.expr(f"max({surrogate}) AS _newest"))
     rows = current.unionByName(versions, allowMissingColumns=True)
-    stays_open = f"(_newest IS NULL OR _newest = {surrogate})"
+    stays_open = f"_newest = {surrogate}"
     validity = {
         IS_CURRENT: F.expr(stays_open),
         VALID_TO: F.expr(f"if({stays_open}, NULL, {sql_literal(run_date)})"),
     }
-    return lookup(rows, newest, key).withColumns(validity).drop("_newest")
+    return lookup(rows, newest, key, "inner").withColumns(validity).drop("_newest")

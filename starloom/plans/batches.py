@@ -1,9 +1,8 @@
 """Merging a batch of changes into a stored table.
 
 A batch is first staged: each change gets its ``merge_action``, the result goes to scratch and
-the inserts are numbered. The same pass counts the rows and checks them. The write rewrites only
-partitions that hold an updated row, shuffles only the rows that change, and appends to all
-other partitions.
+the inserts are numbered. The same pass counts the rows and checks them. The write appends the new
+and the changed rows and retires the stored ones that they replace, so it costs what changed.
 """
 
 from collections.abc import Callable, Sequence
@@ -35,6 +34,7 @@ STORED_IN = "stored_in"
 
 _ROW_ID = "row_id"
 _CURRENT_PARTITION = "true"
+_LAST_BATCH = "last_batch"
 
 
 @dataclass(frozen=True)
@@ -63,9 +63,9 @@ class Batch:
         """The rows with one of the given actions."""
         return self.rows.where(f"{ACTION} IN ({', '.join(map(repr, actions))})")
 
-    def advance(self, mark: datetime) -> datetime:
-        """The mark that holds once this batch is loaded. A mark never moves back."""
-        return max(mark, self.newest or mark)
+    def advance(self, mark: datetime, limit: datetime) -> datetime:
+        """The mark that holds once this batch is loaded. It moves neither back nor past a limit."""
+        return max(mark, min(self.newest or mark, limit))
 
     def split(self, size: int) -> list["Batch"]:
         """Parts that each touch up to ``size`` partitions, none of them the same."""
@@ -164,15 +164,20 @@ def _measurements(table: Table, stamp: str, rules: Sequence[Rule]) -> list[str]:
 def write_upserts(
     store: TableStore, batch: Batch, update: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> Draft:
-    """Write a batch; ``update`` applies its updates to the stored rows that they may match."""
+    """Write a batch; ``update`` gives the stored rows that its updates match, as they become."""
     table = batch.table
     inserts = batch.inserts.selectExpr(*table.columns)
     if not batch.updated_partitions:
         return store.write(table, inserts) if batch.count(INSERT) else Draft(table)
-    stored, updates = store.read(table, batch.updated_partitions), batch.marked(UPDATE)
+    updates = batch.marked(UPDATE)
     keys = KeyFilter(updates, table.key)
-    changed = inserts.unionByName(update(keys.near(stored, table.key), updates))
-    return store.write(table, changed, batch.updated_partitions, keys.far(stored, table.key))
+    refreshed = update(store.read_near(table, keys, table.key, batch.updated_partitions), updates)
+    homes = {
+        field.name: F.col(STORED_IN).cast(field.type)
+        for field in table.fields
+        if field.name == table.partition
+    }
+    return store.revise(table, inserts.unionByName(refreshed), updates.withColumns(homes))
 
 
 def write_overwrites(
@@ -190,11 +195,16 @@ def write_versions(store: TableStore, batch: Batch, run_date: date) -> tuple[Dra
         raise ValueError(f"{table.name} must be partitioned by {IS_CURRENT}")
     if not batch.count(INSERT):
         return Draft(table), 0
-    current = store.read(table, [_CURRENT_PARTITION])
+    changed, current = batch.marked(INSERT), store.read(table, partitions=())
+    if has_current := _CURRENT_PARTITION in store.partitions(table):
+        keys = KeyFilter(changed, table.key)
+        current = store.read_near(table, keys, table.key, [_CURRENT_PARTITION])
     rows = supersede(current, batch.inserts, table.key, table.surrogate, run_date)
     written = Observation()
     rows = rows.observe(written, F.expr(f"count_if(NOT {IS_CURRENT}) AS closed"))
-    return store.write(table, rows, replaces=[_CURRENT_PARTITION]), written.get["closed"]
+    closing = current.join(changed, table.key, "left_semi")
+    draft = store.revise(table, rows, closing) if has_current else store.write(table, rows)
+    return draft, written.get["closed"]
 
 
 def upsert_changes(
@@ -204,21 +214,31 @@ def upsert_changes(
     order: Sequence[str],
     updatable: Sequence[str],
     update_counter: str | None = None,
+    *,
+    batch_id: int,
 ) -> dict[str, int]:
     """Merge changes, any number per key, as if one by one in ``order``, and publish the table.
 
     A key's first change inserts its row; each later one overwrites the ``updatable`` columns and
-    adds 1 to ``update_counter``. Returns how many rows were inserted and updated.
+    adds 1 to ``update_counter``. Returns how many of the changes inserted and how many updated.
+
+    ``batch_id`` has to grow from batch to batch. It is published with the rows, and a batch that
+    comes again is skipped.
     """
+    if batch_id <= store.notes(table).get(_LAST_BATCH, batch_id - 1):
+        return {INSERT: 0, UPDATE: 0}
     net = net_changes(changes, table.key, order, updatable)
-    classified = classify_upserts(locate(net, store.read(table), table))
+    stored = store.read_near(table, KeyFilter(changes, table.key), table.key)
+    classified = classify_upserts(locate(net, stored, table))
     counters = [update_counter] if update_counter else []
     later_changes = F.expr(f"{CHANGE_COUNT} - int({ACTION} = '{INSERT}')")
     classified = classified.withColumns(dict.fromkeys(counters, later_changes))
     with Scratch(store.spark) as scratch:
         batch = stage(store, table, classified, order, scratch)
-        store.publish(write_overwrites(store, batch, updatable, counters))
-    return {action: batch.count(action) for action in (INSERT, UPDATE)}
+        updates = batch.rows.agg(F.sum(later_changes)).first()[0] or 0
+        draft = write_overwrites(store, batch, updatable, counters)
+        store.publish(replace(draft, notes={_LAST_BATCH: batch_id}))
+    return {INSERT: batch.count(INSERT), UPDATE: updates}
 
 
 def apply_versions(

@@ -17,12 +17,12 @@ from starloom.plans import batches
 from starloom.plans.batches import UPDATE
 from starloom.plans.run import Run
 from starloom.session import started_together
-from starloom.sources.order_system import STAMP, Sources
+from starloom.sources.order_system import BEGINNING, STAMP, Sources
 from starloom.sources.scratch import Scratch
 from starloom.sources.store import Draft
 from starloom.sources.tables import Table
 from starloom.warehouse import extracts, schema
-from starloom.warehouse.state import BEGINNING, ControlUpdate
+from starloom.warehouse.state import ControlUpdate
 
 Extract = Callable[[Sources, datetime | None], DataFrame]
 Prepared = tuple[Draft, ControlUpdate | None]
@@ -95,7 +95,7 @@ class VersioningLoader:
         classified = batches.classify_versions(changes, loaded_before, [table.key, STAMP])
         batch = run.stage(table, classified, [STAMP, table.key, *self.tie_break], scratch)
         draft, closed = batches.write_versions(warehouse, batch, run.clock.date())
-        return draft, run.note(batch, mark=batch.advance(mark), updated=closed)
+        return draft, run.note(batch, batch.advance(mark, sources.complete_until), updated=closed)
 
 
 TERRITORIES = OverwritingLoader(

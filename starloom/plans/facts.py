@@ -1,6 +1,8 @@
 """The sales fact loader."""
 
 import logging
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -17,14 +19,13 @@ from starloom.plans.batches import ACTION, REJECT, UPDATE, Batch
 from starloom.plans.run import Run
 from starloom.plans.scope import Scope, scope_of_changes
 from starloom.session import run_together
-from starloom.sources.order_system import COMMIT, STAMP, Sources
+from starloom.sources.order_system import BEGINNING, COMMIT, STAMP, Sources
 from starloom.sources.scratch import Scratch
 from starloom.sources.store import Draft
 from starloom.warehouse import schema
 from starloom.warehouse.extracts import current_lines, price_lines
 from starloom.warehouse.schema import FACT_SALES, QUARANTINE, REFRESHED_MEASURES
 from starloom.warehouse.star import linked_costs, linked_orders, with_keys
-from starloom.warehouse.state import BEGINNING
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +45,9 @@ OPTIONAL_LINK_RULES = tuple(
 REFRESHED_COLUMNS = (*REFRESHED_MEASURES, "data_atualizacao", schema.LAST_COMMIT)
 LOAD_ORDER = (STAMP, FACT_SALES.key)
 
+# Published with a load's facts and withdrawn with its mark: the last key from before that load.
+_COUNTED_UNTIL = "counted_until"
+
 
 def as_facts(run: Run, priced: DataFrame, *carried: str) -> DataFrame:
     """Give every fact column but ``sk_venda`` to lines priced with linked orders and costs.
@@ -63,16 +67,24 @@ def as_facts(run: Run, priced: DataFrame, *carried: str) -> DataFrame:
     return conform(linked, schema.SALES_LINES, also=[*links, *bookkeeping, *carried])
 
 
+def linked_facts(
+    run: Run, sources: Sources, lines: DataFrame, mark: datetime, *carried: str
+) -> DataFrame:
+    """:func:`as_facts` for the ``lines`` that are, or whose order is, stamped after ``mark``."""
+    warehouse = run.warehouse
+    priced = price_lines(lines, linked_orders(sources, warehouse), linked_costs(sources, warehouse))
+    return as_facts(run, changed_after(priced, STAMP, mark), *carried)
+
+
 def classified_facts(run: Run, scope: Scope, mark: datetime) -> DataFrame:
     """The lines stamped after ``mark``, as facts with their merge action.
 
     Lines meet the stored keys first, while deduplication still has them partitioned by id. They
     are matched across all sale months.
     """
-    sources, warehouse = scope.sources, run.warehouse
-    lines = batches.locate(current_lines(sources), scope.stored_facts(warehouse), FACT_SALES)
-    priced = price_lines(lines, linked_orders(sources, warehouse), linked_costs(sources, warehouse))
-    facts = as_facts(run, changed_after(priced, STAMP, mark), batches.STORED_IN)
+    stored = scope.stored_facts(run.warehouse)
+    lines = batches.locate(current_lines(scope.sources), stored, FACT_SALES)
+    facts = linked_facts(run, scope.sources, lines, mark, batches.STORED_IN)
     return batches.classify_upserts(facts, IS_ORPHAN)
 
 
@@ -91,20 +103,23 @@ def quarantine(run: Run, orphans: DataFrame) -> None:
         log.warning("%s: %d lines rejected, see %s", FACT_SALES.name, lines, QUARANTINE.name)
 
 
-def _store_facts(run: Run, batch: Batch) -> None:
+def _store_facts(run: Run, batch: Batch, notes: Mapping[str, int] | None) -> None:
     size = run.options.months_per_batch
     for part in batch.split(size) if size else [batch]:
-        run.publish(batches.write_overwrites(run.warehouse, part, REFRESHED_COLUMNS))
+        draft = batches.write_overwrites(run.warehouse, part, REFRESHED_COLUMNS)
+        run.publish(replace(draft, notes=notes))
 
 
-def merge_facts(run: Run, classified: DataFrame, scratch: Scratch) -> Batch:
+def merge_facts(
+    run: Run, classified: DataFrame, scratch: Scratch, notes: Mapping[str, int] | None = None
+) -> Batch:
     """Quarantine the orphans, insert the new lines and refresh the stored ones.
 
     A line stays in the month that it was first stored under. No mark is touched.
     """
     batch = run.stage(FACT_SALES, classified, LOAD_ORDER, scratch, OPTIONAL_LINK_RULES)
     rejecting = [partial(quarantine, run, batch.marked(REJECT))] if batch.count(REJECT) else []
-    run_together(scratch.spark, [*rejecting, partial(_store_facts, run, batch)])
+    run_together(scratch.spark, [*rejecting, partial(_store_facts, run, batch, notes)])
     return batch
 
 
@@ -117,14 +132,24 @@ def _pending_facts(run: Run, sources: Sources, scratch: Scratch) -> tuple[DataFr
 def load_facts(run: Run, sources: Sources) -> None:
     """Load the lines changed since the mark, and only then move the mark.
 
-    A load that stops early is simply run again: lines that it stored are refreshed, not doubled.
-    Rejected lines do not move the mark.
+    A load that stops early is simply run again: lines that it stored are refreshed, not doubled,
+    and count as inserted once a load completes. Rejected lines do not move the mark.
     """
+    warehouse = run.warehouse
     with run.loading(FACT_SALES), Scratch(sources.spark) as scratch:
+        last_key = warehouse.last_key(FACT_SALES)
+        counted_until = warehouse.notes(FACT_SALES).get(_COUNTED_UNTIL, last_key)
         pending, _ = _pending_facts(run, sources, scratch)
-        batch = merge_facts(run, pending, scratch)
-        mark = batch.advance(run.warehouse.mark(FACT_SALES))
-        run.publish(Draft(FACT_SALES), run.note(batch, mark, updated=batch.count(UPDATE)))
+        batch = merge_facts(run, pending, scratch, {_COUNTED_UNTIL: counted_until})
+
+        updated, adopted = batch.count(UPDATE), 0
+        if counted_until < last_key:
+            is_uncounted = F.col(FACT_SALES.surrogate).between(counted_until + 1, last_key)
+            uncounted = warehouse.read(FACT_SALES).where(is_uncounted)
+            updated = batch.marked(UPDATE).join(uncounted, FACT_SALES.key, "left_anti").count()
+            adopted = uncounted.count()
+        mark = batch.advance(warehouse.mark(FACT_SALES), sources.complete_until)
+        run.publish(Draft(FACT_SALES, notes={}), run.note(batch, mark, updated, adopted))
 
 
 def preview_facts(run: Run, sources: Sources) -> DataFrame:

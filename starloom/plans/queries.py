@@ -1,7 +1,7 @@
 """The load plans, replayed on a folder of source tables. Each returns what it left stored."""
 
 import logging
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +25,10 @@ from starloom.plans.replay import (
     Replay,
     of_run,
 )
+from starloom.plans.resync import resync_facts
 from starloom.plans.run import LoadError, LoadOptions
 from starloom.plans.scope import scope_of_changes
+from starloom.sources.jdbc import Database
 from starloom.sources.order_system import (
     COMMIT,
     CUSTOMER_ACCOUNTS,
@@ -38,8 +40,13 @@ from starloom.sources.order_system import (
 from starloom.sources.scratch import Scratch
 from starloom.sources.store import Draft, TableStore
 from starloom.sources.tables import Field, Table
-from starloom.warehouse import schema
-from starloom.warehouse.extracts import STANDARD_CALENDAR, extract_sales, trading_years
+from starloom.warehouse import drill, mirror, schema
+from starloom.warehouse.extracts import (
+    PLAUSIBLE_DAYS,
+    STANDARD_CALENDAR,
+    extract_sales,
+    trading_years,
+)
 from starloom.warehouse.star import facts_by_name, facts_by_natural_key
 from starloom.warehouse.state import OK
 
@@ -111,11 +118,13 @@ def _loaded_yearly(spark: SparkSession, source_dir: str, loader: dimensions.Load
     return Replay(spark, source_dir).load_dimensions([loader], *YEARLY_RUNS).read(loader.table)
 
 
-def load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_dim_date(
+    spark: SparkSession, source_dir: str, within: DateRange = PLAUSIBLE_DAYS
+) -> DataFrame:
     """The date dimension when each yearly run extends it to the years of the orders it sees."""
     replay = Replay(spark, source_dir)
     for clock in YEARLY_RUNS:
-        calendar = trading_years(replay.sources.at(clock))
+        calendar = trading_years(replay.sources.at(clock), within)
         replay.load_dimensions([dimensions.CalendarLoader(calendar)], clock)
     return replay.warehouse().read(schema.DIM_DATE)
 
@@ -173,6 +182,59 @@ def backfill_fact_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts_by_natural_key(run.warehouse)
 
 
+def resync_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every line's fate when the yearly loaded fact is made to equal the source again."""
+    replay = Replay(spark, source_dir)
+    replay.refresh(*YEARLY_RUNS)
+    return resync_facts(replay.start(DAY_AFTER), replay.sources)
+
+
+def compact_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact after four nightly runs, with the warehouse tidied before the last."""
+    replay = Replay(spark, source_dir)
+    replay.refresh(*(datetime(2014, 12, day) for day in (26, 30, 31))).tidy()
+    return facts_by_natural_key(replay.refresh(LAST_RUN))
+
+
+def drill_through_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored sales of the week around New Year 2014, and of lately changed orders and lines."""
+    replay = Replay(spark, source_dir)
+    warehouse = replay.refresh(*YEARLY_RUNS)
+
+    def lately_changed(history: Table) -> DataFrame:
+        states = replay.sources.history(history)
+        return changed_after(states, COMMIT, datetime(2014, 12, 29)).select(history.key)
+
+    answers = {
+        "dates": drill.sales_on(warehouse, DateRange(date(2013, 12, 29), date(2014, 1, 4))),
+        "orders": drill.sales_with(warehouse, "nk_pedido", lately_changed(ORDER_HEADERS)),
+        "lines": drill.sales_with(warehouse, "nk_detalhe", lately_changed(ORDER_DETAILS)),
+    }
+    return union_all(rows.selectExpr(f"'{name}' AS request", "*") for name, rows in answers.items())
+
+
+def jdbc_publish_changes(
+    spark: SparkSession, source_dir: str, database: Database | None = None
+) -> DataFrame:
+    """What is sent to a database after each of three runs and once more, and what it then holds."""
+    database = database or Database.embedded()
+    replay, scratch, reports = Replay(spark, source_dir), Scratch(spark), []
+    schedule = ([SECOND_RUN], [datetime(2014, 12, 26)], [LAST_RUN], [])
+    for number, clocks in enumerate(schedule, start=1):
+        totals = (
+            mirror.copy_totals(spark, database, table).selectExpr(
+                f"{number} AS publication",
+                f"'{table.name}' AS table_name",
+                f"{sent.inserted}L AS rows_inserted",
+                f"{sent.updated}L AS rows_updated",
+                "*",
+            )
+            for table, sent in mirror.publish_changes(replay.refresh(*clocks), database).items()
+        )
+        reports.append(scratch.keep(union_all(totals)))
+    return union_all(reports)
+
+
 def reset_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """The size of each table when loaded, after a reset, and after a full reload."""
     replay = Replay(spark, source_dir)
@@ -258,8 +320,10 @@ def partial_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore.temporary(spark)
     order = [STAMP, MERGED_LINES.key, COMMIT]
     updatable = ["order_qty", "unit_price", "line_total"]
-    for changes in _two_batches(spark, source_dir, ORDER_DETAILS):
-        counts = upsert_changes(store, MERGED_LINES, changes, order, updatable, "updates")
+    for number, changes in enumerate(_two_batches(spark, source_dir, ORDER_DETAILS)):
+        counts = upsert_changes(
+            store, MERGED_LINES, changes, order, updatable, "updates", batch_id=number
+        )
         log.info("%s: %s", MERGED_LINES.name, counts)
     return store.read(MERGED_LINES)
 
@@ -269,8 +333,9 @@ def scd1_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore.temporary(spark)
     key = MERGED_ORDERS.key
     attributes = [field.name for field in MERGED_ORDERS.fields_except("sk", key)]
-    for changes in _two_batches(spark, source_dir, ORDER_HEADERS):
-        upsert_changes(store, MERGED_ORDERS, changes, [STAMP, key, COMMIT], attributes)
+    order = [STAMP, key, COMMIT]
+    for number, changes in enumerate(_two_batches(spark, source_dir, ORDER_HEADERS)):
+        upsert_changes(store, MERGED_ORDERS, changes, order, attributes, batch_id=number)
     return store.read(MERGED_ORDERS)
 
 

@@ -10,16 +10,16 @@ from starloom.plans.dimensions import CalendarLoader, load_dimensions
 from starloom.plans.facts import classified_facts, merge_facts
 from starloom.plans.run import Run
 from starloom.plans.scope import scope_of_lines, scope_of_states
-from starloom.sources.order_system import Sources
+from starloom.sources.order_system import BEGINNING, Sources
 from starloom.sources.scratch import Scratch
 from starloom.warehouse.schema import FACT_SALES, QUARANTINE
-from starloom.warehouse.state import BEGINNING, Warehouse
+from starloom.warehouse.state import Warehouse
 
 
 def quarantined_lines(warehouse: Warehouse) -> DataFrame:
     """The rejected lines that the fact table still lacks, and how many runs rejected each."""
     log = warehouse.read(QUARANTINE)
-    loaded = KeyFilter(log, "nk_detalhe").near(warehouse.read(FACT_SALES), "nk_detalhe")
+    loaded = warehouse.read_near(FACT_SALES, KeyFilter(log, "nk_detalhe"), "nk_detalhe")
     rejected = log.groupBy("nk_detalhe").agg(
         F.expr("int(count(DISTINCT run_ts)) AS times_rejected")
     )

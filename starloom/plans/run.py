@@ -93,9 +93,12 @@ class Run:
             raise ConstraintError("; ".join(refused))
         return batch
 
-    def note(self, batch: Batch, mark: datetime, updated: int) -> ControlUpdate:
-        """Write the control row for a batch that changed ``updated`` stored rows."""
-        table, inserted = batch.table, batch.count(INSERT)
+    def note(self, batch: Batch, mark: datetime, updated: int, adopted: int = 0) -> ControlUpdate:
+        """Write the control row for a batch that changed ``updated`` stored rows.
+
+        ``adopted`` rows were inserted by an attempt that stopped before it could count them.
+        """
+        table, inserted = batch.table, batch.count(INSERT) + adopted
         log.info("%s: %d inserted, %d updated", table.name, inserted, updated)
         progress = Progress(mark, inserted, updated, "; ".join(map(str, batch.violations)) or None)
         return self.warehouse.write_progress(table, self.clock, progress)
@@ -106,7 +109,7 @@ class Run:
             self.options.before_publish(draft)
         if control:
             self.warehouse.publish_control(control, draft)
-        elif draft.folders or draft.replaces:
+        elif draft.changes_rows:
             self.warehouse.publish(draft)
 
 

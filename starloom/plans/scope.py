@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.dates import sql_literal
 from starloom.operators.joins import KeyFilter
+from starloom.sources.narrowing import is_selective
 from starloom.sources.order_system import ORDER_DETAILS, ORDER_HEADERS, Sources
 from starloom.sources.scratch import Scratch
 from starloom.warehouse.schema import FACT_SALES
@@ -21,9 +22,6 @@ from starloom.warehouse.state import Warehouse
 _LINE_ID = ORDER_DETAILS.key
 _ORDER_ID = ORDER_HEADERS.key
 
-# With more of the orders concerned than this, the extra scans cost more than they save.
-MAX_NARROWED_SHARE = 0.1
-
 
 @dataclass(frozen=True)
 class Scope:
@@ -34,8 +32,9 @@ class Scope:
 
     def stored_facts(self, warehouse: Warehouse) -> DataFrame:
         """The stored facts that the lines in question may match."""
-        facts = warehouse.read(FACT_SALES)
-        return self.lines.near(facts, FACT_SALES.key) if self.lines else facts
+        if self.lines:
+            return warehouse.read_near(FACT_SALES, self.lines, FACT_SALES.key)
+        return warehouse.read(FACT_SALES)
 
 
 def scope_of_lines(sources: Sources, ids: DataFrame, key: str, scratch: Scratch) -> Scope:
@@ -50,8 +49,7 @@ def scope_of_lines(sources: Sources, ids: DataFrame, key: str, scratch: Scratch)
 def scope_of_states(sources: Sources, in_header: str, in_line: str, scratch: Scratch) -> Scope:
     """The lines that ever met the SQL ``in_line``, or whose order ever met ``in_header``."""
     details, headers = sources.history(ORDER_DETAILS), sources.history(ORDER_HEADERS)
-    concerned, total = headers.selectExpr(f"count_if({in_header})", "count(*)").first()
-    if concerned > total * MAX_NARROWED_SHARE:
+    if not is_selective(headers, in_header):
         return Scope(sources)
     by_order = KeyFilter(headers.where(in_header), _ORDER_ID).near(details, _ORDER_ID)
     ids = details.where(in_line).unionByName(by_order.where(f"NOT ({in_line})"))

@@ -297,3 +297,44 @@ SELECT modified_date, sales_order_detail_id,
        row_number() OVER (ORDER BY modified_date, sales_order_detail_id) AS sk
 FROM {state("order_details")}
 """
+
+COMPACT_WAREHOUSE = f"""
+WITH {warehouse(["2014-12-26", "2014-12-30", "2014-12-31", YEARLY[2]])} SELECT * FROM facts
+"""
+
+DRILL_THROUGH_SALES = f"""
+WITH {warehouse()}
+SELECT request, nk_detalhe, sk_venda, nk_pedido, data_venda, nome_produto, cliente, quantidade,
+       preco_unitario, receita_liquida, lucro_bruto, data_atualizacao
+FROM (SELECT 'dates' AS request, * FROM facts WHERE data_venda BETWEEN '2013-12-29' AND '2014-01-04'
+      UNION ALL SELECT 'orders', * FROM facts WHERE nk_pedido IN
+          (SELECT sales_order_id FROM order_headers WHERE committed_at > '2014-12-29')
+      UNION ALL SELECT 'lines', * FROM facts WHERE nk_detalhe IN
+          (SELECT sales_order_detail_id FROM order_details WHERE committed_at > '2014-12-29'))
+JOIN (SELECT DISTINCT nk_produto, modified_date AS produto_stamp, nome_produto
+      FROM dim_produto_log) USING (nk_produto, produto_stamp)
+JOIN (SELECT DISTINCT nk_cliente, modified_date AS cliente_stamp, nome_completo AS cliente
+      FROM dim_cliente_log) USING (nk_cliente, cliente_stamp)
+"""
+
+_COMPARED = f"""(nk_pedido, data_venda, nk_produto, nk_cliente, nk_vendedor, nk_territorio,
+    nk_promocao, {MEASURES})"""
+_KEPT_VERSIONS = ", ".join(
+    f"if(old.nk_{name} = new.nk_{name}, old.{name}_stamp, new.{name}_stamp) AS {name}_stamp"
+    for name in ("produto", "cliente", "vendedor")
+)
+RESYNC_FACT_SALES = f"""
+WITH {warehouse()},
+extracted AS ({linked(lines_at(), DAY_AFTER, BEGINNING)}),
+new AS MATERIALIZED (SELECT *, {_COMPARED} AS compared FROM ({facts_of("extracted")})),
+old AS (SELECT *, {_COMPARED} AS compared FROM facts)
+SELECT 'insert' AS merge_action, * EXCLUDE (compared)
+       REPLACE ((SELECT count(*) FROM facts) + row_number() OVER (ORDER BY sk_venda) AS sk_venda)
+FROM new ANTI JOIN old USING (nk_detalhe)
+UNION ALL SELECT 'delete', * FROM facts ANTI JOIN new USING (nk_detalhe)
+UNION ALL SELECT 'keep', old.* EXCLUDE (compared)
+FROM old JOIN new USING (nk_detalhe) WHERE old.compared IS NOT DISTINCT FROM new.compared
+UNION ALL SELECT 'update', new.* EXCLUDE (compared)
+       REPLACE (old.sk_venda AS sk_venda, old.data_carga AS data_carga, {_KEPT_VERSIONS})
+FROM new JOIN old USING (nk_detalhe) WHERE old.compared IS DISTINCT FROM new.compared
+"""

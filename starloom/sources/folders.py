@@ -1,7 +1,5 @@
 """Folders on whichever file system Spark is configured for (HDFS, object store or local)."""
 
-from collections.abc import Sequence
-from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -23,12 +21,12 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, relative to this folder and sorted."""
-        return [self._relative(match) for match in self._glob(pattern)]
+        matches = self._files.globStatus(self._hadoop_path(self.path(pattern))) or ()
+        return [match.getPath().toString().removeprefix(self.path("")) for match in matches]
 
-    def find_last(self, pattern: str) -> str | None:
-        """The last path that :meth:`find` would give, without fetching all the others."""
-        matches = self._glob(pattern)
-        return self._relative(matches[-1]) if matches else None
+    def holds(self, name: str) -> bool:
+        """Whether a file or folder of this name exists."""
+        return self._files.exists(self._hadoop_path(self.path(name)))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self.path(name)))
@@ -38,7 +36,11 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, content: str) -> None:
-        """Create a small file that readers see whole or not at all; never replace one."""
+        """Create a small file that readers see whole or not at all, unless it exists.
+
+        Two simultaneous calls exclude each other only where renaming refuses to replace, as on
+        HDFS.
+        """
         target = self._hadoop_path(self.path(name))
         partial = self._hadoop_path(self.path(f"{name}.{uuid4().hex}.partial"))
         stream = self._files.create(partial, False)
@@ -48,9 +50,3 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(partial, target):
             raise FileExistsError(self.path(name))
-
-    def _glob(self, pattern: str) -> Sequence[Any]:
-        return self._files.globStatus(self._hadoop_path(self.path(pattern))) or ()
-
-    def _relative(self, status: Any) -> str:
-        return status.getPath().toString().removeprefix(self.path(""))

@@ -20,6 +20,9 @@ from starloom.sources.tables import Table, fields
 STAMP = "modified_date"
 COMMIT = "committed_at"
 
+# The mark of a loader that has loaded nothing yet.
+BEGINNING = datetime(1900, 1, 1)
+
 
 def _history(name: str, **columns: str) -> Table:
     times = {STAMP: "timestamp_ntz", COMMIT: "timestamp_ntz"}
@@ -142,11 +145,16 @@ LOOKUPS = (SUBCATEGORIES, PERSON_CONTACTS, ENTITY_ADDRESSES)
 
 @dataclass(frozen=True)
 class Sources:
-    """The order system as it stood at ``moment``, or after its last commit if that is None."""
+    """The order system as it stood at ``moment``, or after its last commit if that is None.
+
+    A source that changes while it is read may show only some of the rows stamped after
+    ``complete_until``, so no mark may pass that.
+    """
 
     spark: SparkSession
     scan: Callable[[Table], DataFrame]
     moment: datetime | None = None
+    complete_until: datetime = datetime.max
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, location: str) -> "Sources":

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.changes import changed_after
+from starloom.sources.narrowing import around_changes
 from starloom.sources.order_system import ORDER_DETAILS, STAMP, Sources
 from starloom.sources.snapshots import snapshot_table, store_snapshot
 from starloom.sources.store import TableStore
@@ -21,5 +22,5 @@ def source_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def incremental_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order lines whose last state is stamped after the start of 2014."""
-    lines = Sources.from_parquet(spark, source_dir).current(ORDER_DETAILS)
-    return changed_after(lines, STAMP, START_OF_2014)
+    sources = around_changes(Sources.from_parquet(spark, source_dir), START_OF_2014, ORDER_DETAILS)
+    return changed_after(sources.current(ORDER_DETAILS), STAMP, START_OF_2014)

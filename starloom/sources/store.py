@@ -7,26 +7,30 @@ table. Publishing adds the next catalog file, which switches any number of table
     <location>/_catalog/000000000042.json
     <location>/<table>/write=<id>/<partition column>=<value>/part-*.parquet
 
-Nothing is ever deleted, so a DataFrame stays valid while later loads run, and a job that dies
-leaves only unlisted folders behind.
+A row is changed by appending its new state and listing its key in the side table
+``<table>_retired``, which reading joins in until the table is compacted. Nothing is ever deleted,
+so a DataFrame stays valid while later loads run, and a job that dies leaves only unlisted
+folders behind.
 """
 
 import json
 import threading
-from collections.abc import Collection
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.checks import with_defaults
+from starloom.operators.joins import KeyFilter, lookup
+from starloom.session import run_together
 from starloom.sources.folders import Folder
 from starloom.sources.scratch import Scratch
-from starloom.sources.tables import Table, fields
-
-_CATALOG = "_catalog"
+from starloom.sources.tables import Field, Table, fields
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -37,17 +41,37 @@ def _partition_of(folder: str) -> str:
     return folder.partition("/")[2].partition("=")[2]
 
 
+def _catalog_file(version: int) -> str:
+    return f"_catalog/{version:012d}.json"
+
+
+def _retired_keys(table: Table) -> Table:
+    """The side table of keys whose rows no longer count if written before ``retired_at``."""
+    names = (table.key, table.subkey, table.partition)
+    keys = [field for field in table.fields if field.name in names]
+    columns = (*keys, Field("retired_at", "string"))
+    name = f"{table.name}_retired"
+    return Table(name, columns, partition=table.partition, gathered=table.gathered)
+
+
 @dataclass(frozen=True)
 class Draft:
     """Written but unpublished ``folders`` of a table, and the partitions that they replace.
 
-    ``last_key`` is the table's largest surrogate key from then on, if the draft changes it.
+    ``last_key`` is the table's largest surrogate key from then on, and ``notes`` are what its
+    writer wants to remember, if the draft changes them. ``retired`` lists replaced single rows.
     """
 
     table: Table
     folders: tuple[str, ...] = ()
     replaces: frozenset[str] = frozenset()
     last_key: int | None = None
+    notes: Mapping[str, int] | None = None
+    retired: "Draft | None" = None
+
+    @property
+    def changes_rows(self) -> bool:
+        return bool(self.folders or self.replaces or self.retired and self.retired.folders)
 
 
 class TableStore:
@@ -57,10 +81,9 @@ class TableStore:
         self.spark = spark
         self._root = Folder(spark, location)
         self._publishing = threading.Lock()
-        self._version, self._tables = 0, {}
-        if newest := self._root.find_last(f"{_CATALOG}/*.json"):
-            catalog = json.loads(self._root.read_text(newest))
-            self._version, self._tables = catalog["version"], catalog["tables"]
+        self._version, self._tables = self._newest_version(), {}
+        if self._version:
+            self._tables = json.loads(self._root.read_text(_catalog_file(self._version)))["tables"]
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "TableStore":
@@ -77,55 +100,60 @@ class TableStore:
     def table(self, name: str) -> Table:
         """A stored table's columns and layout, for a reader that has no declaration of it."""
         entry = self._tables[name]
-        return Table(name, fields(**entry["columns"]), partition=entry["partition"])
+        layout = {role: entry.get(role) for role in ("key", "subkey", "partition")}
+        return Table(name, fields(**entry["columns"]), **layout)
 
     def last_key(self, table: Table) -> int:
         """The largest surrogate key written to the table, known without a scan; 0 if none."""
         return self._tables.get(table.name, {}).get("last_key", 0)
 
+    def notes(self, table: Table) -> dict[str, int]:
+        """The notes that were last published with the table."""
+        return self._tables.get(table.name, {}).get("notes", {})
+
     def partitions(self, table: Table) -> dict[str, list[str]]:
-        """The folders of each partition. They change whenever its rows do."""
+        """Each partition's folders of rows and retired keys, oldest first. A change adds one."""
         by_partition: dict[str, list[str]] = {}
-        for folder in self._folders(table):
+        for folder in sorted([*self._folders(table), *self._folders(_retired_keys(table))]):
             by_partition.setdefault(_partition_of(folder), []).append(folder)
         return by_partition
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or the named partitions of it. A table never written is empty."""
-        folders = self._folders(table)
-        if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        return self._scan(table, folders)
+        return self._read(table, partitions, lambda rows: rows)
+
+    def read_near(
+        self, table: Table, keys: KeyFilter, key: str, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows that a filter passes on column ``key``. It applies before any shuffle."""
+        return self._read(table, partitions, partial(keys.near, key=key))
+
+    def read_keys(self, table: Table, keys: DataFrame, key: str) -> DataFrame:
+        """Exactly the rows whose integer column ``key`` has one of the values in ``keys``."""
+        near = self.read_near(table, KeyFilter(keys, key), key)
+        return lookup(near, keys.select(key).distinct(), key, "left_semi")
 
     def read_draft(self, draft: Draft) -> DataFrame:
         """The rows that a draft wrote."""
         return self._scan(draft.table, draft.folders)
 
-    def write(
-        self,
-        table: Table,
-        rows: DataFrame,
-        replaces: Collection[str] = (),
-        unchanged: DataFrame | None = None,
-    ) -> Draft:
+    def write(self, table: Table, rows: DataFrame, replaces: Collection[str] = ()) -> Draft:
         """Write rows that, once published, take the place of the partitions in ``replaces``.
 
-        Rows of any other partition are added to it. The ``unchanged`` rows were read from the
-        replaced partitions, so they are laid out already and are copied without a shuffle.
+        Rows of any other partition are added to it.
         """
-        rows = _laid_out(rows.selectExpr(*table.columns), table)
-        if unchanged is not None:
-            rows = rows.unionByName(unchanged)
-        keys = Observation()
-        if table.surrogate:
-            rows = rows.observe(keys, F.expr(f"coalesce(max({table.surrogate}), 0) AS last"))
-        folder = f"{table.name}/write=w{uuid4().hex}"
-        rows.write.parquet(self._root.path(folder), partitionBy=table.partition)
+        return replace(self._write(table, rows, self._epoch()), replaces=frozenset(replaces))
 
-        written = self._root.find(f"{folder}/{table.partition}=*") if table.partition else [folder]
-        folders = tuple(path.removeprefix(f"{table.name}/") for path in written)
-        last_key = max(self.last_key(table), keys.get["last"]) if table.surrogate else None
-        return Draft(table, folders, frozenset(replaces), last_key)
+    def revise(self, table: Table, rows: DataFrame, retired: DataFrame) -> Draft:
+        """Write rows to add, and the ``retired`` stored rows that then no longer count.
+
+        Of those, only the key, the subkey and the partition column are needed.
+        """
+        epoch = self._epoch()
+        keys = retired.withColumn("retired_at", F.lit(epoch))
+        writes = ((table, rows), (_retired_keys(table), keys))
+        draft, side = run_together(self.spark, (partial(self._write, *w, epoch) for w in writes))
+        return replace(draft, retired=side)
 
     def rewrite(self, table: Table, rows: DataFrame) -> Draft:
         """Write rows that, once published, are the whole table."""
@@ -133,16 +161,20 @@ class TableStore:
 
     def emptied(self, table: Table) -> Draft:
         """A draft that creates the table, or drops what it holds."""
-        return Draft(table, replaces=frozenset(self.partitions(table)), last_key=0)
+        return Draft(table, replaces=frozenset(self.partitions(table)), last_key=0, notes={})
 
     def publish(self, *drafts: Draft) -> None:
         """Make ``drafts`` of different tables visible in one step."""
         with self._publishing:
-            tables = self._tables | {draft.table.name: self._entry(draft) for draft in drafts}
-            version = self._version + 1
+            tables, version = dict(self._tables), self._version + 1
+            for draft in drafts:
+                tables[draft.table.name] = self._entry(draft)
+                side = draft.retired or Draft(_retired_keys(draft.table))
+                if side.folders or self.exists(side.table):
+                    tables[side.table.name] = self._entry(replace(side, replaces=draft.replaces))
             catalog = json.dumps({"version": version, "tables": tables}, indent=1)
             try:
-                self._root.create_text(f"{_CATALOG}/{version:012d}.json", catalog)
+                self._root.create_text(_catalog_file(version), catalog)
             except FileExistsError as error:
                 raise ConcurrentWriteError(f"{self.location} changed during this job") from error
             self._version, self._tables = version, tables
@@ -152,33 +184,90 @@ class TableStore:
         self.publish(self.write(table, with_defaults(rows, table, clock)))
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that many small loads have left in many small files."""
-        rows = self.read(table)
-        self.publish(self.rewrite(table, rows if table.gathered else rows.hint("rebalance")))
+        """Rewrite each partition that lies in several pieces, without its retired rows."""
+        pieced = [name for name, folders in self.partitions(table).items() if len(folders) > 1]
+        if pieced:
+            rows = self.read(table, pieced)
+            is_shuffled = table.gathered or table.sort_by
+            self.publish(self.write(table, rows if is_shuffled else rows.hint("rebalance"), pieced))
 
     def obsolete_folders(self, table: Table) -> list[str]:
         """The table's replaced and never published folders, for a retention job to remove."""
         pattern = f"write=*/{table.partition}=*" if table.partition else "write=*"
-        live = {f"{table.name}/{folder}" for folder in self._folders(table)}
-        found = self._root.find(f"{table.name}/{pattern}")
-        return [self._root.path(path) for path in found if path not in live]
+        obsolete = []
+        for part in (table, _retired_keys(table)):
+            live = {f"{part.name}/{folder}" for folder in self._folders(part)}
+            found = self._root.find(f"{part.name}/{pattern}")
+            obsolete += [self._root.path(path) for path in found if path not in live]
+        return obsolete
+
+    def _newest_version(self) -> int:
+        """Versions count up without gaps, so a few probes find the last without a listing."""
+
+        def is_missing(version: int) -> bool:
+            return not self._root.holds(_catalog_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+
+    def _epoch(self) -> str:
+        """How the names of new folders begin. It sorts after those of all published ones."""
+        return f"x{self._version:012d}"
+
+    def _read(
+        self,
+        table: Table,
+        partitions: Collection[str] | None,
+        thin: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Only folders that are older than a retirement in their partition go through the join."""
+        side = _retired_keys(table)
+        folders, retirements = (self._folders(each, partitions) for each in (table, side))
+        latest = {_partition_of(folder): folder.partition("-")[0] for folder in retirements}
+        older = {folder for folder in folders if folder < latest.get(_partition_of(folder), "")}
+        intact = thin(self._scan(table, [folder for folder in folders if folder not in older]))
+        if not older:
+            return intact
+        retired = self._scan(side, retirements).toDF(*(f"_{name}" for name in side.columns))
+        same_row = " AND ".join(f"{key} = _{key}" for key in side.columns[:-1])
+        rows = thin(self._scan(table, sorted(older), "write"))
+        rows = rows.join(retired, F.expr(f"{same_row} AND write < _retired_at"), "left_anti")
+        return rows.drop("write").unionByName(intact)
+
+    def _write(self, table: Table, rows: DataFrame, epoch: str) -> Draft:
+        rows = _laid_out(rows.selectExpr(*table.columns), table)
+        keys = Observation()
+        if table.surrogate:
+            rows = rows.observe(keys, F.expr(f"coalesce(max({table.surrogate}), 0) AS last"))
+        folder = f"{table.name}/write={epoch}-{uuid4().hex}"
+        rows.write.parquet(self._root.path(folder), partitionBy=table.partition)
+
+        written = self._root.find(f"{folder}/{table.partition}=*") if table.partition else [folder]
+        folders = tuple(path.removeprefix(f"{table.name}/") for path in written)
+        last_key = max(self.last_key(table), keys.get["last"]) if table.surrogate else None
+        return Draft(table, folders, last_key=last_key)
 
-    def _folders(self, table: Table) -> list[str]:
-        return self._tables.get(table.name, {}).get("folders", [])
+    def _folders(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
+        folders = self._tables.get(table.name, {}).get("folders", [])
+        return [name for name in folders if partitions is None or _partition_of(name) in partitions]
 
     def _entry(self, draft: Draft) -> dict:
         """The catalog's entry for a table once ``draft`` is published."""
         table = draft.table
         kept = [name for name in self._folders(table) if _partition_of(name) not in draft.replaces]
-        last_key = self.last_key(table) if draft.last_key is None else draft.last_key
         return {
             "columns": {field.name: field.type for field in table.fields},
+            "key": table.key,
+            "subkey": table.subkey,
             "partition": table.partition,
-            "last_key": last_key,
+            "last_key": self.last_key(table) if draft.last_key is None else draft.last_key,
+            "notes": self.notes(table) if draft.notes is None else dict(draft.notes),
             "folders": [*kept, *draft.folders],
         }
 
-    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+    def _scan(self, table: Table, folders: Collection[str], *also: str) -> DataFrame:
         if not folders:
             # Known to be empty at planning time, so a first load plans no merge join at all.
             nulls = ", ".join(f"CAST(NULL AS {field.type}) {field.name}" for field in table.fields)
@@ -186,13 +275,15 @@ class TableStore:
         base = self._root.path(table.name)
         reader = self.spark.read.schema(table.ddl).option("basePath", base)
         rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
-        return rows.selectExpr(*table.columns)
+        return rows.selectExpr(*table.columns, *also)
 
 
 def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
     """Spread rows over evenly sized files, however unevenly they fall into partitions."""
     partition = [table.partition] if table.partition else []
-    if table.sort_by:
-        order = [*partition, *table.sort_by]
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return rows.hint("rebalance", *partition) if table.gathered else rows
+    order = [*partition, *table.sort_by]
+    if table.gathered:
+        rows = rows.hint("rebalance", *partition)
+    elif table.sort_by:
+        rows = rows.repartitionByRange(*order)
+    return rows.sortWithinPartitions(*order) if table.sort_by else rows

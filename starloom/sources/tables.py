@@ -2,15 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Stands for the run's clock as the default of a column.
 RUN_CLOCK = "run clock"
 
-_KEYS_PER_BLOCK = 2**22
-_BLOCKS = 1024
-
 
 @dataclass(frozen=True)
 class Field:
@@ -37,11 +31,11 @@ def text(name: str, max_length: int, required: bool = False) -> Field:
 class Table:
     """A table's name, columns and keys.
 
-    ``key`` is the natural key and ``surrogate`` the column that numbers rows from 1.
-    ``partition`` is a column that is never null; each of its values gets its own folder, which
-    is the unit that a merge rewrites. A table with many such folders should be ``gathered``:
-    its rows are then shuffled by partition before a write, so that not every task writes a
-    file into every folder. Files are ordered by ``sort_by``.
+    ``key`` is the natural key, and ``subkey`` tells its rows apart if a partition holds several.
+    ``surrogate`` is the column that numbers rows from 1. ``partition`` is a column that is never
+    null; each of its values gets its own folder. A table with many such folders should be
+    ``gathered``: its rows are then shuffled by partition before a write, so that not every task
+    writes a file into every folder. Files are ordered by ``sort_by``.
     """
 
     name: str
@@ -51,6 +45,7 @@ class Table:
     partition: str | None = None
     gathered: bool = False
     sort_by: tuple[str, ...] = ()
+    subkey: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -67,12 +62,3 @@ class Table:
     def partition_label(self) -> str:
         """SQL for the name of a row's partition; an unpartitioned table has one, named ''."""
         return f"string({self.partition})" if self.partition else "''"
-
-
-def key_block(key: str) -> Column:
-    """A partition value for tables that are reached by id rather than by date.
-
-    Neighbouring ids share a block, so changes to recent ids touch few folders, while the
-    number of folders stays bounded however the ids are spread. A null id gives block -1.
-    """
-    return F.expr(f"coalesce(int(pmod({key} div {_KEYS_PER_BLOCK}, {_BLOCKS})), -1)")

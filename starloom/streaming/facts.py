@@ -35,7 +35,7 @@ def _apply_by_commit_order(stored: DataFrame, updates: DataFrame) -> DataFrame:
     }
     new = updates.selectExpr(_KEY, f"struct({', '.join(replaced_when)}) AS new")
     merged = (f"if({when}, new.{name}, {name}) AS {name}" for name, when in replaced_when.items())
-    return stored.join(new, _KEY, "left").selectExpr(*_PERMANENT_COLUMNS, *merged)
+    return stored.join(new, _KEY).selectExpr(*_PERMANENT_COLUMNS, *merged)
 
 
 def _load_batch(run: Run, lines: DataFrame, orders: DataFrame, costs: DataFrame) -> None:
@@ -47,7 +47,7 @@ def _load_batch(run: Run, lines: DataFrame, orders: DataFrame, costs: DataFrame)
 
         accepted = states.where(f"NOT ({IS_ORPHAN})")
         changes = net_changes(accepted, _KEY, [FIRST_COMMIT], REFRESHED_COLUMNS)
-        stored = KeyFilter(accepted, _KEY).near(warehouse.read(FACT_SALES), _KEY)
+        stored = warehouse.read_near(FACT_SALES, KeyFilter(accepted, _KEY), _KEY)
         classified = batches.classify_upserts(batches.locate(changes, stored, FACT_SALES))
         batch = run.stage(FACT_SALES, classified, LOAD_ORDER, scratch, OPTIONAL_LINK_RULES)
         run.publish(batches.write_upserts(warehouse, batch, _apply_by_commit_order))

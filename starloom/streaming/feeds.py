@@ -2,7 +2,7 @@
 
 A job in this package takes in everything that has landed, in bounded batches, and then stops;
 schedule it as often as needed. Changes may arrive in any order, twice, or years late, so no
-watermark could bound a state store. The jobs keep their state in partitioned tables instead,
+watermark could bound a state store. The jobs keep their state in stored tables instead,
 with merges that give the same result for any order and any repetition. That also makes it
 harmless when Spark hands a batch over again after a crash.
 """

@@ -12,7 +12,6 @@ from starloom.sources.order_system import COMMIT, ORDER_DETAILS, STAMP
 from starloom.sources.store import TableStore
 from starloom.sources.tables import Table, fields
 from starloom.streaming.feeds import drain
-from starloom.streaming.state import partitions_of
 
 LATE_AFTER = timedelta(hours=24)
 
@@ -37,8 +36,8 @@ DAILY_LATENESS = Table(
 def _count_batch(store: TableStore, batch: DataFrame, late_after: timedelta) -> None:
     line_id = ORDER_DETAILS.key
     changes = batch.withColumn("commit_month", year_month(COMMIT)).selectExpr(*SEEN_CHANGES.columns)
-    seen = store.read(SEEN_CHANGES, partitions_of(changes, SEEN_CHANGES))
-    seen = KeyFilter(changes, line_id).near(seen, line_id)
+    months = changes.selectExpr(f"collect_set({SEEN_CHANGES.partition_label})").first()[0]
+    seen = store.read_near(SEEN_CHANGES, KeyFilter(changes, line_id), line_id, months)
     fresh = store.write(SEEN_CHANGES, missing_from(seen, changes, [line_id, COMMIT]))
 
     delay = f"CAST({COMMIT} - {STAMP} AS decimal(20,6))"

@@ -1,80 +1,80 @@
 """Assembling order lines from separate streams of headers and lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import prorated_charges
 from starloom.functions.money import MONEY
+from starloom.operators.changes import latest_per_key
 from starloom.operators.joins import KeyFilter, lookup
+from starloom.session import run_together
 from starloom.sources.order_system import COMMIT, STAMP
+from starloom.sources.scratch import Scratch
 from starloom.sources.store import TableStore
-from starloom.sources.tables import Table, fields, key_block
 from starloom.streaming.feeds import drain
-from starloom.streaming.state import merge_states, write_states
+from starloom.streaming.state import newer_states, state_table
 from starloom.warehouse.extracts import as_lines, as_orders
 
-# Both tables are partitioned by the order's id, so a line lies in the same block as its header.
-ORDER_STATES = Table(
+ORDER_STATES = state_table(
     "order_states",
-    fields(
-        nk_pedido="bigint",
-        data_venda="date",
-        nk_cliente="bigint",
-        sub_total=MONEY,
-        tax_amt=MONEY,
-        freight=MONEY,
-        order_stamp="timestamp_ntz",
-        committed_at="timestamp_ntz",
-        block="int",
-    ),
-    key="nk_pedido",
-    partition="block",
-    gathered=True,
+    nk_pedido="bigint",
+    data_venda="date",
+    nk_cliente="bigint",
+    sub_total=MONEY,
+    tax_amt=MONEY,
+    freight=MONEY,
+    order_stamp="timestamp_ntz",
+    committed_at="timestamp_ntz",
 )
-ASSEMBLED_LINES = Table(
+ASSEMBLED_LINES = state_table(
     "assembled_lines",
-    fields(
-        nk_detalhe="bigint",
-        nk_pedido="bigint",
-        has_header="boolean",
-        data_venda="date",
-        nk_cliente="bigint",
-        receita_liquida=MONEY,
-        frete_rateado=MONEY,
-        imposto_rateado=MONEY,
-        modified_date="timestamp_ntz",
-        line_stamp="timestamp_ntz",
-        committed_at="timestamp_ntz",
-        block="int",
-    ),
-    key="nk_detalhe",
-    partition="block",
-    gathered=True,
+    nk_detalhe="bigint",
+    nk_pedido="bigint",
+    has_header="boolean",
+    data_venda="date",
+    nk_cliente="bigint",
+    receita_liquida=MONEY,
+    frete_rateado=MONEY,
+    imposto_rateado=MONEY,
+    modified_date="timestamp_ntz",
+    line_stamp="timestamp_ntz",
+    committed_at="timestamp_ntz",
 )
-_BOOKKEEPING = ("line_stamp", COMMIT, "block")
+_BOOKKEEPING = ("line_stamp", COMMIT)
 _LINE_STATE = ("nk_detalhe", "nk_pedido", "receita_liquida", *_BOOKKEEPING)
 
 
 def _with_headers(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    joined = lookup(lines, orders.drop(COMMIT, "block"), "nk_pedido")
+    joined = lookup(lines, orders.drop(COMMIT), "nk_pedido")
     stamp = F.greatest("line_stamp", "order_stamp")
     derived = {"has_header": F.isnotnull("order_stamp"), STAMP: stamp}
     return joined.withColumns(derived | prorated_charges())
 
 
 def _assemble_batch(store: TableStore, changes: DataFrame) -> None:
-    header_changes = changes.where("nk_detalhe IS NULL")
-    headers = write_states(store, ORDER_STATES, header_changes)
-    store.publish(headers)
+    """Write the changed headers, the changed lines, and the other lines of those headers."""
+    by_table = {
+        ORDER_STATES: changes.where("nk_detalhe IS NULL").select(*ORDER_STATES.columns),
+        ASSEMBLED_LINES: changes.where("nk_detalhe IS NOT NULL").select(*_LINE_STATE),
+    }
+    with Scratch(store.spark) as scratch:
+        comparisons = (partial(newer_states, store, *each, scratch) for each in by_table.items())
+        headers, lines = run_together(store.spark, comparisons)
+        reheaded = store.read_keys(ASSEMBLED_LINES, headers.entering, "nk_pedido")
+        reheaded = reheaded.join(lines.entering, "nk_detalhe", "left_anti")
+        reheaded = scratch.keep(reheaded.select(*_LINE_STATE))
 
-    line_changes = changes.where("nk_detalhe IS NOT NULL").selectExpr(*_LINE_STATE)
-    lines = merge_states(store, ASSEMBLED_LINES, line_changes, also=headers.replaces)
-    changed_orders = KeyFilter(header_changes, "nk_pedido")
-    affected = changed_orders.near(lines.unchanged, "nk_pedido").selectExpr(*_LINE_STATE)
-    unaffected = changed_orders.far(lines.unchanged, "nk_pedido")
-    orders = store.read(ORDER_STATES, lines.touched)
-    assembled = _with_headers(lines.changed.unionByName(affected), orders)
-    store.publish(store.write(ASSEMBLED_LINES, assembled, lines.touched, unaffected))
+        affected = lines.entering.unionByName(reheaded)
+        orders = store.read_near(ORDER_STATES, KeyFilter(lines.entering, "nk_pedido"), "nk_pedido")
+        orders = latest_per_key(orders.unionByName(headers.entering), "nk_pedido", COMMIT)
+        replaced = lines.leaving.select(*_LINE_STATE).unionByName(reheaded)
+        writes = [
+            partial(store.revise, ORDER_STATES, *headers),
+            partial(store.revise, ASSEMBLED_LINES, _with_headers(affected, orders), replaced),
+        ]
+        store.publish(*run_together(store.spark, writes))
 
 
 def stream_assembly(
@@ -87,7 +87,6 @@ def stream_assembly(
     """
     orders = as_orders(headers).withColumnRenamed("order_committed_at", COMMIT)
     changes = orders.unionByName(as_lines(details), allowMissingColumns=True)
-    changes = changes.withColumn("block", key_block("nk_pedido"))
     drain(changes, checkpoint, lambda batch: _assemble_batch(store, batch))
 
 

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import MONEY
 from starloom.operators.joins import KeyFilter
-from starloom.operators.merges import IS_CURRENT
+from starloom.operators.merges import IS_CURRENT, missing_from
 from starloom.operators.ordering import cut_into_ranges, with_neighbours
 from starloom.sources.order_system import COMMIT, Sources
 from starloom.sources.scratch import Scratch
 from starloom.sources.store import TableStore
-from starloom.sources.tables import Table, fields, key_block
+from starloom.sources.tables import Table, fields
 from starloom.streaming.feeds import drain
-from starloom.streaming.state import partitions_of
 from starloom.warehouse.extracts import with_category
 
 PRODUCT_VERSIONS = Table(
@@ -27,26 +26,27 @@ PRODUCT_VERSIONS = Table(
         custo_padrao=MONEY,
         subcategoria="string",
         categoria="string",
-        block="int",
     ),
     key="nk_produto",
-    partition="block",
+    subkey="valid_from",
     gathered=True,
+    sort_by=("nk_produto",),
 )
 
 
 def _add_versions(store: TableStore, versions: DataFrame) -> None:
-    """Chain the new versions together with the stored ones of the same products."""
+    """Chain new versions with their products' stored ones, and write those whose end moves."""
     table, key = PRODUCT_VERSIONS, PRODUCT_VERSIONS.key
-    touched = partitions_of(versions, table)
-    stored, products = store.read(table, touched), KeyFilter(versions, key)
-    known = products.near(stored, key).selectExpr(*versions.columns)
-    timeline = versions.unionByName(known).dropDuplicates([key, "valid_from"])
+    identity = [key, table.subkey]
+    known = store.read_near(table, KeyFilter(versions, key), key)
+    known = known.selectExpr(*versions.columns, "valid_to AS stored_to", "true AS is_stored")
+    timeline = known.unionByName(missing_from(known, versions, identity), allowMissingColumns=True)
     with Scratch(store.spark) as scratch:
-        ranged = cut_into_ranges(timeline, [key, "valid_from"], scratch)
+        ranged = cut_into_ranges(timeline, identity, scratch)
         chained = with_neighbours(ranged, [key], "valid_from", following={"valid_to": "valid_from"})
-        chained = chained.withColumn(IS_CURRENT, F.isnull("valid_to"))
-        store.publish(store.write(table, chained, touched, unchanged=products.far(stored, key)))
+        changed = chained.where("is_stored IS NULL OR NOT valid_to <=> stored_to")
+        changed = scratch.keep(changed.withColumn(IS_CURRENT, F.isnull("valid_to")))
+        store.publish(store.revise(table, changed, retired=changed.where("is_stored")))
 
 
 def stream_versions(
@@ -67,11 +67,11 @@ def stream_versions(
             "subcategoria",
             "categoria",
         )
-        _add_versions(store, versions.withColumn("block", key_block("nk_produto")))
+        _add_versions(store, versions)
 
     drain(products, checkpoint, apply)
 
 
 def product_versions(store: TableStore) -> DataFrame:
     """The history that :func:`stream_versions` has stored."""
-    return store.read(PRODUCT_VERSIONS).drop("block")
+    return store.read(PRODUCT_VERSIONS)

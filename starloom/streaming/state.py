@@ -7,41 +7,29 @@ from pyspark.sql import DataFrame
 from starloom.operators.changes import latest_per_key
 from starloom.operators.joins import KeyFilter
 from starloom.sources.order_system import COMMIT
-from starloom.sources.store import Draft, TableStore
-from starloom.sources.tables import Table
-from starloom.streaming.feeds import cached
+from starloom.sources.scratch import Scratch
+from starloom.sources.store import TableStore
+from starloom.sources.tables import Table, fields
 
 
-def partitions_of(rows: DataFrame, table: Table) -> set[str]:
-    """The names of the table's partitions that ``rows`` fall into."""
-    return set(rows.selectExpr(f"collect_set({table.partition_label})").first()[0])
+def state_table(name: str, **columns: str) -> Table:
+    """A table keyed by its first column and sorted by it, so that a batch's reads can skip."""
+    key = next(iter(columns))
+    return Table(name, fields(**columns), key=key, gathered=True, sort_by=(key,))
 
 
-class Merged(NamedTuple):
-    """The new contents of the ``touched`` partitions: ``changed`` and ``unchanged`` rows."""
+class Revision(NamedTuple):
+    """What a batch does to a table: the states ``entering`` it, and the stored ones ``leaving``."""
 
-    changed: DataFrame
-    touched: set[str]
-    unchanged: DataFrame
+    entering: DataFrame
+    leaving: DataFrame
 
 
-def merge_states(
-    store: TableStore, table: Table, changes: DataFrame, also: frozenset[str] = frozenset()
-) -> Merged:
-    """Of the states of one key, stored or new, keep the one committed last.
-
-    That touches the partitions which ``changes`` enter or leave, besides those named in ``also``.
-    """
-    keys = KeyFilter(changes, table.key)
-    homes = keys.near(store.read(table), table.key).select(table.partition)
-    touched = partitions_of(homes.unionByName(changes.select(table.partition)), table) | also
-    stored = store.read(table, touched)
-    rivals = keys.near(stored, table.key).selectExpr(*changes.columns)
-    winners = latest_per_key(changes.unionByName(rivals), table.key, COMMIT)
-    return Merged(winners, touched, keys.far(stored, table.key))
-
-
-def write_states(store: TableStore, table: Table, changes: DataFrame) -> Draft:
-    """Write the result of :func:`merge_states`. The draft holds the touched partitions in full."""
-    with cached(changes.selectExpr(*table.columns)) as states:
-        return store.write(table, *merge_states(store, table, states))
+def newer_states(store: TableStore, table: Table, changes: DataFrame, scratch: Scratch) -> Revision:
+    """Each key's last change, if it was committed after the stored state or there is none."""
+    key = table.key
+    latest = scratch.keep(latest_per_key(changes, key, COMMIT))
+    stored = store.read_near(table, KeyFilter(latest, key), key)
+    compared = latest.join(stored.selectExpr(key, "struct(*) AS stored"), key, "left")
+    newer = scratch.keep(compared.where(f"stored IS NULL OR {COMMIT} > stored.{COMMIT}"))
+    return Revision(newer.drop("stored"), newer.where("stored IS NOT NULL").select("stored.*"))

@@ -1,7 +1,7 @@
 """Live summaries in which a correction replaces a row's earlier contribution.
 
-Each keeps the last state of every row in a table that is partitioned like the summary. A batch
-rewrites the partitions that it touches, summarises just those, and publishes both together.
+Each keeps the last state of every row beside the summary. A batch writes the states that it
+changes and the summary rows that those belong to, and publishes both together.
 """
 
 from datetime import date
@@ -12,76 +12,86 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import DateRange, literal, year_and_month, year_month
 from starloom.functions.labels import STANDARD_SEGMENTS, SegmentRules, customer_segment
 from starloom.functions.money import MONEY, TOTAL, ratio, total
-from starloom.operators.joins import KeyFilter, lookup
+from starloom.operators.joins import KeyFilter, lookup, union_all
 from starloom.sources.order_system import COMMIT, Sources
 from starloom.sources.scratch import Scratch
 from starloom.sources.store import TableStore
-from starloom.sources.tables import Table, fields, key_block
 from starloom.streaming.feeds import drain
-from starloom.streaming.state import write_states
+from starloom.streaming.state import Revision, newer_states, state_table
 from starloom.warehouse import extracts
 from starloom.warehouse.extracts import STANDARD_CALENDAR
 
 # The month of a line that does not count. It is kept so that an older state cannot replace it.
 _NO_MONTH = 0
 
-LINE_MONTHS = Table(
+LINE_MONTHS = state_table(
     "line_months",
-    fields(
-        nk_detalhe="bigint",
-        nk_pedido="bigint",
-        receita_liquida=MONEY,
-        committed_at="timestamp_ntz",
-        ano_mes="int",
-    ),
-    key="nk_detalhe",
-    partition="ano_mes",
-    gathered=True,
+    nk_detalhe="bigint",
+    nk_pedido="bigint",
+    receita_liquida=MONEY,
+    committed_at="timestamp_ntz",
+    ano_mes="int",
 )
-MONTHLY_REVENUE = Table(
+MONTHLY_REVENUE = state_table(
     "monthly_revenue",
-    fields(ano_mes="int", line_count="bigint", total_pedidos="bigint", receita_total=TOTAL),
+    ano_mes="int",
+    line_count="bigint",
+    total_pedidos="bigint",
+    receita_total=TOTAL,
 )
 
 # An order that does not count is kept without a customer.
-CUSTOMER_ORDERS = Table(
+CUSTOMER_ORDERS = state_table(
     "customer_orders",
-    fields(
-        nk_pedido="bigint",
-        nk_cliente="bigint",
-        data_venda="date",
-        order_value=TOTAL,
-        committed_at="timestamp_ntz",
-        block="int",
-    ),
-    key="nk_pedido",
-    partition="block",
-    gathered=True,
+    nk_pedido="bigint",
+    nk_cliente="bigint",
+    data_venda="date",
+    order_value=TOTAL,
+    committed_at="timestamp_ntz",
 )
-CUSTOMER_ACTIVITY = Table(
+CUSTOMER_ACTIVITY = state_table(
     "customer_activity",
-    fields(
-        nk_cliente="bigint",
-        ultima_compra="date",
-        total_pedidos="bigint",
-        valor_total=TOTAL,
-        block="int",
-    ),
-    partition="block",
-    gathered=True,
+    nk_cliente="bigint",
+    ultima_compra="date",
+    total_pedidos="bigint",
+    valor_total=TOTAL,
 )
 
 
-def _update_months(store: TableStore, lines: DataFrame) -> None:
-    states = write_states(store, LINE_MONTHS, lines)
-    counted = store.read_draft(states).where(f"ano_mes <> {_NO_MONTH}")
-    touched = counted.groupBy("ano_mes").agg(
-        F.expr("count(*) AS line_count"),
-        F.expr("count(DISTINCT nk_pedido) AS total_pedidos"),
-        total("receita_liquida").alias("receita_total"),
+def _month_changes(store: TableStore, lines: Revision) -> DataFrame:
+    """By how much a revision changes the lines, orders and revenue of each month that it touches.
+
+    An order enters a month with its first line there and leaves it with its last.
+    """
+    place = ["ano_mes", "nk_pedido"]
+    moves = union_all(
+        rows.selectExpr(*place, f"{sign}1 AS gained", f"{sign}receita_liquida AS revenue")
+        for sign, rows in zip("+-", lines, strict=True)
+    ).where(f"ano_mes <> {_NO_MONTH}")
+    held = store.read_near(LINE_MONTHS, KeyFilter(moves, "nk_pedido"), "nk_pedido")
+    held = held.groupBy(*place).agg(F.expr("count(*) AS held"))
+    sums = F.expr("sum(gained) AS gained"), total("revenue").alias("revenue")
+    orders = moves.groupBy(*place).agg(*sums).join(held, place, "left").fillna({"held": 0})
+    return orders.groupBy("ano_mes").agg(
+        F.expr("sum(gained) AS line_count"),
+        F.expr("count_if(held + gained > 0) - count_if(held > 0) AS total_pedidos"),
+        total("revenue").alias("receita_total"),
     )
-    others = store.read(MONTHLY_REVENUE).where(~F.expr("string(ano_mes)").isin(*states.replaces))
-    store.publish(states, store.rewrite(MONTHLY_REVENUE, touched.unionByName(others)))
+
+
+def _update_months(store: TableStore, lines: DataFrame) -> None:
+    with Scratch(store.spark) as scratch:
+        revision = newer_states(store, LINE_MONTHS, lines.select(*LINE_MONTHS.columns), scratch)
+        changes = scratch.keep(_month_changes(store, revision))
+        before = store.read(MONTHLY_REVENUE).join(changes, "ano_mes", "left_semi")
+        by_month = before.unionByName(changes).groupBy("ano_mes")
+        after = by_month.agg(
+            F.expr("sum(line_count) AS line_count"),
+            F.expr("sum(total_pedidos) AS total_pedidos"),
+            total("receita_total").alias("receita_total"),
+        )
+        months = store.revise(MONTHLY_REVENUE, after.where("line_count > 0"), retired=before)
+        store.publish(store.revise(LINE_MONTHS, *revision), months)
 
 
 def stream_months(
@@ -115,15 +125,22 @@ def monthly_revenue(store: TableStore) -> DataFrame:
 
 
 def _update_customers(store: TableStore, orders: DataFrame) -> None:
-    placed = orders.withColumn("block", key_block("nk_cliente"))
-    states = write_states(store, CUSTOMER_ORDERS, placed)
-    counted = store.read_draft(states).where("nk_cliente IS NOT NULL")
-    customers = counted.groupBy("block", "nk_cliente").agg(
-        F.expr("max(data_venda) AS ultima_compra"),
-        F.expr("count(*) AS total_pedidos"),
-        total("order_value").alias("valor_total"),
-    )
-    store.publish(states, store.write(CUSTOMER_ACTIVITY, customers, replaces=states.replaces))
+    """Sum the orders of the customers concerned anew, since a last date cannot be subtracted."""
+    table, key = CUSTOMER_ORDERS, CUSTOMER_ACTIVITY.key
+    with Scratch(store.spark) as scratch:
+        revision = newer_states(store, table, orders.select(*table.columns), scratch)
+        concerned = union_all(revision)
+        staying = store.read_keys(table, concerned, key)
+        staying = staying.join(revision.entering, table.key, "left_anti")
+        by_customer = staying.unionByName(revision.entering.dropna(subset=key)).groupBy(key)
+        after = by_customer.agg(
+            F.expr("max(data_venda) AS ultima_compra"),
+            F.expr("count(*) AS total_pedidos"),
+            total("order_value").alias("valor_total"),
+        )
+        before = store.read_keys(CUSTOMER_ACTIVITY, concerned, key)
+        customers = store.revise(CUSTOMER_ACTIVITY, after, retired=before)
+        store.publish(store.revise(table, *revision), customers)
 
 
 def stream_customers(

@@ -16,7 +16,8 @@ from starloom.functions.measures import line_measures, prorated_charges
 from starloom.functions.money import total
 from starloom.operators.changes import changed_after
 from starloom.operators.checks import conform
-from starloom.operators.joins import lookup, lookup_many
+from starloom.operators.joins import lookup, lookup_many, with_owner
+from starloom.sources.narrowing import around_changed_customers, around_changes
 from starloom.sources.order_system import (
     COMMIT,
     CUSTOMER_ACCOUNTS,
@@ -37,6 +38,8 @@ from starloom.sources.order_system import (
 from starloom.warehouse.schema import SALES_LINES
 
 STANDARD_CALENDAR = DateRange(date(2011, 1, 1), date(2014, 12, 31))
+# An order dated outside these days is taken for a typing error, and does not stretch a calendar.
+PLAUSIBLE_DAYS = DateRange.of_years(1900, 2099)
 
 # The labels that stand in for missing values.
 NOT_AVAILABLE = "N/A"
@@ -45,12 +48,10 @@ NO_CATEGORY = "Sem Categoria"
 UNKNOWN_CUSTOMER = "Desconhecido"
 
 
-def trading_years(sources: Sources) -> DateRange:
-    """The shortest calendar of whole years that holds every order."""
-    years = sources.current(ORDER_HEADERS).selectExpr(
-        "min(year(order_date))", "max(year(order_date))"
-    )
-    first, last = years.first()
+def trading_years(sources: Sources, within: DateRange = PLAUSIBLE_DAYS) -> DateRange:
+    """The shortest calendar of whole years that holds every order dated ``within`` a range."""
+    dated = current_orders(sources).where(within.holds("data_venda"))
+    first, last = dated.selectExpr("min(year(data_venda))", "max(year(data_venda))").first()
     return DateRange.of_years(first, last) if first else DateRange(date.max, date.min)
 
 
@@ -100,8 +101,8 @@ def with_category(products: DataFrame, sources: Sources) -> DataFrame:
 
 def extract_product(sources: Sources, mark: datetime | None = None) -> DataFrame:
     """One row per product, with its subcategory and category."""
-    products = changed_after(sources.current(PRODUCTS), STAMP, mark)
-    return with_category(products, sources).selectExpr(
+    products = around_changes(sources, mark, PRODUCTS).current(PRODUCTS)
+    return with_category(changed_after(products, STAMP, mark), sources).selectExpr(
         "product_id AS nk_produto",
         "product_name AS nome_produto",
         "product_number AS numero_produto",
@@ -134,16 +135,13 @@ def _with_territory(rows: DataFrame, sources: Sources) -> DataFrame:
     return lookup(rows, territories, "territory_id")
 
 
-def customer_profiles(sources: Sources, mark: datetime | None = None) -> DataFrame:
-    """One row per customer, with the attributes of which a customer has just one value.
-
-    ``known_person_id`` is its person's id if that person exists.
-    """
+def _profiles(
+    accounts: DataFrame, persons: DataFrame, sources: Sources, mark: datetime | None, *carried: str
+) -> DataFrame:
     stores = sources.current(STORES).selectExpr(
         "business_entity_id AS store_id", "store_name", f"{STAMP} AS store_stamp"
     )
-    accounts = lookup(sources.current(CUSTOMER_ACCOUNTS), _named_persons(sources), "person_id")
-    accounts = lookup(accounts, stores, "store_id").withColumns(
+    accounts = lookup(lookup(accounts, persons, "person_id"), stores, "store_id").withColumns(
         {
             STAMP: F.greatest(STAMP, "person_stamp", "store_stamp"),
             "tipo_cliente": customer_type("person_id"),
@@ -157,27 +155,36 @@ def customer_profiles(sources: Sources, mark: datetime | None = None) -> DataFra
         "territorio",
         "regiao",
         "pais",
-        "if(person_stamp IS NULL, NULL, person_id) AS known_person_id",
         STAMP,
+        *carried,
     )
 
 
+def customer_profiles(sources: Sources, mark: datetime | None = None) -> DataFrame:
+    """One row per customer, with the attributes of which a customer has just one value."""
+    sources = around_changed_customers(sources, mark)
+    return _profiles(sources.current(CUSTOMER_ACCOUNTS), _named_persons(sources), sources, mark)
+
+
 def extract_customer(sources: Sources, mark: datetime | None = None) -> DataFrame:
     """One row per customer and combination of its emails, phones and addresses.
 
     An address belongs to the customer whose own id equals the address's business entity id;
     :func:`starloom.audits.customers.own_addresses` shows where that picks someone else's.
     """
-    customers = customer_profiles(sources, mark)
-    contacts = sources.current(PERSON_CONTACTS)
-    for kind, column in (("email", "email"), ("phone", "telefone")):
-        of_kind = contacts.where(f"kind = '{kind}'").selectExpr(
-            "business_entity_id AS known_person_id", f"contact AS {column}"
-        )
-        customers = lookup_many(customers, of_kind, "known_person_id")
-    addresses = sources.current(ENTITY_ADDRESSES)
-    addresses = addresses.withColumnRenamed("business_entity_id", "nk_cliente")
-    return lookup_many(customers, addresses, "nk_cliente").selectExpr(
+    sources = around_changed_customers(sources, mark)
+    contacts = sources.history(PERSON_CONTACTS).withColumnRenamed("business_entity_id", "person_id")
+    emails = contacts.where("kind = 'email'").selectExpr("person_id", "contact AS email")
+    phones = contacts.where("kind = 'phone'").selectExpr("person_id", "contact AS telefone")
+    homes = sources.history(ENTITY_ADDRESSES).withColumnRenamed("business_entity_id", "customer_id")
+
+    persons = with_owner(_named_persons(sources), emails, "person_id", "mailed")
+    persons = with_owner(persons, phones, "person_id", "phoned")
+    accounts = with_owner(sources.current(CUSTOMER_ACCOUNTS), homes, "customer_id", "housed")
+    customers = _profiles(accounts, persons, sources, mark, "mailed", "phoned", "housed")
+    customers = lookup_many(customers, emails.distinct(), "person_id", "mailed")
+    customers = lookup_many(customers, phones.distinct(), "person_id", "phoned")
+    return lookup_many(customers, homes.distinct(), "customer_id", "housed").selectExpr(
         "nk_cliente",
         "nome_completo",
         "tipo_cliente",
@@ -196,6 +203,7 @@ def extract_customer(sources: Sources, mark: datetime | None = None) -> DataFram
 
 def extract_salesperson(sources: Sources, mark: datetime | None = None) -> DataFrame:
     """One row per salesperson who has both an employee and a person record."""
+    sources = around_changes(sources, mark, SALESPEOPLE, PERSONS)
     employees = sources.current(SALESPEOPLE).where("is_employee")
     employees = employees.withColumnRenamed("business_entity_id", "person_id")
     named = employees.join(_named_persons(sources), "person_id")
@@ -311,13 +319,20 @@ def categorised_sales(sources: Sources, calendar: DateRange = STANDARD_CALENDAR)
 
 
 def line_totals_by_order(sources: Sources) -> DataFrame:
-    """``line_count`` and ``order_value`` per order, over its lines whose product exists."""
+    """``line_count``, ``units`` and ``order_value`` per order, over lines whose product exists."""
     lines = lookup(current_lines(sources), current_costs(sources), "nk_produto", "left_semi")
     return lines.groupBy("nk_pedido").agg(
-        F.expr("count(*) AS line_count"), total("receita_liquida").alias("order_value")
+        F.expr("count(*) AS line_count"),
+        F.expr("sum(quantidade) AS units"),
+        total("receita_liquida").alias("order_value"),
     )
 
 
 def order_values(sources: Sources, calendar: DateRange = STANDARD_CALENDAR) -> DataFrame:
-    """:func:`loadable_sales` at order grain. The lines are summed before they meet their order."""
-    return line_totals_by_order(sources).join(loadable_orders(sources, calendar), "nk_pedido")
+    """:func:`loadable_sales` at order grain.
+
+    The lines are summed first, and meet their order while both are partitioned by its id.
+    """
+    dated = current_orders(sources).where(calendar.holds("data_venda"))
+    valued = line_totals_by_order(sources).join(dated, "nk_pedido")
+    return lookup(valued, known_customers(sources), "nk_cliente", "inner")

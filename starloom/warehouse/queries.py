@@ -2,17 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.functions.dates import DateRange
 from starloom.sources import jdbc
-from starloom.sources.order_system import Sources
+from starloom.sources.order_system import BEGINNING, Sources
 from starloom.sources.store import TableStore
 from starloom.warehouse import exports, extracts
-from starloom.warehouse.state import BEGINNING
 
 
-def date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The calendar attributes of every day in the years that the orders span."""
+def date_dimension(
+    spark: SparkSession, source_dir: str, within: DateRange = extracts.PLAUSIBLE_DAYS
+) -> DataFrame:
+    """The calendar attributes of every day in the years that the orders ``within`` a range span."""
     sources = Sources.from_parquet(spark, source_dir)
-    return extracts.calendar_days(spark, extracts.trading_years(sources))
+    return extracts.calendar_days(spark, extracts.trading_years(sources, within))
 
 
 def extract_product(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ which is the order system's id.
 
 from starloom.functions.money import MONEY
 from starloom.operators.merges import IS_CURRENT, VALID_FROM, VALID_TO
+from starloom.sources import order_system
 from starloom.sources.order_system import COMMIT, STAMP
 from starloom.sources.tables import RUN_CLOCK, Field, Table, fields, text
 
@@ -148,6 +149,7 @@ FACT_SALES = Table(
     surrogate="sk_venda",
     partition=SALE_MONTH,
     gathered=True,
+    sort_by=("nk_detalhe",),
 )
 
 CONTROL = Table(
@@ -171,6 +173,16 @@ OPTIONAL_DIMENSIONS = (DIM_SALESPERSON, DIM_TERRITORY, DIM_PROMOTION)
 LOADED_TABLES = (DIM_DATE, *SOURCED_DIMENSIONS, FACT_SALES)
 WAREHOUSE_TABLES = (*LOADED_TABLES, CONTROL)
 
+# The source table whose rows each table is loaded from.
+ORIGINS = {
+    DIM_PRODUCT: order_system.PRODUCTS,
+    DIM_CUSTOMER: order_system.CUSTOMER_ACCOUNTS,
+    DIM_SALESPERSON: order_system.SALESPEOPLE,
+    DIM_TERRITORY: order_system.TERRITORIES,
+    DIM_PROMOTION: order_system.SPECIAL_OFFERS,
+    FACT_SALES: order_system.ORDER_DETAILS,
+}
+
 # An order line on its way into the fact table, still with natural keys.
 SALES_LINES = Table(
     "sales_lines",

@@ -140,7 +140,7 @@ def trading_days_at(moment: str = "infinity") -> str:
     FROM (SELECT unnest(range(date_trunc('year', min(order_date)),
                               date_trunc('year', max(order_date)) + INTERVAL 1 YEAR,
                               INTERVAL 1 DAY)) AS day
-          FROM {state("order_headers", moment)}))"""
+          FROM {state("order_headers", moment)} WHERE year(order_date) BETWEEN 1900 AND 2099))"""
 
 
 DATE_DIMENSION = f"SELECT * FROM {trading_days_at()}"

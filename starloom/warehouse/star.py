@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import DateRange, sql_literal
@@ -56,20 +56,39 @@ class SourceStar:
 
     def read(self, table: Table) -> DataFrame:
         if table == FACT_SALES:
-            sales = extracts.loadable_sales(self.sources, self.calendar)
-            links = {dimension.key: dimension.surrogate for dimension in SOURCED_DIMENSIONS}
-            return self._with_day_number(sales, "data_venda").withColumnsRenamed(links)
+            return self._linked(extracts.loadable_sales(self.sources, self.calendar))
         if table == DIM_DATE:
             days = extracts.calendar_days(self.sources.spark, self.calendar)
             return self._with_day_number(days, "data_completa")
         rows = _DIMENSION_ROWS[table](self.sources)
         return rows.selectExpr(f"{table.key} AS {table.surrogate}", "*", f"true AS {IS_CURRENT}")
 
+    def orders(self) -> DataFrame:
+        """The facts summed per order, with the links that an order's lines share."""
+        sums = {"units": "quantidade", "order_value": "receita_liquida"}
+        orders = extracts.order_values(self.sources, self.calendar)
+        return self._linked(orders.withColumnsRenamed(sums))
+
+    def _linked(self, sales: DataFrame) -> DataFrame:
+        links = {dimension.key: dimension.surrogate for dimension in SOURCED_DIMENSIONS}
+        return self._with_day_number(sales, "data_venda").withColumnsRenamed(links)
+
     def _with_day_number(self, rows: DataFrame, day: str) -> DataFrame:
         number = f"bigint(datediff({day}, {sql_literal(self.calendar.first)})) + 1"
         return rows.withColumn("sk_tempo", F.expr(number))
 
 
+def order_sales(star: Star) -> tuple[DataFrame, Column]:
+    """The sales for a report that needs no product or offer, and the aggregate that counts orders.
+
+    Each row has a ``line_count``. From the source it is a whole order. Stored lines of one order
+    may have been linked differently, so there the orders have to be counted as distinct.
+    """
+    if isinstance(star, SourceStar):
+        return star.orders(), F.count("*")
+    return star.read(FACT_SALES).withColumn("line_count", F.lit(1)), F.count_distinct("nk_pedido")
+
+
 def current_rows(star: Star, dimension: Table) -> DataFrame:
     """A dimension without its closed versions."""
     rows = star.read(dimension)
@@ -77,7 +96,7 @@ def current_rows(star: Star, dimension: Table) -> DataFrame:
 
 
 def with_dates(facts: DataFrame, star: Star, *columns: str) -> DataFrame:
-    """Add calendar columns to facts. The calendar has a row per day, so it is broadcast."""
+    """Add calendar columns to facts. The calendar is broadcast; the date type bounds its rows."""
     days = star.read(DIM_DATE).selectExpr("sk_tempo", *columns)
     return facts.join(F.broadcast(days), "sk_tempo")
 
@@ -110,7 +129,8 @@ def linked_orders(sources: Sources, star: Star) -> DataFrame:
 
 def linked_costs(sources: Sources, star: Star) -> DataFrame:
     """Each product's present cost and surrogate key, so that lines get both from one join."""
-    return with_keys(extracts.current_costs(sources), star, DIM_PRODUCT)
+    keys = current_rows(star, DIM_PRODUCT).select(DIM_PRODUCT.key, DIM_PRODUCT.surrogate)
+    return extracts.current_costs(sources).join(keys, DIM_PRODUCT.key, "left")
 
 
 def facts_by_natural_key(star: Star) -> DataFrame:

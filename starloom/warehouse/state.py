@@ -3,17 +3,17 @@
 import json
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import union_all
+from starloom.session import run_together
+from starloom.sources.order_system import BEGINNING
 from starloom.sources.store import Draft, TableStore
 from starloom.sources.tables import Table
-from starloom.warehouse.schema import CONTROL, LOADED_TABLES, WAREHOUSE_TABLES
-
-# The mark of a loader that has loaded nothing yet.
-BEGINNING = datetime(1900, 1, 1)
+from starloom.warehouse.schema import CONTROL, LOADED_TABLES, ORIGINS, QUARANTINE, WAREHOUSE_TABLES
 
 OK = "OK"
 FAILED = "ERRO"
@@ -81,6 +81,16 @@ class Warehouse(TableStore):
         """The change stamp up to which the table is loaded. A lost mark means none is."""
         return self._control_row(table).ultimo_registro or BEGINNING
 
+    def source_marks(self) -> dict[Table, datetime]:
+        """Each loader's mark, under the source table whose rows it loads."""
+        return {origin: self.mark(table) for table, origin in ORIGINS.items()}
+
+    def tidy(self) -> list[str]:
+        """Compact every table, and return the folders that no table needs any more."""
+        tables = (*WAREHOUSE_TABLES, QUARANTINE)
+        run_together(self.spark, (partial(self.compact, table) for table in tables))
+        return [folder for table in tables for folder in self.obsolete_folders(table)]
+
     def last_run(self, table: Table) -> datetime:
         """The clock of the last run that tried to load the table."""
         return self._control_row(table).ultima_execucao or BEGINNING

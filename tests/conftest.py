@@ -10,7 +10,7 @@ from starloom.sources.order_system import Sources
 from starloom.sources.scratch import Scratch
 from starloom.sources.store import TableStore
 from tests.odd_rows import odd_tables
-from tests.support import write_source
+from tests.support import customer, product, write_source
 
 JVM_OPTIONS = (
     "-Xmx4g",
@@ -64,6 +64,17 @@ def make_sources(spark, tmp_path_factory):
     return make
 
 
+@pytest.fixture
+def run_query(spark, tmp_path_factory):
+    """Run a ready-made query on lists of rows. Unless given, there is one product and customer."""
+
+    def run(query, **tables):
+        tables = {"products": [product()], "customer_accounts": [customer()]} | tables
+        return query(spark, write_source(tmp_path_factory.mktemp("source"), tables))
+
+    return run
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "store"))

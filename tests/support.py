@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -84,6 +85,12 @@ def write_source(folder, tables):
     return str(folder)
 
 
+def stored_rows(store, table):
+    """How many rows have ever been written for a table, its retired keys included."""
+    files = Path(store.location.removeprefix("file:")).glob(f"{table.name}*/**/*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def duck(source_dir):
     """A DuckDB connection with a view for each source table."""
     connection = duckdb.connect()

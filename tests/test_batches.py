@@ -2,11 +2,11 @@
 
 from datetime import date
 
-import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starloom.plans import batches
+from starloom.sources.store import TableStore
 from starloom.sources.tables import Table, fields
 from starloom.warehouse.schema import VALIDITY
 from tests.support import same_rows
@@ -35,13 +35,21 @@ def test_retried_tasks_change_neither_counts_nor_keys(spark, store, scratch, man
     assert same_rows(store.read(MERGED), [(1000 - n, n, -n, n) for n in range(1000)])
 
 
-def test_upsert_counts_keys_and_keeps_their_surrogates(spark, store):
+def test_upsert_counts_every_change_and_skips_a_batch_that_comes_again(spark, store):
     counts = [
-        batches.upsert_changes(store, MERGED, changes(spark, *steps), ["step"], ["value"])
-        for steps in ((0, 2), (2, 7))
+        batches.upsert_changes(
+            TableStore(spark, store.location),
+            MERGED,
+            changes(spark, *steps),
+            ["step"],
+            ["value"],
+            batch_id=batch_id,
+        )
+        for batch_id, steps in ((0, (0, 2)), (1, (2, 7)), (1, (2, 7)), (0, (0, 2)))
     ]
-    assert counts == [{"insert": 2, "update": 0}, {"insert": 1, "update": 2}]
-    assert same_rows(store.read(MERGED), [(1, 0, 0, 60), (2, 1, 1, 40), (3, 2, 2, 50)])
+    assert [tuple(count.values()) for count in counts] == [(2, 0), (1, 4), (0, 0), (0, 0)]
+    merged = TableStore(spark, store.location).read(MERGED)
+    assert same_rows(merged, [(1, 0, 0, 60), (2, 1, 1, 40), (3, 2, 2, 50)])
 
 
 def test_history_is_unlimited_and_skips_changes_it_already_holds(spark, store):

@@ -28,6 +28,12 @@ def test_kpi_is_shown(location, capsys):
     assert "|2012|" in shown and "crescimento_yoy_pct" in shown
 
 
+def test_drill_shows_the_lines_of_an_order(spark, location, capsys):
+    fact = Warehouse(spark, location).read(FACT_SALES).first()
+    assert main(["drill", location, "--orders", str(fact.nk_pedido), "1"]) == 0
+    assert f"|{fact.nk_detalhe}" in capsys.readouterr().out
+
+
 def test_audit_is_saved_and_finds_a_first_load_complete(spark, location, sample_dir, tmp_path):
     output = str(tmp_path / "months")
     source = ["--source", sample_dir, "--clock", "2013-01-01"]

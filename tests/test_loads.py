@@ -6,6 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
+from starloom.audits import loads as audits
 from starloom.audits.integrity import check_star
 from starloom.functions.dates import DateRange
 from starloom.operators.checks import TOO_LONG
@@ -14,15 +15,16 @@ from starloom.plans.dimensions import load_dimensions
 from starloom.plans.facts import load_facts, preview_facts
 from starloom.plans.refresh import refresh_warehouse, start_run
 from starloom.plans.repairs import backfill_year, quarantined_lines, retry_quarantined
+from starloom.plans.resync import resync_facts
 from starloom.plans.run import LoadError, LoadOptions, Run
 from starloom.plans.scope import scope_of_changes
 from starloom.reports import kpis, publishing
-from starloom.sources.order_system import ORDER_DETAILS, STAMP, Sources
-from starloom.warehouse import schema
+from starloom.sources.order_system import BEGINNING, ORDER_DETAILS, STAMP, Sources
+from starloom.warehouse import drill, schema
 from starloom.warehouse.extracts import STANDARD_CALENDAR, extract_sales
 from starloom.warehouse.schema import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, QUARANTINE
 from starloom.warehouse.star import facts_by_natural_key, register_views
-from starloom.warehouse.state import BEGINNING, FAILED, OK, Warehouse
+from starloom.warehouse.state import FAILED, OK, Warehouse
 from tests.support import (
     at,
     customer,
@@ -204,6 +206,19 @@ def test_interrupted_fact_load_keeps_its_first_batch_and_its_old_mark(spark, aft
     assert stopped.control[FACT_SALES.name].status == OK
 
 
+@pytest.mark.parametrize("published", [1, 2])
+def test_interrupted_fact_load_counts_like_an_undisturbed_one(spark, after, sources, published):
+    warehouse, allowed = after(FIRST), list(range(published))
+    options = LoadOptions(months_per_batch=1, before_publish=lambda _: allowed.pop())
+    with pytest.raises(LoadError):
+        load_facts(Run(warehouse, SECOND, options), sources)
+    resumed = Warehouse(spark, warehouse.location)
+    assert resumed.read(FACT_SALES).count() == 1 + published
+    for clock in (SECOND, LATER):
+        load_facts(Run(resumed, clock), sources)
+        assert counters(resumed, FACT_SALES) == (3, 1)
+
+
 def test_damaged_dimension_is_found_and_cannot_double_facts(after, sources):
     warehouse = after(FIRST)
     warehouse.publish(warehouse.write(DIM_PRODUCT, warehouse.read(DIM_PRODUCT)))
@@ -241,6 +256,92 @@ def test_repairs_recover_late_and_rejected_lines_without_touching_marks(spark, a
     assert Warehouse(spark, warehouse.location).control == control
 
 
+def test_resync_corrects_adds_and_removes_lines_once(after, sources, store):
+    warehouse = after(SECOND)
+    control, run = dict(warehouse.control), Run(warehouse, LATER)
+    publishing.refresh_monthly_summary(warehouse, store)
+    lines = sources.history(ORDER_DETAILS).where("sales_order_detail_id <> 2")
+    thinned = sources.with_rows({ORDER_DETAILS: lines})
+    shown = ["merge_action", "nk_detalhe", "sk_venda", "nk_cliente", "produto_stamp", "data_carga"]
+    old, new = at("2012-01-01"), at(EDITED)
+    assert same_rows(
+        resync_facts(run, thinned).select(*shown, "custo_padrao", "data_atualizacao"),
+        [
+            ("update", 1, 1, 2, old, FIRST, 20, LATER),
+            ("delete", 2, 2, 1, old, FIRST, 10, FIRST),
+            ("keep", 3, 3, 1, new, SECOND, 20, SECOND),
+            ("insert", 5, 4, 1, new, LATER, 20, LATER),
+        ],
+    )
+    assert values(resync_facts(run, thinned), "merge_action") == [("keep",)] * 3
+    summary = publishing.refresh_monthly_summary(warehouse, store)
+    assert same_rows(summary.select("mes", "receita_total"), [(5, 200), (2, 5), (6, 50)])
+    assert warehouse.control == control
+
+
+def test_tidying_changes_no_row_and_names_only_unused_folders(spark, after):
+    warehouse = after(SECOND)
+    before = {table: values(warehouse.read(table)) for table in schema.WAREHOUSE_TABLES}
+    obsolete = warehouse.tidy()
+    assert obsolete and warehouse.tidy() == obsolete
+    reopened = Warehouse(spark, warehouse.location)
+    for table, rows in before.items():
+        assert same_rows(reopened.read(table), rows)
+        for (only_folder,) in reopened.partitions(table).values():
+            assert f"{reopened.location}/{table.name}/{only_folder}" not in obsolete
+
+
+def test_drilling_finds_facts_under_their_stored_date_and_opens_only_its_month(spark, after):
+    warehouse = after(SECOND)
+    january = drill.sales_on(warehouse, DateRange(date(2011, 12, 30), date(2012, 1, 10)))
+    assert values(january, "nk_detalhe", "nome_produto", "cliente", "receita_liquida") == [
+        (1, "Kettle", "Ana Lima", 200)
+    ]
+    assert all("201201" in file for file in january.inputFiles() if FACT_SALES.name in file)
+    by_order = drill.sales_with(warehouse, "nk_pedido", spark.sql("VALUES 2L, 2L, 4L"))
+    assert values(by_order, "nk_detalhe") == [(2,)]
+
+
+def test_published_kpis_hide_sales_on_closed_versions(after, store):
+    tables = publishing.publish_kpis(after(SECOND), store, SECOND.date())
+    assert same_rows(
+        publishing.report_totals(store, tables),
+        [
+            ("kpi_monthly_revenue", 3, 280),
+            ("kpi_average_ticket", 3, 280),
+            ("kpi_category_margin", 1, 50),
+            ("kpi_top_products", 1, 50),
+            ("kpi_quota_attainment", 0, 0),
+            ("kpi_territory_share", 0, 0),
+            ("kpi_promotion_impact", 0, 0),
+            ("kpi_yoy_growth", 2, 280),
+            ("kpi_customer_rfm", 1, 280),
+            ("kpi_quarterly_seasonality", 2, 280),
+        ],
+    )
+
+
+def test_audits_measure_closed_versions_drift_and_missed_changes(after, sources):
+    warehouse = after(SECOND)
+    assert same_rows(
+        audits.revenue_by_version_state(warehouse),
+        [
+            ("dim_produto", 2012, 0, 2, 0, 230, 100),
+            ("dim_produto", 2013, 1, 0, 50, 0, 0),
+            ("dim_cliente", 2012, 2, 0, 230, 0, 0),
+            ("dim_cliente", 2013, 1, 0, 50, 0, 0),
+        ],
+    )
+    drifted = ("data_venda", "nk_cliente", "custo_padrao", "frete_rateado")
+    assert same_rows(
+        audits.frozen_column_drift(sources, warehouse),
+        [*((1, column, 200, FIRST) for column in drifted), (2, "custo_padrao", 30, FIRST)],
+    )
+    assert values(audits.changes_behind_mark(sources.at(SECOND), after(FIRST))) == [
+        (5, 2, at("2012-01-01"), at(EDITED), at("2012-01-01"), 5, False)
+    ]
+
+
 def test_reset_empties_and_seeds_only_the_eight_tables(spark, after):
     warehouse = after(SECOND)
     warehouse.reset()

@@ -1,5 +1,6 @@
 """Stored tables, and the scratch space beside them."""
 
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -8,7 +9,7 @@ import pytest
 
 from starloom.sources.order_system import Sources
 from starloom.sources.scratch import Scratch, shared_location
-from starloom.sources.store import ConcurrentWriteError, TableStore
+from starloom.sources.store import ConcurrentWriteError, Draft, TableStore
 from starloom.sources.tables import RUN_CLOCK, Field, Table, fields
 from starloom.warehouse import exports
 from tests.support import at, same_rows, values
@@ -53,6 +54,26 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, store):
     assert same_rows(store.read(PARTS), [(1, 1), (2, 1), (3, 1)])
 
 
+def test_revised_rows_move_vanish_and_return_before_and_after_compaction(spark, store):
+    table = replace(PARTS, key="sk")
+    store.publish(store.write(table, parts(spark, (1, 1), (2, 1), (3, 2), (4, 3))))
+    store.publish(store.revise(table, parts(spark, (1, 2)), parts(spark, (1, 1), (3, 2))))
+    assert same_rows(store.read(table), [(1, 2), (2, 1), (4, 3)])
+    store.publish(store.revise(table, parts(spark, (1, 1), (3, 2)), parts(spark, (1, 2))))
+    reader, expected = TableStore(spark, store.location), [(1, 1), (2, 1), (3, 2), (4, 3)]
+    assert same_rows(reader.read(reader.table("parts")), expected)
+
+    store.compact(table)
+    assert same_rows(store.read(table), expected) and len(store.read(table).inputFiles()) == 3
+    assert store.partitions(table)["3"] == reader.partitions(table)["3"]
+
+
+def test_newest_catalog_is_found_at_every_version(spark, store):
+    for version in range(1, 19):
+        store.publish(Draft(PARTS, last_key=version))
+        assert TableStore(spark, store.location).last_key(PARTS) == version
+
+
 def test_second_writer_is_refused(spark, store):
     rival = TableStore(spark, store.location)
     store.publish(store.write(PLAIN, spark.range(1)))

@@ -1,7 +1,9 @@
 """The streaming jobs when changes arrive out of order and twice, and a batch is cut short."""
 
+from datetime import date
 from functools import partial
 from random import Random
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,10 +16,21 @@ from starloom.streaming import facts, lateness, orders, products, sql, summaries
 from starloom.streaming.feeds import change_stream
 from starloom.streaming.replay import load_known_dimensions
 from starloom.warehouse.exports import PUBLISHED_SALES
-from starloom.warehouse.schema import FACT_SALES
+from starloom.warehouse.schema import FACT_SALES, QUARANTINE
 from starloom.warehouse.star import facts_by_natural_key
 from tests.odd_rows import odd_tables
-from tests.support import matches_sql, write_rows
+from tests.support import (
+    at,
+    customer,
+    line,
+    matches_sql,
+    order,
+    product,
+    same_rows,
+    stored_rows,
+    values,
+    write_rows,
+)
 
 
 @pytest.fixture
@@ -93,3 +106,115 @@ def test_order_assembly(deliver, store, odd_dir):
 def test_lateness(deliver, store, odd_dir):
     deliver(partial(lateness.stream_lateness, store=store), lateness.DAILY_LATENESS, ORDER_DETAILS)
     assert matches_sql(store.read(lateness.DAILY_LATENESS), sql.STREAM_LATE_CHANGE_MONITOR, odd_dir)
+
+
+LATER = "2013-01-01"
+# Ids of rows that no later batch touches.
+BULK = range(100, 600)
+
+
+@pytest.fixture
+def feed(spark, store, tmp_path):
+    """Run a job on one more batch; return how many rows that wrote to each ``watched`` table."""
+
+    def run(job, rows, *watched):
+        before = [stored_rows(store, table) for table in watched]
+        for table, landing in rows.items():
+            (tmp_path / table.name).mkdir(exist_ok=True)
+            write_rows(tmp_path / table.name / f"{uuid4().hex}.parquet", table, landing)
+        streams = (change_stream(spark, str(tmp_path / table.name), table) for table in rows)
+        job(*streams, checkpoint=str(tmp_path / "checkpoint"))
+        return [stored_rows(store, table) - old for table, old in zip(watched, before, strict=True)]
+
+    return run
+
+
+def test_earlier_state_corrects_the_fixed_columns_of_one_fact(feed, make_sources, store):
+    sources = make_sources(
+        products=[product(cost=1), product(2, cost=5)],
+        customer_accounts=[customer()],
+        order_headers=[order(1, "2012-01-05"), order(2, "2012-02-05")],
+    )
+    run = start_run(sources, store.location, LAST_RUN)
+    load_known_dimensions(run, sources)
+    job = partial(facts.stream_facts, sources=sources, run=run)
+    feed(job, {ORDER_DETAILS: [line(1, 30, 2, 2, on=LATER), *(line(n, 1) for n in BULK)]})
+    late = [line(1, 10), line(1, 99, order=9, on="2014-01-01")]
+    assert feed(job, {ORDER_DETAILS: late}, FACT_SALES, QUARANTINE) == [2, 1]
+    fact = facts_by_natural_key(run.warehouse).where("nk_detalhe = 1")
+    assert values(fact, "data_venda", "custo_padrao", "receita_liquida", "custo_total") == [
+        (date(2012, 1, 5), 1, 30, 5)
+    ]
+
+
+def test_late_product_state_rewrites_only_the_version_before_it(feed, make_sources, store):
+    job = partial(products.stream_versions, sources=make_sources(), store=store)
+    feed(job, {PRODUCTS: [product(cost=1), product(cost=3, on="2014-01-01"), *map(product, BULK)]})
+    assert feed(job, {PRODUCTS: [product(cost=2, on=LATER)]}, products.PRODUCT_VERSIONS) == [3]
+    versions = products.product_versions(store).where("nk_produto = 1")
+    assert same_rows(
+        versions.select("custo_padrao", "valid_to", "registro_atual"),
+        [(1, at(LATER), False), (2, at("2014-01-01"), False), (3, None, True)],
+    )
+
+
+def test_moved_line_changes_only_its_two_months(feed, make_sources, store):
+    sources = make_sources(
+        products=[product()],
+        customer_accounts=[customer()],
+        order_headers=[order(month, f"2012-0{month}-05") for month in (1, 2, 3)],
+    )
+    job = partial(summaries.stream_months, sources=sources, store=store)
+    feed(job, {ORDER_DETAILS: [line(1, 10), line(2, 5, 2), *(line(n, 1, 3) for n in BULK)]})
+    tables = summaries.LINE_MONTHS, summaries.MONTHLY_REVENUE
+    assert feed(job, {ORDER_DETAILS: [line(1, 20, order=2, on=LATER)]}, *tables) == [2, 3]
+    assert same_rows(
+        summaries.monthly_revenue(store), [(2012, 2, 2, 1, 25, 25), (2012, 3, 500, 1, 500, 500)]
+    )
+    assert feed(job, {ORDER_DETAILS: [line(1, 10)]}, *tables) == [0, 0]
+
+
+def test_reassigned_order_changes_only_its_two_customers(feed, make_sources, store):
+    ids = [1, 2, *BULK]
+    sources = make_sources(
+        products=[product()],
+        customer_accounts=[customer(n) for n in ids],
+        order_details=[line(n, 10 * n, order=n) for n in ids],
+    )
+    job = partial(summaries.stream_customers, sources=sources, store=store)
+    first = [order(1, "2014-01-01"), order(2, "2014-12-31"), *(order(n, customer=n) for n in BULK)]
+    feed(job, {ORDER_HEADERS: first})
+    moved = {ORDER_HEADERS: [order(2, "2014-12-31", customer=2, on=LATER)]}
+    assert feed(job, moved, summaries.CUSTOMER_ORDERS, summaries.CUSTOMER_ACTIVITY) == [2, 3]
+    assert same_rows(
+        summaries.customer_segments(store, TODAY).where("nk_cliente < 3"),
+        [
+            (1, date(2014, 1, 1), 365, 1, 10, "Ocasional"),
+            (2, date(2014, 12, 31), 1, 1, 20, "Ocasional"),
+        ],
+    )
+
+
+def test_late_header_rewrites_only_its_own_lines(feed, store):
+    job = partial(orders.stream_assembly, store=store)
+    lines = [line(1, 30), *(line(n, 1, order=n) for n in BULK)]
+    feed(job, {ORDER_HEADERS: [order(n) for n in BULK], ORDER_DETAILS: lines})
+    shown = "has_header", "frete_rateado", "modified_date"
+    waiting = orders.assembled_lines(store).where("nk_detalhe = 1")
+    assert values(waiting, *shown) == [(False, None, at("2012-01-01"))]
+
+    header = {ORDER_HEADERS: [order(sub_total=120, freight=8, on=LATER)], ORDER_DETAILS: []}
+    assert feed(job, header, orders.ORDER_STATES, orders.ASSEMBLED_LINES) == [1, 2]
+    joined = orders.assembled_lines(store).where("nk_detalhe = 1")
+    assert values(joined, *shown) == [(True, 2, at(LATER))]
+
+
+def test_a_change_is_late_only_beyond_a_full_day(feed, store):
+    commits = ["2012-01-02", "2012-01-02 00:00:00.5", "2012-01-02 00:00:00.5"]
+    changes = [line(1, 1, on=commit, stamp="2012-01-01") for commit in commits]
+    early = line(2, 1, on="2012-02-29 23:59:59.5", stamp="2012-03-01")
+    feed(partial(lateness.stream_lateness, store=store), {ORDER_DETAILS: [*changes, early]})
+    assert same_rows(
+        store.read(lateness.DAILY_LATENESS),
+        [(date(2012, 1, 1), 2, 1, 86_400), (date(2012, 3, 1), 1, 0, -1)],
+    )
