@@ -13,6 +13,7 @@ import pytest
 from starloom.plans import queries as load_queries
 from starloom.plans import replay
 from starloom.plans.sql import LOAD_FACT_SALES
+from starloom.sources.order_system import ORDER_DETAILS
 from tests.support import matches_sql
 
 PACKAGES = ("streaming", "plans", "sources", "warehouse", "reports", "audits", "mining")
@@ -44,7 +45,8 @@ def shared_runs(tmp_path_factory):
     def refresh_once(sources, location, calendar, clock, options):
         folder = Path(location.removeprefix("file:"))
         catalogs = tuple(path.read_text() for path in sorted(folder.glob("_catalog/*.json")))
-        run = (catalogs, calendar, clock, options)
+        source_files = tuple(sources.history(ORDER_DETAILS).inputFiles())
+        run = (source_files, catalogs, calendar, clock, options)
         with locks[run]:
             if run in outcomes:
                 shutil.copytree(outcomes[run], folder, dirs_exist_ok=True)
