@@ -1,11 +1,10 @@
 """Running numpy code over Arrow batches of text, in slices of bounded size."""
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import islice, pairwise
+from itertools import pairwise
 from pathlib import Path
-from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +12,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-T = TypeVar("T")
-
 # Working arrays are a small multiple of this, or of the one text that is longer.
 SLICE_BYTES = 2 << 20
 
@@ -36,6 +33,11 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def strings(values: pa.Array) -> list[str]:
+    """``to_pylist`` for many short strings, without a scalar object for each."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where runs of these sizes start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -137,32 +139,33 @@ class Words:
         plain = plain.dictionary_encode()
         return Words(plain.dictionary, plain.indices.to_numpy()[self.codes], self.bounds)
 
-    def spellings(self) -> list[str]:
-        """The distinct words as Python strings."""
-        return self.distinct.to_numpy(zero_copy_only=False).tolist()
 
+class WordMemo:
+    """Remembers, in about ``capacity`` bytes, what ``compute`` gives for arrays of distinct words.
 
-class WordMemo(Generic[T]):
-    """Remembers what ``compute`` gives for about ``capacity`` short words.
-
-    When full it forgets its newer half, since frequent words tend to be met early.
+    When full it forgets its newest quarter, since frequent words tend to be met early.
     """
 
-    LONGEST_WORD = 64
-
-    def __init__(self, compute: Callable[[list[str]], Iterable[T]], capacity: int = 600_000):
+    def __init__(
+        self, compute: Callable[[pa.Array], pa.Array], result: pa.DataType, capacity: int = 40 << 20
+    ):
         self._compute = compute
         self._capacity = capacity
-        self._known: dict[str, T] = {}
-
-    def __call__(self, words: list[str]) -> list[T]:
-        results = list(map(self._known.get, words))
-        if len(self._known) > self._capacity:
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
-        places = [place for place, result in enumerate(results) if result is None]
-        new_words = [words[place] for place in places]
-        for place, word, result in zip(places, new_words, self._compute(new_words)):
-            results[place] = result
-            if len(word) <= self.LONGEST_WORD:
-                self._known[word] = result
-        return results
+        self._words = pa.array([], pa.large_string())
+        self._values = pa.array([], result)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        # This way round, the hash table is the small one and stays in the processor's cache.
+        asked_at = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[asked_at.drop_null()] = pc.indices_nonzero(asked_at.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+
+        self._values = pa.concat_arrays([self._values, self._compute(words.take(new))])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        values = self._values.take(places)
+        while len(self._words) and self._words.nbytes + self._values.nbytes > self._capacity:
+            kept = len(self._words) * 3 // 4
+            self._words, self._values = self._words[:kept], self._values[:kept]
+        return values

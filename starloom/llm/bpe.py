@@ -17,8 +17,15 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
 
-from starloom.llm.batches import arrow_function, cut_bytes, flat_bytes, map_texts, offsets_of
-from starloom.llm.token_ids import WordwiseEncoder, flat_ids, splits_into_words
+from starloom.llm.batches import (
+    arrow_function,
+    cut_bytes,
+    flat_bytes,
+    map_texts,
+    offsets_of,
+    strings,
+)
+from starloom.llm.token_ids import WordwiseEncoder, flat_ids, flatten, splits_into_words
 
 # The byte-level pre-tokeniser's pieces. Merges never cross them.
 _PIECES = regex.compile(
@@ -152,9 +159,11 @@ class Vocabulary:
                 ids += [self._added[part]] if part in self._added else encode_plain(part)
             return ids
 
-        def encode_words(words: list[str]) -> list[list[int]]:
+        def encode_words(words: pa.Array) -> pa.Array:
+            words = strings(words)
             any_added = self._added and added.search("".join(words))
-            return list(map(encode_with_added if any_added else encode_plain, words))
+            encode = encode_with_added if any_added else encode_plain
+            return cut_bytes(*flatten(list(map(encode, words))))
 
         return WordwiseEncoder(encode_words, self._added)
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from starloom.llm.batches import Words, map_texts, offsets_of, ranges, run_sums, slices
+from starloom.llm.batches import Words, map_texts, offsets_of, ranges, run_sums, slices, strings
 from starloom.llm.corpus import SampleBound, labelled_sample
 
 UNDETERMINED = "und"
@@ -54,7 +54,7 @@ class _Subwords:
     @classmethod
     def of(cls, texts: pa.Array) -> "_Subwords":
         words = Words.of(texts).folded(_NOT_LETTERS)
-        marked = [f"<{word}>" if word else "" for word in words.spellings()]
+        marked = [f"<{word}>" if word else "" for word in strings(words.distinct)]
         sizes = np.fromiter(map(len, marked), np.int64)
         offsets = offsets_of(sizes)
         characters = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4")

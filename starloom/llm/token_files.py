@@ -26,12 +26,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starloom.llm.batches import cut_bytes, map_batches, slices, text_slices, whole_text
+from starloom.llm.batches import (
+    cut_bytes,
+    flat_bytes,
+    map_batches,
+    offsets_of,
+    slices,
+    text_slices,
+    whole_text,
+)
 from starloom.llm.token_ids import PACKED, WordwiseEncoder, flatten, splits_into_words
 from starloom.sources.folders import Folder
 
 _SHARDS = "shard int, name string, dtype string, documents long, null_ids long, tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
+_LINE_WORDS = 24
 
 
 class LibraryEncoder:
@@ -51,18 +60,36 @@ class LibraryEncoder:
     def _wordwise(self) -> WordwiseEncoder | None:
         settings = json.loads(self._description)
         added = [token["content"] for token in settings["added_tokens"]]
-        return WordwiseEncoder(self._encode_each, added) if splits_into_words(settings) else None
+        return WordwiseEncoder(self._encode_words, added) if splits_into_words(settings) else None
 
     @cached_property
     def largest_id(self) -> int:
         return max(self._tokenizer.get_vocab().values())
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes each byte-level token stands for."""
+        vocabulary, sizes = self._tokenizer.get_vocab(), np.zeros(self.largest_id + 1, np.int64)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for id_, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[id_] = len(token.content.encode())
+        return sizes
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets."""
         if self._wordwise:
             return self._wordwise(texts)
         return flatten(self._encode_each(texts.to_pylist()))
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A call costs as much as a word, so encode lines of words and part their ids again."""
+        data, offsets = flat_bytes(words)
+        starts_line = ~self._wordwise.can_follow(words)
+        starts_line[::_LINE_WORDS] = True
+        lines = cut_bytes(data, offsets[np.append(starts_line, True)]).view(pa.large_string())
+        ids, _ = flatten(self._encode_each(lines.to_pylist()))
+        return cut_bytes(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
     def _encode_each(self, texts: list[str]) -> list[list[int]]:
         # A batch call would start a thread for every core of the machine in each task.
         return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

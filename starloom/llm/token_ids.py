@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import WordMemo, Words, arrow_function, cut_bytes, flat_bytes, offsets_of
+from starloom.llm.batches import BLANK, WordMemo, Words, arrow_function, flat_bytes, offsets_of
 
 PACKED = np.dtype("<u4")
 
@@ -73,23 +73,22 @@ class WordwiseEncoder:
     stretch of text before it, so no cut is made ahead of what could be one.
     """
 
-    def __init__(
-        self, encode_words: Callable[[list[str]], list[list[int]]], added_tokens: Iterable[str]
-    ):
-        self._encode_words = encode_words
-        self._packed = WordMemo(self._pack)
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], added_tokens: Iterable[str]):
+        self._packed = WordMemo(encode_words, pa.large_binary())
         self._first_bytes = np.arange(256) > ord(" ")
         self._first_bytes[[*_SPACE_LEADS, *(token.encode()[0] for token in added_tokens)]] = False
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets."""
         words = Words.of(texts, self._first_bytes)
-        packed = pa.array(self._packed(words.spellings()), pa.large_binary())
-        ids, offsets = flat_ids(packed.take(words.codes))
+        ids, offsets = flat_ids(self._packed(words.distinct).take(words.codes))
         return ids, offsets[words.bounds]
 
-    def _pack(self, words: list[str]) -> np.ndarray:
-        return cut_bytes(*flatten(self._encode_words(words))).to_numpy(zero_copy_only=False)
+    def can_follow(self, words: pa.Array) -> np.ndarray:
+        """Which words begin with a cut, so that they keep their ids after any other word."""
+        data, offsets = flat_bytes(words)
+        first, second = (data.take(offsets[:-1] + at, mode="clip") for at in (0, 1))
+        return (np.diff(offsets) > 1) & BLANK[first] & self._first_bytes[second]
 
 
 def flatten(id_lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:

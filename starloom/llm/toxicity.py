@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import WordMemo, Words, map_texts, run_sums
+from starloom.llm.batches import WordMemo, Words, map_texts, run_sums, strings
 from starloom.llm.corpus import SampleBound, labelled_sample
 
 THRESHOLD = 0.7
@@ -107,7 +107,7 @@ class ToxicityModel:
             blank = Dictionary.train([])
             return cls(blank, blank, np.zeros((_LENGTHS, _LENGTHS)), 0.0, 0.0)
 
-        spellings = words.spellings()
+        spellings = strings(words.distinct)
         telling = in_toxic * _has_telling_stem(words.distinct, in_toxic, in_ordinary)
         toxic = Dictionary.train(_draw(spellings, telling if telling.any() else in_toxic))
         ordinary = Dictionary.train(_draw(spellings, in_ordinary))
@@ -128,16 +128,17 @@ class ToxicityModel:
     def score_batch(self, texts: pa.Array) -> np.ndarray:
         """:meth:`score` for texts in memory."""
         words = Words.of(texts).folded(_PUNCTUATION)
-        evidence = np.array(self._evidence_of(words.spellings()), float)
+        evidence = self._evidence_of(words.distinct).to_numpy()
         strength = _strength(evidence[words.codes], words.bounds)
         return _sigmoid(self.slope * strength + self.intercept)
 
     @cached_property
-    def _evidence_of(self) -> WordMemo[float]:
-        return WordMemo(self._measure)
+    def _evidence_of(self) -> WordMemo:
+        return WordMemo(self._measure, pa.float64())
 
-    def _measure(self, words: list[str]) -> list[float]:
-        return self.evidence[self.toxic.lengths(words), self.ordinary.lengths(words)].tolist()
+    def _measure(self, words: pa.Array) -> pa.Array:
+        windows = strings(words)
+        return pa.array(self.evidence[self.toxic.lengths(windows), self.ordinary.lengths(windows)])
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

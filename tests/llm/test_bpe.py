@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -73,9 +74,9 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 
 def test_memo_stays_right_when_it_overflows():
-    memo = WordMemo(lambda words: [word.upper() for word in words], capacity=4)
+    memo = WordMemo(pc.utf8_upper, pa.large_string(), capacity=80)
     for letters in ("abcdef", "afgh", "bxyzg"):
-        assert memo(list(letters)) == list(letters.upper())
+        assert memo(pa.array(letters, pa.large_string())).to_pylist() == list(letters.upper())
 
 
 def test_odd_rows_survive_a_round_trip(spark, library):

@@ -1,11 +1,16 @@
 """Token files against the tokenizers library, and read the way a trainer would."""
 
 import zlib
+from functools import cache
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
@@ -14,10 +19,16 @@ from starloom.llm import queries, token_files
 from starloom.llm.token_files import LibraryEncoder, read_token_files, write_token_files
 from starloom.llm.token_ids import tokenizer_path, unpack_ids
 from tests.llm.corpora import odd_documents, prose, read_rows, table, tuples, with_clashing_columns
+from tests.llm.test_bpe import EXAMPLES, TEXTS
+
+
+@cache
+def library(name):
+    return Tokenizer.from_file(tokenizer_path(name))
 
 
 def library_ids(texts, name="byte_bpe_50k.json", end_id=0):
-    tokenizer = Tokenizer.from_file(tokenizer_path(name))
+    tokenizer = library(name)
     encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [[*encoding.ids, end_id] for encoding in encodings]
 
@@ -27,6 +38,18 @@ def stored(spark, location):
     return sorted(rows.collect(), key=lambda row: row.start)
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return LibraryEncoder(Path(tokenizer_path()).read_text("utf-8"))
+
+
+@EXAMPLES
+@given(st.lists(TEXTS, min_size=1, max_size=8))
+def test_encoding_by_words_equals_encoding_whole_texts(encoder, texts):
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert [[*part, 0] for part in np.split(ids, offsets[1:-1])] == library_ids(texts)
+
+
 def test_query_equals_the_library_on_the_sample(spark, sample_dir):
     docs = sorted(read_rows(sample_dir, "documents"), key=lambda doc: doc["doc_id"])
     id_lists = library_ids(doc["text"] for doc in docs)
