@@ -178,7 +178,8 @@ class SplittingTree:
     def blocks(self, spark: SparkSession) -> DataFrame:
         """The ``shard`` of every ``block`` of every ``stream``. Each task walks its own subtree."""
         schema = "shard long, stream long, block long"
-        return map_batches(spark.range(self.shards), self._deal, schema)
+        # Spark would take the result for as small as the list of shards, and broadcast it.
+        return map_batches(spark.range(self.shards), self._deal, schema).hint("merge")
 
     def leaves(self, wanted: range) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each wanted shard with, per stream, the blocks of all shards before it and its own."""
