@@ -90,15 +90,27 @@ def composite_importance(branches: Sequence[Branch], attenuation: float) -> list
 def _ruled_out(branches: Sequence[Branch], roles: list[int], in_content: list[bool]) -> list[bool]:
     """The nodes inside what the markup calls furniture.
 
-    A header inside the content belongs to it, and a suspect name such as ``has-sidebar`` does
-    not count on an element that wraps the headline or the main element.
+    A header inside the content belongs to it. An article inside another is a comment on it, and
+    suspect like a form or a telling name, but no suspicion counts against an element that wraps
+    the headline or the main element. Without a headline, the first article stands for it.
     """
+    articles = [place for place, role in enumerate(roles) if role == Role.ARTICLE]
+    in_article = _inherited(branches, [role == Role.ARTICLE for role in roles])
+    nested = {place for place in articles if in_article[branches[place].parent]}
     wraps = [branch.has_headline or role == Role.MAIN for branch, role in zip(branches, roles)]
+    if articles and not any(wraps):
+        wraps[articles[0]] = True
     for place in range(len(branches) - 1, 0, -1):
         wraps[branches[place].parent] |= wraps[place]
-    excused = {Role.FURNITURE: [False] * len(roles), Role.HEADER: in_content, Role.SUSPECT: wraps}
-    marked = [role in excused and not excused[role][place] for place, role in enumerate(roles)]
-    return _inherited(branches, marked)
+
+    def is_marked(place: int) -> bool:
+        if roles[place] == Role.SUSPECT or place in nested:
+            return not wraps[place]
+        if roles[place] == Role.HEADER:
+            return not in_content[place]
+        return roles[place] == Role.FURNITURE
+
+    return _inherited(branches, [is_marked(place) for place in range(len(branches))])
 
 
 def _article_extent(
@@ -106,20 +118,20 @@ def _article_extent(
 ) -> range:
     """The places from the headline to the end of the last element like the article's body.
 
-    The body is the article element around the main text, or else the outermost element that has
-    running text of its own around it.
+    The body is the article element around the main text, whose headline lies in the same parent
+    or nowhere. Without one, it is the outermost element around it with running text of its own.
     """
-    above = list(_ancestry(branches, main))
-    articles = [place for place in above if roles[place] == Role.ARTICLE]
-    if articles:
+    above, first_possible = list(_ancestry(branches, main)), 0
+    if articles := [place for place in above if roles[place] == Role.ARTICLE]:
         parts = {articles[0]}
+        first_possible = branches[articles[0]].parent or articles[0]
     else:
         prose = (at for at in above[:-1] if at in kept and not branches[at].has_headline)
         body = branches[min(prose, default=main)].kind
         parts = {place for place, branch in enumerate(branches) if branch.kind == body}
     inside = _inherited(branches, [place in parts for place in range(len(branches))])
     last = max(place for place, is_inside in enumerate(inside) if is_inside)
-    headlines = [place for place in kept if branches[place].has_headline and place <= last]
+    headlines = [at for at in kept if branches[at].has_headline and first_possible <= at <= last]
     return range(min(*parts, max(headlines, default=last)), last + 1)
 
 

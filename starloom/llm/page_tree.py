@@ -21,6 +21,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LAYOUT_SWITCH = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_]\S*", re.IGNORECASE)
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])[0-9]+\b")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -195,7 +196,7 @@ def _describe(name: str, attributes: str) -> _Tag:
     """A start tag's label, which pages made from one template share, and what it claims."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     names = f"{values.get('class', '')} {values.get('id', '')}"
-    words = {word.lower() for word in _NAME_PARTS.findall(names)}
+    words = {word.lower() for word in _NAME_PARTS.findall(_LAYOUT_SWITCH.sub("", names))}
     kinds = {name, values.get("role", "").lower()}
 
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))

@@ -28,6 +28,8 @@ from starloom.sources.scratch import Scratch
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]+)"
 # From this many bytes on, blocks that differ only in digits, such as dates, are the same text.
 _TEMPLATE_BYTES = 20
+# These labels say so little that only siblings count as being of one kind.
+_ANONYMOUS = ("div", "td")
 
 _FEATURE = pa.struct({"feature": pa.int64(), "weight": pa.int32()})
 _NODE = pa.struct(
@@ -127,7 +129,10 @@ class _SitePage(PageTree):
         self.keys, self.kinds = [site], [site]
         for node in self.nodes[1:]:
             self.keys.append(_hash((self.keys[node.parent], node.label, node.ordinal)))
-            self.kinds.append(_hash((self.kinds[node.parent], node.label)))
+            if node.label in _ANONYMOUS:
+                self.kinds.append(_hash((self.keys[node.parent], node.label, node.has_headline)))
+            else:
+                self.kinds.append(_hash((self.kinds[node.parent], node.label)))
         marks = [(int(node.role), node.has_headline) for node in self.nodes]
         self.layout = _hash((self.keys, marks))
 

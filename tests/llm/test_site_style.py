@@ -28,6 +28,14 @@ LABELLED = {
         '{legal}</div><div class="post-{n}"><div class="post-header"><h1>{title}</h1></div>'
         '<div class="text">{first}{rest}</div></div><div class="sidebar">{long}</div></div></form>'
     ),
+    "nested": (
+        '<form><div>{other}</div><article class="no-ads"><h2>{title}</h2>{first}{rest}'
+        "<article>{long}</article></article></form>"
+    ),
+    "site-name": (
+        "<div><h1>Site</h1></div><div>{legal}</div><article><h2>{title}</h2>{first}{rest}</article>"
+    ),
+    "headline": "<div>{other}</div><div><h1>{title}</h1>{first}{rest}</div><div>{other}</div>",
 }
 UNLABELLED = {
     "opaque": (
