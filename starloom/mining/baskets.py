@@ -14,6 +14,9 @@ from starloom.sources.order_system import Sources
 from starloom.sources.scratch import Scratch
 from starloom.warehouse.extracts import STANDARD_CALENDAR, loadable_sales
 
+# The baskets of a best seller go to one task only below this size; larger ones stay distributed.
+_ITEMS_PER_TASK = 2_000_000
+
 
 def frequent_product_sets(
     sources: Sources,
@@ -42,7 +45,9 @@ def frequent_product_sets(
     # On sequences of one basket each, PrefixSpan mines item sets, and unlike FPGrowth it can stop
     # at a given size. It takes a share of its input and uses that share's ceiling.
     support = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
-    miner = PrefixSpan(minSupport=support, maxPatternLength=max_size)
+    miner = PrefixSpan(
+        minSupport=support, maxPatternLength=max_size, maxLocalProjDBSize=_ITEMS_PER_TASK
+    )
     sets = miner.findFrequentSequentialPatterns(baskets).selectExpr("sequence[0] AS ids", "freq")
     return sets.where(f"size(ids) > 1 AND freq >= {needed}").select(
         F.expr("array_join(sort_array(ids), ',') AS product_ids"),
