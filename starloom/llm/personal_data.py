@@ -151,8 +151,9 @@ def _with_spans(docs: DataFrame, kept: Column, trust: Trust, seeds: DataFrame |
     """The column ``kept`` and the ``spans`` of each row."""
     scratch = Scratch(docs.sparkSession)
     text_key = F.expr("struct(doc_id, xxhash64(text) AS content) AS text_key")
-    found = map_texts(_find_mentions, "text", _MENTIONS).alias("found")
-    mentions = scratch.keep(docs.select(text_key, found).select("text_key", F.inline("found")))
+    # Exploded from a named column, the search would run a second time for an inferred filter.
+    found = F.inline(map_texts(_find_mentions, "text", _MENTIONS))
+    mentions = scratch.keep(docs.select(text_key, found))
 
     strict = mentions.where("kind IS NOT NULL")
     all_seeds = strict.select("identifier", "kind")
