@@ -93,7 +93,8 @@ def stored_rows(store, table):
 
 def duck(source_dir):
     """A DuckDB connection with a view for each source table."""
-    connection = duckdb.connect()
+    # With several threads on a busy machine, DuckDB now and then answers these queries differently.
+    connection = duckdb.connect(config={"threads": 1})
     for table in SOURCE_TABLES:
         connection.sql(f"CREATE VIEW {table.name} AS FROM '{source_dir}/{table.name}.parquet'")
     return connection
