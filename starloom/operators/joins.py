@@ -11,6 +11,8 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 _BLANK_ROWS = 4096
 
+Span = tuple[int, int | None, int | None]
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """``rows.join(table, key, how)`` for keys of which one may hold a large share of the rows.
@@ -62,12 +64,16 @@ class KeyFilter:
     Up to ``limit`` keys are broadcast as they are. Beyond that, their span is cut into ``limit``
     equal blocks and the occupied blocks are broadcast instead. So the filter never loses a
     wanted row but may pass its neighbours; an exact join or filter has to follow.
+
+    A caller that knows the keys' ``span``, as their count, lowest and highest, saves a job.
     """
 
-    def __init__(self, keys: DataFrame, key: str, limit: int = MAX_BROADCAST_KEYS):
-        count, low, high = keys.selectExpr(
-            f"count({key})", f"coalesce(min({key}), 0)", f"coalesce(max({key}), -1)"
-        ).first()
+    def __init__(
+        self, keys: DataFrame, key: str, limit: int = MAX_BROADCAST_KEYS, span: Span | None = None
+    ):
+        span = span or keys.selectExpr(f"count({key})", f"min({key})", f"max({key})").first()
+        count, low, high = (value or 0 for value in span)
+        self._is_empty = not count
         self._shift = ((high - low) // limit).bit_length() if count > limit else 0
         block_size = 1 << self._shift
         self._low, self._high = low - low % block_size, high - high % block_size + block_size - 1
@@ -76,6 +82,8 @@ class KeyFilter:
 
     def near(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows that may have a wanted key. The keys' span is pushed into the scan."""
+        if self._is_empty:
+            return rows.where("false")
         in_span = rows.where(f"{key} >= {self._low} AND {key} <= {self._high}")
         in_block = F.expr(f"shiftright({key}, {self._shift}) = _block")
         return in_span.join(self._blocks, in_block, "left_semi")

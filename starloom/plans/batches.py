@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import literal
 from starloom.operators.changes import CHANGE_COUNT, net_changes
-from starloom.operators.checks import Rule, Violation
-from starloom.operators.joins import KeyFilter, lookup
+from starloom.operators.checks import DUPLICATE_KEY, Rule, Violation, duplicate_keys
+from starloom.operators.joins import KeyFilter, Span, lookup
 from starloom.operators.merges import IS_CURRENT, VALID_FROM, overwrite_matches, supersede
 from starloom.operators.ordering import number_rows
+from starloom.session import run_together
 from starloom.sources.scratch import Scratch
 from starloom.sources.store import Draft, TableStore
 from starloom.sources.tables import Table
@@ -41,20 +42,28 @@ _LAST_BATCH = "last_batch"
 class Batch:
     """Staged changes to ``table``.
 
-    ``inserts`` are the new ones among the ``rows``, with their surrogate keys. ``counts`` holds
-    the number of rows per action, ``newest`` the largest stamp that was not rejected and
-    ``updated_partitions`` the partitions that hold a row to update. ``violations`` are the rules
-    that the inserts and updates break.
+    ``inserts`` are the new ones among the ``rows``, with their surrogate keys. ``spans`` holds
+    the number of rows and the lowest and highest key per action, ``newest`` the largest stamp that
+    was not rejected and ``updated_partitions`` the partitions that hold a row to update.
+    ``violations`` are the rules that the inserts and updates break.
     """
 
     table: Table
     rows: DataFrame
     inserts: DataFrame
-    counts: dict[str, int]
+    spans: dict[str, Span]
     newest: datetime | None
     updated_partitions: frozenset[str]
     violations: tuple[Violation, ...]
 
+    @property
+    def counts(self) -> dict[str, int]:
+        return {action: count for action, (count, _, _) in self.spans.items()}
+
+    def key_filter(self, action: str) -> KeyFilter:
+        """A filter for the keys of the rows with the given action."""
+        return KeyFilter(self.marked(action), self.table.key, span=self.spans[action])
+
     def count(self, *actions: str) -> int:
         """The number of rows with one of the given actions."""
         return sum(self.counts[action] for action in actions)
@@ -114,47 +123,68 @@ def stage(
     order: Sequence[str],
     scratch: Scratch,
     rules: Sequence[Rule] = (),
+    check_keys: bool = False,
 ) -> Batch:
     """Write, count and check the changes, and number the inserts in ``order``.
 
-    The first column of ``order`` is the change stamp.
+    The first column of ``order`` is the change stamp. ``check_keys`` also looks for repeated keys.
     """
-    staging, measurements = Observation(), _measurements(table, order[0], rules)
+    staging, measurements = Observation(), _measurements(table.key, order[0], rules)
     identified = classified.withColumn(_ROW_ID, F.monotonically_increasing_id())
     rows = scratch.keep(identified.observe(staging, *map(F.expr, measurements)))
     measured = staging.get
 
-    counts = dict(zip(ACTIONS, measured["counts"], strict=True))
     breaches = zip(rules, measured["breaches"], strict=True)
     violations = [Violation(rule.column, rule.problem, *breach) for rule, breach in breaches]
-    inserts = rows.where(f"{ACTION} = '{INSERT}'")
-    if counts[INSERT]:
-        # Only the sort columns go through the numbering's extra passes.
-        narrow, last_key = inserts.select(_ROW_ID, *order), store.last_key(table)
-        numbers = number_rows(narrow, [*order, _ROW_ID], table.surrogate, scratch, last_key)
-        inserts = inserts.join(numbers.drop(*order), _ROW_ID)
-    else:
-        inserts = inserts.where("false").withColumn(table.surrogate, F.col(_ROW_ID))
-    return Batch(
+    batch = Batch(
         table,
         rows,
-        inserts,
-        counts,
+        rows.where("false").withColumn(table.surrogate, F.col(_ROW_ID)),
+        dict(zip(ACTIONS, measured["spans"], strict=True)),
         measured["newest"],
         frozenset(measured["updated_partitions"]),
         tuple(violation for violation in violations if violation.row_count),
     )
+    numbering = partial(_numbered_inserts, batch, order, scratch, store.last_key(table))
+    checking = partial(_repeated_keys, batch) if check_keys else list
+    inserts, repeated = run_together(store.spark, [numbering, checking])
+    return replace(batch, inserts=inserts, violations=(*repeated, *batch.violations))
+
+
+def _numbered_inserts(
+    batch: Batch, order: Sequence[str], scratch: Scratch, last_key: int
+) -> DataFrame:
+    """Only the sort columns go through the numbering's extra passes."""
+    if not batch.count(INSERT):
+        return batch.inserts
+    inserts = batch.marked(INSERT)
+    narrow = inserts.select(_ROW_ID, *order)
+    numbers = number_rows(narrow, [*order, _ROW_ID], batch.table.surrogate, scratch, last_key)
+    return inserts.join(numbers.drop(*order), _ROW_ID)
+
 
+def _repeated_keys(batch: Batch) -> list[Violation]:
+    """The violation, if any, of a natural key that comes more than once in the batch."""
+    if batch.count(INSERT, UPDATE) < 2:
+        return []
+    key = batch.table.key
+    repeated = duplicate_keys(batch.marked(INSERT, UPDATE).selectExpr(key), [key])
+    row_count, first_key = repeated.selectExpr("sum(row_count)", f"min({key})").first()
+    return [Violation(key, DUPLICATE_KEY, row_count, first_key)] if row_count else []
 
-def _measurements(table: Table, stamp: str, rules: Sequence[Rule]) -> list[str]:
+
+def _measurements(key: str, stamp: str, rules: Sequence[Rule]) -> list[str]:
     """The aggregates that are observed while a batch is staged."""
-    counts = ", ".join(f"count_if({ACTION} = '{action}')" for action in ACTIONS)
+    spans = ", ".join(
+        f"struct(count_if({has}), min(if({has}, {key}, NULL)), max(if({has}, {key}, NULL)))"
+        for has in (f"{ACTION} = '{action}'" for action in ACTIONS)
+    )
     breaking = (f"{ACTION} IN ('{INSERT}', '{UPDATE}') AND ({rule.broken_when})" for rule in rules)
     breaches = ", ".join(
-        f"struct(count_if({broken}), min(if({broken}, {table.key}, NULL)))" for broken in breaking
+        f"struct(count_if({broken}), min(if({broken}, {key}, NULL)))" for broken in breaking
     )
     return [
-        f"array({counts}) AS counts",
+        f"array({spans}) AS spans",
         f"array({breaches}) AS breaches",
         f"max(if({ACTION} <> '{REJECT}', {stamp}, NULL)) AS newest",
         f"collect_set(if({ACTION} = '{UPDATE}', {STORED_IN}, NULL)) AS updated_partitions",
@@ -169,8 +199,7 @@ def write_upserts(
     inserts = batch.inserts.selectExpr(*table.columns)
     if not batch.updated_partitions:
         return store.write(table, inserts) if batch.count(INSERT) else Draft(table)
-    updates = batch.marked(UPDATE)
-    keys = KeyFilter(updates, table.key)
+    updates, keys = batch.marked(UPDATE), batch.key_filter(UPDATE)
     refreshed = update(store.read_near(table, keys, table.key, batch.updated_partitions), updates)
     homes = {
         field.name: F.col(STORED_IN).cast(field.type)
@@ -195,15 +224,13 @@ def write_versions(store: TableStore, batch: Batch, run_date: date) -> tuple[Dra
         raise ValueError(f"{table.name} must be partitioned by {IS_CURRENT}")
     if not batch.count(INSERT):
         return Draft(table), 0
-    changed, current = batch.marked(INSERT), store.read(table, partitions=())
-    if has_current := _CURRENT_PARTITION in store.partitions(table):
-        keys = KeyFilter(changed, table.key)
-        current = store.read_near(table, keys, table.key, [_CURRENT_PARTITION])
+    current = store.read_near(table, batch.key_filter(INSERT), table.key, [_CURRENT_PARTITION])
     rows = supersede(current, batch.inserts, table.key, table.surrogate, run_date)
     written = Observation()
     rows = rows.observe(written, F.expr(f"count_if(NOT {IS_CURRENT}) AS closed"))
-    closing = current.join(changed, table.key, "left_semi")
-    draft = store.revise(table, rows, closing) if has_current else store.write(table, rows)
+    closing = current.join(batch.marked(INSERT), table.key, "left_semi")
+    is_first = not store.partitions(table)
+    draft = store.write(table, rows) if is_first else store.revise(table, rows, closing)
     return draft, written.get["closed"]
 
 

@@ -3,15 +3,15 @@
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from starloom.operators import checks
-from starloom.operators.checks import DUPLICATE_KEY, Rule, Violation
+from starloom.operators.checks import DUPLICATE_KEY, Rule
 from starloom.plans import batches
-from starloom.plans.batches import INSERT, UPDATE, Batch
+from starloom.plans.batches import INSERT, Batch
 from starloom.sources.scratch import Scratch
 from starloom.sources.store import ConcurrentWriteError, Draft
 from starloom.sources.tables import Table
@@ -81,8 +81,9 @@ class Run:
         A repeated key is always fatal, except in a type 2 dimension, where it is another version.
         """
         rules = [*checks.required_rules(table), *checks.length_rules(table), *rules]
-        batch = batches.stage(self.warehouse, table, classified, order, scratch, rules)
-        batch = replace(batch, violations=(*_repeated_keys(batch), *batch.violations))
+        batch = batches.stage(
+            self.warehouse, table, classified, order, scratch, rules, check_keys=True
+        )
         for violation in batch.violations:
             log.warning("%s: %s", table.name, violation)
 
@@ -111,13 +112,3 @@ class Run:
             self.warehouse.publish_control(control, draft)
         elif draft.changes_rows:
             self.warehouse.publish(draft)
-
-
-def _repeated_keys(batch: Batch) -> list[Violation]:
-    """The violation, if any, of a natural key that comes more than once in the batch."""
-    if batch.count(INSERT, UPDATE) < 2:
-        return []
-    key = batch.table.key
-    repeated = checks.duplicate_keys(batch.marked(INSERT, UPDATE).selectExpr(key), [key])
-    row_count, first_key = repeated.selectExpr("sum(row_count)", f"min({key})").first()
-    return [Violation(key, DUPLICATE_KEY, row_count, first_key)] if row_count else []
