@@ -24,6 +24,8 @@ _BUCKET_BITS = 17
 # The bucket of a subword that would run past the end of its word. Its embedding stays zero.
 _NO_SUBWORD = 1 << _BUCKET_BITS
 _CALIBRATION_EXAMPLES = 3_000
+# The most characters in a training example, and in one step of summing a word.
+_PIECE = 512
 
 
 @dataclass(frozen=True)
@@ -69,11 +71,16 @@ class _Subwords:
 
     def sums(self, table: np.ndarray) -> np.ndarray:
         """Per text, the sum of the rows of ``table`` that its subwords fall on."""
-        by_word = np.empty((len(self.offsets) - 1, table.shape[1]))
-        for part in slices(self.offsets, 1 << 14):
-            offsets = self.offsets[part.start : part.stop + 1]
+        # A script without blanks makes very long words, so each is summed in pieces.
+        pieces = -(-np.diff(self.offsets) // _PIECE)
+        starts = np.repeat(self.offsets[:-1], pieces) + _PIECE * ranges(0 * pieces, pieces)
+        edges = np.append(starts, self.offsets[-1])
+        by_piece = np.empty((len(starts), table.shape[1]))
+        for part in slices(edges, 1 << 14):
+            offsets = edges[part.start : part.stop + 1]
             rows = table.take(self.buckets[:, offsets[0] : offsets[-1]], axis=0).sum(axis=0)
-            by_word[part] = run_sums(rows, offsets - offsets[0])
+            by_piece[part] = run_sums(rows, offsets - offsets[0])
+        by_word = run_sums(by_piece, offsets_of(pieces))
         codes, bounds = self.words.codes, self.words.bounds
         return np.column_stack([run_sums(column[codes], bounds) for column in by_word.T.copy()])
 
@@ -87,7 +94,8 @@ class _Subwords:
         for text, start, end in zip(texts, starts, np.minimum(starts + lengths, ends)):
             codes = self.words.codes[start:end]
             places = ranges(self.offsets[codes], self.offsets[codes + 1] - self.offsets[codes])
-            buckets = self.buckets[:, places]
+            skipped = random.integers(len(places) - _PIECE) if len(places) > _PIECE else 0
+            buckets = self.buckets[:, places[skipped : skipped + _PIECE]]
             if len(places):
                 yield text, buckets[buckets != _NO_SUBWORD]
 

@@ -57,6 +57,15 @@ def test_the_whole_text_counts(model):
     assert model.identify_batch(pa.array([text])).field("lang").to_pylist() == ["east"]
 
 
+def test_scripts_without_blanks_are_learned_and_read_whole():
+    scripts = {"one": "天地人山川", "two": "天地あいう"}
+    labels = list(scripts) * 10
+    texts = [prose(n, 400, scripts[name]).replace(" ", "") for n, name in enumerate(labels)]
+    fitted = LanguageModel.from_examples(pa.array(texts), labels, Training(steps=500))
+    guesses = fitted.identify_batch(pa.array([texts[0] + 500 * texts[1], "山川"]))
+    assert guesses.field("lang").to_pylist() == ["two", "one"]
+
+
 def test_odd_rows_can_be_learned_from_and_identified(spark):
     docs = with_clashing_columns(table(spark, odd_documents()))
     fitted = LanguageModel.fit(docs, Training(steps=500))
