@@ -122,8 +122,8 @@ def bootstrap(graph: DataFrame, seeds: DataFrame, trust: Trust, scratch: Scratch
         labelled = lookup(graph, known, "identifier")
         trusted = scratch.keep(_trusted_patterns(labelled, trust))
         proposed = lookup(labelled.where("kind IS NULL"), trusted, "pattern", "inner")
-        found = proposed.groupBy("identifier").agg(F.max("verdict").alias("verdict"))
-        found = scratch.keep(found.select("identifier", "verdict.*"))
+        found = proposed.groupBy("identifier").agg(F.max("finding").alias("finding"))
+        found = scratch.keep(found.select("identifier", "finding.*"))
         if found.isEmpty():
             return known
         known = scratch.keep(known.unionByName(found))
@@ -180,9 +180,9 @@ def _trusted_patterns(labelled: DataFrame, trust: Trust) -> DataFrame:
     )
     confidence = F.max("support") / (F.sum("weight") + trust.doubt)
     kind = F.max(F.struct("support", "kind"))["kind"]
-    verdict = F.struct(F.round(confidence, 9).alias("confidence"), kind.alias("kind"))
-    scored = by_kind.groupBy("pattern").agg(verdict.alias("verdict"))
-    return scored.where(F.col("verdict.confidence") >= trust.least_confidence)
+    finding = F.struct(F.round(confidence, 9).alias("confidence"), kind.alias("kind"))
+    scored = by_kind.groupBy("pattern").agg(finding.alias("finding"))
+    return scored.where(F.col("finding.confidence") >= trust.least_confidence)
 
 
 def _find_mentions(texts: pa.Array) -> pa.Array:

@@ -68,11 +68,11 @@ def main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
     distinct = outlines.groupBy("layout", "wording").agg(F.min("nodes").alias("nodes"))
     visits = distinct.select("layout", F.posexplode("nodes").alias("place", "visit"))
     visits = scratch.keep(visits.select("layout", "place", "visit.*"))
-    verdicts = scratch.keep(_prune_layouts(visits, style_tree(visits), pruning))
+    layouts = scratch.keep(_prune_layouts(visits, style_tree(visits), pruning))
 
     # Reading the pages a second time is cheaper than storing their text in between.
     schema = "page_id long, url string, layout long, blocks array<struct<place: int, text: string>>"
-    return lookup(map_batches(pages, _blocks, schema), verdicts, "layout").selectExpr(
+    return lookup(map_batches(pages, _blocks, schema), layouts, "layout").selectExpr(
         "page_id",
         "url",
         "array_join(filter(blocks, block -> kept[block.place]).text, '\\n') AS text",
