@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.llm.batches import whole_text
 from starloom.operators.joins import lookup
 
 # The most common function words of English, German, French and Spanish.
@@ -77,7 +78,7 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, bound: SampleBound) ->
 
     usable = texts.where(F.octet_length("text").between(1, bound.size // 8))
     sample = usable.join(drawn, [name for name in labels.columns if name in texts.columns])
-    sample = sample.groupBy(*order).agg(F.min("text").alias("text"))
+    sample = sample.groupBy(*order).agg(F.min(whole_text("text")).alias("text"))
     filled = F.sum(F.octet_length("text")).over(Window.orderBy(*order))
     sample = sample.withColumn("filled", filled).where(F.col("filled") <= bound.size)
     return sample.orderBy(*order).select("text", "label").toArrow()

@@ -80,6 +80,13 @@ def test_without_both_kinds_of_example_nothing_is_rejected(spark, labels):
     assert {row[0] for row in docs.select(undecided.score("text")).collect()} == {0.5}
 
 
+def test_malformed_bytes_can_be_learned_from_and_scored(spark):
+    # The bytes are deliberately not UTF-8.
+    docs = spark.sql("VALUES (1L, string(X'61FF20C3')), (2L, 'fine') t(doc_id, text)")
+    fitted = ToxicityModel.fit(docs, label_table(spark, [(1, 1), (2, 0)]))
+    assert all(0 <= row[0] <= 1 for row in docs.select(fitted.score("text")).collect())
+
+
 def test_two_examples_are_enough_to_fit():
     texts = pa.array(["you grobnitz", "good morning"])
     fitted = ToxicityModel.from_examples(texts, np.array([True, False]))
