@@ -51,7 +51,9 @@ def with_rows(picks: DataFrame, docs: DataFrame) -> DataFrame:
 
     Repeated documents are thinned before the shuffle, which the join then shares.
     """
-    packed = docs.select(row_key(), F.struct("*").alias("row"))
+    # Stored keys have nullable fields. Left to the join, this cast would cost a second shuffle.
+    key = row_key().cast(picks.schema["row_key"].dataType).alias("row_key")
+    packed = docs.select(key, F.struct("*").alias("row"))
     copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
     return picks.join(packed.withColumn("copy", copy).where("copy = 1").drop("copy"), "row_key")
 

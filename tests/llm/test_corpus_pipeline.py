@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from starloom.llm.corpus import read_table
+from starloom.llm.corpus import read_table, row_key, with_rows
 from starloom.llm.token_ids import tokenizer_path
-from tests.llm.corpora import DOCUMENTS, odd_documents, prose, tuples, with_clashing_columns
+from tests.llm.corpora import DOCUMENTS, odd_documents, prose, table, tuples, with_clashing_columns
 from tests.llm.test_toxicity import examples, insulting
+from tests.support import final_plan
 
 
 def write_corpus(folder, rows, labels):
@@ -57,3 +58,10 @@ def test_empty_corpus_gives_an_empty_result(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, [], {}))
     assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]
     assert result.collect() == []
+
+
+def test_picked_rows_are_fetched_with_one_shuffle_of_the_texts(spark, scratch, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = scratch.keep(table(spark, odd_documents()))
+    picks = scratch.keep(docs.select(row_key()))
+    assert final_plan(with_rows(picks, docs), capsys).count("Exchange") == 2
