@@ -100,8 +100,8 @@ class Mix:
 
         words = quotas["quota"].to_numpy()
         block_words = max(recipe.block_words, -(-int(words.sum()) // _MAX_BLOCKS))
-        shards = -(-int(words.sum()) // recipe.shard_words)
-        tree = SplittingTree(-(-words // block_words), shards, recipe.seed)
+        self._shards = -(-int(words.sum()) // recipe.shard_words)
+        tree = SplittingTree(-(-words // block_words), self._shards, recipe.seed)
         drawn = self._streams(scratch).withColumn("block", F.expr(f"position DIV {block_words}"))
         self._draws = drawn.join(tree.blocks(spark), ["stream", "block"]).select(
             "row_key",
@@ -124,8 +124,12 @@ class Mix:
         )
 
     def shards(self) -> DataFrame:
-        """Each draw: its ``shard``, the ``words`` to use and the ``row``, in the order to read."""
-        filled = with_rows(self._draws, self._docs).repartition("shard")
+        """Each draw: its ``shard``, the ``words`` to use of its ``size``, and the ``row``.
+
+        Every shard is one partition, in the order to read.
+        """
+        filled = with_rows(self._draws, self._docs)
+        filled = filled.repartitionById(max(self._shards, 1), F.col("shard").cast("int"))
         return filled.sortWithinPartitions("shard", "slot").select("shard", "words", "size", "row")
 
     def documents(self) -> DataFrame:

@@ -80,6 +80,7 @@ def test_mix_is_the_same_however_the_rows_arrive_and_shards_are_mixed(spark, man
     second = Mix(with_clashing_columns(table(spark, rows[::-1], partitions=7)), recipe)
     drawn = first.shards().select("shard", "row.doc_id", "row.source", "words").collect()
     assert drawn == second.shards().select("shard", "row.doc_id", "row.source", "words").collect()
+    assert first.shards().where("shard <> spark_partition_id()").collect() == []
 
     words = Counter()
     for row in drawn:
