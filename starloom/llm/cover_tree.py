@@ -41,6 +41,16 @@ def farthest_first(cosines: np.ndarray, count: int) -> tuple[np.ndarray, np.ndar
     return order, chord(reached)
 
 
+def dense_spot(points: np.ndarray, radius: float) -> np.ndarray | None:
+    """A unit vector with over a quarter of the points within ``radius``, if one is found."""
+    neighbours = chord(points @ points.T) <= 2 * radius
+    total = points[neighbours[neighbours.sum(axis=1).argmax()]].sum(axis=0)
+    if not total.any():
+        return None
+    spot = unit(total[None])[0]
+    return spot if (chord(points @ spot) <= radius - SLACK).mean() > 1 / 4 else None
+
+
 class Level(NamedTuple):
     """The nodes at one scale. Node ``i`` is centred on point ``i``, so levels are nested.
 

@@ -1,10 +1,11 @@
 """Exact near duplicates among embeddings, by dual traversal of a cover tree per label.
 
 Spark builds the top of each tree, level by level, until every node fits one task as a *block*,
-and descends those levels with joins that drop the pairs of nodes whose covering radii keep them
-apart. Each block holds the rest of its tree (:mod:`starloom.llm.cover_tree`), and a task goes on
-from each remaining pair of blocks. Equal vectors take part once, and tasks return counts and
-spanning links rather than pairs.
+and descends those levels with joins. A pair of nodes is dropped if their covering radii keep them
+apart, and linked as a whole if they keep them close. Each block holds the rest of its tree
+(:mod:`starloom.llm.cover_tree`), and a task goes on from each remaining pair of blocks. Equal
+vectors take part once, a large group of near copies gets a narrow node of its own, and tasks
+return counts and spanning links rather than pairs.
 
 How much is pruned depends on the data. Vectors that fill many dimensions evenly leave the bounds
 nothing to work with, and then the time is quadratic in the size of a label.
@@ -24,7 +25,15 @@ from pyspark.sql import functions as F
 
 from starloom.llm.batches import map_batches
 from starloom.llm.corpus import uniform
-from starloom.llm.cover_tree import SLACK, CoverTree, chord, farthest_first, linked_pairs, unit
+from starloom.llm.cover_tree import (
+    SLACK,
+    CoverTree,
+    chord,
+    dense_spot,
+    farthest_first,
+    linked_pairs,
+    unit,
+)
 from starloom.llm.grouping import spanning_links, with_component_id
 from starloom.operators.joins import lookup, union_all
 from starloom.sources.scratch import Scratch
@@ -40,6 +49,8 @@ _MOST_CHILDREN = 32
 _CENTRE_SAMPLE = 256
 # Links are thinned for this many points at a time, which bounds the pairs held in memory.
 _LINKED_ROWS = 128
+# The zones around a dense spot. All points of the core link, and none of them to one outside.
+_CORE, _HALO, _OUTSIDE = range(3)
 
 
 @dataclass(frozen=True)
@@ -49,6 +60,19 @@ class Closeness:
     least_cosine: float = 0.93
     block_size: int = 2048
 
+    @property
+    def reach(self) -> float:
+        """The distance up to which unit vectors link."""
+        return float(chord(self.least_cosine))
+
+
+class _TreeTops(NamedTuple):
+    """The cells of each level, every cell's ``members``, and the trees of the ``blocks``."""
+
+    levels: list[DataFrame]
+    members: DataFrame
+    blocks: DataFrame
+
 
 class _Block(NamedTuple):
     tree: CoverTree
@@ -78,12 +102,13 @@ def near_duplicate_vectors(vectors: DataFrame, closeness: Closeness = Closeness(
     numbers = {"node": F.monotonically_increasing_id(), "lot": F.col("digest.a")}
     points = scratch.keep(points.where("digest IS NOT NULL").withColumns(numbers))
 
-    levels, blocks = _grow(points.drop("digest"), closeness, scratch)
-    tiles = _open_pairs(levels, closeness, scratch)
+    tops = _grow(points.drop("digest"), closeness, scratch)
+    tiles, close = _descend(tops.levels, closeness, scratch)
     for side in ("ours", "theirs"):
-        tiles = lookup(tiles, blocks.toDF(side, f"{side}_block"), side, "inner")
+        tiles = lookup(tiles, tops.blocks.toDF(side, f"{side}_block"), side, "inner")
     schema = "node long, links long, other long"
-    found = scratch.keep(map_batches(tiles, partial(_compare_blocks, closeness), schema))
+    compared = map_batches(tiles, partial(_compare_blocks, closeness), schema)
+    found = scratch.keep(compared.unionByName(_link_wholly(close, tops)))
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     counts = points.join(counts, "node", "left").selectExpr(
@@ -98,25 +123,29 @@ def near_duplicate_vectors(vectors: DataFrame, closeness: Closeness = Closeness(
     return linked.unionByName(alone).withColumn("kept", kept)
 
 
-def _grow(
-    points: DataFrame, closeness: Closeness, scratch: Scratch
-) -> tuple[list[DataFrame], DataFrame]:
-    """Split cells until all are blocks. Return the cells of each level, and the blocks' trees."""
+def _grow(points: DataFrame, closeness: Closeness, scratch: Scratch) -> _TreeTops:
+    """Split cells until all are blocks."""
     tally = F.count("*").alias("size"), F.min("lot").alias("first_lot")
+    outline = (
+        F.first("centre", ignorenulls=True).alias("centre"),
+        F.max("distance").alias("radius"),
+        F.sum("copies").alias("weight"),
+        F.min("node").alias("leader"),
+    )
     crowded = lookup(points, points.groupBy("cell").agg(*tally), "cell", "inner")
+    crowded = crowded.withColumn("zone", F.lit(_OUTSIDE))
     vector = points.schema["embedding"].dataType.simpleString()
     schema = (
         f"lot long, node long, copies long, embedding {vector}, "
-        "parent string, cell string, distance double, centre array<double>"
+        "parent string, cell string, zone long, distance double, centre array<double>"
     )
-    levels, settled = [], []
+    levels, members, settled = [], [], []
     while True:
         placed = map_batches(_chunks(crowded, closeness), partial(_place, closeness), schema)
         placed = scratch.keep(placed)
-        centre = F.first("centre", ignorenulls=True).alias("centre")
-        cells = placed.groupBy("parent", "cell")
-        cells = scratch.keep(cells.agg(centre, F.max("distance").alias("radius"), *tally))
+        cells = scratch.keep(placed.groupBy("parent", "cell", "zone").agg(*outline, *tally))
         levels.append(cells)
+        members.append(placed.select("cell", "node", "copies"))
 
         placed = lookup(placed, cells.select("cell", "size", "first_lot"), "cell", "inner")
         fits = F.col("size") <= closeness.block_size
@@ -125,7 +154,7 @@ def _grow(
         if cells.where(~fits).isEmpty():
             blocks = union_all(settled).groupBy("cell").agg(F.expr(_MEMBERS))
             trees = map_batches(blocks, partial(_plant, closeness), "cell string, block binary")
-            return levels, scratch.keep(trees)
+            return _TreeTops(levels, union_all(members), scratch.keep(trees))
 
 
 def _chunks(points: DataFrame, closeness: Closeness) -> DataFrame:
@@ -134,64 +163,109 @@ def _chunks(points: DataFrame, closeness: Closeness) -> DataFrame:
     samples = points.where(in_sample | F.expr("lot = first_lot")).groupBy("cell")
     samples = samples.agg(F.expr(_MEMBERS)).withColumnRenamed("members", "sample")
     chunk = F.expr(f"pmod(xxhash64(cell, lot), ceil(size / {closeness.block_size})) AS chunk")
-    chunks = points.groupBy("cell", "size", chunk).agg(F.expr(_MEMBERS))
+    chunks = points.groupBy("cell", "zone", "size", chunk).agg(F.expr(_MEMBERS))
     return lookup(chunks, samples, "cell", "inner")
 
 
-def _open_pairs(levels: list[DataFrame], closeness: Closeness, scratch: Scratch) -> DataFrame:
-    """The pairs of blocks, ``ours`` and ``theirs``, that the bounds above them leave open."""
+def _descend(
+    levels: list[DataFrame], closeness: Closeness, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Pairs of ``ours`` and ``theirs``: blocks that the bounds leave open, and cells they link."""
     pairs = levels[0].selectExpr("parent AS ours", "parent AS theirs").distinct()
     products = "zip_with(ours_child.centre, theirs_child.centre, (a, b) -> (a - b) * (a - b))"
-    distance = f"sqrt(aggregate({products}, 0D, (total, term) -> total + term))"
-    reach = f"{chord(closeness.least_cosine) + SLACK}D + ours_child.radius + theirs_child.radius"
-    finished = []
+    distance = F.expr(f"sqrt(aggregate({products}, 0D, (total, term) -> total + term))")
+    play = F.col("ours_child.radius") + F.col("theirs_child.radius") + SLACK
+    finished, close = [], []
     for cells in levels:
         children = union_all([cells, *finished])
         for side in ("ours", "theirs"):
-            child = f"struct(cell, centre, radius) AS {side}_child"
+            child = f"struct(cell, zone, centre, radius) AS {side}_child"
             pairs = lookup(pairs, children.selectExpr(f"parent AS {side}", child), side, "inner")
         pairs = pairs.where("ours <> theirs OR ours_child.cell <= theirs_child.cell")
-        pairs = pairs.where(f"{distance} <= {reach}")
-        pairs = pairs.selectExpr("ours_child.cell AS ours", "theirs_child.cell AS theirs")
+        pairs = pairs.where("ours <> theirs OR abs(ours_child.zone - theirs_child.zone) <= 1")
+        pairs = pairs.where(distance - play <= closeness.reach).select(
+            F.col("ours_child.cell").alias("ours"),
+            F.col("theirs_child.cell").alias("theirs"),
+            (distance + play < closeness.reach).alias("wholly"),
+        )
+        pairs = scratch.keep(pairs)
+        close.append(pairs.where("wholly").drop("wholly"))
         # The rows are small but stand for much work, so they are spread out by count.
         tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        pairs = scratch.keep(pairs).repartition(tasks, "ours", "theirs")
+        pairs = pairs.where("NOT wholly").drop("wholly").repartition(tasks, "ours", "theirs")
         blocks = cells.where(F.col("size") <= closeness.block_size)
         finished.append(blocks.withColumn("parent", F.col("cell")))
-    return pairs
+    return pairs, union_all(close)
+
+
+def _link_wholly(close: DataFrame, tops: _TreeTops) -> DataFrame:
+    """The ``links`` that nodes gain from pairs of ``close`` cells, and spanning links."""
+    cells = union_all(tops.levels).select("cell", "weight", "leader")
+    partners = close.selectExpr("stack(2, ours, theirs, theirs, ours) AS (cell, partner)")
+    partners = lookup(partners.distinct(), cells.toDF("partner", "links", "other"), "partner")
+    gains = partners.groupBy("cell").agg(
+        F.sum("links").alias("links"),
+        F.min("other").alias("other"),
+        F.expr("bool_or(cell = partner) AS with_itself"),
+    )
+    of_members = lookup(tops.members, gains, "cell", "inner").selectExpr(
+        "node", "links - if(with_itself, copies, 0) AS links", "other"
+    )
+    of_leaders = lookup(partners, cells, "cell")
+    return of_members.unionByName(of_leaders.selectExpr("leader AS node", "0L AS links", "other"))
 
 
 def _place(closeness: Closeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each point of a chunk to the nearest child of its cell."""
+    """Give each point of a chunk to a child of its cell.
+
+    The children of a crowded cell with a dense spot are the three zones around that. Any other
+    cell, and a core from then on, is split by the nearest centre.
+    """
+    zone_ends = closeness.reach / 2 - SLACK, closeness.reach * 3 / 2 + SLACK
     for row in _rows(batches):
-        parent, size, members = row["cell"].as_py(), row["size"].as_py(), row["members"].values
-        sample = _unit_vectors(row["sample"].values)
-        wanted = math.ceil(1.3 * size / closeness.block_size) if size > closeness.block_size else 1
-        order, gaps = farthest_first(sample @ sample.T, min(wanted, _MOST_CHILDREN, len(sample)))
-        centres = sample[order[gaps > SLACK]]
-        cosines = _unit_vectors(members) @ centres.T
-        nearest = cosines.argmax(axis=1)
-        # A centre that draws most of the points gets two children, so that every level shrinks.
-        shares = np.bincount((sample @ centres.T).argmax(axis=1), minlength=len(centres))
-        children = 2 * nearest + (2 * shares > len(sample))[nearest] * (row["chunk"].as_py() % 2)
+        parent, members = row["cell"].as_py(), row["members"].values
+        points, sample = _unit_vectors(members), _unit_vectors(row["sample"].values)
+        blocks, in_core = row["size"].as_py() / closeness.block_size, row["zone"].as_py() == _CORE
+        spot = None if in_core or blocks <= 1 else dense_spot(sample, zone_ends[_CORE])
+        if spot is None:
+            centres, children = _by_nearest_centre(points, sample, blocks, row["chunk"].as_py())
+            zones = np.full(len(points), _CORE if in_core else _OUTSIDE)
+        else:
+            centres = np.array([spot for _ in (_CORE, _HALO, _OUTSIDE)])
+            children = zones = np.searchsorted(zone_ends, chord(points @ spot))
         repeats = np.ones(len(members), bool)
-        repeats[np.unique(nearest, return_index=True)[1]] = False
+        repeats[np.unique(children, return_index=True)[1]] = False
         yield pa.record_batch(
             {field.name: values for field, values in zip(members.type, members.flatten())}
             | {
                 "parent": [parent] * len(members),
                 "cell": [f"{parent}/{child}" for child in children.tolist()],
-                "distance": chord(cosines.max(axis=1)),
-                "centre": pa.array(list(centres)).take(pa.array(nearest, mask=repeats)),
+                "zone": zones,
+                "distance": np.linalg.norm(points - centres[children], axis=1),
+                "centre": pa.array(list(centres)).take(pa.array(children, mask=repeats)),
             }
         )
 
 
+def _by_nearest_centre(
+    points: np.ndarray, sample: np.ndarray, blocks: float, chunk: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The centres of the children of a cell that fills so many blocks, and each point's child."""
+    wanted = math.ceil(1.3 * blocks) if blocks > 1 else 1
+    order, gaps = farthest_first(sample @ sample.T, min(wanted, _MOST_CHILDREN, len(sample)))
+    centres = sample[order[gaps > SLACK]]
+    nearest = (points @ centres.T).argmax(axis=1)
+    # A centre that draws most of the points gets two children, so that every level shrinks.
+    shares = np.bincount((sample @ centres.T).argmax(axis=1), minlength=len(centres))
+    children = 2 * nearest + (2 * shares > len(sample))[nearest] * (chunk % 2)
+    return np.repeat(centres, 2, axis=0), children
+
+
 def _plant(closeness: Closeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Build the tree of each block once."""
     for row in _rows(batches):
         members = row["members"].values
-        tree = CoverTree.build(_unit_vectors(members), chord(closeness.least_cosine) / 4)
+        tree = CoverTree.build(_unit_vectors(members), closeness.reach / 4)
         nodes, copies = (members.field(name).to_numpy()[tree.order] for name in ("node", "copies"))
         block = pickle.dumps(_Block(tree, nodes, copies))
         yield pa.record_batch({"cell": [row["cell"].as_py()], "block": [block]})

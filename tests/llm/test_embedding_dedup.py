@@ -8,8 +8,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from starloom.llm import queries, sql
-from starloom.llm.cover_tree import CoverTree, chord, linked_pairs, unit
+from starloom.llm import embedding_dedup, queries, sql
+from starloom.llm.batches import map_batches
+from starloom.llm.cover_tree import CoverTree, chord, dense_spot, linked_pairs, unit
 from starloom.llm.embedding_dedup import Closeness, near_duplicate_vectors
 from tests.llm.corpora import smallest_reachable, table, tuples, with_clashing_columns
 
@@ -26,6 +27,13 @@ def clusters(count, dimensions, seed=0):
     return (centres + spread * random.normal(size=(count, dimensions))).astype(np.float32)
 
 
+def brute_force(vectors, labels):
+    points = unit(vectors)
+    linked = (points @ points.T >= 0.93) & (labels[:, None] == labels)
+    groups = smallest_reachable(range(len(points)), lambda a, b: linked[a, b])
+    return [(n, int(linked[n].sum()) - 1, group, n == group) for n, group in enumerate(groups)]
+
+
 def test_levels_are_nested_separated_and_covering():
     tree = CoverTree.build(unit(clusters(300, 4)), finest_radius=0.1)
     for depth, level in enumerate(tree.levels[:-1]):
@@ -52,13 +60,37 @@ def test_groups_over_many_blocks_equal_brute_force(spark, dimensions, block_size
     vectors = clusters(500, dimensions)
     vectors[:80] = vectors[0] * 2.0 ** np.arange(-40, 40)[:, None]
     labels = np.arange(500) % 10 // 8
-    points = unit(vectors)
-    linked = (points @ points.T >= 0.93) & (labels[:, None] == labels)
-    groups = smallest_reachable(range(500), lambda a, b: linked[a, b])
-    expected = [(n, int(linked[n].sum()) - 1, group, n == group) for n, group in enumerate(groups)]
-
     rows = table(spark, zip(range(500), vectors, labels), VECTORS)
-    assert tuples(near_duplicate_vectors(rows, Closeness(0.93, block_size))) == tuples(expected)
+    found = near_duplicate_vectors(rows, Closeness(0.93, block_size))
+    assert tuples(found) == tuples(brute_force(vectors, labels))
+
+
+def test_dense_spot_needs_a_quarter_of_the_points():
+    axes = np.eye(12)
+    assert dense_spot(axes, 0.1) is None
+    assert dense_spot(axes, -1e-6) is None
+    assert dense_spot(axes[[*range(12), 5, 5, 5]], 0.1).tolist() == axes[5].tolist()
+
+
+def test_large_group_of_near_copies_is_linked_without_comparing_its_blocks(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    # 800 near copies, 20 vectors about as far from them as links reach, and 80 unrelated ones.
+    spread = np.repeat([0.05, 0.38, 100], [800, 20, 80])[:, None]
+    vectors = (1 + spread * random.normal(size=(900, 32))).astype(np.float32)
+    vectors[:30], labels = vectors[30:60], np.zeros(900, int)
+    compared = []
+
+    def counting(rows, work, result):
+        if "ours_block" in rows.columns:
+            compared.append(rows.count())
+        return map_batches(rows, work, result)
+
+    monkeypatch.setattr(embedding_dedup, "map_batches", counting)
+    rows = table(spark, zip(range(900), vectors, labels), VECTORS)
+    found = near_duplicate_vectors(rows, Closeness(0.93, block_size=40))
+    assert tuples(found) == tuples(brute_force(vectors, labels))
+    # Even in full blocks, the group alone would make 20 * 21 / 2 pairs.
+    assert compared[0] < 100
 
 
 def test_query_equals_its_sql(spark, tmp_path):
