@@ -81,6 +81,9 @@ class CoverTree:
         levels = [Level(places, np.zeros(len(points)))]
         for count in reversed(counts):
             joining = order[count : len(levels[-1].radius)]
+            if not len(joining):
+                levels.append(levels[-1])
+                continue
             nearest = cosines[np.ix_(joining, order[:count])].argmax(axis=1)
             owner = np.concatenate([places[:count], nearest], dtype=np.int32)[levels[-1].owner]
             radius = np.zeros(count)
@@ -106,7 +109,7 @@ def linked_pairs(left: CoverTree, right: CoverTree, least_cosine: float) -> np.n
         columns = np.flatnonzero(undecided.any(axis=0)[their_parents])
         open_pairs = undecided[our_parents[rows]][:, their_parents[columns]]
         cosines = left.points[rows] @ right.points[columns].T
-        if ours is left.levels[-1]:
+        if ours is left.levels[-1] and theirs is right.levels[-1]:
             linked[np.ix_(rows, columns)] |= open_pairs & (cosines >= least_cosine)
             break
 

@@ -28,6 +28,7 @@ from starloom.llm.corpus import uniform
 from starloom.llm.cover_tree import (
     SLACK,
     CoverTree,
+    Level,
     chord,
     dense_spot,
     farthest_first,
@@ -75,10 +76,17 @@ class _TreeTops(NamedTuple):
 
 
 class _Block(NamedTuple):
-    tree: CoverTree
+    """A tree as it is shuffled: with the ``vectors`` as given, not widened to double precision."""
+
+    vectors: np.ndarray
+    levels: tuple[Level, ...]
     nodes: np.ndarray
     copies: np.ndarray
 
+    @property
+    def tree(self) -> CoverTree:
+        return CoverTree(unit(self.vectors), np.arange(len(self.vectors)), self.levels)
+
 
 def near_duplicate_vectors(vectors: DataFrame, closeness: Closeness = Closeness()) -> DataFrame:
     """For each row: ``vec_id``, ``n_links`` to other rows, ``component_id`` and whether ``kept``.
@@ -267,7 +275,7 @@ def _plant(closeness: Closeness, batches: Iterator[pa.RecordBatch]) -> Iterator[
         members = row["members"].values
         tree = CoverTree.build(_unit_vectors(members), closeness.reach / 4)
         nodes, copies = (members.field(name).to_numpy()[tree.order] for name in ("node", "copies"))
-        block = pickle.dumps(_Block(tree, nodes, copies))
+        block = pickle.dumps(_Block(_vectors(members)[tree.order], tree.levels, nodes, copies))
         yield pa.record_batch({"cell": [row["cell"].as_py()], "block": [block]})
 
 
@@ -302,5 +310,9 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
     return (row for batch in batches for row in batch.to_struct_array())
 
 
+def _vectors(members: pa.StructArray) -> np.ndarray:
+    return members.field("embedding").flatten().to_numpy().reshape(len(members), -1)
+
+
 def _unit_vectors(members: pa.StructArray) -> np.ndarray:
-    return unit(members.field("embedding").flatten().to_numpy().reshape(len(members), -1))
+    return unit(_vectors(members))
