@@ -8,7 +8,8 @@ the time linear in the text.
 """
 
 import json
-from functools import cached_property, lru_cache
+import re
+from functools import cache, cached_property, lru_cache
 from pathlib import Path
 
 import ahocorasick
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
+from tokenizers import Regex, normalizers
 
 from starloom.llm.batches import (
     arrow_function,
@@ -27,14 +29,26 @@ from starloom.llm.batches import (
 )
 from starloom.llm.token_ids import WordwiseEncoder, flat_ids, flatten, splits_into_words
 
-# The byte-level pre-tokeniser's pieces. Merges never cross them.
-_PIECES = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
+# The byte-level pre-tokeniser's pieces, of letters, numbers and spaces. Merges never cross them.
+_PIECES = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 
 _REMEMBERED_PAIRS = 200_000
 
 
+@cache
+def _character_ranges(name: str) -> str:
+    """A class of characters as the tokenizers library knows it, spelled out for ``re``.
+
+    Every regex engine has its own version of Unicode, and would cut elsewhere around new letters.
+    """
+    # The four planes that hold scripts, without the surrogates.
+    characters = np.r_[:0xD800, 0xE000:0x40000].astype("<u4").tobytes().decode("utf-32-le")
+    members = normalizers.Replace(Regex(f"[^{name}]+"), "").normalize_str(characters)
+    codes = np.frombuffer(members.encode("utf-32-le"), "<u4")
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
+
+
 def _byte_spelling() -> dict[int, int]:
     """A vocabulary file spells the invisible bytes as U+0100 onwards; this maps them back."""
     invisible = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
@@ -110,6 +124,9 @@ class Vocabulary:
             raise ValueError("the tokenizer is not plain byte-level BPE")
         pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
         self._rules = [(a.translate(spelling), b.translate(spelling)) for a, b in pairs]
+        self._pieces = _PIECES.format(
+            L=_character_ranges(r"\p{L}"), N=_character_ranges(r"\p{N}"), S=_character_ranges(r"\s")
+        )
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self._ids = {
             text.translate(spelling): id_
@@ -144,12 +161,12 @@ class Vocabulary:
 
     @cached_property
     def _wordwise(self) -> WordwiseEncoder:
-        merges = Merges(self._ids, self._rules)
+        merges, pieces = Merges(self._ids, self._rules), re.compile(self._pieces)
         added = regex.compile(r"(\L<tokens>)", tokens=list(self._added))
 
         def encode_plain(text: str) -> list[int]:
             ids = []
-            for piece in _PIECES.findall(text):
+            for piece in pieces.findall(text):
                 ids += merges.encode(piece.encode().decode("latin-1"))
             return ids
 

@@ -24,7 +24,7 @@ FRAGMENTS = [
     "\n\n",
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join) | st.text(
-    st.characters(exclude_categories=["Cs", "Cn"])
+    st.characters(exclude_categories=["Cs"])
 )
 EXAMPLES = settings(max_examples=400, deadline=None, database=None, derandomize=True)
 
@@ -62,6 +62,13 @@ def test_every_token_and_long_runs_encode_as_in_the_library(library, vocabulary)
     assert vocabulary.encode(pa.array(texts)).to_pylist() == [packed(library, t) for t in texts]
 
 
+def test_new_and_unassigned_characters_are_cut_as_in_the_library(library, vocabulary):
+    codes = [*range(0, 0xD800, 5), *range(0xE000, 0x40000, 11), *range(0x40000, 0x110000, 997)]
+    # The apostrophe joins a character before it unless that is a letter, a number or a space.
+    texts = [f"{chr(code)}'s" for code in codes]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == [packed(library, t) for t in texts]
+
+
 def test_longest_match_is_given_up_for_an_earlier_rule():
     merges = Merges({"a": 0, "b": 1, "c": 2, "bc": 3, "ab": 4}, [("b", "c"), ("a", "b")])
     assert merges.encode("abc") == [0, 3]
