@@ -1,7 +1,7 @@
 """The sales fact loader."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -18,7 +18,7 @@ from starloom.plans import batches
 from starloom.plans.batches import ACTION, REJECT, UPDATE, Batch
 from starloom.plans.run import Run
 from starloom.plans.scope import Scope, scope_of_changes
-from starloom.session import run_together
+from starloom.session import run_together, started_together
 from starloom.sources.order_system import BEGINNING, COMMIT, STAMP, Sources
 from starloom.sources.scratch import Scratch
 from starloom.sources.store import Draft
@@ -123,38 +123,52 @@ def merge_facts(
     return batch
 
 
-def _pending_facts(run: Run, sources: Sources, scratch: Scratch) -> tuple[DataFrame, Scope]:
-    mark = run.warehouse.mark(FACT_SALES)
-    scope = Scope(sources) if mark == BEGINNING else scope_of_changes(sources, STAMP, mark, scratch)
-    return classified_facts(run, scope, mark), scope
+def _pending_scope(sources: Sources, mark: datetime, scratch: Scratch) -> Scope:
+    return Scope(sources) if mark == BEGINNING else scope_of_changes(sources, STAMP, mark, scratch)
 
 
-def load_facts(run: Run, sources: Sources) -> None:
+def load_facts(run: Run, sources: Sources, meanwhile: Callable[[], None] | None = None) -> None:
     """Load the lines changed since the mark, and only then move the mark.
 
     A load that stops early is simply run again: lines that it stored are refreshed, not doubled,
     and count as inserted once a load completes. Rejected lines do not move the mark.
+
+    Finding the changed lines needs no dimension, so ``meanwhile`` may load those during the
+    search. If it raises, the facts and their control row stay as they are.
     """
+    mark = run.warehouse.mark(FACT_SALES)
+    with Scratch(sources.spark) as scratch:
+        search = partial(_pending_scope, sources, mark, scratch)
+        with started_together(sources.spark, [search]) as found:
+            if meanwhile:
+                meanwhile()
+            with run.loading(FACT_SALES):
+                pending = classified_facts(run, next(found), mark)
+                _merge_and_count(run, pending, sources.complete_until, scratch)
+
+
+def _merge_and_count(run: Run, pending: DataFrame, limit: datetime, scratch: Scratch) -> None:
+    """Merge the pending facts, then publish their counts and a mark no later than ``limit``."""
     warehouse = run.warehouse
-    with run.loading(FACT_SALES), Scratch(sources.spark) as scratch:
-        last_key = warehouse.last_key(FACT_SALES)
-        counted_until = warehouse.notes(FACT_SALES).get(_COUNTED_UNTIL, last_key)
-        pending, _ = _pending_facts(run, sources, scratch)
-        batch = merge_facts(run, pending, scratch, {_COUNTED_UNTIL: counted_until})
-
-        updated, adopted = batch.count(UPDATE), 0
-        if counted_until < last_key:
-            is_uncounted = F.col(FACT_SALES.surrogate).between(counted_until + 1, last_key)
-            uncounted = warehouse.read(FACT_SALES).where(is_uncounted)
-            updated = batch.marked(UPDATE).join(uncounted, FACT_SALES.key, "left_anti").count()
-            adopted = uncounted.count()
-        mark = batch.advance(warehouse.mark(FACT_SALES), sources.complete_until)
-        run.publish(Draft(FACT_SALES, notes={}), run.note(batch, mark, updated, adopted))
+    last_key = warehouse.last_key(FACT_SALES)
+    counted_until = warehouse.notes(FACT_SALES).get(_COUNTED_UNTIL, last_key)
+    batch = merge_facts(run, pending, scratch, {_COUNTED_UNTIL: counted_until})
+
+    updated, adopted = batch.count(UPDATE), 0
+    if counted_until < last_key:
+        is_uncounted = F.col(FACT_SALES.surrogate).between(counted_until + 1, last_key)
+        uncounted = warehouse.read(FACT_SALES).where(is_uncounted)
+        updated = batch.marked(UPDATE).join(uncounted, FACT_SALES.key, "left_anti").count()
+        adopted = uncounted.count()
+    mark = batch.advance(warehouse.mark(FACT_SALES), limit)
+    run.publish(Draft(FACT_SALES, notes={}), run.note(batch, mark, updated, adopted))
 
 
 def preview_facts(run: Run, sources: Sources) -> DataFrame:
     """What :func:`load_facts` would do to each pending line and to revenue. Changes nothing."""
-    pending, scope = _pending_facts(run, sources, Scratch(sources.spark))
+    mark = run.warehouse.mark(FACT_SALES)
+    scope = _pending_scope(sources, mark, Scratch(sources.spark))
+    pending = classified_facts(run, scope, mark)
     measures = f"struct({', '.join(REFRESHED_MEASURES)})"
     stored = scope.stored_facts(run.warehouse).selectExpr("nk_detalhe", f"{measures} AS stored")
     change = f"if({ACTION} = '{REJECT}', 0, receita_liquida - coalesce(stored.receita_liquida, 0))"

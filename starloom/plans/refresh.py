@@ -1,6 +1,7 @@
 """The entry point for loading: bring the whole star up to date with the order system."""
 
 from datetime import datetime
+from functools import partial
 
 from starloom.functions.dates import DateRange
 from starloom.plans.dimensions import all_loaders, load_dimensions
@@ -32,7 +33,11 @@ def refresh_warehouse(
     one after a failure are all the same call. The first loader that fails stops the run with a
     :class:`~starloom.plans.run.LoadError`, which the control table also records.
     """
-    run = start_run(sources, location, clock, options)
-    load_dimensions(run, sources.at(clock), all_loaders(calendar))
-    load_facts(run, sources.at(clock))
+    run, visible = start_run(sources, location, clock, options), sources.at(clock)
+    dimensions = partial(load_dimensions, run, visible, all_loaders(calendar))
+    if options.concurrent:
+        load_facts(run, visible, meanwhile=dimensions)
+    else:
+        dimensions()
+        load_facts(run, visible)
     return run.warehouse

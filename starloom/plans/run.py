@@ -35,8 +35,9 @@ class LoadOptions:
 
     ``fatal_problems`` are the kinds of violation that stop a load rather than just being logged.
     ``months_per_batch`` publishes the facts a few sale months at a time, so that an interrupted
-    load keeps its finished part. ``concurrent`` lets the dimensions be prepared side by side.
-    ``before_publish`` sees each written draft and can veto it by raising.
+    load keeps its finished part. ``concurrent`` lets the dimensions be prepared side by side,
+    while the changed lines are searched. ``before_publish`` sees each written draft and can veto
+    it by raising.
     """
 
     fatal_problems: frozenset[str] = frozenset()

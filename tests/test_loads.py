@@ -182,6 +182,19 @@ def test_failed_loader_keeps_earlier_results_and_publishes_no_later_one(spark, a
         assert warehouse.control[table.name] == before.control[table.name]
 
 
+def test_failed_search_for_lines_stops_only_the_facts(spark, after, sources):
+    before = after(FIRST)
+    with (
+        patch("starloom.plans.facts.scope_of_changes", side_effect=OSError("unreadable")),
+        pytest.raises(LoadError, match=FACT_SALES.name),
+    ):
+        refresh_warehouse(sources, before.location, STANDARD_CALENDAR, SECOND)
+    warehouse = Warehouse(spark, before.location)
+    assert warehouse.control[FACT_SALES.name].status == FAILED
+    assert warehouse.mark(FACT_SALES) == before.mark(FACT_SALES)
+    assert warehouse.last_run(schema.DIM_SALESPERSON) == SECOND
+
+
 def test_interrupted_fact_load_keeps_its_first_batch_and_its_old_mark(spark, after, sources):
     warehouse, published = after(FIRST), []
 
