@@ -1,6 +1,7 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +34,13 @@ class Scratch(Folder):
         self._files.mkdirs(self._own_folder)
         self._files.deleteOnExit(self._own_folder)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and return them as a Parquet table, cut from their lineage."""
+    def keep(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Compute ``rows`` once and return them as a Parquet table, cut from their lineage.
+
+        ``options`` go to the Parquet writer.
+        """
         path = self.path(uuid4().hex)
-        rows.write.parquet(path)
+        rows.write.options(**(options or {})).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> "Scratch":
