@@ -7,6 +7,7 @@ of the Euclidean distance, so the triangle inequality bounds it for whole nodes.
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -92,35 +93,70 @@ class CoverTree:
         return cls(points[order], order, tuple(reversed(levels)))
 
 
+class _Pairs(NamedTuple):
+    """The ``chosen`` pairs of ascending nodes: ``rows`` of one tree, ``columns`` of another."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    chosen: np.ndarray
+
+    def where(self, holds: np.ndarray) -> "_Pairs":
+        """The pairs for which a condition holds, without the nodes that this leaves unpaired."""
+        chosen = self.chosen & holds
+        rows, columns = chosen.any(axis=1), chosen.any(axis=0)
+        return _Pairs(self.rows[rows], self.columns[columns], chosen[rows].compress(columns, 1))
+
+    def without(self, some: "_Pairs") -> "_Pairs":
+        """The pairs that remain when ``some`` of them are taken out."""
+        chosen = self.chosen.copy()
+        places = np.ix_(self.rows.searchsorted(some.rows), self.columns.searchsorted(some.columns))
+        chosen[places] &= ~some.chosen
+        return self._replace(chosen=chosen)
+
+    def below(self, our_owner: np.ndarray, their_owner: np.ndarray) -> "_Pairs":
+        """The pairs of all that these nodes own."""
+        rows = np.flatnonzero(np.isin(our_owner, self.rows))
+        columns = np.flatnonzero(np.isin(their_owner, self.columns))
+        chosen = self.chosen.take(self.columns.searchsorted(their_owner[columns]), axis=1)
+        return _Pairs(rows, columns, chosen[self.rows.searchsorted(our_owner[rows])])
+
+    def mark(self, matrix: np.ndarray) -> None:
+        matrix[np.ix_(self.rows, self.columns)] |= self.chosen
+
+
 def linked_pairs(left: CoverTree, right: CoverTree, least_cosine: float) -> np.ndarray:
     """Which points of two trees of equal depth reach ``least_cosine``, as a boolean matrix.
 
     Both trees are descended together. A pair of nodes is dropped once its closest points must be
     too far apart, and linked as a whole once its farthest must be close enough.
     """
-    limit = chord(least_cosine)
+
+    def within(pairs: _Pairs, our_share: np.ndarray, their_share: np.ndarray) -> _Pairs:
+        """The pairs whose centres are at most the sum of their two shares apart."""
+        ours, theirs = our_share[pairs.rows], their_share[pairs.columns]
+        # 2 - 2 cos <= (a + b) ** 2 multiplied out, so that one product of matrices decides it.
+        rows = np.column_stack([left.points[pairs.rows], ours, ours**2 / 2, np.ones_like(ours)])
+        columns = np.column_stack(
+            [right.points[pairs.columns], theirs, np.ones_like(theirs), theirs**2 / 2]
+        )
+        return pairs.where(rows @ columns.T >= 1)
+
+    limit, root = chord(least_cosine), np.zeros(1, np.int64)
     linked = np.zeros((len(left.points), len(right.points)), bool)
-    undecided = np.ones((1, 1), bool)
-    above = left.levels[0], right.levels[0]
-    for ours, theirs in zip(left.levels, right.levels, strict=True):
-        our_parents = above[0].owner[: len(ours.radius)]
-        their_parents = above[1].owner[: len(theirs.radius)]
-        rows = np.flatnonzero(undecided.any(axis=1)[our_parents])
-        columns = np.flatnonzero(undecided.any(axis=0)[their_parents])
-        open_pairs = undecided[our_parents[rows]][:, their_parents[columns]]
-        cosines = left.points[rows] @ right.points[columns].T
-        if ours is left.levels[-1] and theirs is right.levels[-1]:
-            linked[np.ix_(rows, columns)] |= open_pairs & (cosines >= least_cosine)
-            break
-
-        gap = chord(cosines) - limit
-        play = ours.radius[rows, None] + (theirs.radius[columns] + SLACK)
-        close, undecided = np.zeros((2, len(ours.radius), len(theirs.radius)), bool)
-        if (wholly := open_pairs & (gap < -play)).any():
-            close[np.ix_(rows, columns)] = wholly
-            linked |= close[ours.owner][:, theirs.owner]
-        undecided[np.ix_(rows, columns)] = open_pairs & (np.abs(gap) <= play)
-        if not undecided.any():
-            break
-        above = ours, theirs
+    frontier = [_Pairs(root, root, np.ones((1, 1), bool))]
+    for (ours, theirs), finer in pairwise(zip(left.levels, right.levels, strict=True)):
+        parents = ours.owner[: len(finer[0].radius)], theirs.owner[: len(finer[1].radius)]
+        room, undecided = limit - SLACK - ours.radius, []
+        for pairs in frontier:
+            near = within(pairs, limit + SLACK + ours.radius, theirs.radius)
+            narrow = near.where(room[near.rows, None] > theirs.radius[near.columns])
+            close = within(narrow, room, -theirs.radius)
+            close.below(ours.owner, theirs.owner).mark(linked)
+            # A few wide nodes are near nearly all others. Set apart, they leave two thin matrices.
+            near, is_wide = near.without(close), ours.radius[near.rows, None] > SLACK
+            undecided += [near.where(is_wide), near.where(~is_wide)]
+        frontier = [pairs.below(*parents) for pairs in undecided if len(pairs.rows)]
+    for pairs in frontier:
+        cosines = left.points[pairs.rows] @ right.points[pairs.columns].T
+        pairs.where(cosines >= least_cosine).mark(linked)
     return linked
