@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import map_batches
@@ -44,7 +44,6 @@ _COMPARABLE = """
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))
     AND exists(embedding, x -> x <> 0)
 """
-_MEMBERS = "sort_array(collect_list(struct(lot, node, copies, embedding))) AS members"
 _MOST_CHILDREN = 32
 # A cell's children are centred on points from a sample of about this many; all points are placed.
 _CENTRE_SAMPLE = 256
@@ -160,19 +159,32 @@ def _grow(points: DataFrame, closeness: Closeness, scratch: Scratch) -> _TreeTop
         settled.append(placed.where(fits))
         crowded = placed.where(~fits)
         if cells.where(~fits).isEmpty():
-            blocks = union_all(settled).groupBy("cell").agg(F.expr(_MEMBERS))
+            blocks = union_all(settled).groupBy("cell").agg(_points_where().alias("members"))
             trees = map_batches(blocks, partial(_plant, closeness), "cell string, block binary")
             return _TreeTops(levels, union_all(members), scratch.keep(trees))
 
 
 def _chunks(points: DataFrame, closeness: Closeness) -> DataFrame:
-    """The points of each cell in chunks of about a block, each with the cell's one sample."""
-    in_sample = uniform("lot", "cell") * F.col("size") < _CENTRE_SAMPLE
-    samples = points.where(in_sample | F.expr("lot = first_lot")).groupBy("cell")
-    samples = samples.agg(F.expr(_MEMBERS)).withColumnRenamed("members", "sample")
-    chunk = F.expr(f"pmod(xxhash64(cell, lot), ceil(size / {closeness.block_size})) AS chunk")
-    chunks = points.groupBy("cell", "zone", "size", chunk).agg(F.expr(_MEMBERS))
-    return lookup(chunks, samples, "cell", "inner")
+    """The points of each cell in chunks of about a block, each with the cell's one sample.
+
+    A sampled point is sent to every chunk of its cell, so that one shuffle brings both.
+    """
+    count = F.ceil(F.col("size") / closeness.block_size)
+    drawn = (count > 1) & (uniform("lot", "cell") * F.col("size") < _CENTRE_SAMPLE)
+    home = F.pmod(F.xxhash64("cell", "lot"), count)
+    dealt = points.withColumns({"sampled": drawn | F.expr("lot = first_lot"), "home": home})
+    targets = F.when(F.col("sampled"), F.sequence(F.lit(0), count - 1)).otherwise(F.array("home"))
+    dealt = dealt.withColumn("chunk", F.explode(targets))
+    chunks = dealt.groupBy("cell", "zone", "size", "chunk").agg(
+        _points_where("chunk = home").alias("members"), _points_where("sampled").alias("sample")
+    )
+    return chunks.where("size(members) > 0")
+
+
+def _points_where(condition: str = "true") -> Column:
+    """The aggregate that lists points in an order that every run repeats."""
+    point = "struct(lot, node, copies, embedding)"
+    return F.expr(f"sort_array(collect_list({point}) FILTER (WHERE {condition}))")
 
 
 def _descend(
