@@ -3,7 +3,8 @@
 Spark builds the top of each tree, level by level, until every node fits one task as a *block*,
 and descends those levels with joins. A pair of nodes is dropped if their covering radii keep them
 apart, and linked as a whole if they keep them close. Each block holds the rest of its tree
-(:mod:`starloom.llm.cover_tree`), and a task goes on from each remaining pair of blocks. Equal
+(:mod:`starloom.llm.cover_tree`), and tasks go on from the remaining pairs of blocks. Neighbouring
+blocks travel as a *bundle*, so that one copy serves all their pairs with another bundle. Equal
 vectors take part once, a large group of near copies gets a narrow node of its own, and tasks
 return counts and spanning links rather than pairs.
 
@@ -37,6 +38,7 @@ from starloom.llm.cover_tree import (
 )
 from starloom.llm.grouping import spanning_links, with_component_id
 from starloom.operators.joins import lookup, union_all
+from starloom.operators.ordering import cut_into_ranges, running_sums
 from starloom.sources.scratch import Scratch
 
 _COMPARABLE = """
@@ -45,6 +47,10 @@ _COMPARABLE = """
     AND exists(embedding, x -> x <> 0)
 """
 _MOST_CHILDREN = 32
+# About the bytes of a block and its tree. The fixed part bounds the blocks of a bundle.
+_BLOCK_BYTES = "16384 + size * (4 * size(centre) + 64)"
+# Parquet would otherwise buffer a hundred bundles before it first looks at their size.
+_LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(32 << 20)}
 # A cell's children are centred on points from a sample of about this many; all points are placed.
 _CENTRE_SAMPLE = 256
 # Links are thinned for this many points at a time, which bounds the pairs held in memory.
@@ -55,10 +61,11 @@ _CORE, _HALO, _OUTSIDE = range(3)
 
 @dataclass(frozen=True)
 class Closeness:
-    """Vectors link from a cosine of ``least_cosine``. ``block_size`` only sizes the tasks."""
+    """Vectors link from a cosine of ``least_cosine``. The other fields only size the tasks."""
 
     least_cosine: float = 0.93
     block_size: int = 2048
+    bundle_bytes: int = 4 << 20
 
     @property
     def reach(self) -> float:
@@ -67,11 +74,11 @@ class Closeness:
 
 
 class _TreeTops(NamedTuple):
-    """The cells of each level, every cell's ``members``, and the trees of the ``blocks``."""
+    """The cells of each level, every cell's ``members``, and the ``points`` by block."""
 
     levels: list[DataFrame]
     members: DataFrame
-    blocks: DataFrame
+    points: DataFrame
 
 
 class _Block(NamedTuple):
@@ -110,11 +117,10 @@ def near_duplicate_vectors(vectors: DataFrame, closeness: Closeness = Closeness(
     points = scratch.keep(points.where("digest IS NOT NULL").withColumns(numbers))
 
     tops = _grow(points.drop("digest"), closeness, scratch)
-    tiles, close = _descend(tops.levels, closeness, scratch)
-    for side in ("ours", "theirs"):
-        tiles = lookup(tiles, tops.blocks.toDF(side, f"{side}_block"), side, "inner")
+    undecided, close = _descend(tops.levels, closeness, scratch)
+    tiles = _tiles(undecided, tops, closeness, scratch)
     schema = "node long, links long, other long"
-    compared = map_batches(tiles, partial(_compare_blocks, closeness), schema)
+    compared = map_batches(tiles, partial(_compare_bundles, closeness), schema)
     found = scratch.keep(compared.unionByName(_link_wholly(close, tops)))
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -159,9 +165,7 @@ def _grow(points: DataFrame, closeness: Closeness, scratch: Scratch) -> _TreeTop
         settled.append(placed.where(fits))
         crowded = placed.where(~fits)
         if cells.where(~fits).isEmpty():
-            blocks = union_all(settled).groupBy("cell").agg(_points_where().alias("members"))
-            trees = map_batches(blocks, partial(_plant, closeness), "cell string, block binary")
-            return _TreeTops(levels, union_all(members), scratch.keep(trees))
+            return _TreeTops(levels, union_all(members), union_all(settled))
 
 
 def _chunks(points: DataFrame, closeness: Closeness) -> DataFrame:
@@ -218,6 +222,30 @@ def _descend(
     return pairs, union_all(close)
 
 
+def _tiles(pairs: DataFrame, tops: _TreeTops, closeness: Closeness, scratch: Scratch) -> DataFrame:
+    """A row for each two bundles, or one alone, with the ``pairs`` of their blocks to compare."""
+    blocks = union_all(tops.levels).where(F.col("size") <= closeness.block_size)
+    sized = blocks.selectExpr("cell", f"{_BLOCK_BYTES} AS bytes")
+    sized = running_sums(cut_into_ranges(sized, ["cell"], scratch), [], ["cell"], {"end": "bytes"})
+    bundle = f"(end - bytes) DIV {closeness.bundle_bytes} AS bundle"
+    homes = scratch.keep(sized.selectExpr("cell", bundle))
+
+    filled = lookup(tops.points, homes, "cell", "inner").repartition("bundle")
+    filled = filled.groupBy("bundle", "cell").agg(_points_where().alias("members"))
+    filled = filled.groupBy("bundle").agg(F.expr("collect_list(struct(cell, members)) AS cells"))
+    bundles = map_batches(filled, partial(_plant, closeness), "bundle long, blocks binary")
+    bundles = scratch.keep(bundles, _LARGE_ROWS)
+
+    for side in ("ours", "theirs"):
+        pairs = lookup(pairs, homes.toDF(side, f"{side}_bundle"), side, "inner")
+    both = "ours_bundle", "theirs_bundle"
+    tiles = pairs.groupBy(F.least(*both).alias("low"), F.greatest(*both).alias("high"))
+    tiles = scratch.keep(tiles.agg(F.expr("collect_list(array(ours, theirs)) AS pairs")))
+    tiles = lookup(tiles, bundles.toDF("low", "low_blocks"), "low", "inner")
+    across = lookup(tiles.where("low < high"), bundles.toDF("high", "high_blocks"), "high", "inner")
+    return across.unionByName(tiles.where("low = high"), allowMissingColumns=True)
+
+
 def _link_wholly(close: DataFrame, tops: _TreeTops) -> DataFrame:
     """The ``links`` that nodes gain from pairs of ``close`` cells, and spanning links."""
     cells = union_all(tops.levels).select("cell", "weight", "leader")
@@ -282,40 +310,55 @@ def _by_nearest_centre(
 
 
 def _plant(closeness: Closeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Build the tree of each block once."""
+    """Build the tree of each block of a bundle once."""
     for row in _rows(batches):
-        members = row["members"].values
-        tree = CoverTree.build(_unit_vectors(members), closeness.reach / 4)
-        nodes, copies = (members.field(name).to_numpy()[tree.order] for name in ("node", "copies"))
-        block = pickle.dumps(_Block(_vectors(members)[tree.order], tree.levels, nodes, copies))
-        yield pa.record_batch({"cell": [row["cell"].as_py()], "block": [block]})
+        blocks = {
+            cell["cell"].as_py(): _block_of(cell["members"].values, closeness)
+            for cell in row["cells"].values
+        }
+        yield pa.record_batch({"bundle": [row["bundle"].as_py()], "blocks": [pickle.dumps(blocks)]})
 
 
-def _compare_blocks(
+def _block_of(members: pa.StructArray, closeness: Closeness) -> _Block:
+    tree = CoverTree.build(_unit_vectors(members), closeness.reach / 4)
+    nodes, copies = (members.field(name).to_numpy()[tree.order] for name in ("node", "copies"))
+    return _Block(_vectors(members)[tree.order], tree.levels, nodes, copies)
+
+
+def _compare_bundles(
     closeness: Closeness, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each pair of blocks, the ``links`` that its nodes gain, and spanning links."""
+    """Traverse the trees of each listed pair of blocks."""
     for row in _rows(batches):
-        ours, theirs = (pickle.loads(row[f"{side}_block"].as_py()) for side in ("ours", "theirs"))
-        linked = linked_pairs(ours.tree, theirs.tree, closeness.least_cosine)
-        if row["ours"] == row["theirs"]:
-            linked = np.triu(linked, k=1)
-        rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
-        linked, left, right = linked[np.ix_(rows, columns)], ours.nodes[rows], theirs.nodes[columns]
-
-        spanning = np.empty((0, 2), np.int64)
-        for first in range(0, len(rows), _LINKED_ROWS):
-            ups, across = np.nonzero(linked[first : first + _LINKED_ROWS])
-            pairs = np.column_stack([left[first + ups], right[across]])
-            spanning = spanning_links(np.concatenate([spanning, pairs]))
-        gains = linked @ theirs.copies[columns], ours.copies[rows] @ linked
-        yield pa.record_batch(
-            {
-                "node": np.concatenate([left, right, spanning[:, 0]]),
-                "links": np.concatenate([*gains, np.zeros(len(spanning), np.int64)]),
-                "other": np.concatenate([left, right, spanning[:, 1]]),
-            }
-        )
+        blocks = pickle.loads(row["low_blocks"].as_py())
+        if row["high_blocks"].is_valid:
+            blocks |= pickle.loads(row["high_blocks"].as_py())
+        trees = {cell: block.tree for cell, block in blocks.items()}
+        for ours, theirs in row["pairs"].as_py():
+            linked = linked_pairs(trees[ours], trees[theirs], closeness.least_cosine)
+            if ours == theirs:
+                linked = np.triu(linked, k=1)
+            yield _summarise(linked, blocks[ours], blocks[theirs])
+
+
+def _summarise(linked: np.ndarray, ours: _Block, theirs: _Block) -> pa.RecordBatch:
+    """The ``links`` that the nodes of two blocks gain, and spanning links."""
+    rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+    linked, left, right = linked[np.ix_(rows, columns)], ours.nodes[rows], theirs.nodes[columns]
+
+    spanning = np.empty((0, 2), np.int64)
+    for first in range(0, len(rows), _LINKED_ROWS):
+        ups, across = np.nonzero(linked[first : first + _LINKED_ROWS])
+        pairs = np.column_stack([left[first + ups], right[across]])
+        spanning = spanning_links(np.concatenate([spanning, pairs]))
+    gains = linked @ theirs.copies[columns], ours.copies[rows] @ linked
+    return pa.record_batch(
+        {
+            "node": np.concatenate([left, right, spanning[:, 0]]),
+            "links": np.concatenate([*gains, np.zeros(len(spanning), np.int64)]),
+            "other": np.concatenate([left, right, spanning[:, 1]]),
+        }
+    )
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:

@@ -55,13 +55,15 @@ def test_dual_traversal_equals_all_cosines(dimensions, least_cosine):
     assert (linked_pairs(left, right, least_cosine) == expected).all()
 
 
-@pytest.mark.parametrize(("dimensions", "block_size"), [(3, 12), (32, 60)])
-def test_groups_over_many_blocks_equal_brute_force(spark, dimensions, block_size):
+@pytest.mark.parametrize(
+    ("dimensions", "block_size", "bundle_bytes"), [(3, 12, 100_000), (32, 60, 1)]
+)
+def test_groups_over_many_blocks_equal_brute_force(spark, dimensions, block_size, bundle_bytes):
     vectors = clusters(500, dimensions)
     vectors[:80] = vectors[0] * 2.0 ** np.arange(-40, 40)[:, None]
     labels = np.arange(500) % 10 // 8
     rows = table(spark, zip(range(500), vectors, labels), VECTORS)
-    found = near_duplicate_vectors(rows, Closeness(0.93, block_size))
+    found = near_duplicate_vectors(rows, Closeness(0.93, block_size, bundle_bytes))
     assert tuples(found) == tuples(brute_force(vectors, labels))
 
 
@@ -81,8 +83,8 @@ def test_large_group_of_near_copies_is_linked_without_comparing_its_blocks(spark
     compared = []
 
     def counting(rows, work, result):
-        if "ours_block" in rows.columns:
-            compared.append(rows.count())
+        if "pairs" in rows.columns:
+            compared.append(rows.selectExpr("explode(pairs)").count())
         return map_batches(rows, work, result)
 
     monkeypatch.setattr(embedding_dedup, "map_batches", counting)
