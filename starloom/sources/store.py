@@ -125,8 +125,17 @@ class TableStore:
     def read_near(
         self, table: Table, keys: KeyFilter, key: str, partitions: Collection[str] | None = None
     ) -> DataFrame:
-        """The rows that a filter passes on column ``key``. It applies before any shuffle."""
-        return self._read(table, partitions, partial(keys.near, key=key))
+        """The rows that a filter passes on column ``key``.
+
+        It applies before any shuffle, and to the retired keys too if they have that column.
+        """
+
+        def thin(rows: DataFrame) -> DataFrame:
+            return keys.near(rows, key) if key in rows.columns else rows
+
+        if key not in table.columns:
+            raise ValueError(f"{table.name} has no column {key}")
+        return self._read(table, partitions, thin)
 
     def read_keys(self, table: Table, keys: DataFrame, key: str) -> DataFrame:
         """Exactly the rows whose integer column ``key`` has one of the values in ``keys``."""
@@ -230,7 +239,7 @@ class TableStore:
         intact = thin(self._scan(table, [folder for folder in folders if folder not in older]))
         if not older:
             return intact
-        retired = self._scan(side, retirements).toDF(*(f"_{name}" for name in side.columns))
+        retired = thin(self._scan(side, retirements)).toDF(*(f"_{name}" for name in side.columns))
         same_row = " AND ".join(f"{key} = _{key}" for key in side.columns[:-1])
         rows = thin(self._scan(table, sorted(older), "write"))
         rows = rows.join(retired, F.expr(f"{same_row} AND write < _retired_at"), "left_anti")

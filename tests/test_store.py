@@ -7,6 +7,7 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 
+from starloom.operators.joins import KeyFilter
 from starloom.sources.order_system import Sources
 from starloom.sources.scratch import Scratch, shared_location
 from starloom.sources.store import ConcurrentWriteError, Draft, TableStore
@@ -68,6 +69,22 @@ def test_revised_rows_move_vanish_and_return_before_and_after_compaction(spark,
     assert store.partitions(table)["3"] == reader.partitions(table)["3"]
 
 
+def test_reading_a_few_keys_joins_in_only_their_retirements(spark, store):
+    table = Table("counters", fields(id="bigint", value="bigint"), key="id")
+    first, second = (spark.range(500).selectExpr("id", f"id + {n} AS value") for n in (0, 1000))
+    store.publish(store.write(table, first))
+    store.publish(store.revise(table, second.where("id > 0"), retired=first))
+
+    keys = Mock(wraps=KeyFilter(spark.sql("VALUES 0L, 7L, 499L t(id)"), "id"))
+    assert same_rows(store.read_near(table, keys, "id"), [(7, 1007), (499, 1499)])
+    assert any("retired_at" in call.args[0].columns for call in keys.near.call_args_list)
+
+    by_value = store.read_keys(table, spark.sql("VALUES 7L, 1008L t(value)"), "value")
+    assert same_rows(by_value, [(8, 1008)])
+    with pytest.raises(ValueError, match="no column colour"):
+        store.read_near(table, keys, "colour")
+
+
 def test_newest_catalog_is_found_at_every_version(spark, store):
     for version in range(1, 19):
         store.publish(Draft(PARTS, last_key=version))
