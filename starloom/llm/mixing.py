@@ -45,7 +45,10 @@ def in_turn(*weights: float) -> Weigh:
 
 @dataclass(frozen=True)
 class Recipe:
-    """A mix of ``volume`` times the corpus's words that repeats no source over ``max_epochs``."""
+    """A mix of ``volume`` times the corpus's words that repeats no source over ``max_epochs``.
+
+    ``most_partitions`` only sizes the tasks: any more shards than that share partitions.
+    """
 
     weigh: Weigh
     volume: float = 1.0
@@ -53,6 +56,7 @@ class Recipe:
     block_words: int = 1024
     shard_words: int = 1 << 20
     seed: int = 0
+    most_partitions: int = 200_000
 
 
 def word_count(text: Column | str) -> Column:
@@ -101,6 +105,7 @@ class Mix:
         words = quotas["quota"].to_numpy()
         block_words = max(recipe.block_words, -(-int(words.sum()) // _MAX_BLOCKS))
         self._shards = -(-int(words.sum()) // recipe.shard_words)
+        self._shards_per_partition = max(-(-self._shards // recipe.most_partitions), 1)
         tree = SplittingTree(-(-words // block_words), self._shards, recipe.seed)
         drawn = self._streams(scratch).withColumn("block", F.expr(f"position DIV {block_words}"))
         self._draws = drawn.join(tree.blocks(spark), ["stream", "block"]).select(
@@ -126,10 +131,11 @@ class Mix:
     def shards(self) -> DataFrame:
         """Each draw: its ``shard``, the ``words`` to use of its ``size``, and the ``row``.
 
-        Every shard is one partition, in the order to read.
+        A partition holds one shard, or in a very large mix a run of them, in the order to read.
         """
-        filled = with_rows(self._draws, self._docs)
-        filled = filled.repartitionById(max(self._shards, 1), F.col("shard").cast("int"))
+        partitions = max(-(-self._shards // self._shards_per_partition), 1)
+        home = F.expr(f"int(shard DIV {self._shards_per_partition})")
+        filled = with_rows(self._draws, self._docs).repartitionById(partitions, home)
         return filled.sortWithinPartitions("shard", "slot").select("shard", "words", "size", "row")
 
     def documents(self) -> DataFrame:

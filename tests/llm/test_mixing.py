@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 from fractions import Fraction
 
 import numpy as np
@@ -82,6 +83,10 @@ def test_mix_is_the_same_however_the_rows_arrive_and_shards_are_mixed(spark, man
     assert drawn == second.shards().select("shard", "row.doc_id", "row.source", "words").collect()
     assert first.shards().where("shard <> spark_partition_id()").collect() == []
 
+    packed = Mix(table(spark, rows), replace(recipe, most_partitions=2)).shards()
+    assert drawn == packed.select("shard", "row.doc_id", "row.source", "words").collect()
+    assert packed.where("shard DIV 3 <> spark_partition_id()").collect() == []
+
     words = Counter()
     for row in drawn:
         words[row.shard, row.source] += row.words
