@@ -6,10 +6,11 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starloom.plans import batches
+from starloom.sources.scratch import in_small_tasks
 from starloom.sources.store import TableStore
 from starloom.sources.tables import Table, fields
 from starloom.warehouse.schema import VALIDITY
-from tests.support import same_rows
+from tests.support import final_plan, same_rows
 
 COLUMNS = fields(sk="bigint", key="bigint", step="bigint", value="bigint")
 MERGED = Table("merged", COLUMNS, "key", "sk")
@@ -60,3 +61,30 @@ def test_history_is_unlimited_and_skips_changes_it_already_holds(spark, store):
     assert counts == [{"insert": 4, "update": 1}, {"insert": 3, "update": 3}]
     first_key = store.read(HISTORY).where("key = 0").select("sk", "data_fim")
     assert same_rows(first_key, [(1, date(2013, 1, 1)), (4, date(2014, 1, 1)), (7, None)])
+
+
+def test_staged_inserts_get_their_keys_without_a_shuffle(
+    spark, store, scratch, many_partitions, capsys
+):
+    rows = spark.range(900).selectExpr("id AS key", "-id AS step", "id * 10 AS value")
+    located = batches.locate(rows, store.read(MERGED), MERGED)
+    classified = batches.classify_upserts(located, reject_when="key % 2 = 1")
+    batch = batches.stage(store, MERGED, classified, ["step"], scratch)
+    inserts = batch.inserts.select(*MERGED.columns)
+    assert "Exchange" not in final_plan(inserts, capsys)
+    assert same_rows(inserts, [(450 - n // 2, n, -n, n * 10) for n in range(0, 900, 2)])
+
+
+def test_derived_columns_are_written_but_not_staged(spark, store, scratch):
+    located = batches.locate(changes(spark, 0, 3), store.read(MERGED), MERGED)
+    classified, derived = batches.classify_upserts(located), {"value": F.expr("step * 10")}
+    batch = batches.stage(store, MERGED, classified, ["step"], scratch, derived=derived)
+    store.publish(batches.write_overwrites(store, batch, ["value"]))
+    assert "value" not in spark.read.parquet(*batch.rows.inputFiles()).columns
+    assert same_rows(store.read(MERGED), [(n + 1, n, n, n * 10) for n in range(3)])
+
+
+def test_a_large_batch_is_read_in_small_tasks(spark, scratch):
+    rows = in_small_tasks(scratch.keep(spark.range(3200, numPartitions=32)), 3200, limit=100)
+    assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] == 100
+    assert same_rows(rows, [(n,) for n in range(3200)])
