@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most values that a key filter broadcasts: some 64 MB as a hash table of longs.
@@ -14,6 +14,11 @@ _BLANK_ROWS = 4096
 Span = tuple[int, int | None, int | None]
 
 
+def bit_in_word(key: str) -> str:
+    """SQL for the bit that stands for an integer among the 64 that share ``shiftright(key, 6)``."""
+    return f"shiftleft(1L, int({key} & 63))"
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """``rows.join(table, key, how)`` for keys of which one may hold a large share of the rows.
 
@@ -58,12 +63,43 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, part: rows.unionByName(part), parts)
 
 
+class KeyBitmap:
+    """Sorts rows, without a shuffle, into those that may have a given integer key and the rest.
+
+    Each key sets the bit of its remainder in a broadcast bitmap of at most ``words`` longs. That
+    is exact while all keys lie within 64 times ``words``; beyond that, some of them share a bit.
+    """
+
+    def __init__(self, keys: DataFrame, key: str, words: int = MAX_BROADCAST_KEYS):
+        # Odd, so that keys with equal low bits are spread too.
+        self._size = words * 64 - 1
+        word, bit = self._place(key)
+        per_word = keys.where(f"{key} IS NOT NULL").groupBy(F.expr(f"{word} AS _word"))
+        self._words = F.broadcast(per_word.agg(F.expr(f"bit_or({bit}) AS _bits")))
+
+    def near(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows that may have one of the keys."""
+        return rows.join(self._words, self._is_set(key), "left_semi")
+
+    def apart(self, rows: DataFrame, key: str) -> DataFrame:
+        """All other rows."""
+        return rows.join(self._words, self._is_set(key), "left_anti")
+
+    def _place(self, key: str) -> tuple[str, str]:
+        position = f"pmod({key}, {self._size}L)"
+        return f"shiftright({position}, 6)", bit_in_word(position)
+
+    def _is_set(self, key: str) -> Column:
+        word, bit = self._place(key)
+        return F.expr(f"{word} = _word AND (_bits & {bit}) <> 0")
+
+
 class KeyFilter:
     """Thins a large table down to about the rows with given integer keys, without a shuffle.
 
-    Up to ``limit`` keys are broadcast as they are. Beyond that, their span is cut into ``limit``
-    equal blocks and the occupied blocks are broadcast instead. So the filter never loses a
-    wanted row but may pass its neighbours; an exact join or filter has to follow.
+    Up to ``limit`` keys are broadcast as they are, and more as a :class:`KeyBitmap` of as many
+    words. So the filter never loses a wanted row but may pass others; an exact join or filter
+    has to follow.
 
     A caller that knows the keys' ``span``, as their count, lowest and highest, saves a job.
     """
@@ -72,18 +108,16 @@ class KeyFilter:
         self, keys: DataFrame, key: str, limit: int = MAX_BROADCAST_KEYS, span: Span | None = None
     ):
         span = span or keys.selectExpr(f"count({key})", f"min({key})", f"max({key})").first()
-        count, low, high = (value or 0 for value in span)
+        count, self._low, self._high = (value or 0 for value in span)
         self._is_empty = not count
-        self._shift = ((high - low) // limit).bit_length() if count > limit else 0
-        block_size = 1 << self._shift
-        self._low, self._high = low - low % block_size, high - high % block_size + block_size - 1
-        blocks = keys.selectExpr(f"shiftright({key}, {self._shift}) AS _block")
-        self._blocks = F.broadcast(blocks.distinct() if count > limit else blocks.dropna())
+        self._bitmap = KeyBitmap(keys, key, limit) if count > limit else None
+        self._keys = keys.selectExpr(f"{key} AS _wanted").dropna()
 
     def near(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows that may have a wanted key. The keys' span is pushed into the scan."""
         if self._is_empty:
             return rows.where("false")
         in_span = rows.where(f"{key} >= {self._low} AND {key} <= {self._high}")
-        in_block = F.expr(f"shiftright({key}, {self._shift}) = _block")
-        return in_span.join(self._blocks, in_block, "left_semi")
+        if self._bitmap:
+            return self._bitmap.near(in_span, key)
+        return in_span.join(F.broadcast(self._keys), F.expr(f"{key} = _wanted"), "left_semi")

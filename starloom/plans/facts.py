@@ -14,17 +14,18 @@ from starloom.functions.measures import line_measures, prorated_charges
 from starloom.functions.money import amount
 from starloom.operators.changes import changed_after
 from starloom.operators.checks import UNKNOWN_KEY, Rule, conform
+from starloom.operators.joins import KeyBitmap
 from starloom.operators.merges import missing_from
 from starloom.plans import batches
 from starloom.plans.batches import ACTION, REJECT, UPDATE, Batch
 from starloom.plans.run import Run
 from starloom.plans.scope import Scope, scope_of_changes
 from starloom.session import run_together, started_together
-from starloom.sources.order_system import BEGINNING, COMMIT, STAMP, Sources
+from starloom.sources.order_system import BEGINNING, COMMIT, ORDER_DETAILS, STAMP, Sources
 from starloom.sources.scratch import Scratch
 from starloom.sources.store import Draft
 from starloom.warehouse import schema
-from starloom.warehouse.extracts import current_lines, price_lines
+from starloom.warehouse.extracts import as_lines, current_lines, price_lines
 from starloom.warehouse.schema import FACT_SALES, QUARANTINE, REFRESHED_MEASURES
 from starloom.warehouse.star import linked_costs, linked_orders, with_keys
 
@@ -79,14 +80,26 @@ def linked_facts(
     return as_facts(run, changed_after(priced, STAMP, mark), *carried)
 
 
+def located_lines(sources: Sources, stored: DataFrame) -> DataFrame:
+    """Each line in its last visible state, with the month that holds it among the ``stored`` facts.
+
+    A line that has a single state and is not stored needs neither deduplication nor a match, so
+    only its id is shuffled. The others meet the stored keys while they are partitioned by id.
+    """
+    key, history = ORDER_DETAILS.key, sources.history(ORDER_DETAILS)
+    repeated = history.groupBy(key).count().where("count > 1").select(key)
+    contested = KeyBitmap(repeated.union(stored.select(FACT_SALES.key)), key)
+    latest = current_lines(sources.with_rows({ORDER_DETAILS: contested.near(history, key)}))
+    single = as_lines(contested.apart(history, key))
+    return batches.locate(latest, stored, FACT_SALES).unionByName(single, allowMissingColumns=True)
+
+
 def classified_facts(run: Run, scope: Scope, mark: datetime) -> DataFrame:
     """The lines stamped after ``mark``, as facts with their merge action.
 
-    Lines meet the stored keys first, while deduplication still has them partitioned by id. They
-    are matched across all sale months.
+    They are matched across all sale months.
     """
-    stored = scope.stored_facts(run.warehouse)
-    lines = batches.locate(current_lines(scope.sources), stored, FACT_SALES)
+    lines = located_lines(scope.sources, scope.stored_facts(run.warehouse))
     facts = linked_facts(run, scope.sources, lines, mark, batches.STORED_IN, *_ORDER_AMOUNTS)
     return batches.classify_upserts(facts, IS_ORPHAN)
 

@@ -15,13 +15,16 @@ from starloom.functions.dates import sql_literal
 from starloom.operators.joins import KeyFilter
 from starloom.sources.narrowing import is_selective
 from starloom.sources.order_system import ORDER_DETAILS, ORDER_HEADERS, Sources
-from starloom.sources.scratch import Scratch
+from starloom.sources.scratch import DENSE_PARQUET, Scratch
 from starloom.warehouse.schema import FACT_SALES
 from starloom.warehouse.state import Warehouse
 
 _LINE_ID = ORDER_DETAILS.key
 _ORDER_ID = ORDER_HEADERS.key
 
+# The search reads only ids and spares whole lines their shuffles, so it pays up to a large share.
+_MAX_ORDER_SHARE = 0.75
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -41,7 +44,7 @@ def scope_of_lines(sources: Sources, ids: DataFrame, key: str, scratch: Scratch)
     """The whole histories of the lines listed in ``ids``, and of every order they belonged to."""
     lines = KeyFilter(ids, key)
     details = lines.near(sources.history(ORDER_DETAILS), _LINE_ID)
-    orders = KeyFilter(scratch.keep(details.select(_ORDER_ID)), _ORDER_ID)
+    orders = KeyFilter(scratch.keep(details.select(_ORDER_ID), DENSE_PARQUET), _ORDER_ID)
     headers = orders.near(sources.history(ORDER_HEADERS), _ORDER_ID)
     return Scope(sources.with_rows({ORDER_DETAILS: details, ORDER_HEADERS: headers}), lines)
 
@@ -49,11 +52,12 @@ def scope_of_lines(sources: Sources, ids: DataFrame, key: str, scratch: Scratch)
 def scope_of_states(sources: Sources, in_header: str, in_line: str, scratch: Scratch) -> Scope:
     """The lines that ever met the SQL ``in_line``, or whose order ever met ``in_header``."""
     details, headers = sources.history(ORDER_DETAILS), sources.history(ORDER_HEADERS)
-    if not is_selective(headers, in_header):
+    if not is_selective(headers, in_header, _MAX_ORDER_SHARE):
         return Scope(sources)
     by_order = KeyFilter(headers.where(in_header), _ORDER_ID).near(details, _ORDER_ID)
     ids = details.where(in_line).unionByName(by_order.where(f"NOT ({in_line})"))
-    return scope_of_lines(sources, scratch.keep(ids.select(_LINE_ID)), _LINE_ID, scratch)
+    ids = scratch.keep(ids.select(_LINE_ID), DENSE_PARQUET)
+    return scope_of_lines(sources, ids, _LINE_ID, scratch)
 
 
 def scope_of_changes(sources: Sources, column: str, after: datetime, scratch: Scratch) -> Scope:

@@ -31,10 +31,10 @@ MAX_NARROWED_SHARE = 0.1
 _ENTITY_ID = PERSONS.key
 
 
-def is_selective(rows: DataFrame, condition: str) -> bool:
+def is_selective(rows: DataFrame, condition: str, share: float = MAX_NARROWED_SHARE) -> bool:
     """Whether so few rows meet the SQL ``condition`` that narrowing other tables to them pays."""
     concerned, total = rows.selectExpr(f"count_if({condition})", "count(*)").first()
-    return concerned <= total * MAX_NARROWED_SHARE
+    return concerned <= total * share
 
 
 def around_changes(sources: Sources, mark: datetime | None, *tables: Table) -> Sources:

@@ -8,8 +8,9 @@ import pytest
 
 from starloom.operators.joins import KeyFilter
 from starloom.plans.refresh import refresh_warehouse
+from starloom.plans.scope import scope_of_states
 from starloom.reports import kpis
-from starloom.sources.order_system import STAMP, Sources
+from starloom.sources.order_system import ORDER_DETAILS, STAMP, Sources
 from starloom.sources.queries import incremental_scan
 from starloom.warehouse import extracts
 from starloom.warehouse.schema import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
@@ -116,3 +117,13 @@ def test_extracts_and_reports_plan_few_shuffles(spark, sample_dir, no_broadcasts
 def test_a_mistyped_order_date_does_not_stretch_the_calendar(make_sources):
     sources = make_sources(order_headers=[order(1, "2012-05-01"), order(2, "9999-01-01")])
     assert extracts.trading_years(sources).day_count == 366
+
+
+def test_reloading_one_year_of_four_leaves_the_other_lines_out(make_sources, scratch):
+    years = range(2011, 2015)
+    sources = make_sources(
+        order_headers=[order(year, f"{year}-05-01") for year in years],
+        order_details=[line(year, 1, order=year) for year in years],
+    )
+    scope = scope_of_states(sources, "year(order_date) = 2013", "false", scratch)
+    assert values(scope.sources.history(ORDER_DETAILS), ORDER_DETAILS.key) == [(2013,)]

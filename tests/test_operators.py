@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.operators import checks, ordering
 from starloom.operators.changes import latest_per_key, net_changes
 from starloom.operators.components import smallest_connected
-from starloom.operators.joins import KeyFilter, lookup, lookup_many, with_owner
+from starloom.operators.joins import KeyBitmap, KeyFilter, lookup, lookup_many, with_owner
 from starloom.operators.merges import missing_from, overwrite_matches, supersede
 from starloom.sources.tables import Field, Table, text
 from tests.support import final_plan, same_rows, values
@@ -109,6 +109,21 @@ def test_key_filter_loses_no_wanted_row(spark, limit, most_passed):
     assert set(values(wanted)) <= set(near) and len(near) <= most_passed
 
 
+def test_key_filter_stays_sharp_for_many_scattered_keys(spark):
+    rows = spark.range(-10_000, 10_000)
+    wanted = rows.where("id % 10 = 0")
+    assert same_rows(KeyFilter(wanted, "id", 400).near(rows, "id"), values(wanted))
+
+
+def test_key_bitmap_puts_every_row_on_one_side(spark):
+    ids = [None, -(2**63), 2**63 - 1, 7, *range(-200, 200)]
+    rows = spark.createDataFrame([(n,) for n in ids], "id bigint")
+    bitmap = KeyBitmap(rows.where("id IS NULL OR id = 7 OR id NOT BETWEEN -200 AND 200"), "id", 2)
+    near = bitmap.near(rows, "id")
+    assert {(7,), (-(2**63),), (2**63 - 1,)} <= set(values(near))
+    assert same_rows(near.union(bitmap.apart(rows, "id")), values(rows))
+
+
 def test_key_filter_without_keys_passes_nothing(spark):
     assert KeyFilter(spark.range(0), "id").near(spark.range(5), "id").isEmpty()
 
