@@ -127,3 +127,11 @@ def test_reloading_one_year_of_four_leaves_the_other_lines_out(make_sources, scr
     )
     scope = scope_of_states(sources, "year(order_date) = 2013", "false", scratch)
     assert values(scope.sources.history(ORDER_DETAILS), ORDER_DETAILS.key) == [(2013,)]
+
+
+def test_a_whole_read_shuffles_only_facts_that_may_be_retired(nightly, no_broadcasts, capsys):
+    facts = nightly[0].read(FACT_SALES)
+    first_shuffle = plan_of(facts, capsys).partition("Exchange hashpartitioning")[2]
+    assert "LeftSemi" in first_shuffle.partition("FileScan")[0]
+    expected = [(n, 2 if n < 2 else 1) for n in (0, *IDS)]
+    assert same_rows(facts.select("nk_detalhe", "receita_liquida"), expected)
