@@ -1,6 +1,6 @@
 """Joins that hold up under hot keys, and a filter that spares a large table a shuffle."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 # The most values that a key filter broadcasts: some 64 MB as a hash table of longs.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# The most bytes that a lookup by id broadcasts.
+MAX_BROADCAST_BYTES = 256 << 20
+
 _BLANK_ROWS = 4096
+# About what a hash table spends on a row beside its values.
+_ROW_OVERHEAD = 64
 
 Span = tuple[int, int | None, int | None]
+Lookup = Callable[[DataFrame, DataFrame, str, str], DataFrame]
 
 
 def bit_in_word(key: str) -> str:
@@ -34,6 +40,52 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return rows.join(table.withColumnRenamed(key, other), same_key, how).drop(other)
 
 
+def lookup_by_id(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", limit: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """A left or inner :func:`lookup` in a ``table`` of plain columns and an integer ``key``.
+
+    Shuffling wide rows costs far more than broadcasting a narrow table, so the table is measured
+    first. It is broadcast as it is if it is small, and packed if it then fits ``limit`` bytes.
+    """
+    values = {name: sql_type for name, sql_type in table.dtypes if name != key}
+    widths = " + ".join(["0L", *(_width(name, sql_type) for name, sql_type in values.items())])
+    count, size, pages = table.selectExpr(
+        "count(*)", f"coalesce(sum({widths}), 0)", f"approx_count_distinct(shiftright({key}, 6))"
+    ).first()
+    if size + count * _ROW_OVERHEAD <= limit // 16:
+        return lookup(rows, F.broadcast(table), key, how)
+    if size + pages * _ROW_OVERHEAD * (1 + len(values)) <= limit:
+        return _lookup_packed(rows, table, key, how)
+    return lookup(rows, table, key, how)
+
+
+def _width(name: str, sql_type: str) -> str:
+    """SQL for about the bytes that a value takes in memory."""
+    if sql_type == "string":
+        return f"coalesce(octet_length({name}), 0) + 16"
+    return "24" if sql_type.startswith("decimal") else "8"
+
+
+def _lookup_packed(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """Broadcast a row per 64 keys, with a bit for each key it has and an array for each column.
+
+    A key that comes again goes into a further row, so it matches as often as in a plain join.
+    """
+    names, bit = [name for name in table.columns if name != key], bit_in_word(key)
+    paged = table.where(f"{key} IS NOT NULL").selectExpr("*", f"shiftright({key}, 6) AS _page")
+    copy = F.expr(f"row_number() OVER (PARTITION BY _page, {key} ORDER BY {key})")
+    pages = paged.repartition("_page").withColumn("_copy", copy).groupBy("_page", "_copy")
+    packed = pages.agg(
+        F.expr(f"bit_or({bit}) AS _held"),
+        F.sort_array(F.collect_list(F.struct(key, *names))).alias("_entries"),
+    ).selectExpr("_page", "_held", *(f"_entries.{name} AS _all_{name}" for name in names))
+    is_held = F.expr(f"shiftright({key}, 6) = _page AND (_held & {bit}) <> 0")
+    earlier_keys = f"bit_count(_held & ~shiftleft(-1L, int({key} & 63)))"
+    found = (f"get(_all_{name}, {earlier_keys}) AS {name}" for name in names)
+    return rows.join(F.broadcast(packed), is_held, how).selectExpr(*rows.columns, *found)
+
+
 def with_owner(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
     """Add the column ``name``: a row's ``key`` if ``table`` has rows for it, and otherwise null.
 

@@ -14,7 +14,7 @@ from starloom.functions.measures import line_measures, prorated_charges
 from starloom.functions.money import amount
 from starloom.operators.changes import changed_after
 from starloom.operators.checks import UNKNOWN_KEY, Rule, conform
-from starloom.operators.joins import KeyBitmap
+from starloom.operators.joins import KeyBitmap, lookup_by_id
 from starloom.operators.merges import missing_from
 from starloom.plans import batches
 from starloom.plans.batches import ACTION, REJECT, UPDATE, Batch
@@ -75,8 +75,8 @@ def linked_facts(
     run: Run, sources: Sources, lines: DataFrame, mark: datetime, *carried: str
 ) -> DataFrame:
     """:func:`as_facts` for the ``lines`` that are, or whose order is, stamped after ``mark``."""
-    warehouse = run.warehouse
-    priced = price_lines(lines, linked_orders(sources, warehouse), linked_costs(sources, warehouse))
+    orders, costs = linked_orders(sources, run.warehouse), linked_costs(sources, run.warehouse)
+    priced = price_lines(lines, orders, costs, find_cost=lookup_by_id)
     return as_facts(run, changed_after(priced, STAMP, mark), *carried)
 
 

@@ -16,7 +16,7 @@ from starloom.functions.measures import line_measures, prorated_charges
 from starloom.functions.money import total
 from starloom.operators.changes import changed_after
 from starloom.operators.checks import conform
-from starloom.operators.joins import lookup, lookup_many, with_owner
+from starloom.operators.joins import Lookup, lookup, lookup_many, with_owner
 from starloom.sources.narrowing import around_changed_customers, around_changes
 from starloom.sources.order_system import (
     COMMIT,
@@ -271,14 +271,18 @@ def current_costs(sources: Sources) -> DataFrame:
 
 
 def price_lines(
-    lines: DataFrame, orders: DataFrame, costs: DataFrame, how: str = "inner"
+    lines: DataFrame,
+    orders: DataFrame,
+    costs: DataFrame,
+    how: str = "inner",
+    find_cost: Lookup = lookup,
 ) -> DataFrame:
     """Join lines to their order and their product's cost, and derive all measures.
 
     A line is as new as the later of its own and its order's stamp. With ``how="left"``, lines
     without an order or a product stay.
     """
-    joined = lookup(lookup(lines, orders, "nk_pedido", how), costs, "nk_produto", how)
+    joined = find_cost(lookup(lines, orders, "nk_pedido", how), costs, "nk_produto", how)
     stamp = {STAMP: F.greatest("line_stamp", "order_stamp")}
     return joined.withColumns(stamp | line_measures() | prorated_charges())
 

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import DateRange, sql_literal
-from starloom.operators.joins import lookup
+from starloom.operators.joins import Lookup, lookup, lookup_by_id
 from starloom.operators.merges import IS_CURRENT
 from starloom.sources.order_system import STAMP, Sources
+from starloom.sources.store import TableStore
 from starloom.sources.tables import Table
 from starloom.warehouse import extracts
 from starloom.warehouse.schema import (
@@ -101,17 +102,23 @@ def with_dates(facts: DataFrame, star: Star, *columns: str) -> DataFrame:
     return facts.join(F.broadcast(days), "sk_tempo")
 
 
+def _lookup_in(star: Star, dimension: Table) -> Lookup:
+    """The type 2 dimensions outgrow what Spark broadcasts; stored, they are cheap to measure."""
+    is_measured = isinstance(star, TableStore) and dimension in VERSIONED_DIMENSIONS
+    return lookup_by_id if is_measured else lookup
+
+
 def with_attributes(facts: DataFrame, star: Star, dimension: Table, *columns: str) -> DataFrame:
     """Add columns of the linked dimension row, closed or current. Unlinked facts get nulls."""
     rows = star.read(dimension).selectExpr(dimension.surrogate, *columns)
-    return lookup(facts, rows, dimension.surrogate)
+    return _lookup_in(star, dimension)(facts, rows, dimension.surrogate, "left")
 
 
 def with_keys(rows: DataFrame, star: Star, *dimensions: Table) -> DataFrame:
     """Add, for each natural key, the surrogate key of its current row; null if there is none."""
     for dimension in dimensions:
         keys = current_rows(star, dimension).selectExpr(dimension.key, dimension.surrogate)
-        rows = lookup(rows, keys, dimension.key)
+        rows = _lookup_in(star, dimension)(rows, keys, dimension.key, "left")
     return rows
 
 

@@ -14,7 +14,7 @@ from starloom.sources.order_system import ORDER_DETAILS, STAMP, Sources
 from starloom.sources.queries import incremental_scan
 from starloom.warehouse import extracts
 from starloom.warehouse.schema import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
-from starloom.warehouse.star import SourceStar
+from starloom.warehouse.star import SourceStar, facts_by_name, facts_by_natural_key
 from tests.support import (
     at,
     customer,
@@ -135,3 +135,9 @@ def test_a_whole_read_shuffles_only_facts_that_may_be_retired(nightly, no_broadc
     assert "LeftSemi" in first_shuffle.partition("FileScan")[0]
     expected = [(n, 2 if n < 2 else 1) for n in (0, *IDS)]
     assert same_rows(facts.select("nk_detalhe", "receita_liquida"), expected)
+
+
+@pytest.mark.parametrize("show", [facts_by_natural_key, facts_by_name])
+def test_following_links_does_not_shuffle_the_facts(nightly, no_broadcasts, capsys, show):
+    shuffled_by = re.findall(r"hashpartitioning\(\w+\((\w+)", plan_of(show(nightly[0]), capsys))
+    assert not {"sk_produto", "sk_cliente", "sk_vendedor"}.intersection(shuffled_by)

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from starloom.operators import checks, ordering
 from starloom.operators.changes import latest_per_key, net_changes
 from starloom.operators.components import smallest_connected
-from starloom.operators.joins import KeyBitmap, KeyFilter, lookup, lookup_many, with_owner
+from starloom.operators.joins import (
+    KeyBitmap,
+    KeyFilter,
+    lookup,
+    lookup_by_id,
+    lookup_many,
+    with_owner,
+)
 from starloom.operators.merges import missing_from, overwrite_matches, supersede
 from starloom.sources.tables import Field, Table, text
 from tests.support import final_plan, same_rows, values
@@ -89,6 +96,22 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, shuffled_joins
     assert same_rows(totals(lookup(rows, table, "key")), values(totals(rows.join(table, "key"))))
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize(
+    ("limit", "sign"), [(2**28, "BroadcastHashJoin"), (100_000, "_held"), (100, "SortMergeJoin")]
+)
+def test_lookup_by_id_equals_a_join_at_any_size(spark, shuffled_joins, capsys, how, limit, sign):
+    ids = [None, -(2**63), 2**63 - 1, *range(-300, 300)]
+    keys = spark.createDataFrame([(n,) for n in ids], "key bigint")
+    table = keys.where("key IS NULL OR key % 5 <> 0").selectExpr(
+        "key", "nullif(key % 7, 0) AS number", "string(key) AS text"
+    )
+    rows, table = keys.union(keys), table.union(table.where("key % 11 = 0"))
+    found = lookup_by_id(rows, table, "key", how, limit)
+    assert sign in final_plan(found, capsys)
+    assert same_rows(found, values(rows.join(table, "key", how)))
+
+
 def test_lookup_many_splits_a_key_that_is_hot_in_the_table(spark, shuffled_joins, capsys):
     rows = spark.range(1200).selectExpr("nullif(id, 5) AS key")
     table = spark.range(60_000).selectExpr(
