@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import checks
 from starloom.operators.checks import DUPLICATE_KEY, UNKNOWN_KEY
-from starloom.operators.joins import union_all
+from starloom.operators.joins import KeyBitmap, bit_in_word, union_all
 from starloom.sources.tables import Table
 from starloom.warehouse.schema import DIM_DATE, FACT_SALES, LOADED_TABLES, SOURCED_DIMENSIONS
 from starloom.warehouse.star import Star, current_rows
@@ -19,6 +19,17 @@ def _bad_values(star: Star, table: Table) -> DataFrame:
     )
 
 
+def _possibly_repeated(keys: DataFrame) -> DataFrame:
+    """The keys from runs of 64 values in which there are more rows than different values.
+
+    Counting every key by itself would hold an entry per stored row in memory.
+    """
+    paged = keys.selectExpr("*", "xxhash64(table_name, column_name, shiftright(value, 6)) AS page")
+    different = f"coalesce(bit_count(bit_or({bit_in_word('value')})), 0)"
+    pages = paged.groupBy("page").agg(F.expr(f"count(*) > {different} AS is_crowded"))
+    return KeyBitmap(pages.where("is_crowded"), "page").near(paged, "page").drop("page")
+
+
 def _repeated_keys(star: Star) -> DataFrame:
     """Surrogate keys are unique among all rows, natural keys among the current ones."""
     keys = union_all(
@@ -33,7 +44,7 @@ def _repeated_keys(star: Star) -> DataFrame:
             (table.key, current_rows(star, table)),
         )
     )
-    return checks.duplicate_keys(keys, keys.columns).selectExpr(
+    return checks.duplicate_keys(_possibly_repeated(keys), keys.columns).selectExpr(
         "table_name", "column_name", f"'{DUPLICATE_KEY}' AS problem", "row_count"
     )
 

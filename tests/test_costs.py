@@ -2,10 +2,14 @@
 
 import re
 from datetime import date
+from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
+from starloom.audits.integrity import check_star
+from starloom.operators import checks
 from starloom.operators.joins import KeyFilter
 from starloom.plans.refresh import refresh_warehouse
 from starloom.plans.scope import scope_of_states
@@ -141,3 +145,14 @@ def test_a_whole_read_shuffles_only_facts_that_may_be_retired(nightly, no_broadc
 def test_following_links_does_not_shuffle_the_facts(nightly, no_broadcasts, capsys, show):
     shuffled_by = re.findall(r"hashpartitioning\(\w+\((\w+)", plan_of(show(nightly[0]), capsys))
     assert not {"sk_produto", "sk_cliente", "sk_vendedor"}.intersection(shuffled_by)
+
+
+def test_only_keys_near_a_repeated_one_are_counted_singly(nightly):
+    def read(table):
+        rows = nightly[0].read(table)
+        return rows.union(rows.where("nk_detalhe = 7")) if table == FACT_SALES else rows
+
+    with patch.object(checks, "duplicate_keys", wraps=checks.duplicate_keys) as counting:
+        found = check_star(SimpleNamespace(read=read)).where("problem = 'duplicate_key'")
+    assert same_rows(found.select("column_name", "row_count"), [("nk_detalhe", 2), ("sk_venda", 2)])
+    assert counting.call_args.args[0].count() <= 2 * 65
