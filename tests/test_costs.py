@@ -12,6 +12,8 @@ from starloom.audits.integrity import check_star
 from starloom.operators import checks
 from starloom.operators.joins import KeyFilter
 from starloom.plans.refresh import refresh_warehouse
+from starloom.plans.resync import resync_facts
+from starloom.plans.run import Run
 from starloom.plans.scope import scope_of_states
 from starloom.reports import kpis
 from starloom.sources.order_system import ORDER_DETAILS, STAMP, Sources
@@ -156,3 +158,20 @@ def test_only_keys_near_a_repeated_one_are_counted_singly(nightly):
         found = check_star(SimpleNamespace(read=read)).where("problem = 'duplicate_key'")
     assert same_rows(found.select("column_name", "row_count"), [("nk_detalhe", 2), ("sk_venda", 2)])
     assert counting.call_args.args[0].count() <= 2 * 65
+
+
+def test_a_repair_shows_its_actions_without_joining_them_to_all_facts(
+    make_sources, tmp_path, no_broadcasts, capsys
+):
+    sources = make_sources(
+        products=[product()],
+        customer_accounts=[customer()],
+        order_headers=[order()],
+        order_details=[line(1, 1), line(2, 1), line(2, 2, on=EDITED), line(3, 3, on=EDITED)],
+    )
+    calendar = extracts.STANDARD_CALENDAR
+    warehouse = refresh_warehouse(sources, str(tmp_path), calendar, at("2013-01-01"))
+    repaired = resync_facts(Run(warehouse, at("2013-01-02")), sources)
+    assert not re.search(r"Join \[nk_detalhe.*LeftOuter", plan_of(repaired, capsys))
+    actions = repaired.select("sk_venda", "merge_action", "receita_liquida")
+    assert same_rows(actions, [(1, "keep", 1), (2, "update", 2), (3, "insert", 3)])
