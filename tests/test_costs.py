@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
+from starloom.audits import loads as audits
 from starloom.audits.integrity import check_star
 from starloom.operators import checks
 from starloom.operators.joins import KeyFilter
@@ -175,3 +176,11 @@ def test_a_repair_shows_its_actions_without_joining_them_to_all_facts(
     assert not re.search(r"Join \[nk_detalhe.*LeftOuter", plan_of(repaired, capsys))
     actions = repaired.select("sk_venda", "merge_action", "receita_liquida")
     assert same_rows(actions, [(1, "keep", 1), (2, "update", 2), (3, "insert", 3)])
+
+
+def test_the_drift_audit_shuffles_no_lines_by_product_or_salesperson(
+    spark, sample_dir, nightly, no_broadcasts, capsys
+):
+    drift = audits.frozen_column_drift(Sources.from_parquet(spark, sample_dir), nightly[0])
+    shuffled_by = re.findall(r"hashpartitioning\(\w+\((\w+)", plan_of(drift, capsys))
+    assert set(shuffled_by) == {"nk_pedido", "_looked_up_nk_pedido"}
