@@ -37,7 +37,7 @@ def retry_quarantined(run: Run, sources: Sources, calendar: DateRange) -> DataFr
     waiting = scratch.keep(quarantined_lines(run.warehouse))
     scope = scope_of_lines(sources, waiting, "nk_detalhe", scratch)
     facts = classified_facts(run, scope, BEGINNING).join(waiting, "nk_detalhe", "left_semi")
-    batch = merge_facts(run, facts, scratch)
+    batch = merge_facts(run, facts, scratch, is_bulk=scope.sources.is_bulk)
 
     loaded = batch.inserts.selectExpr(
         "nk_detalhe", "'loaded' AS outcome", "sk_venda", "data_venda", "receita_liquida"
@@ -52,4 +52,4 @@ def backfill_year(run: Run, sources: Sources, year: int) -> dict[str, int]:
     with Scratch(sources.spark) as scratch:
         scope = scope_of_states(sources, f"year(order_date) = {year}", "false", scratch)
         facts = classified_facts(run, scope, BEGINNING).where(f"year(data_venda) = {year}")
-        return merge_facts(run, facts, scratch).counts
+        return merge_facts(run, facts, scratch, is_bulk=scope.sources.is_bulk).counts

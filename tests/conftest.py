@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from starloom.operators import bundles
 from starloom.session import build_session
 from starloom.sources.order_system import Sources
 from starloom.sources.scratch import Scratch
@@ -101,6 +102,13 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def bulk(monkeypatch):
+    """Shuffle small inputs in bundles and buckets, as large ones would be."""
+    monkeypatch.setattr(bundles, "MIN_BUNDLED_ROWS", 1)
+    monkeypatch.setattr(bundles, "ROWS_PER_BUCKET", 100)
+
+
 @pytest.fixture
 def many_partitions(configure):
     """Keep small inputs spread over partitions, as large ones would be."""
