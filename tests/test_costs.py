@@ -184,3 +184,17 @@ def test_the_drift_audit_shuffles_no_lines_by_product_or_salesperson(
     drift = audits.frozen_column_drift(Sources.from_parquet(spark, sample_dir), nightly[0])
     shuffled_by = re.findall(r"hashpartitioning\(\w+\((\w+)", plan_of(drift, capsys))
     assert set(shuffled_by) == {"nk_pedido", "_looked_up_nk_pedido"}
+
+
+def test_the_search_for_missed_changes_joins_no_punctual_ones(make_sources, nightly):
+    late, punctual = (line(n, 2, on="2013-03-01", stamp=s) for n, s in ((2, EDITED), (3, None)))
+    sources = make_sources(
+        products=[product()],
+        order_headers=[order(), order(4, on="2013-03-01", stamp=EDITED)],
+        order_details=[late, punctual, line(4, 1, order=4)],
+    )
+    with patch.object(audits, "priced_lines", wraps=audits.priced_lines) as pricing:
+        missed = audits.changes_behind_mark(sources, nightly[0])
+    assert same_rows(missed.select("nk_detalhe"), [(2,), (4,)])
+    joined = pricing.call_args.args[0].history(ORDER_DETAILS)
+    assert same_rows(joined.select(ORDER_DETAILS.key), [(2,), (4,)])
