@@ -198,3 +198,10 @@ def test_the_search_for_missed_changes_joins_no_punctual_ones(make_sources, nigh
     assert same_rows(missed.select("nk_detalhe"), [(2,), (4,)])
     joined = pricing.call_args.args[0].history(ORDER_DETAILS)
     assert same_rows(joined.select(ORDER_DETAILS.key), [(2,), (4,)])
+
+
+def test_revenue_on_closed_versions_shuffles_no_sums_per_version(nightly, no_broadcasts, capsys):
+    revenue = audits.revenue_by_version_state(nightly[0])
+    assert not re.search(r"hashpartitioning\((\w+\()?sk_", plan_of(revenue, capsys))
+    lines = revenue.select("dimension", "current_lines", "closed_lines")
+    assert same_rows(lines, [("dim_produto", 300, 1), ("dim_cliente", 300, 1)])
