@@ -10,7 +10,7 @@ import pytest
 
 from starloom.audits import loads as audits
 from starloom.audits.integrity import check_star
-from starloom.operators import checks
+from starloom.operators import bundles, checks
 from starloom.operators.joins import KeyFilter
 from starloom.plans.refresh import refresh_warehouse
 from starloom.plans.resync import resync_facts
@@ -205,3 +205,15 @@ def test_revenue_on_closed_versions_shuffles_no_sums_per_version(nightly, no_bro
     assert not re.search(r"hashpartitioning\((\w+\()?sk_", plan_of(revenue, capsys))
     lines = revenue.select("dimension", "current_lines", "closed_lines")
     assert same_rows(lines, [("dim_produto", 300, 1), ("dim_cliente", 300, 1)])
+
+
+def test_a_large_reconciliation_joins_its_lines_in_bundles(
+    spark, odd_dir, nightly, bulk, no_broadcasts, capsys
+):
+    sources = Sources.from_parquet(spark, odd_dir)
+    months = audits.reconcile_months(sources, nightly[0])
+    plan = plan_of(months, capsys)
+    assert "FullOuter" not in plan and "hashpartitioning(greatest(" not in plan
+    with patch.object(bundles, "MIN_BUNDLED_ROWS", 10**9):
+        expected = values(audits.reconcile_months(sources, nightly[0]))
+    assert expected and same_rows(months, expected)
