@@ -17,7 +17,8 @@ from starloom.plans.resync import resync_facts
 from starloom.plans.run import Run
 from starloom.plans.scope import scope_of_states
 from starloom.reports import kpis
-from starloom.sources.order_system import ORDER_DETAILS, STAMP, Sources
+from starloom.sources.narrowing import around_changed_customers
+from starloom.sources.order_system import ORDER_DETAILS, PERSONS, STAMP, Sources
 from starloom.sources.queries import incremental_scan
 from starloom.warehouse import extracts
 from starloom.warehouse.schema import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
@@ -217,3 +218,13 @@ def test_a_large_reconciliation_joins_its_lines_in_bundles(
     with patch.object(bundles, "MIN_BUNDLED_ROWS", 10**9):
         expected = values(audits.reconcile_months(sources, nightly[0]))
     assert expected and same_rows(months, expected)
+
+
+def test_loading_a_third_of_the_customers_leaves_the_other_persons_out(make_sources):
+    unchanged = [customer(2, person_id=1), customer(3, person_id=3)]
+    sources = make_sources(
+        persons=[person(n) for n in (1, 2, 3)],
+        customer_accounts=[customer(1, person_id=2, on=EDITED), *unchanged],
+    )
+    persons = around_changed_customers(sources, at("2013-01-01")).history(PERSONS)
+    assert values(persons, PERSONS.key) == [(2,)]
