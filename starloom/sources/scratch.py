@@ -10,9 +10,11 @@ from starloom.operators.joins import union_all
 from starloom.sources.folders import Folder
 
 # Writer options for tables of ids, stamps and amounts. Small row groups let scans split finely.
+# Such values seldom repeat within a file, so a dictionary would only add its indices to them.
 DENSE_PARQUET = {
     "compression": "zstd",
     "parquet.writer.version": "v2",
+    "parquet.enable.dictionary": "false",
     "parquet.block.size": str(16 << 20),
 }
 

@@ -228,3 +228,9 @@ def test_loading_a_third_of_the_customers_leaves_the_other_persons_out(make_sour
     )
     persons = around_changed_customers(sources, at("2013-01-01")).history(PERSONS)
     assert values(persons, PERSONS.key) == [(2,)]
+
+
+def test_fact_files_spend_no_space_on_dictionaries(nightly):
+    for file in nightly[0].read(FACT_SALES).inputFiles():
+        group = pq.read_metadata(file.removeprefix("file://")).row_group(0)
+        assert not any(group.column(n).has_dictionary_page for n in range(group.num_columns))
