@@ -41,12 +41,18 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
 
 
 def lookup_by_id(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", limit: int = MAX_BROADCAST_BYTES
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    limit: int = MAX_BROADCAST_BYTES,
+    otherwise: Lookup = lookup,
 ) -> DataFrame:
     """A left or inner :func:`lookup` in a ``table`` of plain columns and an integer ``key``.
 
     Shuffling wide rows costs far more than broadcasting a narrow table, so the table is measured
     first. It is broadcast as it is if it is small, and packed if it then fits ``limit`` bytes.
+    A larger one is left to ``otherwise``.
     """
     values = {name: sql_type for name, sql_type in table.dtypes if name != key}
     widths = " + ".join(["0L", *(_width(name, sql_type) for name, sql_type in values.items())])
@@ -57,7 +63,7 @@ def lookup_by_id(
         return lookup(rows, F.broadcast(table), key, how)
     if size + pages * _ROW_OVERHEAD * (1 + len(values)) <= limit:
         return _lookup_packed(rows, table, key, how)
-    return lookup(rows, table, key, how)
+    return otherwise(rows, table, key, how)
 
 
 def _width(name: str, sql_type: str) -> str:

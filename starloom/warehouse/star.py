@@ -1,12 +1,14 @@
 """Moving between natural and surrogate keys, and a star that needs no load."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import DateRange, sql_literal
+from starloom.operators.bundles import lookup_in_bundles
 from starloom.operators.joins import Lookup, lookup, lookup_by_id
 from starloom.operators.merges import IS_CURRENT
 from starloom.sources.order_system import STAMP, Sources
@@ -21,6 +23,8 @@ from starloom.warehouse.schema import (
     DIM_SALESPERSON,
     DIM_TERRITORY,
     FACT_SALES,
+    FIRST_COMMIT,
+    LAST_COMMIT,
     LOADED_TABLES,
     MEASURE_NAMES,
     SALE_MONTH,
@@ -102,16 +106,21 @@ def with_dates(facts: DataFrame, star: Star, *columns: str) -> DataFrame:
     return facts.join(F.broadcast(days), "sk_tempo")
 
 
-def _lookup_in(star: Star, dimension: Table) -> Lookup:
+def _lookup_in(star: Star, dimension: Table, otherwise: Lookup = lookup) -> Lookup:
     """The type 2 dimensions outgrow what Spark broadcasts; stored, they are cheap to measure."""
     is_measured = isinstance(star, TableStore) and dimension in VERSIONED_DIMENSIONS
-    return lookup_by_id if is_measured else lookup
+    return partial(lookup_by_id, otherwise=otherwise) if is_measured else lookup
 
 
-def with_attributes(facts: DataFrame, star: Star, dimension: Table, *columns: str) -> DataFrame:
-    """Add columns of the linked dimension row, closed or current. Unlinked facts get nulls."""
+def with_attributes(
+    facts: DataFrame, star: Star, dimension: Table, *columns: str, otherwise: Lookup = lookup
+) -> DataFrame:
+    """Add columns of the linked dimension row, closed or current. Unlinked facts get nulls.
+
+    ``otherwise`` joins a stored dimension that is too large to broadcast.
+    """
     rows = star.read(dimension).selectExpr(dimension.surrogate, *columns)
-    return _lookup_in(star, dimension)(facts, rows, dimension.surrogate, "left")
+    return _lookup_in(star, dimension, otherwise)(facts, rows, dimension.surrogate, "left")
 
 
 def with_keys(rows: DataFrame, star: Star, *dimensions: Table) -> DataFrame:
@@ -176,11 +185,15 @@ def facts_by_name(star: Star) -> DataFrame:
 def _follow_links(
     facts: DataFrame, star: Star, day: str, shown: dict[Table, dict[str, str]]
 ) -> tuple[DataFrame, list[str]]:
-    facts = with_dates(facts, star, day)
-    for dimension, columns in shown.items():
-        renamed = (f"{column} AS {name}" for name, column in columns.items())
-        facts = with_attributes(facts, star, dimension, *renamed)
-    return facts, [name for columns in shown.values() for name in columns]
+    linked = with_dates(facts.drop(FIRST_COMMIT, LAST_COMMIT), star, day)
+    # Customers are the first to outgrow a broadcast, so they join before other names widen a row.
+    for dimension in sorted(shown, key=lambda table: table != DIM_CUSTOMER):
+        renamed = (f"{column} AS {name}" for name, column in shown[dimension].items())
+        link = dimension.surrogate
+        keys = facts.select(link).union(star.read(dimension).select(link))
+        bundled = partial(lookup_in_bundles, keys=keys)
+        linked = with_attributes(linked, star, dimension, *renamed, otherwise=bundled)
+    return linked, [name for columns in shown.values() for name in columns]
 
 
 def register_views(star: Star) -> None:

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from functools import partial
 from types import SimpleNamespace
 from unittest.mock import patch
 
@@ -11,7 +12,7 @@ import pytest
 from starloom.audits import loads as audits
 from starloom.audits.integrity import check_star
 from starloom.operators import bundles, checks
-from starloom.operators.joins import KeyFilter
+from starloom.operators.joins import KeyFilter, lookup_by_id
 from starloom.plans.refresh import refresh_warehouse
 from starloom.plans.resync import resync_facts
 from starloom.plans.run import Run
@@ -234,3 +235,10 @@ def test_fact_files_spend_no_space_on_dictionaries(nightly):
     for file in nightly[0].read(FACT_SALES).inputFiles():
         group = pq.read_metadata(file.removeprefix("file://")).row_group(0)
         assert not any(group.column(n).has_dictionary_page for n in range(group.num_columns))
+
+
+def test_names_too_large_to_broadcast_are_joined_in_bundles(nightly, bulk, no_broadcasts, capsys):
+    with patch("starloom.warehouse.star.lookup_by_id", partial(lookup_by_id, limit=0)):
+        named = facts_by_name(nightly[0])
+    assert "hashpartitioning(greatest(sk_cliente" not in plan_of(named, capsys)
+    assert same_rows(named, values(facts_by_name(nightly[0])))
