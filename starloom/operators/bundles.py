@@ -6,7 +6,7 @@ to a partition per bucket, and they are unpacked there. Values keep their exact
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import accumulate
 from math import ceil
@@ -34,6 +34,8 @@ _MAX_BUCKETS = 4096
 
 _BUFFER_BYTES = 128 << 20
 _ROWS_PER_BATCH = 10_000
+_TRIAL_ROWS = 4096
+_DICTIONARY = "RLE_DICTIONARY"
 _JOIN_TYPES = {"inner": "inner", "left": "left outer", "full": "full outer"}
 
 Batches = Iterator[pa.RecordBatch]
@@ -116,13 +118,22 @@ def match_within_groups(
     return _join_buckets(*sides, key, "inner", count)
 
 
+def repeated_in_bundles(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """The integers that several of about ``row_count`` rows have as their ``key``."""
+    count = bucket_count(rows.sparkSession, row_count)
+    keys = rows.select(key).dropna()
+    placed = keys.withColumn(BUCKET, F.expr(_scattered(key, count)))
+    dealt = _bundled(placed, partial(_pack_twice_at_most, key=key)).repartitionById(count, BUCKET)
+    return dealt.mapInArrow(partial(_unpack_repeated, key=key), keys.schema.toNullable())
+
+
 def _scattered(key: str, count: int | str) -> str:
     """SQL for a key's place among ``count``. Neighbouring keys stay together, to compress well."""
     return f"pmod(xxhash64(shiftright(bigint({key}), 8)), {count})"
 
 
-def _bundled(rows: DataFrame) -> DataFrame:
-    pack = partial(_pack, schema=to_arrow_schema(rows.schema.toNullable()))
+def _bundled(rows: DataFrame, packer: Callable[..., Batches] | None = None) -> DataFrame:
+    pack = partial(packer or _pack, schema=to_arrow_schema(rows.schema.toNullable()))
     return rows.mapInArrow(pack, f"{BUCKET} int, bundle binary")
 
 
@@ -142,23 +153,58 @@ def _pack(batches: Batches, schema: pa.Schema) -> Batches:
     for rows in _buffered(batch.cast(schema) for batch in batches):
         buckets = rows[BUCKET].to_numpy()
         places = np.argsort(buckets, kind="stable")
-        leaves = rows.flatten().schema
-        texts = [field.name for field in leaves if pa.types.is_string(field.type)]
-        kinds = (pa.types.is_integer, pa.types.is_decimal, pa.types.is_temporal)
-        numbers = [field.name for field in leaves if any(kind(field.type) for kind in kinds)]
-        for part in np.split(places, np.flatnonzero(np.diff(buckets[places])) + 1):
-            bundle = pa.BufferOutputStream()
-            pq.write_table(
-                rows.take(part),
-                bundle,
-                compression="zstd",
-                use_dictionary=texts,
-                use_byte_stream_split=numbers,
-                write_statistics=False,
-                store_schema=False,
-            )
+        parts = np.split(places, np.flatnonzero(np.diff(buckets[places])) + 1)
+        encodings = _best_encodings(rows.take(max(parts, key=len)[:_TRIAL_ROWS]))
+        for part in parts:
             bucket = pa.array(buckets[part[:1]], pa.int32())
-            yield pa.record_batch({BUCKET: bucket, "bundle": [bundle.getvalue().to_pybytes()]})
+            yield pa.record_batch({BUCKET: bucket, "bundle": [_sealed(rows.take(part), encodings)]})
+
+
+def _pack_twice_at_most(batches: Batches, schema: pa.Schema, key: str) -> Batches:
+    """Two of a batch's rows show that a key repeats, so a hot key does not swell its bucket."""
+
+    def thinned(batch: pa.RecordBatch) -> pa.RecordBatch:
+        _, firsts, counts = np.unique(batch[key].to_numpy(), return_index=True, return_counts=True)
+        return batch.take(np.repeat(firsts, np.minimum(counts, 2)))
+
+    return _pack(map(thinned, batches), schema)
+
+
+def _best_encodings(trial: pa.Table) -> dict[str, str]:
+    """The encoding that makes each column of the ``trial`` rows smallest. All are lossless.
+
+    No one suits all numbers: ids ascend, an order's amounts repeat on its lines, prices scatter.
+    """
+    leaves, best = trial.flatten(), {}
+    for field in leaves.schema:
+        column = leaves.select([field.name])
+        sizes = {how: len(_sealed(column, {field.name: how})) for how in _encodings(field.type)}
+        if sizes:
+            best[field.name] = min(sizes, key=sizes.get)
+    return best
+
+
+def _encodings(kind: pa.DataType) -> tuple[str, ...]:
+    """The Parquet encodings worth trying on a type."""
+    if pa.types.is_integer(kind) or pa.types.is_temporal(kind):
+        return "PLAIN", _DICTIONARY, "BYTE_STREAM_SPLIT", "DELTA_BINARY_PACKED"
+    if pa.types.is_decimal(kind):
+        return "PLAIN", _DICTIONARY, "BYTE_STREAM_SPLIT"
+    return ("PLAIN", _DICTIONARY) if pa.types.is_string(kind) else ()
+
+
+def _sealed(rows: pa.Table, encodings: dict[str, str]) -> bytes:
+    bundle = pa.BufferOutputStream()
+    pq.write_table(
+        rows,
+        bundle,
+        compression="zstd",
+        use_dictionary=[name for name, how in encodings.items() if how == _DICTIONARY],
+        column_encoding={name: how for name, how in encodings.items() if how != _DICTIONARY},
+        write_statistics=False,
+        store_schema=False,
+    )
+    return bundle.getvalue().to_pybytes()
 
 
 def _buffered(batches: Batches) -> Iterator[pa.Table]:
@@ -183,6 +229,12 @@ def _unpack(batches: Batches) -> Batches:
         yield from rows.to_batches(_ROWS_PER_BATCH)
 
 
+def _unpack_repeated(batches: Batches, key: str) -> Batches:
+    if parts := [batch[key].to_numpy() for batch in _unpack(batches)]:
+        keys, counts = np.unique(np.concatenate(parts), return_counts=True)
+        yield pa.record_batch({key: keys[counts > 1]})
+
+
 def _unpack_joined(batches: Batches, schemas: list[pa.Schema], key: str, join_type: str) -> Batches:
     """Pair up the two sides of one bucket. The left rows keep their order."""
     parts = [[schema.empty_table()] for schema in schemas]

@@ -13,12 +13,7 @@ from starloom.functions.dates import literal, sql_literal
 from starloom.functions.measures import line_measures, prorated_charges
 from starloom.functions.money import amount
 from starloom.operators.bundles import match_in_bundles
-from starloom.operators.changes import (
-    changed_after,
-    latest_of_repeated,
-    latest_per_key,
-    repeated_ids,
-)
+from starloom.operators.changes import changed_after, latest_of_repeated, latest_per_key
 from starloom.operators.checks import UNKNOWN_KEY, Rule, conform
 from starloom.operators.joins import KeyBitmap, lookup_by_id
 from starloom.operators.merges import missing_from
@@ -98,7 +93,7 @@ def located_lines(sources: Sources, stored: DataFrame) -> DataFrame:
     or in bundles if the source is bulk.
     """
     key, history = ORDER_DETAILS.key, sources.history(ORDER_DETAILS)
-    repeated = repeated_ids(history, key)
+    repeated = sources.repeated(ORDER_DETAILS)
     contested = KeyBitmap(repeated.union(stored.select(FACT_SALES.key)), key)
     states = contested.near(history, key)
     if sources.is_bulk and not stored.isEmpty():

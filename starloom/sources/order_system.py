@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.dates import sql_literal
 from starloom.functions.money import MONEY
-from starloom.operators.bundles import bundling_pays
+from starloom.operators.bundles import bundling_pays, repeated_in_bundles
 from starloom.operators.changes import latest_of_repeated, latest_per_key, repeated_ids
 from starloom.sources.tables import Table, fields
 
@@ -194,11 +194,17 @@ class Sources:
             return rows
         return rows.where(f"{COMMIT} <= {sql_literal(self.moment)}")
 
+    def repeated(self, table: Table) -> DataFrame:
+        """The ids of the orders or lines that have several visible rows."""
+        if self.is_bulk:
+            return repeated_in_bundles(self.history(table), table.key, self.line_count)
+        return repeated_ids(self.history(table), table.key)
+
     def current(self, table: Table) -> DataFrame:
         """The last visible state of each row, once."""
         rows = self.history(table)
         if self.is_bulk and table in (ORDER_DETAILS, ORDER_HEADERS):
-            return latest_of_repeated(rows, table.key, COMMIT, repeated_ids(rows, table.key))
+            return latest_of_repeated(rows, table.key, COMMIT, self.repeated(table))
         if table in HISTORIES:
             return latest_per_key(rows, table.key, COMMIT)
         return rows if table.key else rows.distinct()

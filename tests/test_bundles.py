@@ -11,6 +11,7 @@ from starloom.plans.queries import load_fact_sales
 from starloom.plans.refresh import refresh_warehouse
 from starloom.plans.run import LoadOptions
 from starloom.plans.sql import LOAD_FACT_SALES
+from starloom.sources.order_system import ORDER_DETAILS, ORDER_HEADERS
 from starloom.warehouse.extracts import STANDARD_CALENDAR
 from starloom.warehouse.schema import FACT_SALES
 from tests.support import at, customer, line, matches_sql, order, product, same_rows, values
@@ -87,3 +88,14 @@ def test_a_bulk_reload_in_batches_refreshes_lines_and_doubles_none(make_sources,
     assert same_rows(facts, [(1, 1, 0, 201201), (2, 2, 4, 201202), (3, 1, 2, 201201)])
     control = warehouse.control[FACT_SALES.name]
     assert (control.registros_inseridos, control.registros_atualizados) == (3, 2)
+
+
+def test_a_bulk_source_finds_its_repeated_ids_in_bundles(spark, make_sources, bulk, capsys):
+    key = "CASE WHEN id < 500 THEN -7 WHEN id < 990 THEN id % 400 * 1000 END"
+    lines = spark.range(1000, numPartitions=7).selectExpr(f"{key} AS {ORDER_DETAILS.key}")
+    sources = make_sources().with_rows({ORDER_DETAILS: lines}).measured()
+    repeated = sources.repeated(ORDER_DETAILS)
+    assert same_rows(repeated, [(-7,), *((n * 1000,) for n in range(100, 190))])
+    repeated.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert sources.repeated(ORDER_HEADERS).isEmpty()
