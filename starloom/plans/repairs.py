@@ -13,6 +13,7 @@ from starloom.plans.scope import scope_of_lines, scope_of_states
 from starloom.sources.order_system import BEGINNING, Sources
 from starloom.sources.scratch import Scratch
 from starloom.warehouse.schema import FACT_SALES, QUARANTINE
+from starloom.warehouse.star import with_dates
 from starloom.warehouse.state import Warehouse
 
 
@@ -37,9 +38,12 @@ def retry_quarantined(run: Run, sources: Sources, calendar: DateRange) -> DataFr
     waiting = scratch.keep(quarantined_lines(run.warehouse))
     scope = scope_of_lines(sources, waiting, "nk_detalhe", scratch)
     facts = classified_facts(run, scope, BEGINNING).join(waiting, "nk_detalhe", "left_semi")
+    last_key = run.warehouse.last_key(FACT_SALES)
     batch = merge_facts(run, facts, scratch, is_bulk=scope.sources.is_bulk)
 
-    loaded = batch.inserts.selectExpr(
+    # Using the inserts of a bulk batch again would shuffle them again, with all their columns.
+    stored = scope.stored_facts(run.warehouse).where(f"{FACT_SALES.surrogate} > {last_key}")
+    loaded = with_dates(stored, run.warehouse, "data_completa AS data_venda").selectExpr(
         "nk_detalhe", "'loaded' AS outcome", "sk_venda", "data_venda", "receita_liquida"
     )
     rejected = batch.marked(REJECT).selectExpr("nk_detalhe", "'rejected' AS outcome")
