@@ -127,7 +127,8 @@ class TableStore:
     ) -> DataFrame:
         """The rows that a filter passes on column ``key``.
 
-        It applies before any shuffle, and to the retired keys too if they have that column.
+        It applies before any shuffle, and to the retired keys too. If they lack that column, they
+        are thinned by the keys of the rows that it passes.
         """
 
         def thin(rows: DataFrame) -> DataFrame:
@@ -135,7 +136,8 @@ class TableStore:
 
         if key not in table.columns:
             raise ValueError(f"{table.name} has no column {key}")
-        return self._read(table, partitions, thin, sift=False)
+        follow = key not in _retired_keys(table).columns
+        return self._read(table, partitions, thin, sift=False, follow=follow)
 
     def read_keys(self, table: Table, keys: DataFrame, key: str) -> DataFrame:
         """Exactly the rows whose integer column ``key`` has one of the values in ``keys``."""
@@ -243,10 +245,12 @@ class TableStore:
         thin: Callable[[DataFrame], DataFrame],
         sift: bool,
         without: Collection[str] = (),
+        follow: bool = False,
     ) -> DataFrame:
         """Only folders that are older than a retirement in their partition go through the join.
 
         With ``sift``, only those of their rows do whose key may be retired, for a second scan.
+        With ``follow``, likewise only the retired keys do that one of those rows may have.
         """
         side = _retired_keys(table)
         folders, retirements = (self._folders(each, partitions) for each in (table, side))
@@ -259,7 +263,10 @@ class TableStore:
         retired = thin(self._scan(side, retirements)).toDF(*(f"_{name}" for name in side.columns))
         same_row = " AND ".join(f"{key} = _{key}" for key in side.columns[:-1])
         rows = thin(self._scan(table, sorted(older), "write"))
-        if sift and dict(rows.dtypes)[table.key] in ("int", "bigint"):
+        has_integer_key = dict(rows.dtypes)[table.key] in ("int", "bigint")
+        if follow and has_integer_key:
+            retired = KeyBitmap(rows, table.key).near(retired, f"_{table.key}")
+        if sift and has_integer_key:
             bitmap = KeyBitmap(retired, f"_{table.key}")
             intact = intact.unionByName(bitmap.apart(rows, table.key).drop("write"))
             rows = bitmap.near(rows, table.key)

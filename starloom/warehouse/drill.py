@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 
 from starloom.functions.dates import DateRange
+from starloom.operators.joins import KeyFilter, lookup_by_id
+from starloom.sources.scratch import DENSE_PARQUET, Scratch
 from starloom.warehouse.schema import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
-from starloom.warehouse.star import with_attributes, with_dates
+from starloom.warehouse.star import with_dates
 from starloom.warehouse.state import Warehouse
 
 
@@ -12,7 +14,8 @@ def sales_on(warehouse: Warehouse, days: DateRange) -> DataFrame:
     """The facts linked to one of the ``days``. Only the folders of their months are opened."""
     first, last = (day.year * 100 + day.month for day in (days.first, days.last))
     months = [month for month in warehouse.partitions(FACT_SALES) if first <= int(month) <= last]
-    return _described(warehouse, warehouse.read(FACT_SALES, months)).where(days.holds("data_venda"))
+    facts = _dated(warehouse, warehouse.read(FACT_SALES, months))
+    return _described(warehouse, facts.where(days.holds("data_venda")))
 
 
 def sales_with(warehouse: Warehouse, key: str, ids: DataFrame) -> DataFrame:
@@ -20,13 +23,24 @@ def sales_with(warehouse: Warehouse, key: str, ids: DataFrame) -> DataFrame:
 
     The span of the ids goes into the scan, and the fact's files are sorted by line id.
     """
-    return _described(warehouse, warehouse.read_keys(FACT_SALES, ids.toDF(key), key))
+    facts = warehouse.read_keys(FACT_SALES, ids.toDF(key), key)
+    return _described(warehouse, _dated(warehouse, facts))
+
+
+def _dated(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    return with_dates(facts, warehouse, "data_completa AS data_venda")
 
 
 def _described(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    facts = with_dates(facts, warehouse, "data_completa AS data_venda")
-    facts = with_attributes(facts, warehouse, DIM_PRODUCT, "nome_produto")
-    return with_attributes(facts, warehouse, DIM_CUSTOMER, "nome_completo AS cliente").select(
+    """Only the names that these facts link to are shuffled or broadcast."""
+    names = {DIM_PRODUCT: "nome_produto", DIM_CUSTOMER: "nome_completo AS cliente"}
+    links = facts.select(*(dimension.surrogate for dimension in names))
+    links = Scratch(warehouse.spark).keep(links, DENSE_PARQUET)
+    for dimension, name in names.items():
+        link = dimension.surrogate
+        versions = warehouse.read_near(dimension, KeyFilter(links, link), link)
+        facts = lookup_by_id(facts, versions.selectExpr(link, name), link)
+    return facts.select(
         "nk_detalhe",
         "sk_venda",
         "nk_pedido",
