@@ -137,13 +137,15 @@ def stage(
     derived: Mapping[str, Column] | None = None,
     insert_only: Sequence[str] = (),
     is_bulk: bool = False,
+    reject_only: Sequence[str] = (),
 ) -> Batch:
     """Write, count and check the changes, and number the inserts in ``order``.
 
     The first column of ``order`` is the change stamp. ``check_keys`` also looks for repeated keys.
     ``derived`` says how columns follow from the rest of their row. They are then computed where
-    they are used, instead of being shuffled and staged. Updates are checked whole, but staged with
-    nulls in the columns ``insert_only``. ``is_bulk`` needs an integer key that ends ``order``.
+    they are used, instead of being shuffled and staged. Rows are checked whole, but updates are
+    staged with nulls in the columns ``insert_only``, and only rejects keep those ``reject_only``.
+    ``is_bulk`` needs an integer key that ends ``order``.
     """
     derived = dict(derived or {})
     staging, measurements = Observation(), _measurements(table.key, order[0], rules)
@@ -152,6 +154,7 @@ def stage(
         placed = with_slots(placed, order, _ROW_ID, [ACTION])
     observed = placed.withColumns(derived).observe(staging, *map(F.expr, measurements))
     unused = {name: F.expr(f"if({ACTION} = '{UPDATE}', NULL, {name})") for name in insert_only}
+    unused |= {name: F.expr(f"if({ACTION} = '{REJECT}', {name}, NULL)") for name in reject_only}
     kept = scratch.keep(observed.drop(*derived).withColumns(unused), DENSE_PARQUET)
     measured = staging.get
     rows = in_small_tasks(kept, sum(span[0] for span in measured["spans"])).withColumns(derived)
@@ -168,7 +171,8 @@ def stage(
         tuple(violation for violation in violations if violation.row_count),
         is_bulk,
     )
-    numbering = partial(_numbered_inserts, batch, order, derived, store.last_key(table))
+    narrow = replace(batch, rows=rows.drop(*reject_only), inserts=batch.inserts.drop(*reject_only))
+    numbering = partial(_numbered_inserts, narrow, order, derived, store.last_key(table))
     checking = partial(_repeated_keys, batch) if check_keys else list
     inserts, repeated = run_together(store.spark, [numbering, checking])
     return replace(batch, inserts=inserts, violations=(*repeated, *batch.violations))

@@ -56,6 +56,9 @@ ORDER_AMOUNTS = ("sub_total", "tax_amt", "freight")
 # What it takes to find a stored line and to derive its refreshed columns.
 _UPDATE_INPUTS = {FACT_SALES.key, ACTION, batches.STORED_IN, "custo_padrao", *REFRESHED_COLUMNS}
 
+# A fact links by surrogate keys, so once the links are checked only the quarantine needs these.
+_NATURAL_LINKS = tuple(table.key for table in schema.SOURCED_DIMENSIONS)
+
 
 def as_facts(run: Run, priced: DataFrame, *carried: str) -> DataFrame:
     """Give every fact column but ``sk_venda`` to lines priced with linked orders and costs.
@@ -159,9 +162,10 @@ def merge_facts(
 ) -> Batch:
     """Quarantine the orphans, insert the new lines and refresh the stored ones.
 
+    Each row of ``classified`` is one state of its line, so its first commit is also its last.
     A line stays in the month that it was first stored under. No mark is touched.
     """
-    derived = derived_measures(classified)
+    derived = derived_measures(classified) | {schema.FIRST_COMMIT: F.col(schema.LAST_COMMIT)}
     insert_only = sorted(set(classified.columns) - _UPDATE_INPUTS - set(derived))
     batch = run.stage(
         FACT_SALES,
@@ -172,6 +176,7 @@ def merge_facts(
         derived,
         insert_only,
         is_bulk,
+        reject_only=_NATURAL_LINKS,
     )
     rejecting = [partial(quarantine, run, batch.marked(REJECT))] if batch.count(REJECT) else []
     run_together(scratch.spark, [*rejecting, partial(_store_facts, run, batch, scratch, notes)])

@@ -79,6 +79,7 @@ class Run:
         derived: Mapping[str, Column] | None = None,
         insert_only: Sequence[str] = (),
         is_bulk: bool = False,
+        reject_only: Sequence[str] = (),
     ) -> Batch:
         """Stage a batch and report how it breaks the table's constraints or further ``rules``.
 
@@ -96,6 +97,7 @@ class Run:
             derived=derived,
             insert_only=insert_only,
             is_bulk=is_bulk,
+            reject_only=reject_only,
         )
         for violation in batch.violations:
             log.warning("%s: %s", table.name, violation)
