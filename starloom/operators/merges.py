@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import sql_literal
-from starloom.operators.joins import lookup
+from starloom.operators.joins import Lookup, lookup
 
 # The validity columns of a type 2 history.
 VALID_FROM = "data_inicio"
@@ -43,12 +43,18 @@ def overwrite_matches(
 
 
 def supersede(
-    current: DataFrame, versions: DataFrame, key: str, surrogate: str, run_date: date
+    current: DataFrame,
+    versions: DataFrame,
+    key: str,
+    surrogate: str,
+    run_date: date,
+    find_newest: Lookup = lookup,
 ) -> DataFrame:
     """The type 2 rule: of a key's current row and new versions, only the last stays open.
 
     All others are closed on ``run_date``. The new ``versions`` are numbered in the order in
     which they apply. The result holds them and the current rows that they close.
+    ``find_newest`` joins the rows to the largest surrogate of their key.
     """
     newest = versions.groupBy(key).agg(F.expr(f"max({surrogate}) AS _newest"))
     rows = current.unionByName(versions, allowMissingColumns=True)
@@ -57,4 +63,4 @@ def supersede(
         IS_CURRENT: F.expr(stays_open),
         VALID_TO: F.expr(f"if({stays_open}, NULL, {sql_literal(run_date)})"),
     }
-    return lookup(rows, newest, key, "inner").withColumns(validity).drop("_newest")
+    return find_newest(rows, newest, key, "inner").withColumns(validity).drop("_newest")

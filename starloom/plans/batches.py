@@ -20,7 +20,7 @@ from starloom.functions.dates import literal
 from starloom.operators.bundles import match_within_groups
 from starloom.operators.changes import CHANGE_COUNT, net_changes
 from starloom.operators.checks import DUPLICATE_KEY, Rule, Violation, duplicate_keys
-from starloom.operators.joins import KeyFilter, Span, bit_in_word, lookup
+from starloom.operators.joins import KeyFilter, Span, bit_in_word, lookup, lookup_by_id
 from starloom.operators.merges import IS_CURRENT, VALID_FROM, overwrite_matches, supersede
 from starloom.operators.ordering import RANGE, number_in_bundles, number_slots, with_slots
 from starloom.session import run_together
@@ -37,6 +37,9 @@ ACTIONS = (INSERT, UPDATE, REJECT, SKIP)
 
 STORED_IN = "stored_in"
 
+# Shuffling fewer versions costs less than the jobs that would spare them the shuffle.
+MIN_UNSHUFFLED_VERSIONS = 20_000
+
 _ROW_ID = "row_id"
 _CURRENT_PARTITION = "true"
 _LAST_BATCH = "last_batch"
@@ -277,7 +280,8 @@ def write_versions(store: TableStore, batch: Batch, run_date: date) -> tuple[Dra
     if not batch.count(INSERT):
         return Draft(table), 0
     current = store.read_near(table, batch.key_filter(INSERT), table.key, [_CURRENT_PARTITION])
-    rows = supersede(current, batch.inserts, table.key, table.surrogate, run_date)
+    find = lookup_by_id if batch.count(INSERT) >= MIN_UNSHUFFLED_VERSIONS else lookup
+    rows = supersede(current, batch.inserts, table.key, table.surrogate, run_date, find)
     written = Observation()
     rows = rows.observe(written, F.expr(f"count_if(NOT {IS_CURRENT}) AS closed"))
     closing = current.join(batch.marked(INSERT), table.key, "left_semi")
